@@ -1,0 +1,14 @@
+"""Small aggregate shorthands."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def total(value: Column | str) -> Column:
+    """A sum that is 0, not null, over no values."""
+    return F.coalesce(F.sum(value), F.lit(0))
+
+
+def total_where(condition: Column, value: str) -> Column:
+    """The sum of a column over the rows that meet ``condition``, 0 if there are none."""
+    return total(F.when(condition, F.col(value)))
