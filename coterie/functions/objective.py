@@ -35,7 +35,7 @@ def _choose(condition: Value, then: Value, otherwise: Value) -> Value:
     return np.where(condition, then, otherwise)
 
 
-def _divide(dividend: Value, divisor: Value) -> Value:
+def divide(dividend: Value, divisor: Value) -> Value:
     """Division that is null, rather than an error, for the totals of an empty graph."""
     if isinstance(divisor, Column):
         return F.try_divide(F.lit(dividend), divisor)
@@ -95,12 +95,12 @@ class Totals(NamedTuple):
     @property
     def modularity(self) -> Value:
         arcs = 2 * self.edge_count
-        return _divide(self.internal_sum * arcs - self.square_sum, arcs * arcs)
+        return divide(self.internal_sum * arcs - self.square_sum, arcs * arcs)
 
     @property
     def regularization(self) -> Value:
-        mean_density = _divide(self.total_density, self.community_count)
-        return (mean_density - _divide(self.community_count, self.vertex_count)) / 2
+        mean_density = divide(self.total_density, self.community_count)
+        return (mean_density - divide(self.community_count, self.vertex_count)) / 2
 
     @property
     def q(self) -> Value:
@@ -155,9 +155,9 @@ def _density_change(before: list[Community], after: list[Community]) -> Value:
 
 
 def _regularization_with_one_fewer(density_change: Value, totals: Totals) -> Value:
-    mean_density = _divide(totals.total_density, totals.community_count)
-    denser = _divide(mean_density + density_change, totals.community_count - 1)
-    return (denser + _divide(1.0, totals.vertex_count)) / 2
+    mean_density = divide(totals.total_density, totals.community_count)
+    denser = divide(mean_density + density_change, totals.community_count - 1)
+    return (denser + divide(1.0, totals.vertex_count)) / 2
 
 
 def merge_gain(

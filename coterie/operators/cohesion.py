@@ -91,8 +91,7 @@ def core_numbers(pairs: DataFrame) -> DataFrame:
         histogram = with_ends(arcs, current.frame, ["dst"]).groupBy("src", "dst_core_number").count()
         supported = histogram.select("src", F.least("dst_core_number", at_least).alias("k"))
         lowered = supported.groupBy("src").max("k").toDF("id", "core_number")
-        previous, current = current, snapshot(lowered, checksum=checksum)
-        previous.release()
+        previous, current = current, snapshot(lowered, replaces=current, checksum=checksum)
         if current.metrics == previous.metrics:
             return current.frame
 

@@ -22,18 +22,17 @@ def forest_roots(parents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Each pass follows several pointers of the previous one, so the number of passes grows with the
     logarithm of the depth.
     """
-    current = snapshot(parents.select(*by, "id", F.col("parent").alias("root")))
+    roots, saved = parents.select(*by, "id", F.col("parent").alias("root")), None
     while True:
-        steps = current.frame.selectExpr(*by, "id AS root", "root AS above")
-        climbed = current.frame
+        steps = roots.selectExpr(*by, "id AS root", "root AS above")
         for _ in range(_HOPS_PER_PASS):
-            climbed = lookup(climbed, steps, [*by, "root"], "left").selectExpr(
+            roots = lookup(roots, steps, [*by, "root"], "left").selectExpr(
                 *by, "id", "coalesce(above, root) AS root", "above IS NOT NULL AS climbing"
             )
-        previous, current = current, snapshot(climbed, climbing=F.count_if("climbing"))
-        previous.release()
-        if not current.metrics["climbing"]:
-            return current.frame.drop("climbing")
+        saved = snapshot(roots, replaces=saved, climbing=F.count_if("climbing"))
+        roots = saved.frame.drop("climbing")
+        if not saved.metrics["climbing"]:
+            return roots
 
 
 def connected_components(edges: DataFrame, ids: DataFrame | None = None) -> DataFrame:
@@ -53,9 +52,7 @@ def connected_components(edges: DataFrame, ids: DataFrame | None = None) -> Data
         levels.append(materialize(_random_leaders(current, step)))
         between = contract(current, levels[-1]).where("src <> dst")
         pairs = between.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
-        previous, remaining = remaining, snapshot(pairs)
-        if previous:
-            previous.release()
+        remaining = snapshot(pairs, replaces=remaining)
         current = remaining.frame
         if remaining.rows <= limit:
             break

@@ -9,7 +9,6 @@ from coterie.scratch import snapshot
 from coterie.session import task_rows
 
 _UNLIMITED_PARTITIONS = 2**31 - 1
-_TINY_ROWS = 50_000
 
 
 def unkeyed(frame: DataFrame) -> DataFrame:
@@ -25,7 +24,7 @@ def unkeyed(frame: DataFrame) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how="inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key."""
     keys = [on] if isinstance(on, str) else list(on)
-    return unkeyed(unkeyed(rows).join(unkeyed(table), keys, how))
+    return unkeyed(rows.join(unkeyed(table), keys, how))
 
 
 def with_ends(
@@ -37,15 +36,11 @@ def with_ends(
 ) -> DataFrame:
     """Attach each column of ``vertices(id, ...)`` to each end of a pair, as ``<end>_<column>``."""
     attributes = [name for name in vertices.columns if name not in (*by, "id")]
+    vertices = unkeyed(vertices)
     for end in ends:
         names = {"id": end, **{name: f"{end}_{name}" for name in attributes}}
-        pairs = lookup(pairs, vertices.withColumnsRenamed(names), [*by, end], how)
-    return pairs
-
-
-def unsplit_if_tiny(frame: DataFrame, rows: int) -> DataFrame:
-    """Keep a table of a few thousand ``rows`` in one partition, where grouping needs no shuffle."""
-    return frame.coalesce(1) if rows <= min(_TINY_ROWS, task_rows(frame.sparkSession)) else frame
+        pairs = pairs.join(vertices.withColumnsRenamed(names), [*by, end], how)
+    return unkeyed(pairs)
 
 
 def split_by_group_size(frame: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:

@@ -90,9 +90,9 @@ def _passes(
             head = _scan(_first_rows(remaining, order, limit), ends, order, by)
             winners = winners.unionByName(head).distinct()
         winners = materialize(winners)
-        before, remaining = remaining, snapshot(unblocked(remaining.frame, winners, ends, by))
-        before.release()
-        stalled = remaining.rows > _STALLED * before.rows
+        rows_before = remaining.rows
+        remaining = snapshot(unblocked(remaining.frame, winners, ends, by), replaces=remaining)
+        stalled = remaining.rows > _STALLED * rows_before
         yield winners, remaining.frame
     winners = materialize(_scan(remaining.frame, ends, order, by))
     remaining.release()

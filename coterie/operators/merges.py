@@ -6,13 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coterie.functions.objective import (
-    Community,
-    Totals,
-    merge_gain,
-    merge_overestimate,
-    ticks,
-)
+from coterie.functions.objective import Community, Gain, Totals, merge_gain, merge_overestimate
 from coterie.operators.graph import simplify
 from coterie.operators.joins import lookup, with_ends
 from coterie.operators.matching import best_first, greedy_matching
@@ -21,6 +15,8 @@ from coterie.operators.quality import (
     aliased,
     attach_totals,
     community_sums,
+    over_threshold,
+    priority_of,
     totals_shift,
     with_totals,
 )
@@ -28,7 +24,8 @@ from coterie.settings import DEFAULTS, Settings
 
 SIDES = ("a", "b")
 # A row of a pair table carries both communities' sums, so that scoring it takes no join.
-PAIR_COLUMNS = (*SIDES, "links", *(f"{side}_{name}" for side in SIDES for name in Community._fields))
+SIDE_FIELDS = ("", *(f"_{name}" for name in Community._fields))
+PAIR_COLUMNS = (*(f"{side}{field}" for side in SIDES for field in SIDE_FIELDS), "links")
 
 
 def adjacent_pairs(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -52,26 +49,14 @@ def _sides() -> tuple[Community, Community, Column]:
 
 
 @cache
-def _scoring(settings: Settings) -> tuple[list[Column], Column, Column]:
-    """The reported gains, the rank and the threshold test; built once, used in every round."""
-    totals = Totals.from_columns()
-    m = totals.edge_count
-    gain = merge_gain(*_sides(), totals, settings.degree_mode)
-    rescored = gain.delta_q - merge_overestimate(*_sides(), m, settings.degree_mode)
-    return (
-        aliased({**gain._asdict(), "rescored_delta_q": rescored}),
-        ticks(gain.delta_q, m).alias("priority"),
-        F.col("priority") > ticks(settings.gain_threshold(m), m),
-    )
+def _gain(degree_mode: str) -> Gain:
+    return merge_gain(*_sides(), Totals.from_columns(), degree_mode)
 
 
 def worthwhile_pairs(pairs: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
-    """The rows of a pair table, with totals attached, whose gain is over the threshold.
-
-    ``priority`` is that gain in a form that is safe to compare for equality.
-    """
-    _, priority, worthwhile = _scoring(settings)
-    return pairs.select(*by, *PAIR_COLUMNS, priority).where(worthwhile)
+    """The rows of a pair table with totals attached that pass the threshold, with ``priority``."""
+    priority = priority_of(_gain(settings.degree_mode).delta_q)
+    return pairs.select(*by, *PAIR_COLUMNS, priority).where(over_threshold(settings))
 
 
 def merge_gains(
@@ -84,8 +69,11 @@ def merge_gains(
     """
     sums, totals = with_totals(community_sums(edges, assignment), settings.degree_mode)
     pairs = attach_totals(pair_table(merge_candidates(edges, assignment), sums), totals)
-    gains, priority, worthwhile = _scoring(settings)
-    return pairs.select(*SIDES, "links", *gains, priority).where(worthwhile)
+    gain = _gain(settings.degree_mode)
+    excess = merge_overestimate(*_sides(), F.col("edge_count"), settings.degree_mode)
+    gains = aliased({**gain._asdict(), "rescored_delta_q": gain.delta_q - excess})
+    scored = pairs.select(*SIDES, "links", *gains, priority_of(gain.delta_q))
+    return scored.where(over_threshold(settings))
 
 
 def select_merges(
@@ -151,7 +139,7 @@ def contract_pairs(pairs: DataFrame, selected: DataFrame, by: Sequence[str] = ()
                  WHEN {in_order} THEN coalesce({side}_new{field}, {side}{field})
                  ELSE coalesce({other}_new{field}, {other}{field}) END AS {side}{field}"""
         for side, other in (SIDES, SIDES[::-1])
-        for field in ("", *(f"_{name}" for name in Community._fields))
+        for field in SIDE_FIELDS
     ]
     relabelled = with_ends(pairs, united_sums(selected, by), SIDES, "left", by)
     keys = map(F.expr, (*by, f"{merged} AS merged", *columns))

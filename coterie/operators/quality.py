@@ -1,7 +1,7 @@
 """Scores of communities and of whole partitions."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -17,11 +17,13 @@ from coterie.functions.objective import (
     Totals,
     community_density,
     community_modularity,
+    ticks,
 )
 from coterie.operators.graph import degrees, simplify
 from coterie.operators.joins import lookup
 from coterie.operators.partition import contract
 from coterie.scratch import snapshot
+from coterie.settings import Settings
 
 SCORES = ("community_count", "modularity", "regularization", "q")
 
@@ -62,7 +64,8 @@ def _contribution(community: Community, degree_mode: str) -> dict[str, Column]:
     }
 
 
-def totals_aggregates(degree_mode: str = STANDARD) -> dict[str, Column]:
+@cache
+def totals_aggregates(degree_mode: str = STANDARD) -> Mapping[str, Column]:
     """The aggregates over :func:`community_sums` that give each field of ``Totals``."""
     shares = _contribution(Community.from_columns(), degree_mode)
     sums = {
@@ -98,6 +101,18 @@ def attach_totals(frame: DataFrame, totals: Totals) -> DataFrame:
     return frame.selectExpr("*", *constants)
 
 
+def priority_of(delta_q: Column) -> Column:
+    """``priority``: a gain in a form that is safe to compare for equality. Needs totals attached."""
+    return ticks(delta_q, F.col("edge_count")).alias("priority")
+
+
+@cache
+def over_threshold(settings: Settings) -> Column:
+    """Whether a row's ``priority`` is worth a change. Needs totals attached."""
+    m = F.col("edge_count")
+    return F.col("priority") > ticks(settings.gain_threshold(m), m)
+
+
 def aliased(columns: Mapping[str, Column]) -> list[Column]:
     """The columns of a mapping, each named after its key."""
     return [column.alias(name) for name, column in columns.items()]

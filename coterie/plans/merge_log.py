@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coterie import filesystem
 from coterie.sources.journal import Journal
 
 
@@ -19,10 +18,8 @@ class MergeLog:
 
     def __init__(self, folder: str, start: DataFrame):
         start = start.withColumn("merged", F.lit(False))
-        self._spark = start.sparkSession
-        self._journal = Journal(self._spark, folder)
+        self._journal = Journal(start.sparkSession, folder)
         self._schema = start.schema
-        self._pairs_written_here: str | None = None
         if self._journal.entries:
             self.pair_count = self.pairs().count()
         else:
@@ -30,12 +27,11 @@ class MergeLog:
 
     @property
     def last_round(self) -> int:
-        return max(self._journal.entries, default=-1)
+        return self._journal.last
 
     def pairs(self) -> DataFrame:
         """The pair table after the last finished round."""
-        latest = self._journal.entries[self.last_round]
-        return self._spark.read.schema(self._schema).parquet(latest).where("NOT merged")
+        return self._journal.read_entry(self.last_round, self._schema).where("NOT merged")
 
     def merged_pairs(self, rounds: Iterable[int]) -> DataFrame:
         """The pair-table rows that merged in the given rounds, with their ``round``."""
@@ -49,9 +45,7 @@ class MergeLog:
         counted = F.expr("count_if(NOT merged) AS pair_count")
         observed = contracted.observe(observation, counted, *aggregates)
         self._journal.write(number, observed, partition_by=["merged"])
-        if self._pairs_written_here:
-            filesystem.remove(self._spark, self._pairs_written_here)
-        self._pairs_written_here = f"{self._journal.entries[number]}/merged=false"
+        self._journal.discard(number - 1, "merged=false")
         values = observation.get
         self.pair_count = values["pair_count"]
         return values

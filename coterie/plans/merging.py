@@ -7,7 +7,7 @@ labels once, at the end, from the record of merges.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from coterie.functions.objective import Totals
 from coterie.operators.components import forest_roots
-from coterie.operators.graph import checked_edges
-from coterie.operators.joins import lookup, unsplit_if_tiny
+from coterie.operators.graph import checked_edges, symmetrize
+from coterie.operators.joins import lookup
 from coterie.operators.merges import (
+    SIDE_FIELDS,
+    SIDES,
     adjacent_pairs,
     contract_pairs,
     merge_candidates,
@@ -30,6 +32,8 @@ from coterie.operators.partition import align_partition
 from coterie.operators.quality import attach_totals, community_sums, singleton_sums, with_totals
 from coterie.plans.merge_log import MergeLog
 from coterie.plans.search import Detection, Progress
+from coterie.plans.shards import MergeShard
+from coterie.plans.tail import ROUNDS_PER_SAVE, run_tail, tail_applies
 from coterie.scratch import materialize, new_folder
 from coterie.settings import DEFAULTS, Settings
 
@@ -55,14 +59,14 @@ def detect_communities(
         edges: ``(src, dst)``, one row per undirected edge.
         settings: Thresholds, round budget, arithmetic and tie rule.
         initial: Labels ``(id, community)`` to start from; vertices without one start alone.
-        state_folder: Where to save finished rounds. A later call with the same input and settings
+        state_folder: Where to save every round. A later call with the same input and settings
             continues after the last of them; only ``max_rounds`` may differ.
     """
     start = _prepare(edges, initial, settings.degree_mode)
     if state_folder is None:
         return _search(start, settings, new_folder(edges.sparkSession, "merging"))
     name = _fingerprint(edges, start.assignment, settings)
-    return _search(start, settings, f"{state_folder}/{name}")
+    return _search(start, settings, f"{state_folder}/{name}", rounds_per_save=1)
 
 
 def merge_round(edges: DataFrame, labels: DataFrame, settings: Settings = DEFAULTS) -> Detection:
@@ -106,13 +110,19 @@ def _prepare(edges: DataFrame, initial: DataFrame | None, degree_mode: str) -> _
     return _Start(assignment, pair_table(merge_candidates(edges, assignment), sums), totals)
 
 
-def _search(start: _Start, settings: Settings, folder: str) -> Detection:
+def _search(
+    start: _Start, settings: Settings, folder: str, rounds_per_save: int = ROUNDS_PER_SAVE
+) -> Detection:
+    spark = start.pairs.sparkSession
     log = MergeLog(folder, start.pairs)
     progress = Progress(start.totals, settings)
     _replay(log, progress)
 
     while progress.next_round:
-        pairs = unsplit_if_tiny(log.pairs(), log.pair_count)
+        nodes = min(progress.totals.community_count, 2 * log.pair_count)
+        if tail_applies(spark, progress, max(nodes, log.pair_count), arcs=2 * log.pair_count):
+            break
+        pairs = log.pairs()
         offers = worthwhile_pairs(attach_totals(pairs, progress.totals), settings)
         selected = select_merges(offers, settings, at_most=log.pair_count)
         shift = log.append(contract_pairs(pairs, selected), *merge_shift(settings.degree_mode))
@@ -120,9 +130,23 @@ def _search(start: _Start, settings: Settings, folder: str) -> Detection:
 
     kept = log.merged_pairs(range(progress.kept_rounds + 1))
     merges = kept.selectExpr("round", "a", "b", "a_size + b_size AS size")
-    return Detection(
-        merges.sparkSession, progress, lambda: cut_hierarchy(start.assignment, merges), merges
-    )
+    if progress.next_round:
+        tail_folder = f"{folder}/after-round-{log.last_round}"
+        merges = merges.union(_tail_merges(log, progress, tail_folder, rounds_per_save))
+    label_vertices = partial(cut_hierarchy, start.assignment, merges)
+    return Detection(start.assignment, progress, label_vertices, merges)
+
+
+def _tail_merges(log: MergeLog, progress: Progress, folder: str, rounds_per_save: int) -> DataFrame:
+    """Finish the search, and return the merges of the remaining rounds."""
+    pairs = log.pairs()
+    sides = [f"{side}{field}" for side in SIDES for field in SIDE_FIELDS]
+    communities = pairs.selectExpr(f"stack(2, {', '.join(sides)})", "0L AS round", "0L AS parent")
+    nodes = communities.distinct().toDF(*MergeShard.NODE_COLUMNS)
+    arcs, arc_count = symmetrize(pairs, SIDES), 2 * log.pair_count
+    final = run_tail(MergeShard, nodes, arcs, arc_count, progress, folder, rounds_per_save)
+    absorbed = final.where(f"round BETWEEN 1 AND {progress.kept_rounds}")
+    return absorbed.selectExpr("int(round) AS round", "parent AS a", "id AS b", "size")
 
 
 def _fingerprint(edges: DataFrame, start: DataFrame, settings: Settings) -> str:

@@ -22,14 +22,12 @@ def label_propagation(edges: DataFrame, rounds: int) -> DataFrame:
     """
     ids = materialize(vertices(edges))
     voters = snapshot(neighbor_arcs(edges).select("src", "dst").union(ids.select("id", "id")))
-    labels, previous = ids.withColumn("community", F.col("id")), None
+    labels, saved = ids.withColumn("community", F.col("id")), None
     for _ in range(rounds):
         votes = with_ends(voters.frame, labels, ["dst"]).groupBy("src", "dst_community").count()
         winner = F.max_by("dst_community", F.struct("count", "dst_community"))
-        current = snapshot(votes.groupBy("src").agg(winner).toDF("id", "community"))
-        if previous:
-            previous.release()
-        labels, previous = current.frame, current
+        saved = snapshot(votes.groupBy("src").agg(winner).toDF("id", "community"), replaces=saved)
+        labels = saved.frame
     voters.release()
     return canonical_labels(labels)
 
@@ -58,8 +56,7 @@ def place_unlabelled(edges: DataFrame, labels: DataFrame) -> DataFrame:
             break
         if len(placed) == _WAVES_PER_TABLE:
             placed = [materialize(reduce(DataFrame.union, placed))]
-        previous = waiting
-        waiting = snapshot(with_ends(waiting.frame, frontier.select("id"), ["src"], "left_anti"))
-        previous.release()
+        still_waiting = with_ends(waiting.frame, frontier.select("id"), ["src"], "left_anti")
+        waiting = snapshot(still_waiting, replaces=waiting)
     unreached = waiting.frame.selectExpr("src AS id").distinct()
     return reduce(DataFrame.union, placed).unionByName(unreached, allowMissingColumns=True)

@@ -1,7 +1,7 @@
 """What the merge and move strategies share: the stop rule, the history and the result."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 import pyarrow as pa
@@ -57,6 +57,11 @@ class Progress:
         self._converged = not go_on
         return bool(kept)
 
+    def catch_up(self, rounds: Sequence[Totals]) -> None:
+        """Record those of a search's ``rounds``, listed from round 0, that are new here."""
+        while self.next_round and self.next_round < len(rounds):
+            self.record(rounds[self.next_round])
+
     def history(self, spark: SparkSession) -> DataFrame:
         """One row per round: ``round``, the counts and scores after it, and ``accepted``."""
         rows = [
@@ -72,6 +77,7 @@ class Detection:
     """The outcome of a search.
 
     Attributes:
+        start: The assignment that the search began with.
         history: See :meth:`Progress.history`.
         kept_rounds: The number of rounds whose changes are in the assignment.
         merges: ``(round, a, b, size)`` for every kept merge, or ``None`` after a search by moves.
@@ -79,12 +85,13 @@ class Detection:
 
     def __init__(
         self,
-        spark: SparkSession,
+        start: DataFrame,
         progress: Progress,
         label_vertices: Callable[[], DataFrame],
         merges: DataFrame | None = None,
     ):
-        self.history = progress.history(spark)
+        self.start = start
+        self.history = progress.history(start.sparkSession)
         self.kept_rounds = progress.kept_rounds
         self.merges = merges
         self._label_vertices = label_vertices

@@ -1,0 +1,189 @@
+"""One task's part in a round, on NumPy arrays.
+
+A shard holds the arcs of some nodes, and a copy of the whole node table, which its caller has
+checked to be small. It makes offers from its own arcs. Given the offers of all shards, each comes
+to the same choices, so their node tables stay equal. Tables are integer matrices, a row per item.
+"""
+
+import hashlib
+import math
+from abc import ABC, abstractmethod
+
+import numpy as np
+
+from coterie.functions.objective import (
+    SHIFTING,
+    Community,
+    community_density,
+    merge_gain,
+    move_gain,
+    ticks,
+)
+from coterie.operators.matching import take_free
+from coterie.plans.search import Progress
+
+_SUMS = slice(1, 4)
+
+
+def _add_up(src: np.ndarray, dst: np.ndarray, links: np.ndarray, nodes: int) -> np.ndarray:
+    """The rows ``src``, ``dst`` and ``links``, with the links of equal pairs added."""
+    pairs, group = np.unique(src * nodes + dst, return_inverse=True)
+    return np.stack([*np.divmod(pairs, nodes), np.bincount(group, links).astype(np.int64)])
+
+
+def shift_of(before: list[Community], after: list[Community], degree_mode: str) -> dict[str, float]:
+    """The argument of ``Totals.shifted`` for replacing some communities by others."""
+
+    def shares(each: Community) -> np.ndarray:
+        degree = each.scored_degree(degree_mode)
+        density = community_density(each.size, each.internal_degree)
+        return np.stack([each.size > 0, each.internal_degree, degree * degree, density])
+
+    terms = np.hstack([*map(shares, after), *(-shares(each) for each in before)])
+    return dict(zip(SHIFTING, map(math.fsum, terms)))
+
+
+class Shard(ABC):
+    """``nodes`` has the columns ``NODE_COLUMNS``, and ``arcs`` has ``(src, dst, links)``."""
+
+    NODE_COLUMNS: tuple[str, ...]
+    OFFER_COLUMNS: tuple[str, ...]
+
+    def __init__(self, nodes: np.ndarray, arcs: np.ndarray, progress: Progress):
+        self.progress = progress
+        self.nodes = nodes[np.argsort(nodes[:, 0])]
+        self.ids = self.nodes[:, 0]
+        # From here on a node is known by its row, which orders nodes just as their ids do.
+        self.src, self.dst = np.searchsorted(self.ids, arcs[:, :2].T)
+        self.links = arcs[:, 2]
+
+    def arcs(self) -> np.ndarray:
+        """The shard's arcs as they are now."""
+        return np.column_stack([self.ids[self.src], self.ids[self.dst], self.links])
+
+    @abstractmethod
+    def offers(self) -> np.ndarray:
+        """This shard's offers for the next round."""
+
+    @abstractmethod
+    def finish_round(self, offers: np.ndarray) -> None:
+        """Choose among all shards' offers, record the round, and apply it if it is kept."""
+
+    def _column(self, name: str) -> np.ndarray:
+        return self.nodes[:, self.NODE_COLUMNS.index(name)]
+
+    def _sums(self, rows: np.ndarray) -> Community:
+        return Community(*self.nodes[rows, _SUMS].T.astype(float))
+
+    def _best_first(self, delta_q: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The positions of the gains over the threshold, in order; ties go by the two nodes."""
+        settings, m = self.progress.settings, self.progress.totals.edge_count
+        priority = ticks(delta_q, m)
+        good = np.flatnonzero(priority > ticks(settings.gain_threshold(m), m))
+        ties = [second[good], first[good]]
+        if settings.tie_break == "hash":
+            keys = (b"%d:%d" % pair for pair in zip(self.ids[first[good]], self.ids[second[good]]))
+            ties.append([hashlib.md5(key, usedforsecurity=False).hexdigest() for key in keys])
+        return good[np.lexsort([*ties, -priority[good]])]
+
+    def _record(self, before: list[Community], after: list[Community]) -> bool:
+        """Note a round that replaces some communities by others, and tell whether it is kept."""
+        shift = shift_of(before, after, self.progress.settings.degree_mode)
+        return self.progress.record(self.progress.totals.shifted(shift))
+
+
+class MergeShard(Shard):
+    """Nodes are communities.
+
+    Once absorbed, a node records the ``round`` and the ``parent`` that absorbed it, and keeps the
+    sums of their union. Until then ``round`` is 0.
+    """
+
+    NODE_COLUMNS = ("id", *Community._fields, "round", "parent")
+    OFFER_COLUMNS = ("a", "b", "links")
+
+    def offers(self) -> np.ndarray:
+        latest = self._column("round") == max(1, self.progress.kept_rounds)
+        just_merged = np.isin(self.ids, self._column("parent")[latest])
+        src, dst, links = _add_up(self.src, self.dst, self.links, len(self.ids))
+        self.src, self.dst, self.links = src, dst, links
+        pairs = np.column_stack([np.minimum(src, dst), np.maximum(src, dst), links])
+        # The arcs of a community that has just merged still lie on two shards. Its pairs are
+        # scored from their other end, or passed on as partial counts if that has merged too.
+        whole = pairs[~just_merged[src] & ((src < dst) | just_merged[dst])]
+        partial = pairs[just_merged[src] & just_merged[dst] & (src < dst)]
+        return np.vstack([whole[self._ranking(*whole.T)], partial])
+
+    def finish_round(self, offers: np.ndarray) -> None:
+        pairs = _add_up(*offers.T, len(self.ids))
+        ranked = pairs.T[self._ranking(*pairs)]
+        a, b, links = ranked[take_free(ranked[:, :2].tolist(), set())].T
+        parts = [self._sums(a), self._sums(b)]
+        united = parts[0].plus(parts[1], links)
+        if not self._record(parts, [united]):
+            return
+        self.nodes[a, _SUMS] = self.nodes[b, _SUMS] = np.column_stack(united)
+        self._column("round")[b] = self.progress.kept_rounds
+        self._column("parent")[b] = self.ids[a]
+        renamed = np.arange(len(self.ids))
+        renamed[b] = a
+        arcs = np.stack([renamed[self.src], renamed[self.dst], self.links])
+        self.src, self.dst, self.links = arcs[:, arcs[0] != arcs[1]]
+
+    def communities(self) -> np.ndarray:
+        """The id of the community that each node has ended up in."""
+        above = np.where(self._column("round") > 0, self._column("parent"), self.ids)
+        rows = np.searchsorted(self.ids, above)
+        while (rows != rows[rows]).any():
+            rows = rows[rows]
+        return self.ids[rows]
+
+    def _ranking(self, a: np.ndarray, b: np.ndarray, links: np.ndarray) -> np.ndarray:
+        totals, mode = self.progress.totals, self.progress.settings.degree_mode
+        gain = merge_gain(self._sums(a), self._sums(b), links, totals, mode)
+        return self._best_first(gain.delta_q, a, b)
+
+
+class MoveShard(Shard):
+    """Nodes are vertices, each with its community's sums and label."""
+
+    NODE_COLUMNS = ("id", *Community._fields, "community", "degree", "loops")
+    OFFER_COLUMNS = ("source", "target", "vertex", "links_from", "links_to")
+
+    def offers(self) -> np.ndarray:
+        home = self._smallest_members()
+        vertex, target, links = _add_up(self.src, home[self.dst], self.links, len(self.ids))
+        own = target == home[vertex]
+        links_from = np.zeros_like(home)
+        links_from[vertex[own]] = links[own]
+        moves = np.column_stack([home[vertex], target, vertex, links_from[vertex], links])
+        ranked = self._ranked(moves[~own])
+        return ranked[np.unique(ranked[:, 2], return_index=True)[1]]
+
+    def finish_round(self, offers: np.ndarray) -> None:
+        ranked = self._ranked(offers)
+        taken = ranked[take_free(ranked[:, :2].tolist(), set())]
+        source, target, vertex, links_from, links_to = taken.T
+        mover, gives, receives = self._alone(vertex), self._sums(source), self._sums(target)
+        after = [gives.minus(mover, links_from), receives.plus(mover, links_to)]
+        if not self._record([gives, receives], after):
+            return
+        home = self._smallest_members()
+        home[vertex] = target
+        self.nodes[source, _SUMS], self.nodes[target, _SUMS] = map(np.column_stack, after)
+        self.nodes[:, _SUMS] = self.nodes[home, _SUMS]
+        self._column("community")[:] = self._column("community")[home]
+
+    def _smallest_members(self) -> np.ndarray:
+        """For each vertex, the first row with its label."""
+        _, first, group = np.unique(self._column("community"), return_index=True, return_inverse=True)
+        return first[group]
+
+    def _alone(self, rows: np.ndarray) -> Community:
+        return Community(1.0, 2.0 * self._column("loops")[rows], 1.0 * self._column("degree")[rows])
+
+    def _ranked(self, moves: np.ndarray) -> np.ndarray:
+        source, target, vertex, *links = moves.T
+        parties = self._alone(vertex), self._sums(source), self._sums(target)
+        gain = move_gain(*parties, *links, self.progress.totals)
+        return moves[self._best_first(gain.delta_q, vertex, target)]

@@ -1,0 +1,156 @@
+"""The long tail of a search, at one shuffle per round.
+
+A community changes at most once per round, so a search ends with many rounds that each do very
+little, and planning their joins takes longer than running them. If the node table is by then small
+enough to give every task a copy, the joins are not needed. The arcs stay partitioned by source,
+each task scores its own, and one shuffle hands everyone the offers. Several such rounds are
+chained into one query. The results are the same as those of ordinary rounds.
+"""
+
+import math
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from coterie.functions.objective import Totals
+from coterie.plans.search import Progress
+from coterie.plans.shards import Shard
+from coterie.session import task_rows
+from coterie.settings import Settings
+from coterie.sources.journal import Journal
+
+ROUNDS_PER_SAVE = 16
+
+# The tail begins after a round that leaves more than this share of the communities.
+_SLOW_ROUND = 0.75
+_ARCS_PER_SHARD = 40_000
+_MAX_SHARDS = 64
+
+# A message carries rows of up to four tables to one shard, each table flattened into an array.
+_MESSAGE = pa.schema(
+    {
+        "shard": pa.int32(),
+        "history": pa.list_(pa.float64()),
+        "nodes": pa.list_(pa.int64()),
+        "arcs": pa.list_(pa.int64()),
+        "offers": pa.list_(pa.int64()),
+    }
+)
+
+
+def tail_applies(spark: SparkSession, progress: Progress, shared_rows: int, arcs: int) -> bool:
+    """Whether the search has slowed down and is small enough for :func:`run_tail`.
+
+    ``shared_rows`` bounds what every task receives: the node table, and a round's offers.
+    """
+    if len(progress.rounds) < 2:
+        return False
+    before, after = progress.rounds[-2:]
+    slow = after.community_count > _SLOW_ROUND * before.community_count
+    return slow and max(shared_rows, arcs / _MAX_SHARDS) <= task_rows(spark)
+
+
+def run_tail(
+    kind: type[Shard],
+    nodes: DataFrame,
+    arcs: DataFrame,
+    arc_count: int,
+    progress: Progress,
+    folder: str,
+    rounds_per_save: int = ROUNDS_PER_SAVE,
+) -> DataFrame:
+    """Carry ``progress`` to its end, and return the final node table.
+
+    Args:
+        kind: The strategy; ``nodes`` has its ``NODE_COLUMNS``.
+        arcs: ``(src, dst, links)`` in both directions, ``arc_count`` rows in all.
+        folder: Where the state is saved. Rounds already saved there are not repeated.
+    """
+    shards = min(max(2, math.ceil(arc_count / _ARCS_PER_SHARD)), _MAX_SHARDS)
+    journal = Journal(nodes.sparkSession, folder)
+    schema = from_arrow_schema(_MESSAGE)
+    history = F.max("history").alias("history")
+
+    def exchange(messages: DataFrame, opening: bool = False) -> DataFrame:
+        step = partial(_step, kind, progress.settings, shards, opening)
+        return messages.repartitionById(shards, "shard").mapInArrow(step, schema)
+
+    if journal.entries:
+        messages = journal.read_entry(journal.last, schema)
+        progress.catch_up(_rounds(messages.agg(history).first()[0]))
+    else:
+        messages = exchange(_first_messages(kind, nodes, arcs, progress, shards), opening=True)
+
+    while progress.next_round:
+        # Rounds chained after the last one are wasted, so chains start short and grow.
+        first, count = progress.next_round, min(progress.next_round + 2, rounds_per_save)
+        numbers = [n for n in range(first, first + count) if progress.settings.allows_round(n)]
+        for _ in numbers:
+            messages = exchange(messages)
+        previous, observation = journal.last, Observation()
+        journal.write(numbers[-1], messages.observe(observation, history))
+        journal.discard(previous)
+        messages = journal.read_entry(journal.last, schema)
+        progress.catch_up(_rounds(observation.get["history"]))
+
+    width = len(kind.NODE_COLUMNS)
+    rows = f"transform(sequence(1, size(nodes), {width}), at -> slice(nodes, at, {width}))"
+    table = messages.where("shard = 0 AND size(nodes) > 0").selectExpr(f"explode({rows}) AS node")
+    return table.selectExpr(*(f"node[{at}] AS {name}" for at, name in enumerate(kind.NODE_COLUMNS)))
+
+
+def _first_messages(
+    kind: type[Shard], nodes: DataFrame, arcs: DataFrame, progress: Progress, shards: int
+) -> DataFrame:
+    everyone = f"explode(sequence(0, {shards - 1})) AS shard"
+    totals = ", ".join(f"{float(value)!r}D" for each in progress.rounds for value in each)
+    messages = nodes.sparkSession.sql(f"SELECT {everyone}, array({totals}) AS history")
+    for more in (
+        nodes.select(F.expr(everyone), F.array(*kind.NODE_COLUMNS).alias("nodes")),
+        arcs.selectExpr(f"pmod(hash(src), {shards}) AS shard", "array(src, dst, links) AS arcs"),
+    ):
+        messages = messages.unionByName(more, allowMissingColumns=True)
+    return messages.withColumn("offers", F.lit(None).cast("array<long>"))
+
+
+def _rounds(history) -> list[Totals]:
+    return [Totals(*row) for row in np.reshape(history, (-1, len(Totals._fields))).tolist()]
+
+
+def _step(
+    kind: type[Shard],
+    settings: Settings,
+    shards: int,
+    opening: bool,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """One shard's turn: finish the round whose offers it has received, and begin the next."""
+    inbox = pa.Table.from_batches(batches)
+
+    def received(name: str, width: int) -> np.ndarray:
+        return inbox[name].combine_chunks().flatten().to_numpy().reshape(-1, width)
+
+    rounds = _rounds(received("history", 1))
+    progress = Progress(rounds[0], settings)
+    progress.catch_up(rounds)
+    shard = kind(received("nodes", len(kind.NODE_COLUMNS)), received("arcs", 3), progress)
+    if progress.next_round and not opening:
+        shard.finish_round(received("offers", len(kind.OFFER_COLUMNS)))
+    offers, arcs = shard.offers(), shard.arcs()
+
+    def kept_here(table) -> list[np.ndarray | None]:
+        return [np.ravel(table) if to == inbox["shard"][0].as_py() else None for to in range(shards)]
+
+    outbox = {
+        "shard": list(range(shards)),
+        "history": kept_here(progress.rounds),
+        "nodes": kept_here(shard.nodes),
+        "arcs": [arcs[shard.src % shards == to].ravel() for to in range(shards)],
+        "offers": [offers.ravel()] * shards,
+    }
+    yield pa.RecordBatch.from_pydict(outbox, _MESSAGE)

@@ -11,6 +11,7 @@ from coterie.plans.jobs import report_detection
 from coterie.queries.inputs import (
     STORED_PARTITION_CTE,
     large_graph_settings,
+    main_graph,
     output_folder,
     partitioned_graph,
     stored_labels,
@@ -88,10 +89,9 @@ def approx_merge_matching(spark: SparkSession, data_dir: str, share: float = 0.9
 
 def merge_round(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each vertex before and after one merge round. ``history`` reports the scores of both."""
-    edges, stored = partitioned_graph(spark, data_dir)
-    outcome = merging.merge_round(edges, stored)
+    outcome = merging.merge_round(main_graph(spark, data_dir), stored_labels(spark, data_dir))
     report_detection(outcome, output_folder(spark, output))
-    both = stored.withColumnRenamed("community", "previous_community").join(outcome.assignment, "id")
+    both = outcome.start.toDF("id", "previous_community").join(outcome.assignment, "id")
     return both.withColumn("accepted", F.lit(outcome.kept_rounds == 1))
 
 

@@ -53,10 +53,16 @@ class Snapshot:
         filesystem.remove(self.frame.sparkSession, self._folder)
 
 
-def snapshot(frame: DataFrame, reader: SparkSession | None = None, **metrics: Column) -> Snapshot:
+def snapshot(
+    frame: DataFrame,
+    replaces: Snapshot | None = None,
+    reader: SparkSession | None = None,
+    **metrics: Column,
+) -> Snapshot:
     """Write ``frame`` now and compute the aggregates ``metrics`` in the same pass.
 
-    The table is read back in the session ``reader``, by default the frame's own.
+    Afterwards the snapshot that it ``replaces`` is released. The table is read back in the
+    session ``reader``, by default the frame's own.
     """
     spark = reader or frame.sparkSession
     folder = new_folder(spark, "table")
@@ -64,6 +70,8 @@ def snapshot(frame: DataFrame, reader: SparkSession | None = None, **metrics: Co
     aggregates = [metric.alias(name) for name, metric in metrics.items()]
     observed = frame.observe(observation, F.expr("count(1) AS _rows"), *aggregates)
     observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+    if replaces:
+        replaces.release()
     values = dict(observation.get)
     written = spark.read.schema(frame.schema).parquet(folder)
     return Snapshot(written, values.pop("_rows"), values, folder)

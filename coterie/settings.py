@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from coterie.functions.objective import DEGREE_MODES, STANDARD, Value
+from coterie.functions.objective import DEGREE_MODES, STANDARD, Value, divide
 
 TIE_BREAKS = ("id", "hash")
 
@@ -39,12 +39,12 @@ class Settings:
 
     def gain_threshold(self, edge_count: Value) -> Value:
         """``min_gain`` for a graph of this size."""
-        return self.min_gain / edge_count if self.per_edge else self.min_gain
+        return divide(self.min_gain, edge_count) if self.per_edge else self.min_gain
 
     def rise_threshold(self, edge_count: Value) -> Value:
         """``tolerance`` for a graph of this size."""
         tolerance = self.min_gain if self.tolerance is None else self.tolerance
-        return tolerance / edge_count if self.per_edge else tolerance
+        return divide(tolerance, edge_count) if self.per_edge else tolerance
 
     def allows_round(self, number: int) -> bool:
         """Whether round ``number``, counted from 1, is within the budget."""

@@ -21,10 +21,16 @@ class Journal:
         self.spark = spark
         self.folder = folder
         self.entries: dict[int, str] = {}
+        self._written_here: set[int] = set()
         for marker in filesystem.glob(spark, folder, "entry=*/attempt=*/_SUCCESS"):
             entry, attempt, _ = marker.split("/")[-3:]
             self.entries[int(entry.removeprefix("entry="))] = f"{folder}/{entry}/{attempt}"
 
+    @property
+    def last(self) -> int:
+        """The highest complete entry's number, or -1 if there is none."""
+        return max(self.entries, default=-1)
+
     def write(self, number: int, frame: DataFrame, partition_by: Iterable[str] = ()) -> None:
         """Store ``frame`` as entry ``number``, unless that entry is already complete."""
         if number in self.entries:
@@ -33,6 +39,20 @@ class Journal:
         writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(path, partitionBy=list(partition_by) or None)
         self.entries[number] = path
+        self._written_here.add(number)
+
+    def discard(self, number: int, partition: str | None = None) -> None:
+        """Free the space of a superseded entry, or of one partition of it.
+
+        Entries that an earlier run wrote are left alone.
+        """
+        if number in self._written_here:
+            path = f"{self.entries[number]}/{partition}" if partition else self.entries.pop(number)
+            filesystem.remove(self.spark, path)
+
+    def read_entry(self, number: int, schema: StructType) -> DataFrame:
+        """The rows of one entry."""
+        return self.spark.read.schema(schema).parquet(self.entries[number])
 
     def read(
         self, numbers: Iterable[int] | None = None, schema: StructType | None = None

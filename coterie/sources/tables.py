@@ -19,6 +19,6 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
 
 
 def write_report(report: DataFrame, path: str) -> None:
-    """Write a table of metrics as JSON lines. Fails if ``path`` exists."""
-    report.repartition(1).write.json(path, ignoreNullFields=False)
+    """Write a few rows of metrics as one file of JSON lines. Fails if ``path`` exists."""
+    report.coalesce(1).write.json(path, ignoreNullFields=False)
     logger.info("wrote a report to %s", path)

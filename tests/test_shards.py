@@ -1,0 +1,63 @@
+"""Rounds on shards give the sequential result, however the arcs are divided."""
+
+import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from coterie import Settings
+from coterie.functions.objective import AS_WRITTEN, DEGREE_MODES, Totals
+from coterie.plans.search import Progress
+from coterie.plans.shards import MergeShard, MoveShard
+from coterie.settings import TIE_BREAKS
+from tests import brute_force
+from tests.helpers import multigraphs
+
+
+def search_on_shards(kind, edges, count, options):
+    start = brute_force.Scores(edges, brute_force.aligned(edges), options.degree_mode == AS_WRITTEN)
+    _, loops, degrees = np.array(list(start.communities.values())).T
+    sums = (start.n, start.m, start.n, 2 * loops.sum(), (degrees**2).sum(), start.n)
+    nodes = [
+        (v, 1, 2 * e, t, *((v, t, e) if kind is MoveShard else (0, 0)))
+        for v, (_, e, t) in start.communities.items()
+    ]
+    tables = [np.array(nodes)] * count
+    courses = [Progress(Totals(*map(float, sums)), options) for _ in range(count)]
+    arcs = [(*ends, 1) for u, v in edges if u != v for ends in ((u, v), (v, u))]
+    arcs = np.array(arcs, dtype=np.int64).reshape(-1, 3)
+    while True:
+        parts = [arcs[arcs[:, 0] % count == place] for place in range(count)]
+        shards = list(map(kind, tables, parts, courses))
+        if not courses[0].next_round:
+            assert all((shard.nodes == shards[0].nodes).all() for shard in shards)
+            return shards[0]
+        offers = np.vstack([shard.offers() for shard in shards])
+        for place, shard in enumerate(shards):
+            shard.finish_round(np.roll(offers, place, axis=0))
+        tables, arcs = [shard.nodes for shard in shards], np.vstack([s.arcs() for s in shards])
+
+
+def assert_same_course(progress, expected):
+    assert progress.kept_rounds == expected.kept_rounds
+    actual = [totals.q for totals in progress.rounds]
+    np.testing.assert_allclose(actual, [float(scores.q) for scores in expected.history], atol=1e-12)
+
+
+@settings(max_examples=300)
+@given(multigraphs, st.integers(1, 4), st.sampled_from(DEGREE_MODES), st.sampled_from(TIE_BREAKS))
+def test_merging(edges, count, mode, tie_break):
+    options = Settings(degree_mode=mode, tie_break=tie_break)
+    shard = search_on_shards(MergeShard, edges, count, options)
+    expected = brute_force.search(edges, as_written=mode == AS_WRITTEN, hashed=tie_break == "hash")
+    assert dict(zip(shard.ids, shard.communities())) == expected.assignment
+    assert_same_course(shard.progress, expected)
+
+
+@settings(max_examples=300)
+@given(multigraphs, st.integers(1, 4), st.sampled_from(TIE_BREAKS))
+def test_moving(edges, count, tie_break):
+    shard = search_on_shards(MoveShard, edges, count, Settings(tie_break=tie_break))
+    expected = brute_force.search(edges, moves=True, hashed=tie_break == "hash")
+    labels = shard.nodes[:, MoveShard.NODE_COLUMNS.index("community")]
+    assert brute_force.canonical(dict(zip(shard.ids, labels))) == expected.assignment
+    assert_same_course(shard.progress, expected)
