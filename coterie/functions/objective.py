@@ -125,8 +125,9 @@ class Gain(NamedTuple):
 
 
 def _density_fraction(size: Value, internal_degree: Value) -> tuple[Value, Value]:
-    several = size > 1
-    return _choose(several, internal_degree, size), _choose(several, size * (size - 1), 1.0)
+    pairs = size * (size - 1)
+    denominator = F.greatest(pairs, F.lit(1.0)) if isinstance(pairs, Column) else np.fmax(pairs, 1)
+    return _choose(size > 1, internal_degree, size), denominator
 
 
 def community_density(size: Value, internal_degree: Value) -> Value:

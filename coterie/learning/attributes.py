@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coterie.functions.aggregates import total
+from coterie.functions.columns import total
 from coterie.learning.models import fit_log_odds
 from coterie.operators.graph import neighbor_arcs
 from coterie.operators.joins import lookup
@@ -18,7 +18,9 @@ def predict_attribute(edges: DataFrame, assignment: DataFrame, known: DataFrame)
     with no votes gets the most common value, or null if none is known.
     """
     members = materialize(assignment.join(known.selectExpr("id", "value AS truth"), "id", "left"))
-    voters = members.where("truth IS NOT NULL").selectExpr("id AS dst", "community", "truth AS value")
+    voters = members.where("truth IS NOT NULL").selectExpr(
+        "id AS dst", "community", "truth AS value"
+    )
     votes = materialize(
         _neighbor_votes(edges, voters)
         .unionByName(_favorites(members, voters), allowMissingColumns=True)
@@ -42,7 +44,8 @@ def predict_attribute(edges: DataFrame, assignment: DataFrame, known: DataFrame)
 
 
 def _neighbor_votes(edges: DataFrame, voters: DataFrame) -> DataFrame:
-    return lookup(neighbor_arcs(edges), voters, "dst").selectExpr("src AS id", "value", "1L AS near")
+    heard = lookup(neighbor_arcs(edges), voters, "dst")
+    return heard.selectExpr("src AS id", "value", "1L AS near")
 
 
 def _favorites(members: DataFrame, voters: DataFrame) -> DataFrame:
@@ -51,7 +54,8 @@ def _favorites(members: DataFrame, voters: DataFrame) -> DataFrame:
     Values without a neighbor's vote differ only in their community votes, so no other can win.
     """
     order = Window.partitionBy("community").orderBy(F.desc("count"), "value")
-    ranked = voters.groupBy("community", "value").count().withColumn("place", F.row_number().over(order))
+    tallies = voters.groupBy("community", "value").count()
+    ranked = tallies.withColumn("place", F.row_number().over(order))
     return lookup(members, ranked.where("place = 1"), "community").select("id", "value")
 
 
@@ -60,7 +64,8 @@ def _with_context(votes: DataFrame, members: DataFrame, voters: DataFrame) -> Da
     peers = voters.groupBy("community", "value").agg(F.count("*").alias("peers"))
     peer_totals = voters.groupBy("community").agg(F.count("*").alias("peer_total"))
     rows = lookup(votes, members.join(near_totals, "id"), "id")
-    rows = lookup(lookup(rows, peers, ["community", "value"], "left"), peer_totals, "community", "left")
+    rows = lookup(rows, peers, ["community", "value"], "left")
+    rows = lookup(rows, peer_totals, "community", "left")
     return rows.selectExpr(
         "id",
         "truth",

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coterie.functions.aggregates import total
+from coterie.functions.columns import total
 from coterie.operators.graph import neighbor_counts, simplify, symmetrize
 from coterie.operators.joins import lookup, split_by_group_size, with_ends
 from coterie.operators.partition import inner_edges
@@ -31,7 +31,7 @@ def triangles(edges: DataFrame) -> DataFrame:
 
 
 def community_triangles(edges: DataFrame, assignment: DataFrame) -> DataFrame:
-    """Per community: triangles inside it, triangles across its border, and members in the former."""
+    """Per community: inner and border triangles, and the members that are in an inner one."""
     labelled = with_ends(triangles(edges), assignment.select("id", "community"), ("x", "y", "z"))
     # A triangle is credited to a community at the first of its corners that lies there.
     corners = labelled.selectExpr(
@@ -63,8 +63,8 @@ def community_cores(edges: DataFrame, assignment: DataFrame) -> DataFrame:
     ``in_core`` marks the members with their community's greatest core number. A community that
     fits in a task is peeled there; larger ones are solved together by iteration.
     """
-    pairs = materialize(simplify(inner_edges(edges, assignment), ["community"]).drop("multiplicity"))
-    small, large = split_by_group_size(pairs, "community")
+    pairs = simplify(inner_edges(edges, assignment), ["community"]).drop("multiplicity")
+    small, large = split_by_group_size(materialize(pairs), "community")
     numbers = small.groupBy("community").applyInArrow(_peel, "id long, core_number long")
     if large is not None:
         numbers = numbers.unionByName(core_numbers(large.select("a", "b")))
@@ -88,7 +88,8 @@ def core_numbers(pairs: DataFrame) -> DataFrame:
     # The window runs over a histogram of distinct values: under 2 * sqrt(m) rows, even at a hub.
     at_least = F.sum("count").over(Window.partitionBy("src").orderBy(F.desc("dst_core_number")))
     while True:
-        histogram = with_ends(arcs, current.frame, ["dst"]).groupBy("src", "dst_core_number").count()
+        heard = with_ends(arcs, current.frame, ["dst"])
+        histogram = heard.groupBy("src", "dst_core_number").count()
         supported = histogram.select("src", F.least("dst_core_number", at_least).alias("k"))
         lowered = supported.groupBy("src").max("k").toDF("id", "core_number")
         previous, current = current, snapshot(lowered, replaces=current, checksum=checksum)

@@ -77,7 +77,9 @@ def approx_reach(edges: DataFrame, assignment: DataFrame) -> DataFrame:
     )
 
 
-def sampled_modularity(edges: DataFrame, labels: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
+def sampled_modularity(
+    edges: DataFrame, labels: DataFrame, fraction: float, seed: int = 0
+) -> DataFrame:
     """One row ``(edge_count, sample_count, modularity_estimate)`` from a sample of the edges.
 
     Modularity consists of shares of the edges, which a uniform sample preserves.

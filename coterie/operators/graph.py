@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coterie.functions.aggregates import total, total_where
-from coterie.operators.joins import lookup, with_ends
+from coterie.functions.columns import total, total_where
+from coterie.operators.joins import with_ends
 from coterie.operators.ordering import with_rank
 
 

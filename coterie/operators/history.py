@@ -44,7 +44,9 @@ def labels_as_of(moments: DataFrame, timeline: DataFrame, at: str) -> DataFrame:
     """
     asked = moments.withColumn("_asked", F.lit(True))
     answers = timeline.select("id", F.col("since").alias(at), F.struct("community").alias("_set"))
-    rows = sort_into_slices(asked.unionByName(answers, allowMissingColumns=True), "id", at, "_asked")
+    # Nulls sort first: starting labels precede everything, and a change precedes its own instant.
+    both = asked.unionByName(answers, allowMissingColumns=True)
+    rows = sort_into_slices(both, "id", at, "_asked")
     answered = with_previous(rows, "_held", F.col("_set"), ["id"]).where("_asked")
     return answered.select(*moments.columns, "_held.community")
 

@@ -55,5 +55,6 @@ def split_by_group_size(frame: DataFrame, key: str) -> tuple[DataFrame, DataFram
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if not oversized.rows:
         return frame.repartition(partitions, key), None
-    small = lookup(frame, oversized.frame, key, "left_anti").repartition(partitions, key)
-    return small, lookup(frame, oversized.frame, key, "left_semi")
+    keys = F.broadcast(oversized.frame) if oversized.rows <= task_rows(spark) else oversized.frame
+    small = lookup(frame, keys, key, "left_anti").repartition(partitions, key)
+    return small, lookup(frame, keys, key, "left_semi")

@@ -1,14 +1,14 @@
 """Greedy matching: go through candidates in order, and take each one whose two ends are free.
 
-The result is that of the sequential rule, however the rows are partitioned. It rests on two facts
-(Blelloch, Fineman and Shun, "Greedy sequential maximal independent set and matching are parallel
-on average", 2012):
-
-* A candidate that comes first at both of its ends is taken. Those are found by aggregation.
-* The choices among the first candidates do not depend on the later ones, so a bounded number of
-  them can be settled by a plain scan.
-
-Each pass takes such winners and drops the candidates that they block.
+The result is that of the sequential rule, however the rows are partitioned (Blelloch, Fineman and
+Shun, "Greedy sequential maximal independent set and matching are parallel on average", 2012).
+The candidates are ranked once. Each pass then finds some sure winners and drops the candidates
+that they block:
+
+* A candidate that comes first at both of its ends wins. Those are found by aggregation, and
+  usually block about half of the rest.
+* Where choices depend on one another in long chains, the order is cut into blocks of bounded
+  size. Each block is scanned on its own and settles whatever earlier blocks cannot affect.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -18,14 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coterie.functions.aggregates import total
+from coterie.functions.columns import total
 from coterie.operators.joins import with_ends
+from coterie.operators.ordering import snapshot_in_order, with_rank
 from coterie.scratch import Snapshot, materialize, snapshot
 from coterie.session import task_rows
 
-# A pass that leaves more than this share of the candidates has met a chain of dependencies.
-_STALLED = 0.75
-_CUTOFF_SAMPLE_ROWS = 200
+# A pass that leaves more than this share of the candidates has met chains.
+_STALLED = 0.8
 
 
 def best_first(tie_key: Sequence[str], tie_break: str) -> list[Column]:
@@ -40,6 +40,7 @@ def greedy_matching(
     order: Sequence[Column],
     by: Sequence[str] = (),
     at_most: int | None = None,
+    enough: tuple[str, float] | None = None,
 ) -> DataFrame:
     """The candidate rows that the greedy rule takes.
 
@@ -49,92 +50,47 @@ def greedy_matching(
         order: An ascending sort key without ties.
         by: Columns that tell independent problems apart.
         at_most: A proven bound on the number of candidates, which can save counting them.
+        enough: A column of positive weights and a share. If given, passes end once the winners
+            provably hold that share of the full result's weight, which spares the many late
+            passes that each add little.
     """
     limit = task_rows(candidates.sparkSession)
     if at_most is not None and at_most <= limit:
         return _scan(candidates, ends, order, by)
-    passes = _passes(candidates, ends, order, by)
-    return reduce(DataFrame.unionByName, (winners for winners, _ in passes))
+    counted = snapshot(candidates)
+    if counted.rows <= limit:
+        return snapshot(_scan(counted.frame, ends, order, by), replaces=counted).frame
+    ranked = snapshot_in_order(counted.frame, *by, *order)
+    counted.release()
+    winners = _match_in_passes(ranked, ends, by, enough)
+    return snapshot(winners.select(*candidates.columns), replaces=ranked).frame
 
 
-def approximate_matching(
-    candidates: DataFrame, ends: Sequence[str], order: Sequence[Column], weight: str, share: float
-) -> DataFrame:
-    """Part of the greedy matching that provably has at least ``share`` of its total ``weight``.
-
-    Whatever greedy could still add is at most half the sum, over the free ends, of their heaviest
-    candidate. Passes stop as soon as that bound is small enough, which spares the many late ones
-    that each find only a few light winners. Weights must be positive.
-    """
-    taken, gained = [], 0.0
-    for winners, still_open in _passes(candidates, ends, order, ()):
-        taken.append(winners)
-        gained += winners.agg(total(weight)).first()[0]
-        per_end = still_open.select(F.explode(F.array(*ends)).alias("end"), weight)
-        heaviest = per_end.groupBy("end").agg(F.max(weight).alias(weight))
-        if gained >= share * (gained + heaviest.agg(total(weight)).first()[0] / 2):
-            break
-    return reduce(DataFrame.unionByName, taken)
-
-
-def _passes(
-    candidates: DataFrame, ends: Sequence[str], order: Sequence[Column], by: Sequence[str]
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Each pass's winners, and the candidates that are still open after it."""
-    limit = task_rows(candidates.sparkSession)
-    remaining = snapshot(candidates)
-    stalled = False
-    while remaining.rows > limit:
-        winners = local_winners(remaining.frame, ends, order, by)
-        if stalled:
-            head = _scan(_first_rows(remaining, order, limit), ends, order, by)
-            winners = winners.unionByName(head).distinct()
-        winners = materialize(winners)
-        rows_before = remaining.rows
-        remaining = snapshot(unblocked(remaining.frame, winners, ends, by), replaces=remaining)
-        stalled = remaining.rows > _STALLED * rows_before
-        yield winners, remaining.frame
-    winners = materialize(_scan(remaining.frame, ends, order, by))
-    remaining.release()
-    yield winners, winners.limit(0)
-
-
-def sort_key(order: Sequence[Column]) -> Column:
-    """The terms of an order as one comparable value."""
-    return F.struct(*(term.alias(f"key_{place}") for place, term in enumerate(order)))
-
-
-def local_winners(
-    candidates: DataFrame, ends: Sequence[str], order: Sequence[Column], by: Sequence[str] = ()
+def _match_in_passes(
+    ranked: Snapshot, ends: Sequence[str], by: Sequence[str], enough: tuple[str, float] | None
 ) -> DataFrame:
-    """The candidates that come first at both of their ends."""
-    first = F.min_by(F.struct(*candidates.columns), sort_key(order)).alias("first")
-    per_end = candidates.withColumn("_end", F.explode(F.array(*ends))).groupBy(*by, "_end").agg(first)
-    return per_end.groupBy("first").count().where("count = 2").select("first.*")
-
-
-def unblocked(
-    candidates: DataFrame, winners: DataFrame, ends: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
-    """The candidates that share no end with a winner."""
-    used = winners.select(*by, F.explode(F.array(*ends)).alias("id"))
-    return with_ends(candidates, used, ends, "left_anti", by).select(*candidates.columns)
-
-
-def _first_rows(candidates: Snapshot, order: Sequence[Column], limit: int) -> DataFrame:
-    """Up to ``limit`` rows from the very start of the order.
-
-    A top-k would send ``limit`` rows from every partition to one task, so a cutoff estimated
-    from a sample thins them out first.
-    """
-    key = sort_key(order)
-    sample_rows = min(_CUTOFF_SAMPLE_ROWS, limit)
-    sample = candidates.frame.sample(sample_rows / limit, seed=candidates.rows)
-    cutoff = sample.select(key.alias("key")).orderBy("key").limit(sample_rows).agg(F.max("key"))
-    return candidates.frame.where(key <= cutoff.scalar()).orderBy(*order).limit(limit)
-
-
-def take_free(pairs: Iterable[tuple], used: set) -> list[int]:
+    weights = enough[:1] if enough else ()
+    candidates = ranked.frame.withColumnRenamed("_position", "_rank")
+    remaining, rows = candidates.select(*by, *ends, "_rank", *weights), ranked.rows
+    taken, saved, stalled = [], None, False
+
+    def winning_rows() -> DataFrame:
+        ranks = reduce(DataFrame.union, (each.select("_rank") for each in taken))
+        return candidates.join(ranks, "_rank", "left_semi")
+
+    while rows > task_rows(remaining.sparkSession):
+        find_winners = _block_winners if stalled else _local_winners
+        taken.append(materialize(find_winners(remaining, ends, by)))
+        used = _by_end(taken[-1], ends).select(*by, "id")
+        saved = snapshot(with_ends(remaining, used, ends, "left_anti", by), replaces=saved)
+        remaining, rows, stalled = saved.frame, saved.rows, saved.rows > _STALLED * rows
+        if enough and _suffices(winning_rows(), remaining, ends, by, *enough):
+            return winning_rows()
+    taken.append(_scan(remaining, ends, [F.col("_rank")], by))
+    return winning_rows()
+
+
+def take_free(pairs: Iterable[Sequence], used: set) -> list[int]:
     """The positions of the pairs whose ends are not yet in ``used``, which they then join."""
     taken = []
     for position, pair in enumerate(pairs):
@@ -144,21 +100,69 @@ def take_free(pairs: Iterable[tuple], used: set) -> list[int]:
     return taken
 
 
+def _by_end(candidates: DataFrame, ends: Sequence[str]) -> DataFrame:
+    return candidates.withColumn("id", F.explode(F.array(*ends)))
+
+
+def _named_ends(rows: pa.RecordBatch | pa.Table, end: str, by: Sequence[str]) -> Iterable:
+    """The values of one end's column, qualified by the problem if there are several."""
+    columns = [rows[name].to_numpy(zero_copy_only=False).tolist() for name in (end, *by)]
+    return zip(*columns) if by else columns[0]
+
+
 def _scan(
     candidates: DataFrame, ends: Sequence[str], order: Sequence[Column], by: Sequence[str]
 ) -> DataFrame:
-    """Apply the sequential rule to candidates that are known to fit in a task."""
+    """Apply the sequential rule to candidates that are known to fit in one block."""
 
     def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used = set()
         for batch in batches:
-            *problem, left, right = (
-                batch[name].to_numpy(zero_copy_only=False).tolist() for name in (*by, *ends)
-            )
-            if problem:
-                left, right = zip(*problem, left), zip(*problem, right)
-            if taken := take_free(zip(left, right), used):
+            if taken := take_free(zip(*(_named_ends(batch, end, by) for end in ends)), used):
                 yield batch.take(taken)
 
     in_order = candidates.coalesce(1).sortWithinPartitions(*order)
     return in_order.mapInArrow(scan_batches, candidates.schema)
+
+
+def _local_winners(candidates: DataFrame, ends: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The candidates that come first at both of their ends."""
+    firsts = _by_end(candidates, ends).groupBy(*by, "id").agg(F.min("_rank").alias("_rank"))
+    chosen = firsts.groupBy(*by, "_rank").agg(F.min("id"), F.max("id"))
+    return chosen.toDF(*by, "_rank", *ends).where(F.col(ends[0]) != F.col(ends[1]))
+
+
+def _block_winners(candidates: DataFrame, ends: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The candidates that win whatever is decided in the blocks before their own."""
+    place = F.expr(f"_place DIV {task_rows(candidates.sparkSession)}")
+    blocks = materialize(with_rank(candidates, "_place", ["_rank"]).withColumn("_block", place))
+    debuts = _by_end(blocks, ends).groupBy(*by, "id").agg(F.min("_block").alias("_block"))
+
+    def scan_block(rows: pa.Table, new_ends: pa.Table) -> pa.Table:
+        rows = rows.sort_by("_rank")
+        # An end in neither set may or may not have been taken.
+        free, used, taken = set(_named_ends(new_ends, "id", by)), set(), []
+        for position, pair in enumerate(zip(*(_named_ends(rows, end, by) for end in ends))):
+            if used.isdisjoint(pair):
+                if free.issuperset(pair):
+                    used.update(pair)
+                    taken.append(position)
+                free.difference_update(pair)
+        return rows.take(pa.array(taken, pa.int64()))
+
+    both = blocks.groupBy("_block").cogroup(materialize(debuts).groupBy("_block"))
+    return both.applyInArrow(scan_block, blocks.schema)
+
+
+def _suffices(
+    winners: DataFrame,
+    remaining: DataFrame,
+    ends: Sequence[str],
+    by: Sequence[str],
+    weight: str,
+    share: float,
+) -> bool:
+    """No matching of the rest outweighs half the sum of each end's heaviest candidate."""
+    heaviest = _by_end(remaining, ends).groupBy(*by, "id").agg(F.max(weight).alias(weight))
+    gained, open_ends = (rows.agg(total(weight)).first()[0] for rows in (winners, heaviest))
+    return gained >= share * (gained + open_ends / 2)

@@ -1,25 +1,24 @@
 """The steps of a merge round: list adjacent communities, score them, choose pairs, unite them."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coterie.functions.columns import aliased, built_once
 from coterie.functions.objective import Community, Gain, Totals, merge_gain, merge_overestimate
-from coterie.operators.graph import simplify
+from coterie.operators.graph import multiplicities, simplify
 from coterie.operators.joins import lookup, with_ends
 from coterie.operators.matching import best_first, greedy_matching
 from coterie.operators.partition import contract
 from coterie.operators.quality import (
-    aliased,
     attach_totals,
-    community_sums,
-    over_threshold,
-    priority_of,
+    contracted_sums,
     totals_shift,
     with_totals,
+    worthwhile,
 )
+from coterie.scratch import materialize
 from coterie.settings import DEFAULTS, Settings
 
 SIDES = ("a", "b")
@@ -44,19 +43,27 @@ def pair_table(candidates: DataFrame, sums: DataFrame, by: Sequence[str] = ()) -
     return sided.select(*by, *PAIR_COLUMNS)
 
 
+def partition_pairs(
+    edges: DataFrame, assignment: DataFrame, degree_mode: str
+) -> tuple[DataFrame, Totals]:
+    """The pair table and the totals of a partition, from one pass over the edges."""
+    contracted = materialize(multiplicities(contract(edges, assignment)))
+    sums, totals = with_totals(contracted_sums(contracted, assignment), degree_mode)
+    return pair_table(contracted.where("a <> b").toDF(*SIDES, "links"), sums), totals
+
+
 def _sides() -> tuple[Community, Community, Column]:
     return Community.from_columns("a_"), Community.from_columns("b_"), F.col("links")
 
 
-@cache
+@built_once
 def _gain(degree_mode: str) -> Gain:
     return merge_gain(*_sides(), Totals.from_columns(), degree_mode)
 
 
 def worthwhile_pairs(pairs: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
     """The rows of a pair table with totals attached that pass the threshold, with ``priority``."""
-    priority = priority_of(_gain(settings.degree_mode).delta_q)
-    return pairs.select(*by, *PAIR_COLUMNS, priority).where(over_threshold(settings))
+    return worthwhile(pairs, _gain(settings.degree_mode).delta_q, settings, [*by, *PAIR_COLUMNS])
 
 
 def merge_gains(
@@ -67,13 +74,11 @@ def merge_gains(
     Returns ``a``, ``b``, ``links``, the fields of ``Gain``, ``priority`` for ranking, and
     ``rescored_delta_q``, which differs from ``delta_q`` only in the legacy arithmetic.
     """
-    sums, totals = with_totals(community_sums(edges, assignment), settings.degree_mode)
-    pairs = attach_totals(pair_table(merge_candidates(edges, assignment), sums), totals)
+    pairs = attach_totals(*partition_pairs(edges, assignment, settings.degree_mode))
     gain = _gain(settings.degree_mode)
     excess = merge_overestimate(*_sides(), F.col("edge_count"), settings.degree_mode)
     gains = aliased({**gain._asdict(), "rescored_delta_q": gain.delta_q - excess})
-    scored = pairs.select(*SIDES, "links", *gains, priority_of(gain.delta_q))
-    return scored.where(over_threshold(settings))
+    return worthwhile(pairs, gain.delta_q, settings, [*SIDES, "links", *gains])
 
 
 def select_merges(
@@ -146,7 +151,7 @@ def contract_pairs(pairs: DataFrame, selected: DataFrame, by: Sequence[str] = ()
     return relabelled.groupBy(*keys).agg(F.expr("sum(links) AS links"))
 
 
-@cache
+@built_once
 def merge_shift(degree_mode: str) -> list[Column]:
     """Aggregates over a pair table: how its ``merged`` rows together change the totals.
 

@@ -10,16 +10,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coterie.scratch import materialize
+from coterie.scratch import Snapshot, snapshot
 
 SLICE_COLUMNS = ("_slice", "_position")
 
 
-def sort_into_slices(frame: DataFrame, *order: Column | str) -> DataFrame:
-    """Add ``SLICE_COLUMNS`` for the scans below. ``order`` must start with their ``by`` columns."""
+def snapshot_in_order(frame: DataFrame, *order: Column | str) -> Snapshot:
+    """Write ``frame`` with ``SLICE_COLUMNS``. Both rise with the order, but have gaps."""
     ranges = frame.repartitionByRange(*order).sortWithinPartitions(*order)
     marks = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-    return materialize(ranges.withColumns(marks))
+    return snapshot(ranges.withColumns(marks))
+
+
+def sort_into_slices(frame: DataFrame, *order: Column | str) -> DataFrame:
+    """Prepare rows for the scans below. ``order`` must start with their ``by`` columns."""
+    return snapshot_in_order(frame, *order).frame
 
 
 def _earlier(keys: Sequence[str], order: Column | str):
@@ -40,8 +45,7 @@ def with_sum_before(
     summaries = sliced.groupBy(*keys).agg(F.sum(value).alias("_sum"))
     rows = _with_carry(sliced, summaries, F.sum("_sum").over(_earlier(by, "_slice")), keys)
     within = F.sum(value).over(_earlier(keys, "_position"))
-    zero = F.lit(0)
-    return rows.withColumn(name, F.coalesce(within, zero) + F.coalesce("_carry", zero)).drop("_carry")
+    return rows.withColumn(name, F.zeroifnull(within) + F.zeroifnull("_carry")).drop("_carry")
 
 
 def with_rank(

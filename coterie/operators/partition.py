@@ -1,7 +1,5 @@
 """Building, reshaping and renaming partitions, and laying them over a graph."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,17 +13,15 @@ def singleton_partition(edges: DataFrame) -> DataFrame:
     return vertices(edges).withColumn("community", F.col("id"))
 
 
-def canonical_labels(
-    labelled: DataFrame, label: str = "community", by: Sequence[str] = ()
-) -> DataFrame:
+def canonical_labels(labelled: DataFrame, label: str = "community") -> DataFrame:
     """Set ``community`` to the smallest id with the same ``label``; a null label stands alone.
 
     Labels may be of any type. Equal partitions come out as equal tables.
     """
     known = labelled.where(F.col(label).isNotNull())
-    names = known.groupBy(*by, label).agg(F.min("id").alias("_name"))
+    names = known.groupBy(label).agg(F.min("id").alias("_name"))
     kept = [name for name in labelled.columns if name != "community"]
-    named = lookup(labelled, names, [*by, label], "left")
+    named = lookup(labelled, names, label, "left")
     return named.select(*kept, F.coalesce("_name", "id").alias("community"))
 
 
@@ -36,10 +32,14 @@ def vertex_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """
     rows = endpoints(edges).withColumn("is_vertex", F.lit(True))
     rows = rows.unionByName(labels.select("id", "community"), allowMissingColumns=True)
-    conflict = F.raise_error(F.format_string("vertex %s has several labels", "id"))
-    label = F.when(F.min("community") < F.max("community"), conflict).otherwise(F.min("community"))
-    merged = rows.groupBy("id").agg(label.alias("community"), F.max("is_vertex").alias("is_vertex"))
-    return merged.where("is_vertex").drop("is_vertex")
+    merged = rows.groupBy("id").agg(
+        F.min("community").alias("lowest"),
+        F.max("community").alias("highest"),
+        F.max("is_vertex").alias("is_vertex"),
+    )
+    conflict = "raise_error(concat('vertex ', id, ' has several labels'))"
+    label = f"if(lowest < highest, {conflict}, lowest) AS community"
+    return merged.where("is_vertex").selectExpr("id", label)
 
 
 def align_partition(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -89,17 +89,20 @@ def flag_overlaps(memberships: DataFrame) -> DataFrame:
     return lookup(memberships, memberships.groupBy("id").agg(several), "id")
 
 
-def label_ends(
-    edges: DataFrame, assignment: DataFrame, how: str = "inner", by: Sequence[str] = ()
-) -> DataFrame:
+def label_ends(edges: DataFrame, assignment: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``src_community`` and ``dst_community`` to each edge."""
-    return with_ends(edges, assignment.select(*by, "id", "community"), how=how, by=by)
+    return with_ends(edges, assignment.select("id", "community"), how=how)
 
 
-def contract(edges: DataFrame, assignment: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The same edges between communities instead of vertices; inner edges become self-loops."""
-    labelled = label_ends(edges, assignment, by=by).drop("src", "dst")
-    return labelled.withColumnsRenamed({"src_community": "src", "dst_community": "dst"})
+def contract(edges: DataFrame, assignment: DataFrame) -> DataFrame:
+    """The same edges between communities instead of vertices; inner edges become self-loops.
+
+    An end without a community fails the job, since leaving its edge out would distort any score.
+    """
+    missing = "raise_error(concat('vertex ', if(src_community IS NULL, src, dst), ' has no label'))"
+    ends = [f"coalesce({end}_community, {missing}) AS {end}" for end in ("src", "dst")]
+    others = [name for name in edges.columns if name not in ("src", "dst")]
+    return label_ends(edges, assignment, "left").selectExpr(*others, *ends)
 
 
 def inner_edges(edges: DataFrame, assignment: DataFrame) -> DataFrame:
@@ -125,5 +128,6 @@ def links_by_community(edges: DataFrame, assignment: DataFrame) -> DataFrame:
 
 def vertex_community_links(edges: DataFrame, assignment: DataFrame) -> DataFrame:
     """:func:`links_by_community` with the vertex's own ``community`` and ``degree``."""
-    links = lookup(links_by_community(edges, assignment), assignment.join(degrees(edges), "id"), "id")
+    members = assignment.join(degrees(edges), "id")
+    links = lookup(links_by_community(edges, assignment), members, "id")
     return links.select("id", "community", "degree", "neighbor_community", "links")

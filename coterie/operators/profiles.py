@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coterie.functions.aggregates import total_where
+from coterie.functions.columns import total_where
 from coterie.functions.objective import community_density
 from coterie.functions.text import category
 from coterie.operators.graph import endpoints, neighbor_arcs, simplify
@@ -79,7 +79,9 @@ def vertex_roles(edges: DataFrame, assignment: DataFrame) -> DataFrame:
 def community_leaders(edges: DataFrame, assignment: DataFrame, places: int) -> DataFrame:
     """The ``places`` members of each community with the most distinct neighbors inside it."""
     by = ["community"]
-    pairs = simplify(inner_edges(edges, assignment), by).withColumnsRenamed({"a": "src", "b": "dst"})
+    pairs = simplify(inner_edges(edges, assignment), by).withColumnsRenamed(
+        {"a": "src", "b": "dst"}
+    )
     # Every member adds one row of its own, so that those without inner neighbors are ranked too.
     mentions = endpoints(pairs, by).unionByName(assignment.select("community", "id"))
     counted = mentions.groupBy("community", "id").agg((F.count("*") - 1).alias("inner_neighbors"))

@@ -1,13 +1,13 @@
 """Scores of communities and of whole partitions."""
 
 from collections.abc import Mapping, Sequence
-from functools import cache, reduce
+from functools import reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coterie.functions.aggregates import total
+from coterie.functions.columns import aliased, built_once, total
 from coterie.functions.objective import (
     AS_WRITTEN,
     DEGREE_MODES,
@@ -28,17 +28,27 @@ from coterie.settings import Settings
 SCORES = ("community_count", "modularity", "regularization", "q")
 
 
-def community_sums(edges: DataFrame, assignment: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def community_sums(edges: DataFrame, assignment: DataFrame) -> DataFrame:
     """``(community, size, internal_degree, total_degree)``: the counts behind every score."""
-    ends = contract(edges, assignment, by).selectExpr(
-        *by, "explode(array(src, dst)) AS community", "src = dst AS inside"
-    )
-    rows = ends.unionByName(assignment.select(*by, "community", "id"), allowMissingColumns=True)
-    return rows.groupBy(*by, "community").agg(
-        F.count("id").alias("size"),
-        F.count_if("inside").alias("internal_degree"),
-        F.count("inside").alias("total_degree"),
+    pairs = contract(edges, assignment).selectExpr("src AS a", "dst AS b", "1L AS multiplicity")
+    return contracted_sums(pairs, assignment)
+
+
+def contracted_sums(pairs: DataFrame, assignment: DataFrame) -> DataFrame:
+    """:func:`community_sums` from the edges ``(a, b, multiplicity)`` of the contracted graph."""
+    ends = pairs.selectExpr(
+        "explode(array(a, b)) AS community",
+        "0L AS size",
+        "if(a = b, multiplicity, 0) AS internal_degree",
+        "multiplicity AS total_degree",
     )
+    return added_up(ends.union(assignment.selectExpr("community", "1L", "0L", "0L")))
+
+
+def added_up(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row of sums per community, from any number of parts."""
+    sums = (F.sum(name).alias(name) for name in Community._fields)
+    return parts.groupBy(*by, "community").agg(*sums)
 
 
 def singleton_sums(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -64,7 +74,7 @@ def _contribution(community: Community, degree_mode: str) -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def totals_aggregates(degree_mode: str = STANDARD) -> Mapping[str, Column]:
     """The aggregates over :func:`community_sums` that give each field of ``Totals``."""
     shares = _contribution(Community.from_columns(), degree_mode)
@@ -101,21 +111,25 @@ def attach_totals(frame: DataFrame, totals: Totals) -> DataFrame:
     return frame.selectExpr("*", *constants)
 
 
-def priority_of(delta_q: Column) -> Column:
-    """``priority``: a gain in a form that is safe to compare for equality. Needs totals attached."""
-    return ticks(delta_q, F.col("edge_count")).alias("priority")
-
+def worthwhile(
+    changes: DataFrame, delta_q: Column, settings: Settings, columns: Sequence[Column | str]
+) -> DataFrame:
+    """``columns`` and ``priority`` of the changes whose gain is over the threshold.
 
-@cache
-def over_threshold(settings: Settings) -> Column:
-    """Whether a row's ``priority`` is worth a change. Needs totals attached."""
+    ``changes`` has totals attached. ``priority`` is the gain in a form that ties exactly.
+    """
     m = F.col("edge_count")
-    return F.col("priority") > ticks(settings.gain_threshold(m), m)
+    scored = changes.select(*columns, ticks(delta_q, m).alias("priority"), m)
+    return scored.withColumn("priority", _priority_if_over_threshold(settings)).drop("edge_count")
 
 
-def aliased(columns: Mapping[str, Column]) -> list[Column]:
-    """The columns of a mapping, each named after its key."""
-    return [column.alias(name) for name, column in columns.items()]
+@built_once
+def _priority_if_over_threshold(settings: Settings) -> Column:
+    # A filter would be pushed below the scoring with its own copy of the whole formula, which
+    # makes the generated method too large for the JVM to compile. A generator stays in place.
+    m = F.col("edge_count")
+    over = F.col("priority") > ticks(settings.gain_threshold(m), m)
+    return F.explode(F.when(over, F.array("priority")))
 
 
 def score_columns(totals: Totals) -> list[Column]:
@@ -134,20 +148,22 @@ def score_columns(totals: Totals) -> list[Column]:
 
 
 def partition_quality(
-    edges: DataFrame, assignment: DataFrame, degree_mode: str = STANDARD, by: Sequence[str] = ()
+    edges: DataFrame, assignment: DataFrame, degree_mode: str = STANDARD
 ) -> DataFrame:
     """One row of :func:`score_columns`. Without edges the counts are 0 and the scores null."""
     totals = Totals(**totals_aggregates(degree_mode))
-    return community_sums(edges, assignment, by).groupBy(*by).agg(*score_columns(totals))
+    return community_sums(edges, assignment).agg(*score_columns(totals))
 
 
 def quality_by_degree_mode(edges: DataFrame, assignment: DataFrame) -> DataFrame:
     """:func:`partition_quality` with one row per ``degree_mode``, from one pass."""
-    rows = [
-        F.struct(F.lit(mode).alias("degree_mode"), *score_columns(Totals(**totals_aggregates(mode))))
-        for mode in DEGREE_MODES
-    ]
-    return community_sums(edges, assignment).agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+    def scores(mode: str) -> Column:
+        totals = Totals(**totals_aggregates(mode))
+        return F.struct(F.lit(mode).alias("degree_mode"), *score_columns(totals))
+
+    both = F.array(*map(scores, DEGREE_MODES)).alias("modes")
+    return community_sums(edges, assignment).agg(both).select(F.inline("modes"))
 
 
 def quality_per_trial(edges: DataFrame, labels: DataFrame, trials: DataFrame) -> DataFrame:
@@ -162,9 +178,7 @@ def quality_per_trial(edges: DataFrame, labels: DataFrame, trials: DataFrame) ->
     from_a = lookup(simplify(edges), labels.withColumnRenamed("id", "a"), "a")
     inner = lookup(from_a, labels.withColumnRenamed("id", "b"), ["b", "trial", "community"])
     links = inner.selectExpr("trial", "community", "2 * multiplicity AS internal_degree")
-    sums = [F.sum(name).alias(name) for name in Community._fields]
-    parts = members.unionByName(links, allowMissingColumns=True)
-    communities = parts.groupBy("trial", "community").agg(*sums)
+    communities = added_up(members.unionByName(links, allowMissingColumns=True), ["trial"])
 
     totals = F.struct(*aliased(totals_aggregates()))
     for name, rows in {"alone": members, "grouped": communities}.items():

@@ -31,7 +31,9 @@ def similar_vertices(edges: DataFrame, min_jaccard: float, min_neighbors: int) -
     eligible = counted.where(F.col("src_neighbors") >= min_neighbors)
     ranked = with_rank(eligible, "rarer", ["dst_neighbors", "dst"], by=["src"])
     # If this is the rarest neighbor that two vertices share, they share at most `left` neighbors.
-    tails = ranked.selectExpr("dst", "src", "src_neighbors AS size", "src_neighbors - rarer AS left")
+    tails = ranked.selectExpr(
+        "dst", "src", "src_neighbors AS size", "src_neighbors - rarer AS left"
+    )
     rare = materialize(tails.where(f"{q} * left >= {p} * size"))
 
     larger = rare.toDF("dst", "x", "x_size", "x_left")

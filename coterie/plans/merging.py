@@ -5,11 +5,13 @@ which shrinks as it goes, and the totals follow from the merged pairs alone. Ver
 labels once, at the end, from the record of merges.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,14 +24,14 @@ from coterie.operators.merges import (
     SIDES,
     adjacent_pairs,
     contract_pairs,
-    merge_candidates,
     merge_shift,
     pair_table,
+    partition_pairs,
     select_merges,
     worthwhile_pairs,
 )
 from coterie.operators.partition import align_partition
-from coterie.operators.quality import attach_totals, community_sums, singleton_sums, with_totals
+from coterie.operators.quality import attach_totals, singleton_sums, with_totals
 from coterie.plans.merge_log import MergeLog
 from coterie.plans.search import Detection, Progress
 from coterie.plans.shards import MergeShard
@@ -37,6 +39,8 @@ from coterie.plans.tail import ROUNDS_PER_SAVE, run_tail, tail_applies
 from coterie.scratch import materialize, new_folder
 from coterie.settings import DEFAULTS, Settings
 
+_CONCURRENT_SEARCHES = 4
+
 
 class _Start(NamedTuple):
     assignment: DataFrame
@@ -74,19 +78,25 @@ def merge_round(edges: DataFrame, labels: DataFrame, settings: Settings = DEFAUL
     return detect_communities(edges, replace(settings, max_rounds=1), labels)
 
 
-def compare_settings(edges: DataFrame, variants: Mapping[str | int, Settings]) -> DataFrame:
-    """Detect once per variant: one row of ``Detection.quality``, ``variant``, ``kept_rounds``."""
+def detect_variants(edges: DataFrame, variants: Sequence[Settings]) -> list[Detection]:
+    """Detect once for each of several settings.
+
+    The searches share their starting tables and run side by side, so that the planning of one
+    overlaps with the tasks of the others.
+    """
+    spark = edges.sparkSession
     starts = {}
-    for mode in {settings.degree_mode for settings in variants.values()}:
+    for mode in {settings.degree_mode for settings in variants}:
         start = _prepare(edges, None, mode)
         starts[mode] = start._replace(pairs=materialize(start.pairs))
-    rows = []
-    for name, settings in variants.items():
-        folder = new_folder(edges.sparkSession, "merging")
-        found = _search(starts[settings.degree_mode], settings, folder)
-        labels = {"variant": F.lit(name), "kept_rounds": F.lit(found.kept_rounds)}
-        rows.append(found.quality.withColumns(labels))
-    return reduce(DataFrame.unionByName, rows)
+
+    def search(settings: Settings) -> Detection:
+        return _search(starts[settings.degree_mode], settings, new_folder(spark, "merging"))
+
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(_CONCURRENT_SEARCHES) as pool:
+        searches = [pool.submit(inheriting(search), settings) for settings in variants]
+    return [each.result() for each in searches]
 
 
 def cut_hierarchy(start: DataFrame, merges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -106,8 +116,7 @@ def _prepare(edges: DataFrame, initial: DataFrame | None, degree_mode: str) -> _
         assignment = sums.selectExpr("community AS id", "community")
         return _Start(assignment, pair_table(adjacent_pairs(edges), sums), totals)
     assignment = align_partition(edges, initial)
-    sums, totals = with_totals(community_sums(edges, assignment), degree_mode)
-    return _Start(assignment, pair_table(merge_candidates(edges, assignment), sums), totals)
+    return _Start(assignment, *partition_pairs(edges, assignment, degree_mode))
 
 
 def _search(

@@ -42,7 +42,9 @@ def place_unlabelled(edges: DataFrame, labels: DataFrame) -> DataFrame:
     of placed vertices are dropped as the search goes.
     """
     frontier = labels.select("id", "community").where("community IS NOT NULL")
-    arcs = with_ends(symmetrize(edges.select("src", "dst")), frontier.select("id"), ["src"], "left_anti")
+    arcs = with_ends(
+        symmetrize(edges.select("src", "dst")), frontier.select("id"), ["src"], "left_anti"
+    )
     waiting = snapshot(arcs.groupBy("src", "dst").agg(F.count("*").alias("links")))
     placed = []
     for wave in itertools.count(1):

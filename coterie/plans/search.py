@@ -14,7 +14,7 @@ from coterie.settings import Settings
 logger = logging.getLogger(__name__)
 
 
-def judge_round(before: Totals, after: Totals, settings: Settings) -> tuple[Value, Value]:
+def stop_rule(before: Totals, after: Totals, settings: Settings) -> tuple[Value, Value]:
     """Whether a round is kept, which takes any rise in Q, and whether another one follows."""
     m = before.edge_count
     rise = ticks(after.q - before.q, m)
@@ -45,7 +45,7 @@ class Progress:
         """Note the totals that a round led to, and tell whether it is kept."""
         kept, go_on = False, False
         if after.edge_count:
-            kept, go_on = judge_round(self.totals, after, self.settings)
+            kept, go_on = stop_rule(self.totals, after, self.settings)
             logger.info(
                 "round %d %s: %d communities, modularity %.6f, regularization %.6f, Q %.6f",
                 len(self.rounds),

@@ -176,7 +176,8 @@ class MoveShard(Shard):
 
     def _smallest_members(self) -> np.ndarray:
         """For each vertex, the first row with its label."""
-        _, first, group = np.unique(self._column("community"), return_index=True, return_inverse=True)
+        labels = self._column("community")
+        _, first, group = np.unique(labels, return_index=True, return_inverse=True)
         return first[group]
 
     def _alone(self, rows: np.ndarray) -> Community:

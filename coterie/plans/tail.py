@@ -8,7 +8,7 @@ chained into one query. The results are the same as those of ordinary rounds.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -71,7 +71,7 @@ def run_tail(
         arcs: ``(src, dst, links)`` in both directions, ``arc_count`` rows in all.
         folder: Where the state is saved. Rounds already saved there are not repeated.
     """
-    shards = min(max(2, math.ceil(arc_count / _ARCS_PER_SHARD)), _MAX_SHARDS)
+    shards = _shard_count(nodes.sparkSession, arc_count)
     journal = Journal(nodes.sparkSession, folder)
     schema = from_arrow_schema(_MESSAGE)
     history = F.max("history").alias("history")
@@ -104,18 +104,27 @@ def run_tail(
     return table.selectExpr(*(f"node[{at}] AS {name}" for at, name in enumerate(kind.NODE_COLUMNS)))
 
 
+def _shard_count(spark: SparkSession, arcs: int) -> int:
+    """As many as can run at once and have enough to do, or more if a task would overflow."""
+    useful = min(math.ceil(arcs / _ARCS_PER_SHARD), spark.sparkContext.defaultParallelism)
+    return max(2, min(useful, _MAX_SHARDS), math.ceil(arcs / task_rows(spark)))
+
+
 def _first_messages(
     kind: type[Shard], nodes: DataFrame, arcs: DataFrame, progress: Progress, shards: int
 ) -> DataFrame:
-    everyone = f"explode(sequence(0, {shards - 1})) AS shard"
-    totals = ", ".join(f"{float(value)!r}D" for each in progress.rounds for value in each)
-    messages = nodes.sparkSession.sql(f"SELECT {everyone}, array({totals}) AS history")
-    for more in (
-        nodes.select(F.expr(everyone), F.array(*kind.NODE_COLUMNS).alias("nodes")),
-        arcs.selectExpr(f"pmod(hash(src), {shards}) AS shard", "array(src, dst, links) AS arcs"),
-    ):
-        messages = messages.unionByName(more, allowMissingColumns=True)
-    return messages.withColumn("offers", F.lit(None).cast("array<long>"))
+    def messages(rows: DataFrame, shard: str, table: str, values: Iterable[str]) -> DataFrame:
+        tables = {name: "" for name in _MESSAGE.names[1:]} | {table: ", ".join(values)}
+        arrays = (f"array({items}) AS {name}" for name, items in tables.items())
+        return rows.selectExpr(f"{shard} AS shard", *arrays)
+
+    everyone = f"explode(sequence(0, {shards - 1}))"
+    totals = (f"{float(value)!r}D" for each in progress.rounds for value in each)
+    return (
+        messages(nodes.sparkSession.range(1, numPartitions=1), everyone, "history", totals)
+        .union(messages(nodes, everyone, "nodes", kind.NODE_COLUMNS))
+        .union(messages(arcs, f"pmod(hash(src), {shards})", "arcs", ["src", "dst", "links"]))
+    )
 
 
 def _rounds(history) -> list[Totals]:
@@ -141,10 +150,10 @@ def _step(
     shard = kind(received("nodes", len(kind.NODE_COLUMNS)), received("arcs", 3), progress)
     if progress.next_round and not opening:
         shard.finish_round(received("offers", len(kind.OFFER_COLUMNS)))
-    offers, arcs = shard.offers(), shard.arcs()
+    offers, arcs, here = shard.offers(), shard.arcs(), inbox["shard"][0].as_py()
 
     def kept_here(table) -> list[np.ndarray | None]:
-        return [np.ravel(table) if to == inbox["shard"][0].as_py() else None for to in range(shards)]
+        return [np.ravel(table) if to == here else None for to in range(shards)]
 
     outbox = {
         "shard": list(range(shards)),

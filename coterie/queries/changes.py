@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coterie.operators import history
 from coterie.plans.propagation import place_unlabelled
-from coterie.queries.inputs import USABLE_EVENTS_CTE, main_graph, stored_labels
-from coterie.sources.feeds import additions, with_added_edges
+from coterie.queries.inputs import USABLE_EVENTS_CTE, grown_graph, stored_labels
+from coterie.sources.feeds import additions
 from coterie.sources.tables import read_table
 
 _TIMELINE_CTE = """
@@ -62,5 +62,4 @@ FROM (SELECT *, count(*) AS n FROM labelled WHERE community IS NOT NULL GROUP BY
 
 def place_new_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """A community for new and unassigned vertices, without running detection again."""
-    edges = with_added_edges(main_graph(spark, data_dir), read_table(spark, data_dir, "edge_events"))
-    return place_unlabelled(edges, stored_labels(spark, data_dir))
+    return place_unlabelled(grown_graph(spark, data_dir), stored_labels(spark, data_dir))

@@ -1,5 +1,7 @@
 """Community detection from end to end."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,11 +10,12 @@ from coterie.operators.graph import flag_hubs, without_vertices
 from coterie.operators.quality import SCORES
 from coterie.plans import jobs, many_graphs, significance
 from coterie.plans.louvain import louvain
-from coterie.plans.merging import compare_settings, detect_communities
+from coterie.plans.merging import cut_hierarchy, detect_communities, detect_variants
 from coterie.plans.moving import refine_communities
 from coterie.plans.propagation import label_propagation
 from coterie.queries.inputs import (
     copurchase_graph,
+    grown_graph,
     large_graph_settings,
     main_graph,
     output_folder,
@@ -22,7 +25,6 @@ from coterie.queries.inputs import (
 from coterie.scratch import materialize
 from coterie.settings import Settings
 from coterie.sources.edge_files import parse_edges
-from coterie.sources.feeds import with_added_edges
 from coterie.sources.lines import valid_rows
 from coterie.sources.tables import read_table
 
@@ -86,11 +88,25 @@ def merge_hierarchy(spark: SparkSession, data_dir: str, max_rounds: int = 10) ->
     return detect_communities(main_graph(spark, data_dir), large_graph_settings(max_rounds)).merges
 
 
+def hierarchy_levels(
+    spark: SparkSession, data_dir: str, cuts: tuple[int, ...] = (2, 5, 10)
+) -> DataFrame:
+    """Each vertex's community after each of several rounds: nested groupings from one search."""
+    found = detect_communities(main_graph(spark, data_dir), large_graph_settings(max(cuts)))
+    merges = materialize(found.merges)
+
+    def level(cut: int) -> DataFrame:
+        assignment = cut_hierarchy(found.start, merges.where(F.col("round") <= cut))
+        return assignment.select("id", F.lit(cut).alias("round"), "community")
+
+    return reduce(DataFrame.union, map(level, cuts))
+
+
 def warm_start_detection(spark: SparkSession, data_dir: str, max_rounds: int = 10) -> DataFrame:
     """Continue merging from the stored partition once the feed's new edges are in."""
-    edges = with_added_edges(main_graph(spark, data_dir), read_table(spark, data_dir, "edge_events"))
+    edges = materialize(grown_graph(spark, data_dir))
     settings, labels = large_graph_settings(max_rounds), stored_labels(spark, data_dir)
-    return detect_communities(materialize(edges), settings, labels).assignment
+    return detect_communities(edges, settings, labels).assignment
 
 
 def merge_then_refine(spark: SparkSession, data_dir: str, max_rounds: int = 10) -> DataFrame:
@@ -119,9 +135,14 @@ def threshold_sweep(
     spark: SparkSession, data_dir: str, factors: tuple[int, ...] = (1, 4, 16), max_rounds: int = 10
 ) -> DataFrame:
     """The outcome for each threshold of ``factor / edges``, to choose one for a large graph."""
-    variants = {each: Settings(each, per_edge=True, max_rounds=max_rounds) for each in factors}
-    outcomes = compare_settings(main_graph(spark, data_dir), variants).where("edge_count > 0")
-    return outcomes.selectExpr("variant AS factor", "kept_rounds", *SCORES)
+    variants = [Settings(factor, per_edge=True, max_rounds=max_rounds) for factor in factors]
+    rows = [
+        found.quality.where("edge_count > 0").select(
+            F.lit(factor).alias("factor"), F.lit(found.kept_rounds).alias("kept_rounds"), *SCORES
+        )
+        for factor, found in zip(factors, detect_variants(main_graph(spark, data_dir), variants))
+    ]
+    return reduce(DataFrame.union, rows)
 
 
 def detect_many_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +162,9 @@ def copurchase_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.assignment.withColumnRenamed("id", "l_partkey")
 
 
-def label_propagation_communities(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
+def label_propagation_communities(
+    spark: SparkSession, data_dir: str, rounds: int = 10
+) -> DataFrame:
     """Communities by label propagation, the cheap baseline to compare merging with."""
     return label_propagation(main_graph(spark, data_dir), rounds)
 
@@ -155,6 +178,5 @@ def partition_significance(
     spark: SparkSession, data_dir: str, replicates: int = 4, max_rounds: int = 8
 ) -> DataFrame:
     """How far detected communities outscore those of random graphs with the same degrees."""
-    settings = Settings(0.001, per_edge=True, max_rounds=max_rounds, tie_break="hash")
-    scores = significance.partition_significance(main_graph(spark, data_dir), settings, replicates)
-    return scores.withColumn("max_rounds", F.lit(max_rounds))
+    edges, settings = main_graph(spark, data_dir), large_graph_settings(max_rounds)
+    return significance.partition_significance(edges, settings, replicates)

@@ -43,8 +43,10 @@ WITH {ARCS_CTE},
 sized AS (SELECT *, count(*) OVER (PARTITION BY src) AS n FROM neighbors QUALIFY n >= 3),
 compared AS (
     SELECT x.src AS a, y.src AS b, count(*) AS common, x.n + y.n - count(*) AS either
-    FROM sized x JOIN sized y ON x.dst = y.dst AND x.src < y.src GROUP BY x.src, y.src, x.n, y.n)
-SELECT a, b, common / either AS jaccard, coalesce(x.community = y.community, false) AS same_community
+    FROM sized x JOIN sized y ON x.dst = y.dst AND x.src < y.src
+    GROUP BY x.src, y.src, x.n, y.n)
+SELECT a, b, common / either AS jaccard,
+       coalesce(x.community = y.community, false) AS same_community
 FROM compared LEFT JOIN assignments x ON x.id = a LEFT JOIN assignments y ON y.id = b
 WHERE 10 * common >= 7 * either
 """

@@ -55,7 +55,9 @@ FROM parsed_lines GROUP BY file_name
 """
 
 
-def export_community_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_community_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the stored partition as text to ``communities``, and return the lines as read back."""
     path = f"{output_folder(spark, output)}/communities"
     write_communities(stored_labels(spark, data_dir), path)
@@ -67,7 +69,9 @@ SELECT array_to_string(members, ', ') AS line FROM ({COMMUNITY_MEMBERS_SQL})
 """
 
 
-def import_community_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def import_community_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load community files into the table ``assignment``, with invalid lines in ``quarantine``."""
     output = output_folder(spark, output)
     files = unpacked_files(spark, data_dir, "community_lines")
@@ -86,7 +90,9 @@ SELECT id, min(label) AS community, count(*) AS line_count FROM listed GROUP BY
 """
 
 
-def score_community_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def score_community_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The scores of saved community files on the graph in the edge-list files."""
     edge_files = unpacked_files(spark, data_dir, "edge_lines")
     community_files = unpacked_files(spark, data_dir, "community_lines")

@@ -53,7 +53,7 @@ FROM arcs
 
 
 def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How degrees are spread, to judge skew before detection."""
+    """How degrees are spread, to see skew before detection."""
     return graph.degree_distribution(main_graph(spark, data_dir))
 
 

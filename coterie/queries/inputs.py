@@ -6,6 +6,7 @@ from coterie.operators.partition import align_partition
 from coterie.scratch import new_folder
 from coterie.settings import Settings
 from coterie.sources.baskets import copurchase_edges
+from coterie.sources.feeds import with_added_edges
 from coterie.sources.lines import write_lines
 from coterie.sources.tables import read_table
 
@@ -15,6 +16,12 @@ def main_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "graph_edges")
 
 
+def grown_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main graph with every edge that the feed has added since."""
+    events = read_table(spark, data_dir, "edge_events")
+    return with_added_edges(main_graph(spark, data_dir), events)
+
+
 def stored_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored labels as they are, with nulls, gaps and ids outside the graph."""
     return read_table(spark, data_dir, "assignments")
@@ -60,9 +67,11 @@ members AS (
     SELECT variant, id, label IS NULL AS unlabelled,
            if(label IS NULL, id, min(id) OVER (PARTITION BY variant, label)) AS community
     FROM labels),
+from_members AS MATERIALIZED (
+    SELECT variant, src, dst, community FROM arcs JOIN members ON id = src),
 links AS (
-    SELECT s.variant, src, dst, s.community, d.community AS neighbor_community
-    FROM arcs JOIN members s ON s.id = src JOIN members d ON d.id = dst AND d.variant = s.variant),
+    SELECT s.*, d.community AS neighbor_community
+    FROM from_members s JOIN members d ON d.id = dst AND d.variant = s.variant),
 sums AS (
     SELECT variant, community, count(DISTINCT src) AS size, count(*) AS total_degree,
            count(*) FILTER (community = neighbor_community) AS internal_degree,
@@ -79,7 +88,8 @@ scores AS (
 """
 
 STORED_PARTITION_CTE = f"""{ARCS_CTE},
-labels AS (SELECT 0 AS variant, id, community AS label FROM degrees LEFT JOIN assignments USING (id)),
+labels AS (
+    SELECT 0 AS variant, id, community AS label FROM degrees LEFT JOIN assignments USING (id)),
 {SCORING_CTE}
 """
 
@@ -97,7 +107,8 @@ USABLE_EVENTS_CTE = """
 usable_events AS (
     SELECT DISTINCT *, make_timestamp(epoch_us(event_time))::DATE AS event_day
     FROM edge_events
-    WHERE op IN ('add', 'remove') AND src IS NOT NULL AND dst IS NOT NULL AND event_time IS NOT NULL)
+    WHERE op IN ('add', 'remove')
+      AND src IS NOT NULL AND dst IS NOT NULL AND event_time IS NOT NULL)
 """
 
 LATEST_CHANGES_CTE = """

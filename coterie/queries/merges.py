@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coterie.functions.objective import AS_WRITTEN, Gain
 from coterie.operators import merges
-from coterie.operators.matching import approximate_matching, best_first
+from coterie.operators.matching import best_first, greedy_matching
 from coterie.plans import merging
 from coterie.plans.jobs import report_detection
 from coterie.queries.inputs import (
@@ -60,8 +60,11 @@ FROM merges WHERE delta_q > 1e-6
 
 def merge_gains_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merges that the legacy arithmetic favors, and how far it overestimates each gain."""
-    gains = merges.merge_gains(*partitioned_graph(spark, data_dir), Settings(degree_mode=AS_WRITTEN))
-    return gains.selectExpr("a", "b", "delta_q AS predicted_gain", "rescored_delta_q AS rescored_gain")
+    legacy = Settings(degree_mode=AS_WRITTEN)
+    gains = merges.merge_gains(*partitioned_graph(spark, data_dir), legacy)
+    return gains.selectExpr(
+        "a", "b", "delta_q AS predicted_gain", "rescored_delta_q AS rescored_gain"
+    )
 
 
 MERGE_GAINS_AS_WRITTEN_SQL = f"""
@@ -84,7 +87,8 @@ def approx_merge_matching(spark: SparkSession, data_dir: str, share: float = 0.9
     gains = merges.merge_gains(*partitioned_graph(spark, data_dir), large_graph_settings())
     candidates = gains.select("a", "b", "delta_q", "priority")
     order = best_first(merges.SIDES, "id")
-    return approximate_matching(candidates, merges.SIDES, order, "delta_q", share).drop("priority")
+    chosen = greedy_matching(candidates, merges.SIDES, order, enough=("delta_q", share))
+    return chosen.drop("priority")
 
 
 def merge_round(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -95,7 +99,9 @@ def merge_round(spark: SparkSession, data_dir: str, output: str | None = None) -
     return both.withColumn("accepted", F.lit(outcome.kept_rounds == 1))
 
 
-def apply_merge_proposals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def apply_merge_proposals(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Apply the best non-conflicting suggested merges to the stored labels.
 
     Writes the new labels to ``assignment`` and unusable suggestions to ``quarantine``.

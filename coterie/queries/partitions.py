@@ -115,7 +115,9 @@ FROM (VALUES ('standard'), ('as_written')) modes(degree_mode) LEFT JOIN scores O
 def copurchase_brand_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether brands explain which parts are bought together: the scores of grouping by brand."""
     edges = copurchase_graph(spark, data_dir)
-    brands = read_table(spark, data_dir, "part").selectExpr("p_partkey AS id", "p_brand AS community")
+    brands = read_table(spark, data_dir, "part").selectExpr(
+        "p_partkey AS id", "p_brand AS community"
+    )
     by_brand = partition.align_partition(edges, brands)
     return quality.partition_quality(edges, by_brand).drop("total_density")
 

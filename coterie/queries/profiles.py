@@ -21,7 +21,8 @@ def community_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
 COMMUNITY_CUTS_SQL = f"""
 WITH contracted AS (SELECT *, community <> neighbor_community AS cut FROM ({COMMUNITY_GRAPH_SQL}))
 SELECT community, coalesce(sum(links) FILTER (cut), 0)::BIGINT AS cut_edges,
-       cut_edges / nullif(least(sum(links), sum(sum(links)) OVER () - sum(links)), 0) AS conductance,
+       cut_edges / nullif(least(sum(links), sum(sum(links)) OVER () - sum(links)), 0)
+           AS conductance,
        count(*) FILTER (cut) AS adjacent_count,
        first(neighbor_community ORDER BY links DESC, neighbor_community) FILTER (cut)
            AS closest_community
@@ -88,7 +89,8 @@ COMMUNITY_TOPICS_SQL = """
 WITH members AS (
     SELECT community, nullif(lower(trim(topic, ' ')), '') AS topic
     FROM assignments LEFT JOIN vertex_profiles USING (id) WHERE community IS NOT NULL),
-sizes AS (SELECT community, count(*) AS size, count(topic) AS known_count FROM members GROUP BY ALL),
+sizes AS (
+    SELECT community, count(*) AS size, count(topic) AS known_count FROM members GROUP BY ALL),
 tops AS (
     SELECT community, topic, count(*) AS n,
            sum(count(*)) OVER (PARTITION BY topic) / sum(count(*)) OVER () AS base_rate
@@ -123,7 +125,7 @@ FROM sums LEFT JOIN touches USING (community) GROUP BY community
 
 
 def community_cores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vertex's core number inside its community, which tells the dense core from the fringe."""
+    """Each vertex's core number inside its community, to tell the dense core from the fringe."""
     return cohesion.community_cores(*partitioned_graph(spark, data_dir))
 
 

@@ -16,7 +16,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start a session with the recommended settings, overridden by ``settings``."""
     builder = SparkSession.builder.appName("coterie")
     if master:

@@ -23,11 +23,13 @@ def copurchase_edges(purchases: DataFrame, basket: str, item: str) -> DataFrame:
         .where("basket <> largest.basket")
         .selectExpr("basket", "item", "largest.size AS spare_size", "largest.basket AS spare")
     )
-    left, right = (probes.toDF("basket", end, f"{end}_size", f"{end}_spare") for end in ("src", "dst"))
+    left, right = (
+        probes.toDF("basket", end, f"{end}_size", f"{end}_spare") for end in ("src", "dst")
+    )
 
     # Only the smaller of the two left-out baskets can hold both items.
     src_smaller = "src_size < dst_size OR (src_size = dst_size AND src_spare < dst_spare)"
-    met = lookup(left, right, "basket").where("src < dst")
+    met = lookup(left, right.hint("merge"), "basket").where("src < dst")
     pairs = met.groupBy(
         "src",
         "dst",

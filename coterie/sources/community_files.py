@@ -25,7 +25,9 @@ def read_communities(spark: SparkSession, path: str, quarantine: str | None = No
     lines go to the table ``quarantine``; without one, they raise ``InvalidLineError``.
     """
     lines = read_lines(spark, path).withColumn("members", parse_community_line(F.col("line")))
-    parsed = lines.selectExpr("file_name", "members", "if(members IS NULL, line, NULL) AS invalid_line")
+    parsed = lines.selectExpr(
+        "file_name", "members", "if(members IS NULL, line, NULL) AS invalid_line"
+    )
     labelled = screen(parsed, quarantine).withColumn("label", F.array_min("members"))
     listed = labelled.select("label", F.explode(F.array_distinct("members")).alias("id"))
     return listed.groupBy("id").agg(

@@ -57,7 +57,9 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def invalid_line_message() -> Column:
     """The complaint about a parsed row, or null if it is valid."""
-    return F.concat(F.lit("invalid line in "), "file_name", F.lit(": '"), "invalid_line", F.lit("'"))
+    return F.concat(
+        F.lit("invalid line in "), "file_name", F.lit(": '"), "invalid_line", F.lit("'")
+    )
 
 
 def invalid_lines(parsed: DataFrame) -> DataFrame:

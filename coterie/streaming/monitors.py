@@ -22,10 +22,14 @@ class DailySummary(StreamJob):
         super().__init__(spark, folder)
         counts = "add_count long, remove_count long, active_vertices long, first_seen_vertices long"
         self.days = KeyedTable(spark, f"{folder}/days", "event_day date", counts)
-        self.activity = KeyedTable(spark, f"{folder}/activity", "event_day date, id long", "batch long")
+        self.activity = KeyedTable(
+            spark, f"{folder}/activity", "event_day date, id long", "batch long"
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return usable_events(stream).select(utc_date("event_time").alias("event_day"), "src", "dst", "op")
+        return usable_events(stream).select(
+            utc_date("event_time").alias("event_day"), "src", "dst", "op"
+        )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         earlier = self.activity.read(before=batch, only=vertices(rows))
@@ -51,7 +55,7 @@ class DailySummary(StreamJob):
 
 
 class CommunityLinks(StreamJob):
-    """Per pair of ``labels``: links added and removed. Events with an unlabelled end are skipped."""
+    """Per pair of ``labels``: links added and removed. Both ends must have a label."""
 
     def __init__(self, spark: SparkSession, folder: str, labels: DataFrame):
         super().__init__(spark, folder)
@@ -81,7 +85,9 @@ class PartitionDrift(StreamJob):
         super().__init__(spark, folder)
         self.labels = labels
         keys = "event_day date, community long, alone boolean"
-        self.sums = KeyedTable(spark, f"{folder}/sums", keys, "internal_degree long, total_degree long")
+        self.sums = KeyedTable(
+            spark, f"{folder}/sums", keys, "internal_degree long, total_degree long"
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return additions(stream).select(utc_date("event_time").alias("event_day"), "src", "dst")
@@ -93,7 +99,8 @@ class PartitionDrift(StreamJob):
             "if(src = dst OR src_community = dst_community, 1, 0) AS internal_degree",
             "1 AS total_degree",
         )
-        self.sums.add(batch, ends.selectExpr("*", "coalesce(label, id) AS community", "label IS NULL AS alone"))
+        amounts = ends.selectExpr("*", "coalesce(label, id) AS community", "label IS NULL AS alone")
+        self.sums.add(batch, amounts)
 
     def result(self) -> DataFrame:
         arcs = F.sum("total_degree")

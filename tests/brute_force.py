@@ -73,7 +73,9 @@ class Scores:
 
     def gain(self, before, after):
         """The change in Q from replacing some communities by others."""
-        count, modularity, densities = (x - y for x, y in zip(self._sums(after), self._sums(before)))
+        count, modularity, densities = (
+            x - y for x, y in zip(self._sums(after), self._sums(before))
+        )
         regularization = self._regularization(self.total_density + densities, self.count + count)
         return modularity + regularization - self.regularization
 

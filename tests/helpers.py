@@ -28,7 +28,9 @@ multigraphs = st.lists(st.tuples(st.integers(-3, 14), st.integers(-3, 14)), min_
 def frame(spark, rows, *columns):
     """A DataFrame of 64-bit integer columns."""
     rows = list(rows)
-    data = {name: pa.array([row[at] for row in rows], pa.int64()) for at, name in enumerate(columns)}
+    data = {
+        name: pa.array([row[at] for row in rows], pa.int64()) for at, name in enumerate(columns)
+    }
     return spark.createDataFrame(pa.table(data))
 
 

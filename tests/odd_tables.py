@@ -37,7 +37,7 @@ TABLES = {
             {
                 "007": ["1 2", "+1 02 ", "2 3 9", "3 1", "3 3", "3 4", "4 5", "5 6", "4 6"],
                 "a b/ü+%.gz": ["", "1", "1  2", "1 2\r", f"{LOWEST} {HIGHEST}", "1\t2", "1 2\n"],
-                "_hidden": ["﻿7 8", f"1 2 {HIGHEST + 1}", "8 9" + " 5" * 20_000, "-0 8"],
+                "_hidden": ["\ufeff7 8", f"1 2 {HIGHEST + 1}", "8 9" + " 5" * 20_000, "-0 8"],
                 "": ["# note", "8 9"],
             }
         ),
@@ -104,7 +104,8 @@ TABLES = {
     ),
     "small_graphs": (
         {"graph_id": INT, "src": INT, "dst": INT},
-        [(1, 0, 0), (LOWEST, 0, 1), (2, 0, 1), (3, LOWEST, HIGHEST), (2, 1, 0), (2, 1, 2), (2, 2, 2)],
+        [(1, 0, 0), (LOWEST, 0, 1), (2, 0, 1), (3, LOWEST, HIGHEST)]
+        + [(2, 1, 0), (2, 1, 2), (2, 2, 2)],
     ),
     "lineitem": (
         {"l_orderkey": INT, "l_partkey": INT},
@@ -122,5 +123,7 @@ TABLES = {
 def write(folder, empty=False):
     for name, (columns, rows) in TABLES.items():
         records = [] if empty else [dict(zip(columns, row)) for row in rows]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet"
+        )
     return str(folder)

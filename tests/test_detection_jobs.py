@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from coterie.queries import detection, merges, moves
+from coterie.queries import comparison, detection, merges, moves
 from tests import brute_force
 from tests.brute_force import Scores, search
 from tests.helpers import feed_edges, mapping_of, read_rows, rows_of, stored_graph
@@ -60,11 +60,16 @@ def test_merge_round(spark, data_dir, tmp_path):
 
 
 def test_apply_merge_proposals(spark, data_dir, tmp_path):
-    labels, proposals = dict(read_rows(data_dir, "assignments")), read_rows(data_dir, "merge_proposals")
+    labels = dict(read_rows(data_dir, "assignments"))
+    proposals = read_rows(data_dir, "merge_proposals")
     known = set(labels.values()) - {None}
-    usable = [(score, a, b) for a, b, score in proposals if len({a, b} & known) == 2 and (score or 0) > 0]
+    usable = [
+        (score, a, b) for a, b, score in proposals if len({a, b} & known) == 2 and (score or 0) > 0
+    ]
     scores = {(min(a, b), max(a, b)): score for score, a, b in sorted(usable)}
-    into = {end: pair[0] for pair in brute_force.greedy(brute_force.ranked(scores, 0)) for end in pair}
+    into = {
+        end: pair[0] for pair in brute_force.greedy(brute_force.ranked(scores, 0)) for end in pair
+    }
 
     result = merges.apply_merge_proposals(spark, data_dir, str(tmp_path))
 
@@ -78,7 +83,9 @@ def test_best_and_selected_moves(spark, data_dir):
     offers = brute_force.best_moves(gains)
     selected = brute_force.select_moves(offers, stored)
     for job, chosen in ((moves.best_moves, offers), (moves.select_moves, selected)):
-        expected = [(v, stored[v], to, pytest.approx(float(gains[v, to]))) for v, to in sorted(chosen)]
+        expected = [
+            (v, stored[v], to, pytest.approx(float(gains[v, to]))) for v, to in sorted(chosen)
+        ]
         assert rows_of(job(spark, data_dir)) == expected
 
 
@@ -88,11 +95,12 @@ def test_refine_communities(spark, data_dir):
     assert mapping_of(moves.refine_communities(spark, data_dir)) == expected.assignment
 
 
-@pytest.mark.parametrize("by_moves", [False, True])
-def test_detection_from_files(spark, data_dir, tmp_path, by_moves):
+@pytest.mark.parametrize(
+    "job", [detection.detect_communities_from_files, detection.detect_communities_by_moves]
+)
+def test_detection_from_files(spark, data_dir, tmp_path, job):
     edges = file_edges(data_dir)
-    run = search(edges, moves=by_moves)
-    job = detection.detect_communities_by_moves if by_moves else detection.detect_communities_from_files
+    run = search(edges, moves=job is detection.detect_communities_by_moves)
 
     assert mapping_of(job(spark, data_dir, str(tmp_path))) == run.assignment
 
@@ -109,13 +117,17 @@ def test_detection_in_the_legacy_arithmetic(spark, sample_dir):
     edges = file_edges(sample_dir)
     scores = search(edges, as_written=True).scores
     expected = (scores.n, scores.m, 2 * scores.m, *summary(scores))
-    assert rows_of(detection.detect_communities_as_written(spark, sample_dir)) == [pytest.approx(expected)]
+    [row] = rows_of(detection.detect_communities_as_written(spark, sample_dir))
+    assert row == pytest.approx(expected)
 
 
 def test_detection_history(spark, sample_dir):
     run = search(file_edges(sample_dir))
-    expected = [(at, *summary(scores), at <= run.kept_rounds) for at, scores in enumerate(run.history)]
-    assert rows_of(detection.detection_history(spark, sample_dir)) == list(map(pytest.approx, expected))
+    expected = [
+        (at, *summary(scores), at <= run.kept_rounds) for at, scores in enumerate(run.history)
+    ]
+    history = detection.detection_history(spark, sample_dir)
+    assert rows_of(history) == list(map(pytest.approx, expected))
 
 
 def test_detection_resume(spark, sample_dir):
@@ -133,6 +145,32 @@ def test_merge_hierarchy(spark, sample_dir):
     assert rows_of(detection.merge_hierarchy(spark, sample_dir)) == sorted(expected.merges)
 
 
+def test_hierarchy_levels(spark, odd_dir):
+    edges = read_rows(odd_dir, "graph_edges")
+    levels = {cut: budgeted(edges, cut).assignment for cut in (2, 5, 10)}
+    expected = [(v, cut, c) for cut, level in levels.items() for v, c in level.items()]
+    assert rows_of(detection.hierarchy_levels(spark, odd_dir)) == sorted(expected)
+
+
+def test_community_stability(spark, sample_dir):
+    edges = read_rows(sample_dir, "graph_edges")
+    others = list(map(set, brute_force.groups(budgeted(edges, 10, hashed=True).assignment)))
+    expected = []
+    for members in map(set, brute_force.groups(budgeted(edges, 10).assignment)):
+        overlaps = [len(members & other) / len(members | other) for other in others]
+        expected.append((min(members), len(members), sum(map(bool, overlaps)), max(overlaps)))
+    assert rows_of(comparison.community_stability(spark, sample_dir)) == expected
+
+
+def test_compare_degree_modes(spark, odd_dir):
+    edges, expected = read_rows(odd_dir, "graph_edges"), []
+    for mode in ("as_written", "standard"):
+        run = budgeted(edges, 10, as_written=mode == "as_written")
+        rescored = summary(Scores(edges, run.assignment))
+        expected.append(pytest.approx((mode, float(run.scores.q), *rescored)))
+    assert rows_of(comparison.compare_degree_modes(spark, odd_dir)) == expected
+
+
 def test_warm_start_detection(spark, odd_dir):
     edges = read_rows(odd_dir, "graph_edges") + feed_edges(odd_dir, "add")
     expected = budgeted(edges, 10, labels=dict(read_rows(odd_dir, "assignments")))
@@ -173,7 +211,9 @@ def test_detect_many_graphs(spark, request, folder):
     data_dir, graphs = request.getfixturevalue(folder), defaultdict(list)
     for graph, *edge in read_rows(data_dir, "small_graphs"):
         graphs[graph].append(edge)
-    expected = [(key, *row) for key, edges in graphs.items() for row in search(edges).assignment.items()]
+    expected = [
+        (key, *row) for key, edges in graphs.items() for row in search(edges).assignment.items()
+    ]
     assert rows_of(detection.detect_many_graphs(spark, data_dir)) == sorted(expected)
 
 

@@ -47,25 +47,35 @@ HUBBED = planted_graph(4, 6, 0.8, 0.03) + [(0, leaf) for leaf in range(20, 32)]
 def test_known_graphs_side_by_side(spark, limit_task_rows, mode, task_rows):
     limit_task_rows(task_rows)
     rows = [(key, *edge) for key, edges in enumerate(GRAPHS.values()) for edge in edges]
-    found = detect_per_graph(frame(spark, rows, "key", "src", "dst"), "key", Settings(degree_mode=mode))
+    found = detect_per_graph(
+        frame(spark, rows, "key", "src", "dst"), "key", Settings(degree_mode=mode)
+    )
     assert rows_of(found) == [
-        (key, *member) for key, name in enumerate(GRAPHS) for member in enumerate(EXPECTED[mode][name])
+        (key, *member)
+        for key, name in enumerate(GRAPHS)
+        for member in enumerate(EXPECTED[mode][name])
     ]
 
 
 def test_first_gains_on_the_barbell(spark):
     edges = edge_frame(spark, GRAPHS["barbell"])
-    gains = {(row.a, row.b): row for row in merge_gains(edges, singleton_partition(edges)).collect()}
+    gains = {
+        (row.a, row.b): row for row in merge_gains(edges, singleton_partition(edges)).collect()
+    }
     assert len(gains) == 7
     assert gains[0, 1][3:7] == pytest.approx((5 / 49, -1, 1 / 12, 109 / 588))
     assert gains[2, 3][3:7] == pytest.approx((5 / 98, -1, 1 / 12, 79 / 588))
 
 
 def test_a_round_that_lowers_q_is_undone(spark):
-    found = detect_communities(edge_frame(spark, GRAPHS["barbell"]), Settings(degree_mode=AS_WRITTEN))
+    found = detect_communities(
+        edge_frame(spark, GRAPHS["barbell"]), Settings(degree_mode=AS_WRITTEN)
+    )
     assert mapping_of(found.assignment) == dict(enumerate(EXPECTED[AS_WRITTEN]["barbell"]))
     assert mapping_of(found.history, "accepted", "round") == {0: True, 1: True, 2: False}
-    assert mapping_of(found.history, "q", "round") == pytest.approx({0: 0, 1: 85 / 196, 2: -83 / 196})
+    assert mapping_of(found.history, "q", "round") == pytest.approx(
+        {0: 0, 1: 85 / 196, 2: -83 / 196}
+    )
     assert found.quality.first() == pytest.approx((6, 7, 14, 3, 9 / 49, 1 / 4, 85 / 196))
 
 
@@ -118,8 +128,11 @@ def test_a_search_continues_from_wherever_it_stopped(spark, tmp_path):
     assert expected.kept_rounds > 4
 
     for stop in (1, 4):
-        assert detect_communities(edges, Settings(max_rounds=stop), state_folder=state).kept_rounds == stop
-        [latest] = (path for path in finished_rounds(tmp_path) if path.parent.name == f"entry={stop}")
+        stopped = detect_communities(edges, Settings(max_rounds=stop), state_folder=state)
+        assert stopped.kept_rounds == stop
+        [latest] = (
+            path for path in finished_rounds(tmp_path) if path.parent.name == f"entry={stop}"
+        )
         # A made-up torn write of the following round.
         torn = latest.parent.parent / f"entry={stop + 1}" / "attempt=torn"
         torn.mkdir(parents=True)
@@ -139,5 +152,7 @@ def test_a_search_continues_from_wherever_it_stopped(spark, tmp_path):
 def test_saved_rounds_are_not_applied_to_another_graph(spark, tmp_path):
     once = Settings(max_rounds=1)
     detect_communities(edge_frame(spark, [(0, 1), (2, 3)]), once, state_folder=str(tmp_path))
-    other = detect_communities(edge_frame(spark, [(0, 2), (1, 3)]), once, state_folder=str(tmp_path))
+    other = detect_communities(
+        edge_frame(spark, [(0, 2), (1, 3)]), once, state_folder=str(tmp_path)
+    )
     assert rows_of(other.merges, "a", "b") == [(0, 2), (1, 3)]

@@ -35,18 +35,25 @@ def small_partitions(configure):
 
 
 def test_a_giant_community_is_split_when_joined_to_its_aggregate(spark, small_partitions, capsys):
-    labels = spark.range(60_000).selectExpr("xxhash64(id) AS id", "if(id % 3 = 0, 0, id) AS community")
-    assert "skew=true" in executed_plan(canonical_labels(labels).groupBy("community").count(), capsys)
+    labels = spark.range(60_000).selectExpr(
+        "xxhash64(id) AS id", "if(id % 3 = 0, 0, id) AS community"
+    )
+    assert "skew=true" in executed_plan(
+        canonical_labels(labels).groupBy("community").count(), capsys
+    )
 
 
 def test_a_hub_is_split_when_joined_to_labels(spark, small_partitions, capsys):
     edges = spark.range(60_000).selectExpr("0L AS src", "xxhash64(id) AS dst")
-    labels = edges.selectExpr("explode(array(src, dst)) AS id").distinct().withColumn("community", F.lit(1))
+    labels = edges.selectExpr("explode(array(src, dst)) AS id").distinct().withColumn(
+        "community", F.lit(1)
+    )
     assert "skew=true" in executed_plan(links_by_community(edges, labels), capsys)
 
 
 def test_leaders_are_cut_down_before_the_shuffle(spark, capsys):
-    edges, labels = edge_frame(spark, GRAPHS["star"]), label_frame(spark, dict.fromkeys(range(6), 0))
+    edges = edge_frame(spark, GRAPHS["star"])
+    labels = label_frame(spark, dict.fromkeys(range(6), 0))
     plan = executed_plan(community_leaders(edges, labels, 3), capsys)
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
 
@@ -58,7 +65,8 @@ def test_ordered_scans_carry_across_the_slices_of_a_hot_group(spark, configure):
     sliced = sort_into_slices(frame(spark, rows[::-1], "key", "step", "value"), "key", "step")
     assert sliced.where("key = 1").select("_slice").distinct().count() > 5
 
-    for name, scan in {"sum": with_sum_before, "previous": with_previous, "next": with_next}.items():
+    scans = {"sum": with_sum_before, "previous": with_previous, "next": with_next}
+    for name, scan in scans.items():
         sliced = scan(sliced, name, F.col("value"), ["key"])
 
     def carried(series):

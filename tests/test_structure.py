@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from coterie import align_partition, connected_components
+from coterie import align_partition, connected_components, partition_quality
 from coterie.operators.components import forest_roots
 from coterie.operators.profiles import overlapping_memberships
 from coterie.queries import changes, comparison, detection, graph, profiles
@@ -35,6 +35,11 @@ def test_conflicting_labels_are_refused(spark):
         align_partition(edge_frame(spark, [(0, 1)]), labels)
 
 
+def test_an_incomplete_assignment_is_refused(spark):
+    with pytest.raises(SparkRuntimeException, match="vertex 1 has no label"):
+        partition_quality(edge_frame(spark, [(0, 1)]), label_frame(spark, {0: 0})).collect()
+
+
 def test_connected_components(spark, data_dir):
     expected = brute_force.components(read_rows(data_dir, "graph_edges"))
     assert rows_of(graph.connected_components(spark, data_dir)) == with_sizes(expected)
@@ -64,7 +69,9 @@ def test_split_disconnected_communities(spark, data_dir):
 def test_consensus_communities(spark, data_dir):
     edges, stored = stored_graph(data_dir)
     trials = defaultdict(dict)
-    for trial, v, label in sorted(r for r in read_rows(data_dir, "trial_partitions") if None not in r):
+    for trial, v, label in sorted(
+        r for r in read_rows(data_dir, "trial_partitions") if None not in r
+    ):
         trials[trial].setdefault(v, label)
 
     def votes(u, v):
@@ -79,7 +86,9 @@ def test_community_cores(spark, data_dir, limit_task_rows, task_rows):
     limit_task_rows(task_rows)
     edges, stored = stored_graph(data_dir)
     numbers = Counter(brute_force.core_numbers(brute_force.inner_edges(edges, stored)))
-    deepest = {members[0]: max(numbers[v] for v in members) for members in brute_force.groups(stored)}
+    deepest = {
+        members[0]: max(numbers[v] for v in members) for members in brute_force.groups(stored)
+    }
     expected = [(v, c, numbers[v], numbers[v] == deepest[c]) for v, c in sorted(stored.items())]
     assert rows_of(profiles.community_cores(spark, data_dir)) == expected
 
@@ -105,7 +114,9 @@ def test_a_bridge_belongs_to_both_circles_but_an_acquaintance_does_not(spark):
     homes = {v: v - v % 5 for v in [*range(15), 20]}
     found = overlapping_memberships(edge_frame(spark, edges), label_frame(spark, homes))
     assert mapping_of(found.where("is_home")) == homes
-    assert rows_of(found.where("belonging < 1")) == [(0, 0, True, 4, 5 / 8), (0, 5, False, 3, 3 / 8)]
+    assert rows_of(found.where("belonging < 1")) == [
+        (0, 0, True, 4, 5 / 8), (0, 5, False, 3, 3 / 8)
+    ]
 
 
 def test_overlaps_extend_the_stored_partition(spark, sample_dir):

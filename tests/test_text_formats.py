@@ -18,7 +18,8 @@ EDGE_LINES = {
     "0" * 30 + "5 3000000000": (5, 3_000_000_000),
     "-9223372036854775808 9223372036854775807": (-(2**63), 2**63 - 1),
     **dict.fromkeys(["", " ", "0", "0 ", "# note", "a b", "0 1 0.5", "0 1.0", "0 1e3", "0 -"]),
-    **dict.fromkeys([" 0 1", "0  1", "0\t1", "0 1\t", "0 1\n", "0 1", "0,1", "−1 2", "١ ٢"]),
+    **dict.fromkeys([" 0 1", "0  1", "0\t1", "0 1\t", "0 1\n", "0,1"]),
+    **dict.fromkeys(["0\N{NO-BREAK SPACE}1", "\N{MINUS SIGN}1 2", "\N{ARABIC-INDIC DIGIT ONE} 2"]),
     **dict.fromkeys(["0 9223372036854775808", "0 1 -9223372036854775809"]),
 }
 
