@@ -1,7 +1,19 @@
 """Folder operations on any file system that Spark can read."""
 
+import itertools
+import uuid
+
 from pyspark.sql import SparkSession
 
+# Every folder that this process names carries this token, and nothing else is ever deleted.
+RUN_TOKEN = f"run{uuid.uuid4().hex}"
+_serial_numbers = itertools.count(1)
+
+
+def unique_name() -> str:
+    """A folder name that no other call, in any process, returns."""
+    return f"{RUN_TOKEN}-{next(_serial_numbers)}"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -28,6 +40,8 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def remove(spark: SparkSession, path: str) -> None:
-    """Delete a folder. Only ever called on uniquely named folders made earlier in this run."""
+    """Delete a folder that this process made."""
+    if RUN_TOKEN not in path:
+        raise ValueError(f"refusing to delete {path}, which this process did not make")
     system, location = _locate(spark, path)
     system.delete(location, True)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from coterie.functions.columns import total
 from coterie.operators.joins import with_ends
-from coterie.operators.ordering import snapshot_in_order, with_rank
+from coterie.operators.ordering import snapshot_in_order, with_sum_before
 from coterie.scratch import Snapshot, materialize, snapshot
 from coterie.session import task_rows
 
@@ -80,7 +80,7 @@ def _match_in_passes(
 
     while rows > task_rows(remaining.sparkSession):
         find_winners = _block_winners if stalled else _local_winners
-        taken.append(materialize(find_winners(remaining, ends, by)))
+        taken.append(find_winners(remaining, ends, by))
         used = _by_end(taken[-1], ends).select(*by, "id")
         saved = snapshot(with_ends(remaining, used, ends, "left_anti", by), replaces=saved)
         remaining, rows, stalled = saved.frame, saved.rows, saved.rows > _STALLED * rows
@@ -121,7 +121,7 @@ def _scan(
             if taken := take_free(zip(*(_named_ends(batch, end, by) for end in ends)), used):
                 yield batch.take(taken)
 
-    in_order = candidates.coalesce(1).sortWithinPartitions(*order)
+    in_order = candidates.repartition(1).sortWithinPartitions(*order)
     return in_order.mapInArrow(scan_batches, candidates.schema)
 
 
@@ -129,14 +129,16 @@ def _local_winners(candidates: DataFrame, ends: Sequence[str], by: Sequence[str]
     """The candidates that come first at both of their ends."""
     firsts = _by_end(candidates, ends).groupBy(*by, "id").agg(F.min("_rank").alias("_rank"))
     chosen = firsts.groupBy(*by, "_rank").agg(F.min("id"), F.max("id"))
-    return chosen.toDF(*by, "_rank", *ends).where(F.col(ends[0]) != F.col(ends[1]))
+    return materialize(chosen.toDF(*by, "_rank", *ends).where(F.col(ends[0]) != F.col(ends[1])))
 
 
 def _block_winners(candidates: DataFrame, ends: Sequence[str], by: Sequence[str]) -> DataFrame:
     """The candidates that win whatever is decided in the blocks before their own."""
-    place = F.expr(f"_place DIV {task_rows(candidates.sparkSession)}")
-    blocks = materialize(with_rank(candidates, "_place", ["_rank"]).withColumn("_block", place))
-    debuts = _by_end(blocks, ends).groupBy(*by, "id").agg(F.min("_block").alias("_block"))
+    ordered = snapshot_in_order(candidates, "_rank")
+    placed = with_sum_before(ordered.frame, "_place", F.lit(1))
+    block = f"_place DIV {task_rows(candidates.sparkSession)} AS _block"
+    blocks = snapshot(placed.selectExpr(*by, *ends, "_rank", block), replaces=ordered)
+    debuts = _by_end(blocks.frame, ends).groupBy(*by, "id").agg(F.min("_block").alias("_debut"))
 
     def scan_block(rows: pa.Table, new_ends: pa.Table) -> pa.Table:
         rows = rows.sort_by("_rank")
@@ -150,8 +152,8 @@ def _block_winners(candidates: DataFrame, ends: Sequence[str], by: Sequence[str]
                 free.difference_update(pair)
         return rows.take(pa.array(taken, pa.int64()))
 
-    both = blocks.groupBy("_block").cogroup(materialize(debuts).groupBy("_block"))
-    return both.applyInArrow(scan_block, blocks.schema)
+    both = blocks.frame.groupBy("_block").cogroup(debuts.groupBy("_debut"))
+    return snapshot(both.applyInArrow(scan_block, blocks.frame.schema), replaces=blocks).frame
 
 
 def _suffices(

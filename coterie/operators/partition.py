@@ -7,6 +7,8 @@ from coterie.operators.graph import degrees, endpoints, symmetrize, vertices
 from coterie.operators.joins import lookup, with_ends
 from coterie.scratch import materialize
 
+_END_LABELS = {"src_community": "src", "dst_community": "dst"}
+
 
 def singleton_partition(edges: DataFrame) -> DataFrame:
     """The assignment that puts every vertex in a community of its own."""
@@ -94,15 +96,16 @@ def label_ends(edges: DataFrame, assignment: DataFrame, how: str = "inner") -> D
     return with_ends(edges, assignment.select("id", "community"), how=how)
 
 
-def contract(edges: DataFrame, assignment: DataFrame) -> DataFrame:
-    """The same edges between communities instead of vertices; inner edges become self-loops.
-
-    An end without a community fails the job, since leaving its edge out would distort any score.
-    """
+def label_all_ends(edges: DataFrame, assignment: DataFrame) -> DataFrame:
+    """:func:`label_ends` for scoring, which a lost edge would distort: a missing label fails."""
     missing = "raise_error(concat('vertex ', if(src_community IS NULL, src, dst), ' has no label'))"
-    ends = [f"coalesce({end}_community, {missing}) AS {end}" for end in ("src", "dst")]
-    others = [name for name in edges.columns if name not in ("src", "dst")]
-    return label_ends(edges, assignment, "left").selectExpr(*others, *ends)
+    required = {name: F.coalesce(name, F.expr(missing)) for name in _END_LABELS}
+    return label_ends(edges, assignment, "left").withColumns(required)
+
+
+def contract(edges: DataFrame, assignment: DataFrame) -> DataFrame:
+    """The same edges between communities instead of vertices; inner edges become self-loops."""
+    return label_all_ends(edges, assignment).drop("src", "dst").withColumnsRenamed(_END_LABELS)
 
 
 def inner_edges(edges: DataFrame, assignment: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ from coterie.operators.merges import (
 from coterie.operators.partition import align_partition
 from coterie.operators.quality import attach_totals, singleton_sums, with_totals
 from coterie.plans.merge_log import MergeLog
-from coterie.plans.search import Detection, Progress
+from coterie.plans.search import Detection, Progress, warn_if_threshold_blocks
 from coterie.plans.shards import MergeShard
 from coterie.plans.tail import ROUNDS_PER_SAVE, run_tail, tail_applies
 from coterie.scratch import materialize, new_folder
@@ -123,6 +123,7 @@ def _search(
     start: _Start, settings: Settings, folder: str, rounds_per_save: int = ROUNDS_PER_SAVE
 ) -> Detection:
     spark = start.pairs.sparkSession
+    warn_if_threshold_blocks(start.totals, settings)
     log = MergeLog(folder, start.pairs)
     progress = Progress(start.totals, settings)
     _replay(log, progress)

@@ -21,6 +21,18 @@ def stop_rule(before: Totals, after: Totals, settings: Settings) -> tuple[Value,
     return rise > 0, (rise > 0) & (rise >= ticks(settings.rise_threshold(m), m))
 
 
+def warn_if_threshold_blocks(totals: Totals, settings: Settings) -> None:
+    """Point out an absolute threshold that two vertices joined by one edge can never pass."""
+    if settings.per_edge or not totals.edge_count:
+        return
+    if 1 / totals.edge_count + 1 / (2 * totals.vertex_count) <= settings.min_gain:
+        logger.warning(
+            "min_gain=%g blocks nearly every change in a graph of %d edges; consider per_edge=True",
+            settings.min_gain,
+            totals.edge_count,
+        )
+
+
 class Progress:
     """The course of one search. Round 0 is its start; only the last round can be rejected."""
 
@@ -30,6 +42,14 @@ class Progress:
         self.kept_rounds = 0
         self._converged = False
 
+    @classmethod
+    def resumed(cls, rounds: Sequence[Totals], settings: Settings) -> "Progress":
+        """A search that has already run at least one round; ``rounds`` are listed from round 0."""
+        progress = cls(rounds[0], settings)
+        progress.rounds, progress.kept_rounds = list(rounds[:-1]), len(rounds) - 2
+        progress.record(rounds[-1])
+        return progress
+
     @property
     def totals(self) -> Totals:
         """The totals of the best partition so far."""

@@ -8,7 +8,7 @@ chained into one query. The results are the same as those of ordinary rounds.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -71,37 +71,44 @@ def run_tail(
         arcs: ``(src, dst, links)`` in both directions, ``arc_count`` rows in all.
         folder: Where the state is saved. Rounds already saved there are not repeated.
     """
-    shards = _shard_count(nodes.sparkSession, arc_count)
     journal = Journal(nodes.sparkSession, folder)
     schema = from_arrow_schema(_MESSAGE)
     history = F.max("history").alias("history")
 
-    def exchange(messages: DataFrame, opening: bool = False) -> DataFrame:
+    def exchange(messages: DataFrame, shards: int, opening: bool = False) -> DataFrame:
         step = partial(_step, kind, progress.settings, shards, opening)
         return messages.repartitionById(shards, "shard").mapInArrow(step, schema)
 
     if journal.entries:
+        # The saved state fixes the number of shards, whatever the cluster looks like now.
         messages = journal.read_entry(journal.last, schema)
-        progress.catch_up(_rounds(messages.agg(history).first()[0]))
+        shards, saved_history = messages.agg(F.max("shard") + 1, history).first()
+        progress.catch_up(_rounds(saved_history))
     else:
-        messages = exchange(_first_messages(kind, nodes, arcs, progress, shards), opening=True)
+        shards = _shard_count(nodes.sparkSession, arc_count)
+        messages = _first_messages(kind, nodes, arcs, progress, shards)
+        messages = exchange(messages, shards, opening=True)
 
     while progress.next_round:
         # Rounds chained after the last one are wasted, so chains start short and grow.
         first, count = progress.next_round, min(progress.next_round + 2, rounds_per_save)
         numbers = [n for n in range(first, first + count) if progress.settings.allows_round(n)]
         for _ in numbers:
-            messages = exchange(messages)
+            messages = exchange(messages, shards)
         previous, observation = journal.last, Observation()
         journal.write(numbers[-1], messages.observe(observation, history))
         journal.discard(previous)
         messages = journal.read_entry(journal.last, schema)
         progress.catch_up(_rounds(observation.get["history"]))
+    return _node_table(messages, kind.NODE_COLUMNS)
 
-    width = len(kind.NODE_COLUMNS)
+
+def _node_table(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One shard's copy of the node table, as rows."""
+    width = len(columns)
     rows = f"transform(sequence(1, size(nodes), {width}), at -> slice(nodes, at, {width}))"
     table = messages.where("shard = 0 AND size(nodes) > 0").selectExpr(f"explode({rows}) AS node")
-    return table.selectExpr(*(f"node[{at}] AS {name}" for at, name in enumerate(kind.NODE_COLUMNS)))
+    return table.selectExpr(*(f"node[{at}] AS {name}" for at, name in enumerate(columns)))
 
 
 def _shard_count(spark: SparkSession, arcs: int) -> int:
@@ -127,7 +134,7 @@ def _first_messages(
     )
 
 
-def _rounds(history) -> list[Totals]:
+def _rounds(history: Sequence[float] | np.ndarray) -> list[Totals]:
     return [Totals(*row) for row in np.reshape(history, (-1, len(Totals._fields))).tolist()]
 
 
@@ -144,9 +151,7 @@ def _step(
     def received(name: str, width: int) -> np.ndarray:
         return inbox[name].combine_chunks().flatten().to_numpy().reshape(-1, width)
 
-    rounds = _rounds(received("history", 1))
-    progress = Progress(rounds[0], settings)
-    progress.catch_up(rounds)
+    progress = Progress.resumed(_rounds(received("history", 1)), settings)
     shard = kind(received("nodes", len(kind.NODE_COLUMNS)), received("arcs", 3), progress)
     if progress.next_round and not opening:
         shard.finish_round(received("offers", len(kind.OFFER_COLUMNS)))

@@ -6,7 +6,6 @@ executor, and gives the optimizer a true size to choose joins by, where the esti
 """
 
 import tempfile
-import uuid
 from dataclasses import dataclass
 from typing import Any
 
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from coterie import filesystem
 
-_RUN_FOLDER = f"coterie-{uuid.uuid4().hex}"
+_RUN_FOLDER = f"coterie-{filesystem.RUN_TOKEN}"
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -31,7 +30,7 @@ def _checkpoint_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared checkpoint folder."""
-    return f"{_checkpoint_folder(spark)}/{_RUN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_checkpoint_folder(spark)}/{_RUN_FOLDER}/{purpose}-{filesystem.unique_name()}"
 
 
 def clear(spark: SparkSession) -> None:

@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 TASK_ROWS_SETTING = "spark.coterie.taskRows"
 DEFAULT_TASK_ROWS = 250_000
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -13,17 +15,26 @@ RECOMMENDED_SETTINGS = {
     # Iterative jobs plan hundreds of queries; these two only add diagnostics to each of them.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
+    # Room for all the code that a loop generates, so that each pass need not compile it again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings, overridden by ``settings``."""
+    """Start a session with the recommended settings, overridden by ``settings``.
+
+    On one machine, shuffles default to a partition per core.
+    """
     builder = SparkSession.builder.appName("coterie")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not context.getConf().contains(_SHUFFLE_PARTITIONS):
+        spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark
 
 
 def task_rows(spark: SparkSession) -> int:

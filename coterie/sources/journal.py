@@ -5,7 +5,6 @@ gets a fresh folder and counts only once Spark has marked it complete, so an int
 ignored and nothing has to be overwritten. A journal has one writer at a time.
 """
 
-import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +34,7 @@ class Journal:
         """Store ``frame`` as entry ``number``, unless that entry is already complete."""
         if number in self.entries:
             return
-        path = f"{self.folder}/entry={number}/attempt=x{uuid.uuid4().hex}"
+        path = f"{self.folder}/entry={number}/attempt={filesystem.unique_name()}"
         writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(path, partitionBy=list(partition_by) or None)
         self.entries[number] = path

@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
         # Far from UTC, so that a result that leans on the session's zone comes out wrong.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    with build_session("local[*]", options) as session:
+    # Tasks get a second attempt, as they would on a cluster.
+    with build_session("local[*, 2]", options) as session:
         session.sparkContext.setLogLevel("ERROR")
         yield session
 

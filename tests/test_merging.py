@@ -12,6 +12,8 @@ from coterie import (
     singleton_partition,
 )
 from coterie.functions.objective import AS_WRITTEN, STANDARD
+from coterie.plans import tail
+from coterie.queries.inputs import copurchase_graph
 from tests import brute_force
 from tests.helpers import GRAPHS, edge_frame, frame, mapping_of, planted_graph, rows_of
 
@@ -113,6 +115,17 @@ def test_degenerate_graphs(spark, edges):
     assert (found.quality.first().q is None) == (not edges)
 
 
+def test_a_threshold_that_blocks_everything_is_pointed_out(spark, caplog):
+    detect_communities(edge_frame(spark, GRAPHS["barbell"]), Settings(min_gain=0.3, max_rounds=0))
+    assert "consider per_edge" in caplog.text
+
+
+def test_known_outcome_on_the_copurchase_graph(spark, sample_dir):
+    found = detect_communities(copurchase_graph(spark, sample_dir), Settings(tie_break="hash"))
+    expected = (200, 2324, 4648, 11, 0.083906, 0.348840, 0.432746)
+    assert found.quality.first() == pytest.approx(expected, abs=1e-6)
+
+
 def test_a_null_end_is_refused(spark):
     with pytest.raises(SparkRuntimeException, match="an edge has a null dst"):
         detect_communities(edge_frame(spark, [(0, 1), (2, None)]))
@@ -122,7 +135,7 @@ def finished_rounds(state):
     return {marker.parent for marker in state.rglob("_SUCCESS")}
 
 
-def test_a_search_continues_from_wherever_it_stopped(spark, tmp_path):
+def test_a_search_continues_from_wherever_it_stopped(spark, tmp_path, monkeypatch):
     edges, state = edge_frame(spark, HUBBED), str(tmp_path)
     expected = brute_force.search(HUBBED)
     assert expected.kept_rounds > 4
@@ -138,6 +151,8 @@ def test_a_search_continues_from_wherever_it_stopped(spark, tmp_path):
         torn.mkdir(parents=True)
         (torn / "part-0.parquet").write_text("PAR1")
     saved = finished_rounds(tmp_path)
+    # As if the restart were on a cluster of another size.
+    monkeypatch.setattr(tail, "_ARCS_PER_SHARD", 1)
 
     found = detect_communities(edges, state_folder=state)
 

@@ -5,9 +5,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from coterie import canonical_labels, scratch
+from coterie import canonical_labels, filesystem, scratch
 from coterie.operators.cohesion import triangles
 from coterie.operators.ordering import sort_into_slices, with_next, with_previous, with_sum_before
 from coterie.operators.partition import links_by_community
@@ -106,6 +107,24 @@ def test_snapshots_live_in_the_checkpoint_folder_until_replaced(spark):
     assert all(path.exists() and path.is_relative_to(folder) for path in files_of(second))
 
 
+def test_a_task_that_dies_halfway_is_not_counted_twice(spark):
+    def fail_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up task failure")
+
+    numbers = spark.range(CROWD, numPartitions=2).mapInArrow(fail_on_the_first_attempt, "id long")
+    saved = scratch.snapshot(numbers, total=F.sum("id"))
+    assert saved.rows == saved.frame.count() == CROWD
+    assert saved.metrics == {"total": sum(range(CROWD))}
+
+
+def test_a_folder_that_the_library_did_not_make_is_never_deleted(spark, tmp_path):
+    with pytest.raises(ValueError, match="refusing to delete"):
+        filesystem.remove(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
