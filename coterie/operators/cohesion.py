@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coterie.functions.columns import total
 from coterie.operators.graph import neighbor_counts, simplify, symmetrize
-from coterie.operators.joins import lookup, split_by_group_size, with_ends
+from coterie.operators.joins import lookup, split_by_group_size, spread_groups, with_ends
 from coterie.operators.partition import inner_edges
 from coterie.scratch import materialize, snapshot
 
@@ -65,7 +65,7 @@ def community_cores(edges: DataFrame, assignment: DataFrame) -> DataFrame:
     """
     pairs = simplify(inner_edges(edges, assignment), ["community"]).drop("multiplicity")
     small, large = split_by_group_size(materialize(pairs), "community")
-    numbers = small.groupBy("community").applyInArrow(_peel, "id long, core_number long")
+    numbers = spread_groups(small, "community").applyInArrow(_peel, "id long, core_number long")
     if large is not None:
         numbers = numbers.unionByName(core_numbers(large.select("a", "b")))
     members = materialize(assignment.join(numbers, "id", "left").fillna({"core_number": 0}))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from coterie.scratch import snapshot
@@ -44,17 +44,16 @@ def with_ends(
 
 
 def split_by_group_size(frame: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
-    """Separate the groups that fit in a task from the oversized ones, if there are any.
-
-    The first part is spread over all shuffle partitions, since per-group work tends to be heavy
-    for its size in bytes.
-    """
-    spark = frame.sparkSession
-    sizes = frame.groupBy(key).count()
-    oversized = snapshot(sizes.where(F.col("count") > task_rows(spark)).select(key))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Separate the groups that fit in a task from the oversized ones, if there are any."""
+    limit = task_rows(frame.sparkSession)
+    oversized = snapshot(frame.groupBy(key).count().where(F.col("count") > limit).select(key))
     if not oversized.rows:
-        return frame.repartition(partitions, key), None
-    keys = F.broadcast(oversized.frame) if oversized.rows <= task_rows(spark) else oversized.frame
-    small = lookup(frame, keys, key, "left_anti").repartition(partitions, key)
-    return small, lookup(frame, keys, key, "left_semi")
+        return frame, None
+    keys = F.broadcast(oversized.frame) if oversized.rows <= limit else oversized.frame
+    return lookup(frame, keys, key, "left_anti"), lookup(frame, keys, key, "left_semi")
+
+
+def spread_groups(frame: DataFrame, key: str) -> GroupedData:
+    """Group over all shuffle partitions, for per-group work that is heavy for its size in bytes."""
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(partitions, key).groupBy(key)

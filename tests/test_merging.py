@@ -59,6 +59,20 @@ def test_known_graphs_side_by_side(spark, limit_task_rows, mode, task_rows):
     ]
 
 
+@pytest.mark.parametrize("max_rounds", [None, 3])
+def test_an_oversized_graph_among_others(spark, limit_task_rows, max_rounds):
+    limit_task_rows(30)
+    graphs = {1: HUBBED, 2: GRAPHS["barbell"]}
+    rows = [(key, *edge) for key, edges in graphs.items() for edge in edges]
+    settings = Settings(max_rounds=max_rounds)
+    found = detect_per_graph(frame(spark, rows, "key", "src", "dst"), "key", settings)
+    assert rows_of(found) == [
+        (key, *member)
+        for key, edges in graphs.items()
+        for member in brute_force.search(edges, max_rounds=max_rounds).assignment.items()
+    ]
+
+
 def test_first_gains_on_the_barbell(spark):
     edges = edge_frame(spark, GRAPHS["barbell"])
     gains = {
