@@ -9,6 +9,8 @@ that they block:
   usually block about half of the rest.
 * Where choices depend on one another in long chains, the order is cut into blocks of bounded
   size. Each block is scanned on its own and settles whatever earlier blocks cannot affect.
+* Where the chains run across blocks too, the start of the order is solved as a smaller problem of
+  its own, since nothing later affects it. Its many passes then touch only a fraction of the rows.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -21,11 +23,12 @@ from pyspark.sql import functions as F
 from coterie.functions.columns import total
 from coterie.operators.joins import with_ends
 from coterie.operators.ordering import snapshot_in_order, with_sum_before
-from coterie.scratch import Snapshot, materialize, snapshot
+from coterie.scratch import materialize, snapshot
 from coterie.session import task_rows
 
 # A pass that leaves more than this share of the candidates has met chains.
 _STALLED = 0.8
+_HEAD_SHARE = 1 / 8
 
 
 def best_first(tie_key: Sequence[str], tie_break: str) -> list[Column]:
@@ -62,32 +65,38 @@ def greedy_matching(
         return snapshot(_scan(counted.frame, ends, order, by), replaces=counted).frame
     ranked = snapshot_in_order(counted.frame, *by, *order)
     counted.release()
-    winners = _match_in_passes(ranked, ends, by, enough)
-    return snapshot(winners.select(*candidates.columns), replaces=ranked).frame
+    rows = ranked.frame.withColumnRenamed("_position", "_rank")
 
+    def rows_of(winners: DataFrame) -> DataFrame:
+        return rows.join(winners.select("_rank"), "_rank", "left_semi").select(*candidates.columns)
 
-def _match_in_passes(
-    ranked: Snapshot, ends: Sequence[str], by: Sequence[str], enough: tuple[str, float] | None
-) -> DataFrame:
-    weights = enough[:1] if enough else ()
-    candidates = ranked.frame.withColumnRenamed("_position", "_rank")
-    remaining, rows = candidates.select(*by, *ends, "_rank", *weights), ranked.rows
-    taken, saved, stalled = [], None, False
+    narrow = rows.select(*by, *ends, "_rank", *(enough[:1] if enough else ()))
+    for winners, remaining in _passes(narrow, ranked.rows, ends, by):
+        if enough and _suffices(rows_of(winners), remaining, ends, by, *enough):
+            break
+    return snapshot(rows_of(winners), replaces=ranked).frame
+
+
+def _passes(
+    remaining: DataFrame, rows: int, ends: Sequence[str], by: Sequence[str]
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """After each pass over candidates with a ``_rank``: all winners so far, and what is left."""
+    finders = (_local_winners, _block_winners, _head_winners)
+    taken, saved, effort = [], None, 0
 
-    def winning_rows() -> DataFrame:
-        ranks = reduce(DataFrame.union, (each.select("_rank") for each in taken))
-        return candidates.join(ranks, "_rank", "left_semi")
+    def so_far(winners: DataFrame) -> DataFrame:
+        taken.append(winners.select(*by, *ends, "_rank"))
+        return reduce(DataFrame.union, taken)
 
     while rows > task_rows(remaining.sparkSession):
-        find_winners = _block_winners if stalled else _local_winners
-        taken.append(find_winners(remaining, ends, by))
-        used = _by_end(taken[-1], ends).select(*by, "id")
+        winners = finders[effort](remaining, ends, by)
+        used = _by_end(winners, ends).select(*by, "id")
         saved = snapshot(with_ends(remaining, used, ends, "left_anti", by), replaces=saved)
-        remaining, rows, stalled = saved.frame, saved.rows, saved.rows > _STALLED * rows
-        if enough and _suffices(winning_rows(), remaining, ends, by, *enough):
-            return winning_rows()
-    taken.append(_scan(remaining, ends, [F.col("_rank")], by))
-    return winning_rows()
+        effort = min(effort + 1, len(finders) - 1) if saved.rows > _STALLED * rows else 0
+        remaining, rows = saved.frame, saved.rows
+        yield so_far(winners), remaining
+    last = snapshot(_scan(remaining, ends, [F.col("_rank")], by), replaces=saved).frame
+    yield so_far(last), last.limit(0)
 
 
 def take_free(pairs: Iterable[Sequence], used: set) -> list[int]:
@@ -156,6 +165,14 @@ def _block_winners(candidates: DataFrame, ends: Sequence[str], by: Sequence[str]
     return snapshot(both.applyInArrow(scan_block, blocks.frame.schema), replaces=blocks).frame
 
 
+def _head_winners(candidates: DataFrame, ends: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """All winners among the first candidates in the order."""
+    [cutoff] = candidates.approxQuantile("_rank", [_HEAD_SHARE], 0.01)
+    head = snapshot(candidates.where(F.col("_rank") <= int(cutoff)))
+    *_, (winners, _) = _passes(head.frame, head.rows, ends, by)
+    return snapshot(winners, replaces=head).frame
+
+
 def _suffices(
     winners: DataFrame,
     remaining: DataFrame,
