@@ -6,6 +6,8 @@ executor, and gives the optimizer a true size to choose joins by, where the esti
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from coterie import filesystem
 
 _RUN_FOLDER = f"coterie-{filesystem.RUN_TOKEN}"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -24,8 +27,7 @@ def _checkpoint_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="coterie-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -79,3 +81,18 @@ def snapshot(
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, for a plan that reads it several times."""
     return snapshot(frame).frame
+
+
+@contextmanager
+def discarding_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees each query's shuffle files as soon as the query ends.
+
+    Otherwise they stay until the next garbage collection, so that a chain of large steps would
+    need room for all of its shuffles at once.
+    """
+    original = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, original)
