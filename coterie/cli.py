@@ -71,7 +71,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--strict", action="store_true", help="fail on an invalid line, not quarantine it")
     option("--strategy", choices=jobs.STRATEGIES, default=jobs.MERGE)
     option("--initial", help="a Parquet table (id, community) to start from")
-    option("--state", help="a folder in which merge rounds are saved for a restart")
+    option("--state", help="a folder in which rounds are saved for a restart")
     option("--min-gain", type=float, default=DEFAULTS.min_gain, help="the least gain to act on")
     option("--per-edge", action="store_true", help="divide --min-gain by the edge count")
     option("--max-rounds", type=int)

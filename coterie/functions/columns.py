@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 from functools import lru_cache, wraps
 
 from pyspark import SparkContext
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,6 +23,18 @@ def aliased(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def with_constants(frame: DataFrame, constants: Mapping[str, int | float]) -> DataFrame:
+    """Add numbers that change from one pass of a loop to the next, as long or double columns.
+
+    Plain literals would be written into the generated code, and every pass would compile anew.
+    """
+    fields = [
+        f"{value!r}{'L' if isinstance(value, int) else 'D'} AS {name}"
+        for name, value in constants.items()
+    ]
+    return frame.selectExpr("*", f"inline(array(struct({', '.join(fields)})))")
+
+
 def built_once(build: Callable) -> Callable:
     """Remember the expressions that ``build`` returns, for as long as the Spark context lives.
 

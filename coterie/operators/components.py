@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coterie.operators.graph import vertices
 from coterie.operators.joins import lookup
 from coterie.operators.partition import canonical_labels, contract, inner_edges
-from coterie.scratch import materialize, snapshot
+from coterie.scratch import materialize, snapshot, temporary_tables
 from coterie.session import task_rows
 
 _HOPS_PER_PASS = 3
@@ -45,6 +45,13 @@ def connected_components(edges: DataFrame, ids: DataFrame | None = None) -> Data
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The last few
     edges are joined up by union-find.
     """
+    with temporary_tables() as keep:
+        labels = _component_labels(edges)
+        labelled = (vertices(edges) if ids is None else ids.select("id")).join(labels, "id", "left")
+        return canonical_labels(keep(labelled))
+
+
+def _component_labels(edges: DataFrame) -> DataFrame:
     limit = task_rows(edges.sparkSession)
     levels = []
     current, remaining = edges.select("src", "dst").where("src <> dst"), None
@@ -66,10 +73,7 @@ def connected_components(edges: DataFrame, ids: DataFrame | None = None) -> Data
         labels = labels.selectExpr(
             "id", "coalesce(root, community) AS root", f"coalesce(level, {level}) AS level"
         )
-    labelled = (vertices(edges) if ids is None else ids.select("id")).join(
-        labels.selectExpr("id", "struct(level, root) AS community"), "id", "left"
-    )
-    return canonical_labels(materialize(labelled))
+    return labels.selectExpr("id", "struct(level, root) AS community")
 
 
 def _random_leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -131,11 +131,14 @@ def united_sums(selected: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def contract_pairs(pairs: DataFrame, selected: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def contract_pairs(
+    pairs: DataFrame, selected: DataFrame, by: Sequence[str] = (), few: bool = False
+) -> DataFrame:
     """The pair table after uniting its ``selected`` rows, without going back to the edges.
 
     The selected rows themselves stay as they were, marked ``merged``. One write therefore records
-    both what a round did and where the next one starts.
+    both what a round did and where the next one starts. If the caller has checked that they are
+    ``few``, they are broadcast, and only the pairs that touch them are shuffled.
     """
     merged = "coalesce(a_new = b_new, false)"
     in_order = "coalesce(a_new, a) < coalesce(b_new, b)"
@@ -146,9 +149,18 @@ def contract_pairs(pairs: DataFrame, selected: DataFrame, by: Sequence[str] = ()
         for side, other in (SIDES, SIDES[::-1])
         for field in SIDE_FIELDS
     ]
-    relabelled = with_ends(pairs, united_sums(selected, by), SIDES, "left", by)
-    keys = map(F.expr, (*by, f"{merged} AS merged", *columns))
-    return relabelled.groupBy(*keys).agg(F.expr("sum(links) AS links"))
+
+    def regrouped(rows: DataFrame) -> DataFrame:
+        keys = map(F.expr, (*by, f"{merged} AS merged", *columns))
+        return rows.groupBy(*keys).agg(F.expr("sum(links) AS links"))
+
+    united = united_sums(selected, by)
+    relabelled = with_ends(pairs, F.broadcast(united) if few else united, SIDES, "left", by)
+    if not few:
+        return regrouped(relabelled)
+    touched = "a_new IS NOT NULL OR b_new IS NOT NULL"
+    rest = relabelled.where(f"NOT ({touched})").selectExpr(*by, "false", *PAIR_COLUMNS)
+    return regrouped(relabelled.where(touched)).union(rest)
 
 
 @built_once

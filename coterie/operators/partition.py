@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coterie.operators.graph import degrees, endpoints, symmetrize, vertices
+from coterie.operators.graph import endpoints, symmetrize, vertices
 from coterie.operators.joins import lookup, with_ends
 from coterie.scratch import materialize
 
@@ -131,6 +131,7 @@ def links_by_community(edges: DataFrame, assignment: DataFrame) -> DataFrame:
 
 def vertex_community_links(edges: DataFrame, assignment: DataFrame) -> DataFrame:
     """:func:`links_by_community` with the vertex's own ``community`` and ``degree``."""
-    members = assignment.join(degrees(edges), "id")
-    links = lookup(links_by_community(edges, assignment), members, "id")
-    return links.select("id", "community", "degree", "neighbor_community", "links")
+    links = materialize(links_by_community(edges, assignment))
+    members = assignment.join(links.groupBy("id").agg(F.sum("links").alias("degree")), "id")
+    described = lookup(links, members, "id")
+    return described.select("id", "community", "degree", "neighbor_community", "links")

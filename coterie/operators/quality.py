@@ -7,7 +7,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coterie.functions.columns import aliased, built_once, total
+from coterie.functions.columns import aliased, built_once, total, with_constants
 from coterie.functions.objective import (
     AS_WRITTEN,
     DEGREE_MODES,
@@ -107,8 +107,7 @@ def with_totals(sums: DataFrame, degree_mode: str = STANDARD) -> tuple[DataFrame
 
 def attach_totals(frame: DataFrame, totals: Totals) -> DataFrame:
     """Add the totals as constant columns, for expressions built on ``Totals.from_columns``."""
-    constants = [f"{float(value)!r}D AS {name}" for name, value in totals._asdict().items()]
-    return frame.selectExpr("*", *constants)
+    return with_constants(frame, {name: float(value) for name, value in totals._asdict().items()})
 
 
 def worthwhile(

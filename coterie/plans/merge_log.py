@@ -1,11 +1,15 @@
 """The durable state of a search by merging."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coterie.operators.merges import contract_pairs, select_merges, worthwhile_pairs
+from coterie.scratch import temporary_tables, tidy
+from coterie.session import task_rows
+from coterie.settings import Settings
 from coterie.sources.journal import Journal
 
 
@@ -23,7 +27,7 @@ class MergeLog:
         if self._journal.entries:
             self.pair_count = self.pairs().count()
         else:
-            self.append(start)
+            self._append(start)
 
     @property
     def last_round(self) -> int:
@@ -39,8 +43,26 @@ class MergeLog:
         saved = self._journal.read(rounds, schema)
         return saved.where("merged").withColumnRenamed("entry", "round")
 
-    def append(self, contracted: DataFrame, *aggregates: Column) -> dict[str, float]:
-        """Save the next round, and return the values of ``aggregates`` over its rows."""
+    def run_round(
+        self,
+        pairs: DataFrame,
+        settings: Settings,
+        by: Sequence[str] = (),
+        aggregates: Sequence[Column] = (),
+    ) -> dict[str, float]:
+        """Choose, make and save the next round's merges; return ``aggregates`` over its rows.
+
+        ``pairs`` are rows of :meth:`pairs` with totals attached.
+        """
+        limit = task_rows(pairs.sparkSession)
+        with temporary_tables():
+            offers = worthwhile_pairs(pairs, settings, by)
+            selected = select_merges(offers, settings, by, at_most=self.pair_count)
+            few = self.pair_count <= limit or selected.count() <= limit
+            contracted = contract_pairs(pairs, selected, by, few)
+            return self._append(tidy(contracted, self.pair_count), *aggregates)
+
+    def _append(self, contracted: DataFrame, *aggregates: Column) -> dict[str, float]:
         number, observation = self.last_round + 1, Observation()
         counted = F.expr("count_if(NOT merged) AS pair_count")
         observed = contracted.observe(observation, counted, *aggregates)

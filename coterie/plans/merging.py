@@ -13,29 +13,16 @@ from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from coterie.functions.objective import Totals
 from coterie.operators.components import forest_roots
-from coterie.operators.graph import checked_edges, symmetrize
+from coterie.operators.graph import checked_edges
 from coterie.operators.joins import lookup
-from coterie.operators.merges import (
-    SIDE_FIELDS,
-    SIDES,
-    adjacent_pairs,
-    contract_pairs,
-    merge_shift,
-    pair_table,
-    partition_pairs,
-    select_merges,
-    worthwhile_pairs,
-)
+from coterie.operators.merges import adjacent_pairs, merge_shift, pair_table, partition_pairs
 from coterie.operators.partition import align_partition
 from coterie.operators.quality import attach_totals, singleton_sums, with_totals
 from coterie.plans.merge_log import MergeLog
-from coterie.plans.search import Detection, Progress, warn_if_threshold_blocks
-from coterie.plans.shards import MergeShard
-from coterie.plans.tail import ROUNDS_PER_SAVE, run_tail, tail_applies
+from coterie.plans.search import Detection, Progress, search_folder, warn_if_threshold_blocks
 from coterie.scratch import materialize, new_folder
 from coterie.settings import DEFAULTS, Settings
 
@@ -67,10 +54,8 @@ def detect_communities(
             continues after the last of them; only ``max_rounds`` may differ.
     """
     start = _prepare(edges, initial, settings.degree_mode)
-    if state_folder is None:
-        return _search(start, settings, new_folder(edges.sparkSession, "merging"))
-    name = _fingerprint(edges, start.assignment, settings)
-    return _search(start, settings, f"{state_folder}/{name}", rounds_per_save=1)
+    folder = search_folder("merging", edges, start.assignment, settings, state_folder)
+    return _search(start, settings, folder)
 
 
 def merge_round(edges: DataFrame, labels: DataFrame, settings: Settings = DEFAULTS) -> Detection:
@@ -119,62 +104,26 @@ def _prepare(edges: DataFrame, initial: DataFrame | None, degree_mode: str) -> _
     return _Start(assignment, *partition_pairs(edges, assignment, degree_mode))
 
 
-def _search(
-    start: _Start, settings: Settings, folder: str, rounds_per_save: int = ROUNDS_PER_SAVE
-) -> Detection:
-    spark = start.pairs.sparkSession
+def _search(start: _Start, settings: Settings, folder: str) -> Detection:
     warn_if_threshold_blocks(start.totals, settings)
-    log = MergeLog(folder, start.pairs)
     progress = Progress(start.totals, settings)
-    _replay(log, progress)
-
-    while progress.next_round:
-        nodes = min(progress.totals.community_count, 2 * log.pair_count)
-        if tail_applies(spark, progress, max(nodes, log.pair_count), arcs=2 * log.pair_count):
-            break
-        pairs = log.pairs()
-        offers = worthwhile_pairs(attach_totals(pairs, progress.totals), settings)
-        selected = select_merges(offers, settings, at_most=log.pair_count)
-        shift = log.append(contract_pairs(pairs, selected), *merge_shift(settings.degree_mode))
-        progress.record(progress.totals.shifted(shift))
-
-    kept = log.merged_pairs(range(progress.kept_rounds + 1))
-    merges = kept.selectExpr("round", "a", "b", "a_size + b_size AS size")
-    if progress.next_round:
-        tail_folder = f"{folder}/after-round-{log.last_round}"
-        merges = merges.union(_tail_merges(log, progress, tail_folder, rounds_per_save))
+    merges = run_merge_rounds(start.pairs, progress, folder)
     label_vertices = partial(cut_hierarchy, start.assignment, merges)
     return Detection(start.assignment, progress, label_vertices, merges)
 
 
-def _tail_merges(log: MergeLog, progress: Progress, folder: str, rounds_per_save: int) -> DataFrame:
-    """Finish the search, and return the merges of the remaining rounds."""
-    pairs = log.pairs()
-    sides = [f"{side}{field}" for side in SIDES for field in SIDE_FIELDS]
-    communities = pairs.selectExpr(f"stack(2, {', '.join(sides)})", "0L AS round", "0L AS parent")
-    nodes = communities.distinct().toDF(*MergeShard.NODE_COLUMNS)
-    arcs, arc_count = symmetrize(pairs, SIDES), 2 * log.pair_count
-    final = run_tail(MergeShard, nodes, arcs, arc_count, progress, folder, rounds_per_save)
-    absorbed = final.where(f"round BETWEEN 1 AND {progress.kept_rounds}")
-    return absorbed.selectExpr("int(round) AS round", "parent AS a", "id AS b", "size")
-
-
-def _fingerprint(edges: DataFrame, start: DataFrame, settings: Settings) -> str:
-    """A name for the search, so that saved rounds are never applied to another input."""
-    options = F.lit(repr(replace(settings, max_rounds=None)))
-    rows = edges.selectExpr("least(src, dst) AS a", "greatest(src, dst) AS b", "true AS is_edge")
-    rows = rows.union(start.selectExpr("id", "community", "false"))
-    checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))
-    return rows.agg(F.md5(F.concat_ws(" ", options, checksum.cast("string")))).first()[0]
-
-
-def _replay(log: MergeLog, progress: Progress) -> None:
-    """Bring ``progress`` up to date with rounds saved earlier, from one row of sums per round."""
-    if not log.last_round:
-        return
-    merged = log.merged_pairs(range(log.last_round + 1))
-    sums = merged.groupBy("round").agg(*merge_shift(progress.settings.degree_mode))
-    shifts = {row["round"]: row for row in sums.collect()}
-    while progress.next_round and progress.next_round <= log.last_round:
-        shift = shifts.get(progress.next_round)
-        progress.record(progress.totals.shifted(shift) if shift else progress.totals)
+def run_merge_rounds(pairs: DataFrame, progress: Progress, folder: str) -> DataFrame:
+    """Search from a pair table to the end, and return the kept merges ``(round, a, b, size)``.
+
+    Every round is saved in ``folder``, and those already there are not repeated.
+    """
+    log, shift = MergeLog(folder, pairs), merge_shift(progress.settings.degree_mode)
+    if log.last_round:
+        saved = log.merged_pairs(range(log.last_round + 1))
+        progress.replay(saved.groupBy("round").agg(*shift), log.last_round)
+    while progress.next_round:
+        pairs = attach_totals(log.pairs(), progress.totals)
+        change = log.run_round(pairs, progress.settings, aggregates=shift)
+        progress.record(progress.totals.shifted(change))
+    kept = log.merged_pairs(range(progress.kept_rounds + 1))
+    return kept.selectExpr("round", "a", "b", "a_size + b_size AS size")

@@ -1,14 +1,18 @@
 """What the merge and move strategies share: the stop rule, the history and the result."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from copy import copy
+from dataclasses import replace
 from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coterie.functions.objective import Totals, Value, ticks
 from coterie.operators.quality import SCORES, score_columns
+from coterie.scratch import new_folder
 from coterie.settings import Settings
 
 logger = logging.getLogger(__name__)
@@ -33,6 +37,23 @@ def warn_if_threshold_blocks(totals: Totals, settings: Settings) -> None:
         )
 
 
+def search_folder(
+    strategy: str, edges: DataFrame, start: DataFrame, settings: Settings, state_folder: str | None
+) -> str:
+    """Where a search saves its rounds: a fresh folder, unless there is a ``state_folder``.
+
+    In that, it is named after its input, so that saved rounds are never applied to another.
+    """
+    if state_folder is None:
+        return new_folder(edges.sparkSession, strategy)
+    options = F.lit(repr(replace(settings, max_rounds=None)))
+    rows = edges.selectExpr("least(src, dst) AS a", "greatest(src, dst) AS b", "true AS is_edge")
+    rows = rows.union(start.selectExpr("id", "community", "false"))
+    checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))
+    digest = rows.agg(F.md5(F.concat_ws(" ", options, checksum.cast("string")))).first()[0]
+    return f"{state_folder}/{strategy}-{digest}"
+
+
 class Progress:
     """The course of one search. Round 0 is its start; only the last round can be rejected."""
 
@@ -42,14 +63,6 @@ class Progress:
         self.kept_rounds = 0
         self._converged = False
 
-    @classmethod
-    def resumed(cls, rounds: Sequence[Totals], settings: Settings) -> "Progress":
-        """A search that has already run at least one round; ``rounds`` are listed from round 0."""
-        progress = cls(rounds[0], settings)
-        progress.rounds, progress.kept_rounds = list(rounds[:-1]), len(rounds) - 2
-        progress.record(rounds[-1])
-        return progress
-
     @property
     def totals(self) -> Totals:
         """The totals of the best partition so far."""
@@ -77,10 +90,12 @@ class Progress:
         self._converged = not go_on
         return bool(kept)
 
-    def catch_up(self, rounds: Sequence[Totals]) -> None:
-        """Record those of a search's ``rounds``, listed from round 0, that are new here."""
-        while self.next_round and self.next_round < len(rounds):
-            self.record(rounds[self.next_round])
+    def replay(self, shifts: DataFrame, last_round: int) -> None:
+        """Record saved rounds from one row of ``shifts`` per ``round`` that changed anything."""
+        by_round = {row["round"]: row for row in shifts.collect()}
+        while self.next_round and self.next_round <= last_round:
+            shift = by_round.get(self.next_round)
+            self.record(self.totals.shifted(shift) if shift else self.totals)
 
     def history(self, spark: SparkSession) -> DataFrame:
         """One row per round: ``round``, the counts and scores after it, and ``accepted``."""
@@ -112,6 +127,8 @@ class Detection:
     ):
         self.start = start
         self.history = progress.history(start.sparkSession)
+        self._final = self.history.where(f"round = {progress.kept_rounds}")
+        self._last_round = len(progress.rounds) - 1
         self.kept_rounds = progress.kept_rounds
         self.merges = merges
         self._label_vertices = label_vertices
@@ -124,6 +141,17 @@ class Detection:
     @property
     def quality(self) -> DataFrame:
         """One row with the graph's totals and the assignment's scores."""
-        final = self.history.where(f"round = {self.kept_rounds}")
         graph = ("vertex_count", "edge_count", "2 * edge_count AS total_degree")
-        return final.selectExpr(*graph, *SCORES)
+        return self._final.selectExpr(*graph, *SCORES)
+
+    def after_merging(self, merged: "Detection") -> "Detection":
+        """This search by moves as the second phase of ``merged``, whose result it started from.
+
+        The history numbers the rounds across both, and names each one's ``phase``.
+        """
+        first = merged.history.withColumn("phase", F.expr("if(round = 0, 'start', 'merge')"))
+        later = {"round": F.col("round") + merged._last_round, "phase": F.lit("move")}
+        both = copy(self)
+        both.history = first.union(self.history.where("round > 0").withColumns(later))
+        both.start, both.kept_rounds = merged.start, merged.kept_rounds + self.kept_rounds
+        return both

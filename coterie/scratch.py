@@ -6,8 +6,9 @@ executor, and gives the optimizer a true size to choose joins by, where the esti
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from typing import Any
 
@@ -18,6 +19,9 @@ from coterie import filesystem
 
 _RUN_FOLDER = f"coterie-{filesystem.RUN_TOKEN}"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAST_FILE_ROWS = 50_000
+
+_temporary_folders: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("temporary_folders")
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -32,7 +36,9 @@ def _checkpoint_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared checkpoint folder."""
-    return f"{_checkpoint_folder(spark)}/{_RUN_FOLDER}/{purpose}-{filesystem.unique_name()}"
+    folder = f"{_checkpoint_folder(spark)}/{_RUN_FOLDER}/{purpose}-{filesystem.unique_name()}"
+    _temporary_folders.get([]).append((spark, folder))
+    return folder
 
 
 def clear(spark: SparkSession) -> None:
@@ -83,6 +89,27 @@ def materialize(frame: DataFrame) -> DataFrame:
     return snapshot(frame).frame
 
 
+def tidy(frame: DataFrame, rows: int) -> DataFrame:
+    """Keep a table of about ``rows`` rows, rewritten in a loop, from crumbling into tiny files."""
+    return frame.coalesce(1 + rows // _LEAST_FILE_ROWS)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Delete the intermediate tables that this thread writes within the block, when it ends.
+
+    Yields a form of :func:`materialize` for results that are to outlive the block.
+    """
+    outside, folders = copy_context(), []
+    token = _temporary_folders.set(folders)
+    try:
+        yield lambda frame: outside.run(materialize, frame)
+    finally:
+        _temporary_folders.reset(token)
+        for spark, folder in folders:
+            filesystem.remove(spark, folder)
+
+
 @contextmanager
 def discarding_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark frees each query's shuffle files as soon as the query ends.

@@ -12,7 +12,6 @@ from coterie import (
     singleton_partition,
 )
 from coterie.functions.objective import AS_WRITTEN, STANDARD
-from coterie.plans import tail
 from coterie.queries.inputs import copurchase_graph
 from tests import brute_force
 from tests.helpers import GRAPHS, edge_frame, frame, mapping_of, planted_graph, rows_of
@@ -149,7 +148,7 @@ def finished_rounds(state):
     return {marker.parent for marker in state.rglob("_SUCCESS")}
 
 
-def test_a_search_continues_from_wherever_it_stopped(spark, tmp_path, monkeypatch):
+def test_a_search_continues_from_wherever_it_stopped(spark, tmp_path, configure):
     edges, state = edge_frame(spark, HUBBED), str(tmp_path)
     expected = brute_force.search(HUBBED)
     assert expected.kept_rounds > 4
@@ -166,7 +165,7 @@ def test_a_search_continues_from_wherever_it_stopped(spark, tmp_path, monkeypatc
         (torn / "part-0.parquet").write_text("PAR1")
     saved = finished_rounds(tmp_path)
     # As if the restart were on a cluster of another size.
-    monkeypatch.setattr(tail, "_ARCS_PER_SHARD", 1)
+    configure("spark.sql.shuffle.partitions", 3)
 
     found = detect_communities(edges, state_folder=state)
 
