@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 
 TASK_ROWS_SETTING = "spark.coterie.taskRows"
 DEFAULT_TASK_ROWS = 250_000
+STATE_BUCKETS_SETTING = "spark.coterie.stateBuckets"
+DEFAULT_STATE_BUCKETS = 8
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -17,6 +19,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     # Room for all the code that a loop generates, so that each pass need not compile it again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams remember every event id, which the default store would keep on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -38,12 +44,21 @@ def build_session(
 
 
 def task_rows(spark: SparkSession) -> int:
-    """The most rows that a sequential step may hand to one task.
+    """The most rows that a step may hand to one task, or broadcast.
 
     Every such step counts its input first and has a distributed form for anything larger, so the
     setting changes speed but never results.
     """
-    rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
-    if rows < 1:
-        raise ValueError(f"{TASK_ROWS_SETTING} must be positive, got {rows}")
-    return rows
+    return _positive(spark, TASK_ROWS_SETTING, DEFAULT_TASK_ROWS)
+
+
+def state_buckets(spark: SparkSession) -> int:
+    """Into how many hash buckets the new tables of streaming jobs are divided."""
+    return _positive(spark, STATE_BUCKETS_SETTING, DEFAULT_STATE_BUCKETS)
+
+
+def _positive(spark: SparkSession, setting: str, default: int) -> int:
+    value = int(spark.conf.get(setting, str(default)))
+    if value < 1:
+        raise ValueError(f"{setting} must be positive, got {value}")
+    return value

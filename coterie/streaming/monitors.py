@@ -23,7 +23,7 @@ class DailySummary(StreamJob):
         counts = "add_count long, remove_count long, active_vertices long, first_seen_vertices long"
         self.days = KeyedTable(spark, f"{folder}/days", "event_day date", counts)
         self.activity = KeyedTable(
-            spark, f"{folder}/activity", "event_day date, id long", "batch long"
+            spark, f"{folder}/activity", "event_day date, id long", "batch long", bucket_by=["id"]
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ class DailySummary(StreamJob):
         earlier = self.activity.read(before=batch, only=vertices(rows))
         fresh = vertices(rows, ["event_day"]).join(earlier, self.activity.keys, "left_anti")
         self.activity.upsert(batch, fresh.withColumn("batch", F.lit(batch)))
-        fresh = self.activity.changes(batch)
+        fresh = self.activity.changes(batch).select(*earlier.columns)
 
         # A late event can move a vertex's first day back, which takes it from the old first day.
         first_days = fresh.unionByName(earlier).groupBy("id").agg(
