@@ -43,7 +43,6 @@ def greedy_matching(
     order: Sequence[Column],
     by: Sequence[str] = (),
     at_most: int | None = None,
-    enough: tuple[str, float] | None = None,
 ) -> DataFrame:
     """The candidate rows that the greedy rule takes.
 
@@ -53,9 +52,6 @@ def greedy_matching(
         order: An ascending sort key without ties.
         by: Columns that tell independent problems apart.
         at_most: A proven bound on the number of candidates, which can save counting them.
-        enough: A column of positive weights and a share. If given, passes end once the winners
-            provably hold that share of the full result's weight, which spares the many late
-            passes that each add little.
     """
     limit = task_rows(candidates.sparkSession)
     if at_most is not None and at_most <= limit:
@@ -66,37 +62,52 @@ def greedy_matching(
     ranked = snapshot_in_order(counted.frame, *by, *order)
     counted.release()
     rows = ranked.frame.withColumnRenamed("_position", "_rank")
+    winners = _winners(rows.select(*by, *ends, "_rank"), ranked.rows, ends, by)
+    taken = rows.join(winners.select("_rank"), "_rank", "left_semi").select(*candidates.columns)
+    return snapshot(taken, replaces=ranked).frame
 
-    def rows_of(winners: DataFrame) -> DataFrame:
-        return rows.join(winners.select("_rank"), "_rank", "left_semi").select(*candidates.columns)
-
-    narrow = rows.select(*by, *ends, "_rank", *(enough[:1] if enough else ()))
-    for winners, remaining in _passes(narrow, ranked.rows, ends, by):
-        if enough and _suffices(rows_of(winners), remaining, ends, by, *enough):
-            break
-    return snapshot(rows_of(winners), replaces=ranked).frame
 
+def approximate_matching(
+    candidates: DataFrame, ends: Sequence[str], order: Sequence[Column], weight: str, share: float
+) -> DataFrame:
+    """Some of the :func:`greedy_matching`, with at least ``share`` of its positive ``weight``.
 
-def _passes(
-    remaining: DataFrame, rows: int, ends: Sequence[str], by: Sequence[str]
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """After each pass over candidates with a ``_rank``: all winners so far, and what is left."""
+    Nothing is sorted. Each pass takes the candidates that come first at both of their ends. Passes
+    end once the share is certain, which spares the many late ones that each add little: no matching
+    of the rest outweighs half the sum of each end's heaviest candidate.
+    """
+    remaining = snapshot(candidates.withColumn("_rank", F.struct(*order)))
+    taken, gained = [], 0.0
+    while True:
+        by_end = _by_end(remaining.frame, ends).groupBy("id")
+        firsts = by_end.agg(F.min("_rank").alias("first"), F.max(weight).alias("heaviest"))
+        firsts = snapshot(firsts, still_open=total("heaviest") / 2)
+        if taken and gained >= share * (gained + firsts.metrics["still_open"]):
+            break
+        leads = [F.col("_rank") == F.col(f"{end}_first") for end in ends]
+        ranked = with_ends(remaining.frame, firsts.frame, ends).where(leads[0] & leads[1])
+        winners = snapshot(ranked.select(*candidates.columns), firsts, gained=total(weight))
+        taken.append(winners.frame)
+        gained += winners.metrics["gained"]
+        used = _by_end(winners.frame, ends).select("id")
+        remaining = snapshot(with_ends(remaining.frame, used, ends, "left_anti"), remaining)
+    firsts.release()
+    remaining.release()
+    return reduce(DataFrame.union, taken)
+
+
+def _winners(remaining: DataFrame, rows: int, ends: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The winners among ``rows`` candidates with a ``_rank``."""
     finders = (_local_winners, _block_winners, _head_winners)
     taken, saved, effort = [], None, 0
-
-    def so_far(winners: DataFrame) -> DataFrame:
-        taken.append(winners.select(*by, *ends, "_rank"))
-        return reduce(DataFrame.union, taken)
-
     while rows > task_rows(remaining.sparkSession):
-        winners = finders[effort](remaining, ends, by)
-        used = _by_end(winners, ends).select(*by, "id")
+        taken.append(finders[effort](remaining, ends, by))
+        used = _by_end(taken[-1], ends).select(*by, "id")
         saved = snapshot(with_ends(remaining, used, ends, "left_anti", by), replaces=saved)
         effort = min(effort + 1, len(finders) - 1) if saved.rows > _STALLED * rows else 0
         remaining, rows = saved.frame, saved.rows
-        yield so_far(winners), remaining
-    last = snapshot(_scan(remaining, ends, [F.col("_rank")], by), replaces=saved).frame
-    yield so_far(last), last.limit(0)
+    taken.append(snapshot(_scan(remaining, ends, [F.col("_rank")], by), replaces=saved).frame)
+    return reduce(DataFrame.union, (winners.select(*by, *ends, "_rank") for winners in taken))
 
 
 def take_free(pairs: Iterable[Sequence], used: set) -> list[int]:
@@ -169,19 +180,4 @@ def _head_winners(candidates: DataFrame, ends: Sequence[str], by: Sequence[str])
     """All winners among the first candidates in the order."""
     [cutoff] = candidates.approxQuantile("_rank", [_HEAD_SHARE], 0.01)
     head = snapshot(candidates.where(F.col("_rank") <= int(cutoff)))
-    *_, (winners, _) = _passes(head.frame, head.rows, ends, by)
-    return snapshot(winners, replaces=head).frame
-
-
-def _suffices(
-    winners: DataFrame,
-    remaining: DataFrame,
-    ends: Sequence[str],
-    by: Sequence[str],
-    weight: str,
-    share: float,
-) -> bool:
-    """No matching of the rest outweighs half the sum of each end's heaviest candidate."""
-    heaviest = _by_end(remaining, ends).groupBy(*by, "id").agg(F.max(weight).alias(weight))
-    gained, open_ends = (rows.agg(total(weight)).first()[0] for rows in (winners, heaviest))
-    return gained >= share * (gained + open_ends / 2)
+    return snapshot(_winners(head.frame, head.rows, ends, by), replaces=head).frame
