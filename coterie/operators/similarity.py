@@ -1,6 +1,8 @@
 """Pairs of vertices with nearly the same neighbors."""
 
+import math
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,46 +10,92 @@ from pyspark.sql import functions as F
 from coterie.operators.graph import neighbor_arcs, neighbor_counts
 from coterie.operators.joins import lookup, with_ends
 from coterie.operators.ordering import with_rank
-from coterie.scratch import materialize
+from coterie.scratch import materialize, snapshot
+
+# A signature is lengthened if pairing up its holders would take this many times as many rows.
+_CROWDED = 2
 
 
 def similar_vertices(edges: DataFrame, min_jaccard: float, min_neighbors: int) -> DataFrame:
     """``(a, b, jaccard)`` for every pair ``a < b`` whose neighbor sets are similar enough.
 
-    The result is exact, yet the neighbors of a hub are not paired up. With each vertex's
-    neighbors sorted rarest first, two similar sets must share one of their first few, and hubs
-    come last (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection",
-    2008). Pairs that do share one are then compared in full.
+    The result is exact: all :func:`candidate_pairs` are compared in full.
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError(f"min_jaccard must be above 0 and at most 1, got {min_jaccard}")
-    p, q = Fraction(min_jaccard).limit_denominator(10**6).as_integer_ratio()
+    threshold = Fraction(min_jaccard).limit_denominator(10**6)
+    arcs = materialize(neighbor_arcs(edges).select("src", "dst"))
+    candidates = candidate_pairs(arcs, threshold, min_neighbors).distinct()
+    of_smaller = lookup(candidates, arcs.toDF("y", "dst"), "y")
+    shared = lookup(of_smaller, arcs.toDF("x", "dst"), ["x", "dst"], "left_semi")
+    compared = shared.groupBy(*candidates.columns).count()
+    return compared.where(_enough(threshold, "count", "x_size", "y_size")).selectExpr(
+        "least(x, y) AS a", "greatest(x, y) AS b", "count / (x_size + y_size - count) AS jaccard"
+    )
 
-    def enough(common: str, size_x: str, size_y: str) -> str:
-        return f"{p + q} * ({common}) >= {p} * ({size_x} + {size_y})"
 
-    arcs = materialize(neighbor_arcs(edges).select("src", "dst"))
+def candidate_pairs(arcs: DataFrame, threshold: Fraction, min_neighbors: int) -> DataFrame:
+    """``(x, y, x_size, y_size)``, at least once for every similar pair; ``y`` is the smaller set.
+
+    With each vertex's neighbors sorted rarest first, two similar sets must share one of their
+    first few, and hubs come last (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near
+    duplicate detection", 2008). Where even such a neighbor is common, the *signature* that a pair
+    must share grows by the next common neighbor, up to the number that all similar pairs have.
+    """
+    p, q = threshold.as_integer_ratio()
     counted = with_ends(arcs, materialize(neighbor_counts(arcs)))
     eligible = counted.where(F.col("src_neighbors") >= min_neighbors)
     ranked = with_rank(eligible, "rarer", ["dst_neighbors", "dst"], by=["src"])
-    # If this is the rarest neighbor that two vertices share, they share at most `left` neighbors.
-    tails = ranked.selectExpr(
-        "dst", "src", "src_neighbors AS size", "src_neighbors - rarer AS left"
-    )
-    rare = materialize(tails.where(f"{q} * left >= {p} * size"))
+    # A set with a similar one has at most `spare` neighbors to itself; a signature skips some.
+    spare = f"({q - p} * src_neighbors) DIV {q} AS spare"
+    signed = ranked.selectExpr(
+        "dst AS signature", "src", "src_neighbors AS size", spare, "rarer AS skipped"
+    ).where("skipped <= spare")
+
+    pairs, longest = [], max(1, math.ceil(threshold * min_neighbors))
+    for length in range(1, longest + 1):
+        if length == longest:
+            pairs.append(_sharing(materialize(signed), threshold))
+            break
+        marked = snapshot(_mark_crowded(signed, threshold), crowded=F.count_if("crowded"))
+        pairs.append(_sharing(marked.frame.where("NOT crowded"), threshold))
+        if not marked.metrics["crowded"]:
+            break
+        onward = F.explode(F.expr(f"sequence({length} + skipped, {length} + spare)"))
+        longer = marked.frame.where("crowded").withColumn("rarer", onward)
+        signed = longer.join(ranked, ["src", "rarer"]).selectExpr(
+            "xxhash64(signature, dst) AS signature",
+            *("src", "size", "spare"),
+            f"rarer - {length} AS skipped",
+        )
+    return reduce(DataFrame.union, pairs)
+
 
-    larger = rare.toDF("dst", "x", "x_size", "x_left")
-    smaller = rare.where(enough("left", "size", "size")).toDF("dst", "y", "y_size", "y_left")
-    candidates = (
-        lookup(larger, smaller, "dst")
+def _enough(threshold: Fraction, common: str, size_x: str, size_y: str) -> str:
+    p, q = threshold.as_integer_ratio()
+    return f"{p + q} * ({common}) >= {p} * ({size_x} + {size_y})"
+
+
+def _can_be_smaller(threshold: Fraction) -> str:
+    return _enough(threshold, "size - skipped", "size", "size")
+
+
+def _mark_crowded(signed: DataFrame, threshold: Fraction) -> DataFrame:
+    pairs = f"double(count(*) - 1) * count_if({_can_be_smaller(threshold)})"
+    crowded = F.expr(f"{pairs} > {_CROWDED} * sum(spare - skipped + 1) AS crowded")
+    return lookup(signed, signed.groupBy("signature").agg(crowded), "signature")
+
+
+def _sharing(signed: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs that could be similar if their signature were their rarest common neighbors."""
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        columns = (f"src AS {name}", f"size AS {name}_size", f"size - skipped AS {name}_left")
+        return rows.selectExpr("signature", *columns)
+
+    return (
+        lookup(side(signed, "x"), side(signed.where(_can_be_smaller(threshold)), "y"), "signature")
         .where("y_size < x_size OR (y_size = x_size AND y < x)")
-        .where(enough("least(x_left, y_left)", "x_size", "y_size"))
+        .where(_enough(threshold, "least(x_left, y_left)", "x_size", "y_size"))
         .select("x", "y", "x_size", "y_size")
-        .distinct()
-    )
-    of_smaller = lookup(candidates, arcs.toDF("y", "dst"), "y")
-    shared = lookup(of_smaller, arcs.toDF("x", "dst"), ["x", "dst"], "left_semi")
-    compared = shared.groupBy(*candidates.columns).count()
-    return compared.where(enough("count", "x_size", "y_size")).selectExpr(
-        "least(x, y) AS a", "greatest(x, y) AS b", "count / (x_size + y_size - count) AS jaccard"
     )
