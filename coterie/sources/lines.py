@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coterie.operators.joins import lookup
 from coterie.operators.ordering import with_rank
 from coterie.scratch import snapshot
 
-# A large file may be stored in parts, as ``file=<url-encoded name>.parts/part-*``. The suffix
-# keeps Spark from reading a name such as "007" as a number.
+# A large file may be stored in parts, as ``file=<digest of its name>.parts/part-*``, with the names
+# in the table ``_names``. The suffix keeps Spark from reading a digest as a number.
+NAMES_FOLDER = "_names"
 _PARTS_COLUMN = "file"
 _PARTS_SUFFIX = ".parts"
 
@@ -24,33 +26,34 @@ class InvalidLineError(ValueError):
 
 def write_lines(lines: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Unpack a table of ``(file_name, line)`` into a new folder. Line order is not kept."""
-    rows = lines.select(
-        *partition_by,
-        F.concat(F.url_encode("file_name"), F.lit(_PARTS_SUFFIX)).alias(_PARTS_COLUMN),
-        F.translate("line", _UNSTORABLE, _STAND_INS),
-    )
+    stored = F.concat(F.md5("file_name"), F.lit(_PARTS_SUFFIX)).alias(_PARTS_COLUMN)
+    rows = lines.select(*partition_by, stored, F.translate("line", _UNSTORABLE, _STAND_INS))
     rows.write.partitionBy(*partition_by, _PARTS_COLUMN).text(folder)
+    names = lines.select("file_name").distinct().select(stored, "file_name")
+    names.write.parquet(f"{folder}/{NAMES_FOLDER}/table")
 
 
-def name_lines(text: DataFrame, *extra: Column) -> DataFrame:
-    """``(file_name, line)`` from a batch or stream that was read in Spark's ``text`` format."""
-    if _PARTS_COLUMN in text.columns:
-        stored = F.col(_PARTS_COLUMN)
-        name = F.url_decode(F.left(stored, F.length(stored) - len(_PARTS_SUFFIX)))
-    else:
+def name_lines(text: DataFrame, folder: str, *extra: Column) -> DataFrame:
+    """``(file_name, line)`` from a batch or stream of ``folder`` in Spark's ``text`` format."""
+    line = F.col("value").alias("line")
+    if _PARTS_COLUMN not in text.columns:
         name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return text.select(name.alias("file_name"), F.col("value").alias("line"), *extra)
+        return text.select(name.alias("file_name"), line, *extra)
+    reader = text.sparkSession.read.schema(f"{_PARTS_COLUMN} string, file_name string")
+    lines = text.select(_PARTS_COLUMN, line, *extra)
+    named = lookup(lines, reader.parquet(f"{folder}/{NAMES_FOLDER}/table"), _PARTS_COLUMN, "left")
+    return named.select("file_name", *lines.columns[1:])
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line)`` for a text file or a folder of them."""
-    return name_lines(spark.read.text(path))
+    return name_lines(spark.read.text(path), path)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line_no, line)``, numbered from 1 even where a file is read in many splits."""
     position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = name_lines(spark.read.text(path), position.alias("position"))
+    lines = name_lines(spark.read.text(path), path, position.alias("position"))
     ranked = with_rank(lines, "earlier", ["position"], by=["file_name"])
     return ranked.selectExpr("file_name", "earlier + 1 AS line_no", "line")
 

@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from coterie import InvalidLineError, cli, read_communities, read_edge_list, write_communities
 from coterie.queries import files, graph
 from coterie.sources.edge_files import parse_edges
-from coterie.sources.lines import read_numbered_lines
+from coterie.sources.lines import read_lines, read_numbered_lines, write_lines
 from tests.helpers import GRAPHS, label_frame, mapping_of, rows_of
 
 # Made-up lines, most of them broken on purpose.
@@ -59,6 +59,12 @@ def test_a_rejected_load_writes_nothing(spark, odd_dir, tmp_path, caplog):
     assert not list(tmp_path.iterdir())
 
 
+def test_any_legal_file_name_survives_unpacking(spark, tmp_path):
+    rows = [("漢" * 85, "0 1"), ("007", "1 2"), ("a+b 100%=.txt", "2 3"), ("_hidden", "3 4")]
+    write_lines(spark.createDataFrame(rows, ["file_name", "line"]), str(tmp_path / "files"))
+    assert rows_of(read_lines(spark, str(tmp_path / "files"))) == sorted(rows)
+
+
 def test_lines_are_numbered_across_splits(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", 1000)
     for name in "ab":
