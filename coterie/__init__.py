@@ -24,6 +24,7 @@ from coterie.operators.partition import (
     singleton_partition,
     vertex_community_links,
 )
+from coterie.operators.parts import adjacency_parts, community_parts
 from coterie.operators.quality import community_stats, partition_quality
 from coterie.plans.many_graphs import detect_per_graph
 from coterie.plans.merging import cut_hierarchy, detect_communities, merge_round
@@ -40,6 +41,7 @@ __all__ = [
     "InvalidLineError",
     "Settings",
     "adjacency_lists",
+    "adjacency_parts",
     "align_partition",
     "apply_merges",
     "apply_moves",
@@ -50,6 +52,7 @@ __all__ = [
     "community_graph",
     "community_members",
     "community_modularity",
+    "community_parts",
     "community_stats",
     "connected_components",
     "cut_hierarchy",

@@ -70,6 +70,22 @@ def detection_resume(
     return jobs.save_detection(detect_communities(edges, state_folder=state), output)
 
 
+def move_detection_resume(
+    spark: SparkSession, data_dir: str, output: str | None = None, stop_after: int = 3
+) -> DataFrame:
+    """Detect by moving vertices, in two sittings. ``history`` covers the rounds of both."""
+    output = output_folder(spark, output)
+    edges, state = main_graph(spark, data_dir), f"{output}/state"
+    refine_communities(edges, Settings(max_rounds=stop_after), state_folder=state)
+    return jobs.save_detection(refine_communities(edges, state_folder=state), output)
+
+
+def merge_then_move_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores after every round of merging and then of moving, each until Q stops rising."""
+    history = jobs.run_strategy(main_graph(spark, data_dir), jobs.MERGE_THEN_MOVE).history
+    return history.where("edge_count > 0").select("round", "phase", "accepted", *SCORES)
+
+
 def detect_large_graph(
     spark: SparkSession,
     data_dir: str,
@@ -174,9 +190,10 @@ def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return louvain(main_graph(spark, data_dir))
 
 
-def partition_significance(
-    spark: SparkSession, data_dir: str, replicates: int = 4, max_rounds: int = 8
-) -> DataFrame:
-    """How far detected communities outscore those of random graphs with the same degrees."""
-    edges, settings = main_graph(spark, data_dir), large_graph_settings(max_rounds)
-    return significance.partition_significance(edges, settings, replicates)
+def partition_significance(spark: SparkSession, data_dir: str, replicates: int = 19) -> DataFrame:
+    """How far detected communities outscore those of random graphs with the same degrees.
+
+    Every search runs until Q stops rising. With 19 random graphs the p-value can reach 0.05.
+    """
+    edges = main_graph(spark, data_dir)
+    return significance.partition_significance(edges, large_graph_settings(), replicates)

@@ -3,7 +3,9 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from coterie.operators.parts import community_parts
 from coterie.plans.jobs import score_files
 from coterie.queries.inputs import (
     EDGE_LINES_CTE,
@@ -12,10 +14,16 @@ from coterie.queries.inputs import (
     stored_labels,
     unpacked_files,
 )
-from coterie.queries.partitions import COMMUNITY_MEMBERS_SQL
-from coterie.sources.community_files import read_communities, write_communities
+from coterie.queries.partitions import CANONICAL_LABELS_SQL, COMMUNITY_MEMBERS_SQL
+from coterie.scratch import snapshot
+from coterie.sources.community_files import (
+    read_communities,
+    read_part_lines,
+    write_communities,
+    write_part_lines,
+)
 from coterie.sources.edge_files import parse_edges, read_edge_list, validate_edge_lines
-from coterie.sources.lines import InvalidLineError, read_lines, screen
+from coterie.sources.lines import read_lines, valid_rows
 from coterie.sources.tables import read_table, write_table
 
 logger = logging.getLogger(__name__)
@@ -37,13 +45,14 @@ def validate_edge_files(spark: SparkSession, data_dir: str, output: str | None =
     The table ``edges`` is written only if every line of every file is valid.
     """
     lines = read_table(spark, data_dir, "edge_lines")
-    try:
-        edges = screen(parse_edges(lines), quarantine=None)
-    except InvalidLineError as error:
-        logger.warning("no edges were loaded: %s", error)
+    complaint = F.min(F.when(~F.col("accepted"), F.struct("file_name", "first_invalid_line")))
+    verdicts = snapshot(validate_edge_lines(lines), complaint=complaint)
+    if verdicts.metrics["complaint"]:
+        name, line = verdicts.metrics["complaint"]
+        logger.warning("no edges were loaded: invalid line in %s: '%s'", name, line)
     else:
-        write_table(edges, f"{output_folder(spark, output)}/edges")
-    return validate_edge_lines(lines)
+        write_table(valid_rows(parse_edges(lines)), f"{output_folder(spark, output)}/edges")
+    return verdicts.frame
 
 
 VALIDATE_EDGE_FILES_SQL = f"""
@@ -69,6 +78,31 @@ SELECT array_to_string(members, ', ') AS line FROM ({COMMUNITY_MEMBERS_SQL})
 """
 
 
+def export_community_parts(
+    spark: SparkSession, data_dir: str, output: str | None = None, part_size: int = 100
+) -> DataFrame:
+    """Write the stored partition in numbered parts, which suits communities of any size.
+
+    The table ``members`` and the text folder ``communities`` are returned as read back.
+    """
+    output = output_folder(spark, output)
+    parts = community_parts(stored_labels(spark, data_dir), part_size)
+    stored = write_table(parts, f"{output}/members")
+    write_part_lines(stored, f"{output}/communities")
+    return stored.join(read_part_lines(spark, f"{output}/communities"), ["community", "part"])
+
+
+EXPORT_COMMUNITY_PARTS_SQL = f"""
+WITH placed AS (
+    SELECT *, (row_number() OVER (PARTITION BY community ORDER BY id) + 99) // 100 AS part,
+           count(*) OVER (PARTITION BY community) AS size
+    FROM ({CANONICAL_LABELS_SQL}))
+SELECT community, part, size, list(id ORDER BY id) AS members,
+       string_agg(id, ', ' ORDER BY id) AS line
+FROM placed GROUP BY community, part, size
+"""
+
+
 def import_community_files(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coterie.operators import components, graph
+from coterie.operators import components, graph, parts
 from coterie.operators.partition import with_sizes
 from coterie.queries.inputs import ARCS_CTE, main_graph, output_folder
 from coterie.sources.edge_files import write_edge_list
@@ -27,6 +27,21 @@ WITH {ARCS_CTE} SELECT src AS id, list(dst ORDER BY dst) AS neighbors FROM arcs
 """
 
 
+def adjacency_parts(spark: SparkSession, data_dir: str, part_size: int = 100) -> DataFrame:
+    """The same lists in numbered parts, which suits hubs of any size."""
+    return parts.adjacency_parts(main_graph(spark, data_dir), part_size)
+
+
+ADJACENCY_PARTS_SQL = f"""
+WITH {ARCS_CTE},
+placed AS (
+    SELECT *, (row_number() OVER (PARTITION BY src ORDER BY dst) + 99) // 100 AS part,
+           count(*) OVER (PARTITION BY src) AS degree
+    FROM arcs)
+SELECT src AS id, part, degree, list(dst ORDER BY dst) AS neighbors FROM placed GROUP BY ALL
+"""
+
+
 def vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex's degree, distinct neighbors and self-loops."""
     return graph.degree_details(main_graph(spark, data_dir))

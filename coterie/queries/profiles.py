@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coterie.operators import cohesion, components, profiles, sharding
+from coterie.operators.partition import with_sizes
+from coterie.plans.absorption import absorb_small
 from coterie.queries.inputs import (
     STORED_PARTITION_CTE,
     output_folder,
@@ -149,3 +151,10 @@ def shard_by_community(
     placement = write_table(placement, f"{output}/placement")
     sharding.write_shards(edges, assignment, placement, f"{output}/edges")
     return placement
+
+
+def absorb_small_communities(spark: SparkSession, data_dir: str, min_size: int = 5) -> DataFrame:
+    """Each vertex before and after tiny communities have joined their closest neighbors."""
+    edges, assignment = partitioned_graph(spark, data_dir)
+    absorbed = with_sizes(absorb_small(edges, assignment, min_size))
+    return assignment.withColumnRenamed("community", "previous_community").join(absorbed, "id")

@@ -12,12 +12,26 @@ def write_communities(assignment: DataFrame, path: str) -> None:
     """Write an assignment as a new folder of community files, members ascending.
 
     The format needs a whole community in one string, which Spark limits to 2 GB. Keep partitions
-    with communities of a hundred million members as assignment tables instead.
+    with communities of a hundred million members as tables, or use :func:`write_part_lines`.
     """
     members = F.col("members").cast("array<string>")
     community_members(assignment).select(F.array_join(members, MEMBER_SEPARATOR)).write.text(path)
 
 
+def write_part_lines(parts: DataFrame, path: str) -> None:
+    """Write ``parts(community, part, members)`` as a new text folder with one line per part.
+
+    A line holds the community, the part's number and its members, separated by tabs.
+    """
+    members = F.array_join(F.col("members").cast("array<string>"), MEMBER_SEPARATOR)
+    parts.select(F.concat_ws("\t", "community", "part", members)).write.text(path)
+
+
+def read_part_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(community, part, line)`` from :func:`write_part_lines`. A broken line fails the job."""
+    return spark.read.csv(path, "community long, part long, line string", sep="\t", mode="FAILFAST")
+
+
 def read_communities(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
     """``(id, community, line_count)`` from a community file or a folder of them.
 

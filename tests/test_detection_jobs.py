@@ -40,8 +40,7 @@ def test_select_merges(spark, data_dir):
     assert actual == pytest.approx(expected)
 
 
-def test_approx_merge_matching(spark, sample_dir, limit_task_rows):
-    limit_task_rows(10)
+def test_approx_merge_matching(spark, sample_dir):
     scores = Scores(*stored_graph(sample_dir))
     gains = brute_force.merge_gains(scores)
     exact = brute_force.greedy(brute_force.ranked(gains, Fraction(1, 1000 * scores.m)))
@@ -135,6 +134,27 @@ def test_detection_resume(spark, sample_dir):
     assert mapping_of(detection.detection_resume(spark, sample_dir)) == expected.assignment
 
 
+def test_move_detection_resume(spark, odd_dir, tmp_path):
+    run = search(read_rows(odd_dir, "graph_edges"), moves=True)
+    found = detection.move_detection_resume(spark, odd_dir, str(tmp_path))
+    assert mapping_of(found) == run.assignment
+    reported = [json.loads(line)["q"] for line in text_in(tmp_path / "history")]
+    assert reported == pytest.approx([float(scores.q) for scores in run.history])
+
+
+def test_merge_then_move_history(spark, odd_dir):
+    edges = read_rows(odd_dir, "graph_edges")
+    merged = search(edges)
+    phases = {"merge": merged, "move": search(edges, moves=True, labels=merged.assignment)}
+    rounds = [("start", True, *summary(merged.history[0]))] + [
+        (phase, at <= run.kept_rounds, *summary(scores))
+        for phase, run in phases.items()
+        for at, scores in enumerate(run.history[1:], 1)
+    ]
+    expected = [pytest.approx((number, *row)) for number, row in enumerate(rounds)]
+    assert rows_of(detection.merge_then_move_history(spark, odd_dir)) == expected
+
+
 def test_detect_large_graph(spark, odd_dir):
     expected = budgeted(read_rows(odd_dir, "graph_edges"), 20)
     assert mapping_of(detection.detect_large_graph(spark, odd_dir)) == expected.assignment
@@ -154,9 +174,9 @@ def test_hierarchy_levels(spark, odd_dir):
 
 def test_community_stability(spark, sample_dir):
     edges = read_rows(sample_dir, "graph_edges")
-    others = list(map(set, brute_force.groups(budgeted(edges, 10, hashed=True).assignment)))
+    others = list(map(set, brute_force.groups(budgeted(edges, None, hashed=True).assignment)))
     expected = []
-    for members in map(set, brute_force.groups(budgeted(edges, 10).assignment)):
+    for members in map(set, brute_force.groups(budgeted(edges, None).assignment)):
         overlaps = [len(members & other) / len(members | other) for other in others]
         expected.append((min(members), len(members), sum(map(bool, overlaps)), max(overlaps)))
     assert rows_of(comparison.community_stability(spark, sample_dir)) == expected
@@ -165,7 +185,7 @@ def test_community_stability(spark, sample_dir):
 def test_compare_degree_modes(spark, odd_dir):
     edges, expected = read_rows(odd_dir, "graph_edges"), []
     for mode in ("as_written", "standard"):
-        run = budgeted(edges, 10, as_written=mode == "as_written")
+        run = budgeted(edges, None, as_written=mode == "as_written")
         rescored = summary(Scores(edges, run.assignment))
         expected.append(pytest.approx((mode, float(run.scores.q), *rescored)))
     assert rows_of(comparison.compare_degree_modes(spark, odd_dir)) == expected

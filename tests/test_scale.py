@@ -1,5 +1,8 @@
 """Hot keys are spread over tasks, and intermediate tables go where the session says."""
 
+import random
+from collections import Counter
+from fractions import Fraction
 from itertools import accumulate
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,12 +11,15 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from coterie import canonical_labels, filesystem, scratch
+from coterie import adjacency_parts, canonical_labels, filesystem, scratch, symmetrize
+from coterie.learning.links import introduces
 from coterie.operators.cohesion import triangles
+from coterie.operators.merges import contract_pairs, partition_pairs
+from coterie.operators.moves import move_state
 from coterie.operators.ordering import sort_into_slices, with_next, with_previous, with_sum_before
 from coterie.operators.partition import links_by_community
 from coterie.operators.profiles import community_leaders
-from coterie.operators.similarity import similar_vertices
+from coterie.operators.similarity import candidate_pairs, similar_vertices
 from coterie.sources.baskets import copurchase_edges
 from tests.helpers import GRAPHS, edge_frame, frame, label_frame, rows_of
 
@@ -88,6 +94,72 @@ def test_the_neighbors_of_hubs_are_not_paired_up(spark):
     assert rows_of(similar_vertices(edges, 0.7, 3)) == [(0, 1, 1.0)]
 
 
+def test_vertices_that_know_only_hubs_are_not_paired_up(spark):
+    rng = random.Random(0)
+    hubs = [tuple(sorted(rng.sample(range(-200, 0), 3))) for _ in range(CROWD)]
+    arcs = symmetrize(edge_frame(spark, [(v, hub) for v, own in enumerate(hubs) for hub in own]))
+    twins = sum(count * (count - 1) // 2 for count in Counter(hubs).values())
+    assert twins <= candidate_pairs(arcs, Fraction(7, 10), 3).where("x >= 0").count() < 4 * twins
+
+
+def test_a_hub_introduces_each_neighbor_to_a_few_others(spark):
+    arcs = spark.range(CROWD).selectExpr("-1L AS src", "id AS dst", f"{CROWD} AS src_neighbors")
+    met = introduces(arcs, 32).selectExpr("explode(array(a, b)) AS id").groupBy("id").count()
+    everyone, most = met.agg(F.count("*"), F.max("count")).first()
+    assert everyone == CROWD and most < 3 * 32
+
+
+def test_a_hub_is_listed_by_many_tasks_and_reassembles(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    neighbors = sorted([*range(1, 20_000), *[5] * 750])
+    parts = adjacency_parts(edge_frame(spark, [(0, v) for v in neighbors]), 100)
+    listed = parts.withColumn("task", F.spark_partition_id()).collect()
+    rows = sorted(row for row in listed if row.id == 0)
+    assert [v for row in rows for v in row.neighbors] == neighbors
+    assert {len(row.neighbors) for row in rows[:-1]} == {100}
+    assert len({row.task for row in rows}) > 1
+
+
+def shuffled_rows(result):
+    """Run a query, and add up the rows that its stages write to shuffles."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(at)) for at in range(children.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
+def test_a_late_round_shuffles_only_what_it_changes(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    edges = spark.range(5_000).selectExpr("id AS src", "id + 1 AS dst")
+    alone = spark.range(5_001).selectExpr("id", "id AS community")
+
+    pairs = scratch.materialize(partition_pairs(edges, alone, "standard")[0])
+    assert shuffled_rows(contract_pairs(pairs, pairs.where("a = 70"))) > 5_000
+    assert 0 < shuffled_rows(contract_pairs(pairs, pairs.where("a = 70"), few=True)) < 10
+
+    state, _ = move_state(edges, alone)
+    state = state.from_table(scratch.materialize(state.as_table()))
+    move = scratch.materialize(state.candidates().where("id = 70 AND to_community = 71"))
+    arcs = symmetrize(edges.withColumn("multiplicity", F.lit(1)))
+    assert 0 < shuffled_rows(state.after(move, arcs, few=True).as_table()) < 10
+
+
+def test_temporary_tables_go_when_their_block_ends(spark):
+    with scratch.temporary_tables() as keep:
+        passing = scratch.materialize(spark.range(5))
+        files, result = passing.inputFiles(), keep(passing.where("id > 2"))
+    assert not any(Path(name.removeprefix("file://")).exists() for name in files)
+    assert rows_of(result) == [(3,), (4,)]
+
+
 def test_the_items_of_a_giant_basket_are_not_paired_up(spark):
     giant = spark.range(CROWD).selectExpr("0L AS basket", "id AS item")
     others = spark.range(1, CROWD).selectExpr("id AS basket", "explode(array(id, -id)) AS item")
