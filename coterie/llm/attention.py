@@ -8,9 +8,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-from coterie.llm.arrays import offsets_of, ranges
+from coterie.llm.arrays import offsets_of, portions, ranges
 
-_BAGS_PER_STEP = 96
+_INSTANCES_PER_STEP = 512
 _LEARNING_RATE = 0.01
 _WEIGHT_DECAY = 1e-4
 _MOMENTUM, _SMOOTHING = 0.9, 0.999
@@ -102,7 +102,8 @@ def train(
     network = GatedAttention(*map(np.copy, network))
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
     for step in range(1, steps + 1):
-        bags = rng.integers(len(sizes), size=_BAGS_PER_STEP)
+        bags = rng.permutation(len(sizes))
+        bags = bags[next(portions(sizes[bags], _INSTANCES_PER_STEP))]
         batch = features[ranges(firsts[bags], sizes[bags])].astype(float)
         gradient = network.gradient(batch, sizes[bags], labels[bags])
         correction = np.sqrt(1 - _SMOOTHING**step) / (1 - _MOMENTUM**step)
