@@ -24,7 +24,7 @@ from coterie.llm.rows import attach, document_key, unused_name
 from coterie.llm.text import batch_portions, text_portions
 from coterie.operators.components import connected_components
 from coterie.operators.joins import lookup, spread_groups, with_ends
-from coterie.scratch import discarding_shuffles, materialize, snapshot
+from coterie.scratch import discarding_shuffles, materialize, temporary_tables
 
 BLOCK_SHINGLES = 1_000_000
 
@@ -58,33 +58,17 @@ def drop_near_duplicates(
 def _verdicts(documents: DataFrame, minhash: MinHash, block_shingles: int) -> DataFrame:
     """``(key, n_shingles, component_id, kept)`` for each distinct row."""
     texts = documents.select(document_key(), "text")
-    with discarding_shuffles(documents.sparkSession):
-        sketches = snapshot(_sketches(texts, minhash))
-        nodes = snapshot(_distinct_sets(sketches.frame))
-        components = _components(nodes.frame, texts, minhash, block_shingles)
-        verdicts = materialize(_name_groups(sketches.frame, nodes.frame, components))
-    sketches.release()
-    nodes.release()
-    return verdicts
-
-
-def _components(
-    nodes: DataFrame, texts: DataFrame, minhash: MinHash, block_shingles: int
-) -> DataFrame:
-    """``(id, community)`` for the nodes that have a link."""
-    seats = snapshot(_shared_buckets(nodes))
-    candidates = snapshot(_candidates(nodes, seats.frame, texts, minhash))
-    pivots = snapshot(_pivot_links(seats.frame, candidates.frame, minhash))
-    so_far = snapshot(connected_components(pivots.frame, candidates.frame))
-    tiles = snapshot(_tiles(seats.frame, so_far.frame, block_shingles), replaces=seats)
-    rest = _tile_links(tiles.frame, candidates.frame, minhash)
-    joined = so_far.frame.selectExpr("id AS src", "community AS dst").where("src <> dst")
-    links = snapshot(joined.union(rest), replaces=tiles)
-    for table in (candidates, pivots, so_far):
-        table.release()
-    components = connected_components(links.frame)
-    links.release()
-    return components
+    with discarding_shuffles(documents.sparkSession), temporary_tables() as keep:
+        sketches = materialize(_sketches(texts, minhash))
+        nodes = materialize(_distinct_sets(sketches))
+        seats = materialize(_shared_buckets(nodes))
+        candidates = materialize(_candidates(nodes, seats, texts, minhash))
+        links = materialize(_pivot_links(seats, candidates, minhash))
+        so_far = materialize(connected_components(links, candidates))
+        tiles = materialize(_tiles(seats, so_far, block_shingles))
+        joined = so_far.selectExpr("id AS src", "community AS dst").where("src <> dst")
+        links = materialize(joined.union(_tile_links(tiles, candidates, minhash)))
+        return keep(_name_groups(sketches, nodes, connected_components(links)))
 
 
 def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
