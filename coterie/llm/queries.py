@@ -16,7 +16,7 @@ from coterie.llm.near_duplicates import near_duplicate_groups
 from coterie.llm.nearest_neighbors import build_index, search
 from coterie.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
 from coterie.llm.repeated_passages import remove_repeated_passages
-from coterie.llm.segmentation import decode, encode
+from coterie.llm.segmentation import encode
 from coterie.llm.text import word_count, words
 from coterie.llm.text_statistics import text_statistics
 from coterie.llm.url_filter import ALLOW, BLOCK, LOW_VALUE_RULES, filter_urls, site_rule
@@ -133,14 +133,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four best segmentations of every text, and whether decoding gives the text back."""
-    decoded = decode(encode(read_table(spark, data_dir, "documents"), n_best=4))
-    return decoded.select(
+    return encode(read_table(spark, data_dir, "documents"), n_best=4).select(
         "doc_id",
         F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_tokens"),
         "ids",
         "score",
         "alternatives",
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
+        "round_trip",
     )
 
 

@@ -10,11 +10,12 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from coterie.llm.arrays import lists_of, offsets_of, owners_of, portions, sorted_set, string_bytes
+from coterie.llm.arrays import lists_of, owners_of, portions, sorted_set, string_bytes
 from coterie.llm.piece_lattice import Lattices
 from coterie.llm.piece_vocabulary import WORD_MARK, Vocabulary, read_model
 from coterie.llm.rows import unused_name
@@ -23,9 +24,14 @@ from coterie.llm.text import text_portions
 _EDIT = pa.struct({"start": pa.int32(), "length": pa.int32(), "ids": pa.list_(pa.int32())})
 _ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(_EDIT)}))
 _ENCODING = pa.struct(
-    {"ids": pa.list_(pa.int32()), "score": pa.float64(), "alternatives": _ALTERNATIVES}
+    {
+        "ids": pa.list_(pa.int32()),
+        "score": pa.float64(),
+        "alternatives": _ALTERNATIVES,
+        "round_trip": pa.bool_(),
+    }
 )
-_IDS_AT_ONCE = 2**20
+_IDS_AT_ONCE = 2**19
 
 
 def encode(documents: DataFrame, n_best: int = 4, model_path: str | None = None) -> DataFrame:
@@ -33,7 +39,8 @@ def encode(documents: DataFrame, n_best: int = 4, model_path: str | None = None)
 
     ``ids`` and ``score``, a log probability, describe the best. ``alternatives`` lists the others
     by falling ``score``, as many as exist; see :func:`apply_edits`. Equal scores come in an order
-    that the text fixes. An empty text has no ids and score 0, and a null text gets nulls.
+    that the text fixes. ``round_trip`` tells whether decoding ``ids`` gives the very text back. An
+    empty text has no ids and score 0, and a null text gets nulls.
     """
     if n_best < 1:
         raise ValueError(f"n_best must be positive, got {n_best}")
@@ -98,10 +105,12 @@ def segment_texts(vocabulary: Vocabulary, texts: pa.Array, n_best: int) -> pa.St
         _alternatives(lattices, words[start:stop], places[start:], ids, score, n_best - 1)
         for start, stop, score in zip(bounds, bounds[1:], scores.tolist())
     ]
+    id_lists = lists_of(places[bounds], ids)
     columns = [
-        lists_of(places[bounds], ids),
+        id_lists,
         pa.array(scores, pa.float64()),
         pa.array(alternatives, _ALTERNATIVES),
+        pc.equal(vocabulary.decode(id_lists), texts),
     ]
     return pa.StructArray.from_arrays(columns, fields=list(_ENCODING), mask=texts.is_null())
 

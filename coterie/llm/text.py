@@ -16,7 +16,7 @@ from coterie.llm.arrays import offsets_of, portions
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]"
 
-_PORTION_BYTES = 2**21
+_PORTION_BYTES = 2**20
 _ROW_BYTES = 256
 
 

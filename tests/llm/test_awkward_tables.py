@@ -33,7 +33,10 @@ OPERATORS = {
         lambda docs: plan_copies(docs, standard_rates(docs)),
         ["source_size", "target", "rate", "copies"],
     ),
-    "pieces": (lambda docs: decode(encode(docs)), ["ids", "score", "alternatives", "decoded"]),
+    "pieces": (
+        lambda docs: decode(encode(docs)),
+        ["ids", "score", "alternatives", "round_trip", "decoded"],
+    ),
     "licenses": (scan_licenses, ["detections", "licenses", "score"]),
 }
 BYSTANDERS = ["key", "id", "words", "label", "host", "line", "start", "weight", "count", "_", "a b"]
