@@ -25,6 +25,8 @@ from coterie.scratch import discarding_shuffles, snapshot
 SHARD_WORDS = 250_000
 
 _STRETCH_WINDOWS = 64
+# Shards are dealt to tasks by hash, which comes out even only if each task gets many.
+_SHARDS_PER_TASK = 16
 _SPANS = "array<struct<start: int, stop: int>>"
 
 
@@ -158,7 +160,8 @@ def _matches(distinct: DataFrame, shards: int, width: int) -> DataFrame:
         found = found.append_column("first", pa.array(first, pa.int32()))
         return found.append_column("stop", pa.array(stop, pa.int32()))
 
-    shard = F.pmod(F.xxhash64("route"), F.lit(shards))
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shard = F.pmod(F.xxhash64("route"), F.lit(max(shards, _SHARDS_PER_TASK * tasks)))
     sharded = distinct.withColumns({"digest": F.xxhash64("text"), "shard": shard})
     schema = "route long, digest long, first int, stop int"
     return spread_groups(sharded, "shard").applyInArrow(search, schema)
