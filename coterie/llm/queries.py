@@ -1,9 +1,12 @@
 """Ready-made corpus jobs over a data folder, each called as ``job(spark, data_dir)``.
 
 They read ``documents(doc_id, text, lang, source, n_chars)``, ``labels(doc_id, quality)``,
-``embeddings(vec_id, embedding)`` and ``pages(page_id, url)``, and report on every row.
+``embeddings(vec_id, embedding)`` and ``pages(page_id, url)``, and report on every row. Where DuckDB
+SQL can state a result, it stands below the job, without any of the hashing, sketches and indexes.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +20,8 @@ from coterie.llm.nearest_neighbors import build_index, search
 from coterie.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
 from coterie.llm.repeated_passages import remove_repeated_passages
 from coterie.llm.segmentation import encode
-from coterie.llm.text import word_count, words
-from coterie.llm.text_statistics import text_statistics
+from coterie.llm.text import SPACE, WORD, word_count, words
+from coterie.llm.text_statistics import SYMBOLS, text_statistics
 from coterie.llm.url_filter import ALLOW, BLOCK, LOW_VALUE_RULES, filter_urls, site_rule
 from coterie.operators.ordering import with_rank
 from coterie.sources.tables import read_table
@@ -34,6 +37,24 @@ SITE_RULES = (
     site_rule(BLOCK, "net", "/fr/"),
 )
 
+_SPLIT_CTE = f"""
+split AS (SELECT doc_id, source, coalesce(text, '') AS body,
+                 regexp_extract_all(coalesce(text, ''), '{WORD}') AS words FROM documents)"""
+
+# Marks each word in a window of ``width`` words that occurs twice within the ``scope``.
+_COVERAGE_CTE = """
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+windows AS (
+    SELECT *, if(count(*) OVER run = {width}, md5(string_agg(word, ' ') OVER run), NULL) AS passage
+    FROM placed
+    WINDOW run AS (PARTITION BY doc_id ORDER BY place
+                   ROWS BETWEEN CURRENT ROW AND {width} - 1 FOLLOWING)),
+starts AS (SELECT *, count(passage) OVER (PARTITION BY {scope}) > 1 AS recurs FROM windows),
+coverage AS (
+    SELECT *, bool_or(recurs) OVER (PARTITION BY doc_id ORDER BY place
+                                    ROWS {width} - 1 PRECEDING) AS covered
+    FROM starts)"""
+
 
 def is_held_out() -> Column:
     """Marks the fifth of all ids whose labels are kept from training."""
@@ -82,6 +103,36 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+QUALITY_RULE_VERDICTS_SQL = f"""
+WITH {_SPLIT_CTE}, {_COVERAGE_CTE.format(width=8, scope="doc_id, passage")},
+lines AS (
+    SELECT doc_id, source, raw, len(regexp_extract_all(raw, '{WORD}')) AS size,
+           trim(regexp_replace(regexp_replace(lower(raw), '[0-9]+', '0', 'g'),
+                               '{SPACE}+', ' ', 'g'), ' ') AS line
+    FROM (SELECT doc_id, source, unnest(string_split(body, chr(10))) AS raw FROM split)
+    WHERE regexp_matches(raw, '{WORD}')),
+hosts AS (SELECT source AS host, count(*) AS hosted FROM split GROUP BY source),
+judged AS (
+    SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, line) AS holders,
+           holders > 50 OR (holders >= 5 AND 10 * holders > hosted) AS frequent
+    FROM lines JOIN hosts ON source IS NOT DISTINCT FROM host),
+by_line AS (
+    SELECT doc_id, count(*) - count(DISTINCT raw) AS echoes, count(*) FILTER (frequent) AS cut,
+           sum(size) FILTER (frequent) AS lost
+    FROM judged GROUP BY doc_id),
+by_word AS (SELECT doc_id, count(*) AS repeated FROM coverage WHERE covered GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words,
+       length(regexp_replace(body, '{SPACE}', '', 'g')) AS word_chars,
+       len(regexp_extract_all(body, '{SYMBOLS}')) AS n_symbols,
+       coalesce(echoes, 0) AS n_dup_lines, coalesce(repeated, 0) AS n_repeat_words,
+       n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words
+           AS base_failed,
+       NOT base_failed AND coalesce(n_words - lost >= greatest(10, 0.3 * n_words), true) AS kept,
+       coalesce(cut, 0) AS n_removed_lines, coalesce(lost, 0)::BIGINT AS n_removed_words
+FROM split LEFT JOIN by_line USING (doc_id) LEFT JOIN by_word USING (doc_id)
+"""
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose three-word shingles agree to 85 percent; keep one per group."""
     documents = read_table(spark, data_dir, "documents")
@@ -89,6 +140,33 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+NEAR_DUPLICATE_COMPONENTS_SQL = f"""
+WITH RECURSIVE {_SPLIT_CTE},
+placed AS (
+    SELECT doc_id, generate_subscripts(words, 1) AS place, len(words) AS n_words,
+           translate(unnest(words), '{ascii_uppercase}', '{ascii_lowercase}') AS word
+    FROM split),
+shingles AS (
+    SELECT DISTINCT doc_id,
+           concat_ws(' ', word, lead(word) OVER reading, lead(word, 2) OVER reading) AS shingle
+    FROM placed WINDOW reading AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(1, n_words - 2)),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM split LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+sized AS (SELECT * FROM shingles JOIN sizes USING (doc_id)),
+links AS MATERIALIZED (
+    SELECT a.doc_id AS src, b.doc_id AS dst FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
+    HAVING 100 * count(*) >= 85 * (a.n_shingles + b.n_shingles - count(*))),
+reach(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM sizes
+    UNION SELECT doc_id, dst FROM reach JOIN links ON src = other)
+SELECT doc_id, n_shingles, min(other) AS component_id, min(other) = doc_id AS kept
+FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other embeddings of each one whose id is divisible by 50."""
     embeddings = read_table(spark, data_dir, "embeddings")
@@ -108,6 +186,15 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_PASSAGE_REMOVAL_SQL = f"""
+WITH {_SPLIT_CTE}, {_COVERAGE_CTE.format(width=35, scope="passage")}
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (covered) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT covered), ''))
+           AS kept_sha256
+FROM split LEFT JOIN coverage USING (doc_id) GROUP BY doc_id
+"""
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page: by its site ``rule``, or else by a low-value ``pattern``."""
     judged = filter_urls(read_table(spark, data_dir, "pages"), SITE_RULES + LOW_VALUE_RULES)
@@ -122,6 +209,34 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+URL_VERDICTS_SQL = f"""
+WITH sites(name, action) AS (VALUES {", ".join(f"('{r.name}', '{r.action}')" for r in SITE_RULES)}),
+patterns(name, regex) AS (
+    VALUES {", ".join(f"('{rule.name}', '{rule.regex}')" for rule in LOW_VALUE_RULES)}),
+parsed AS (
+    SELECT page_id, unnest(regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)([^#]*)',
+                                          ['host', 'path', 'query']))
+    FROM pages),
+addresses AS (
+    SELECT * REPLACE (translate(host, '{ascii_uppercase}', '{ascii_lowercase}') AS host)
+    FROM parsed),
+by_site AS (
+    SELECT page_id, arg_max(name, length(name)) AS rule, arg_max(action, length(name)) AS action
+    FROM addresses JOIN sites
+      ON ends_with('.' || host, '.' || split_part(name, '/', 1))
+     AND starts_with(path, name[instr(name, '/'):])
+    GROUP BY page_id),
+by_pattern AS (
+    SELECT page_id, arg_max(name, (length(name), name)) AS pattern
+    FROM addresses ANTI JOIN by_site USING (page_id)
+    JOIN patterns ON regexp_matches(host || path || query, regex)
+    GROUP BY page_id)
+SELECT page_id, host, path, rule,
+       coalesce(action, if(pattern IS NULL, '{ALLOW}', '{BLOCK}')) AS verdict, pattern
+FROM addresses LEFT JOIN by_site USING (page_id) LEFT JOIN by_pattern USING (page_id)
+"""
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document."""
     documents = read_table(spark, data_dir, "documents")
