@@ -19,7 +19,7 @@ from coterie.llm.arrays import lists_as_rows, lists_of, offsets_of, owners_of, r
 from coterie.llm.multi_index import Codebooks, unit_vectors
 from coterie.llm.rows import bounded_sample
 from coterie.operators.joins import lookup
-from coterie.scratch import materialize, snapshot
+from coterie.scratch import materialize, snapshot, temporary_tables
 
 # Matrix products round differently from row to row, so they only shortlist, with this margin.
 _ROUNDING = 1e-12
@@ -145,8 +145,26 @@ def search(
     return best.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
 
 
+def measure_recall(
+    index: MultiIndex, queries: DataFrame, k: int = 10, skip_own_id: bool = False
+) -> float:
+    """The share of the true ``k`` nearest that :func:`search` finds; 1 if there are none.
+
+    The probe count comes from a sample, and this tells how well it serves the whole index. The
+    truth is found by ranking every entry for every query, in the same bounded blocks.
+    """
+    exhaustive = index._replace(probes=index.layout.codebooks.cell_count)
+    with temporary_tables():
+        found, truth = (search(each, queries, k, skip_own_id) for each in (index, exhaustive))
+        pair = ["query_id", "id"]
+        hits = truth.join(found.selectExpr(*pair, "1 AS hit"), pair, "left")
+        return hits.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
+
+
 def _visit(unit: np.ndarray, layout: CellLayout, probes: int, least_rows: int) -> np.ndarray:
     """The filled cells among the ``probes`` nearest, and further ones up to ``least_rows`` rows."""
+    if probes >= layout.codebooks.cell_count:
+        return np.flatnonzero(layout.sizes)
     walk = layout.codebooks.traverse(unit)
     cells = list(islice(walk, probes))
     rows = layout.sizes[cells].sum()

@@ -5,7 +5,7 @@ import pytest
 
 from coterie.llm import queries
 from coterie.llm.multi_index import Codebooks, unit_vectors
-from coterie.llm.nearest_neighbors import build_index, search
+from coterie.llm.nearest_neighbors import build_index, measure_recall, search
 from tests.helpers import read_rows
 from tests.llm import brute_force
 
@@ -56,6 +56,17 @@ def test_clustered_vectors_need_few_cells_for_high_recall(spark):
     assert len(hits) == 60 and recall(hits, vectors, 5) >= 0.9
 
 
+def test_measured_recall_is_that_against_brute_force(spark):
+    vectors = dict(enumerate(np.random.default_rng(3).normal(size=(600, 8)).tolist()))
+    table = vector_frame(spark, vectors.items())
+    hasty = build_index(table, k=5, shard_rows=100)._replace(probes=2)
+    asked = table.where("id % 20 = 0")
+    expected = recall(hits_by_query(search(hasty, asked, 5, skip_own_id=True)), vectors, 5)
+    assert 0 < expected < 0.9
+    assert measure_recall(hasty, asked, 5, skip_own_id=True) == pytest.approx(expected)
+    assert measure_recall(hasty, asked.where("id < 0")) == 1
+
+
 def test_a_crowded_cell_spans_shards_and_ties_go_to_the_smaller_id(spark):
     rng, common = np.random.default_rng(2), [0.3, -0.7, 0.1, 0.9]
     rows = [(n, common if n % 2 else rng.normal(size=4).tolist()) for n in range(600)]
