@@ -76,6 +76,10 @@ class MinHash:
         """Whether sets of these sizes with ``shared`` common shingles reach the threshold."""
         return 100 * shared >= self.percent * (size + other_size - shared)
 
+    def largest_partner(self, shared: Counts, size: Counts):
+        """The largest size of another set that links to one of ``size`` by ``shared`` shingles."""
+        return (100 + self.percent) * shared / self.percent - size
+
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The sorted, distinct 64-bit shingle hashes of each of one or more texts."""
         words = split_words(pc.ascii_lower(texts))

@@ -6,7 +6,8 @@ packed signatures estimate their similarity, and the full sets confirm every lin
 Only connectivity is wanted, so a bucket is never expanded into its pairs. First each node tries
 one link, to the most similar pivot of its buckets, which unites even huge groups of near copies
 in linear time. Then the buckets that still hold several components are settled exactly, in tiles
-of bounded size that compare only nodes of different components.
+of bounded size that compare only nodes of different components. A bucket that is crowded with
+unlinked nodes, such as the pages of one template, is first split by the nodes' rarest shingles.
 """
 
 from collections.abc import Iterator
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coterie.llm.arrays import lists_as_rows, lists_of, offsets_of, rows_as_lists
@@ -24,12 +25,14 @@ from coterie.llm.rows import attach, document_key, unused_name
 from coterie.llm.text import batch_portions, text_portions
 from coterie.operators.components import connected_components
 from coterie.operators.joins import lookup, spread_groups, with_ends
-from coterie.scratch import discarding_shuffles, materialize, temporary_tables
+from coterie.scratch import discarding_shuffles, materialize, snapshot, temporary_tables
 
 BLOCK_SHINGLES = 1_000_000
 
 # A node weighs this many shingles more than it has, which also bounds the nodes in a block.
 _NODE_WEIGHT = 1_000
+# Tiles copy a bucket once per outer block. With more than this many, splitting it costs less.
+_CROWDED_BLOCKS = 8
 
 
 def near_duplicate_groups(
@@ -65,7 +68,8 @@ def _verdicts(documents: DataFrame, minhash: MinHash, block_shingles: int) -> Da
         candidates = materialize(_candidates(nodes, seats, texts, minhash))
         links = materialize(_pivot_links(seats, candidates, minhash))
         so_far = materialize(connected_components(links, candidates))
-        tiles = materialize(_tiles(seats, so_far, block_shingles))
+        members = seats.join(so_far, "id")
+        tiles = materialize(_plan_tiles(members, candidates, minhash, block_shingles))
         joined = so_far.selectExpr("id AS src", "community AS dst").where("src <> dst")
         links = materialize(joined.union(_tile_links(tiles, candidates, minhash)))
         return keep(_name_groups(sketches, nodes, connected_components(links)))
@@ -144,13 +148,46 @@ def _pivot_links(seats: DataFrame, candidates: DataFrame, minhash: MinHash) -> D
     return both.where(linked).select("src", "dst")
 
 
-def _tiles(seats: DataFrame, components: DataFrame, block_shingles: int) -> DataFrame:
-    """The tiles that each node of an unsettled bucket takes part in.
-
-    The nodes outside the bucket's largest component fill the first blocks, and those inside it
-    the others. A tile is an outer block with any later block, so inner blocks never meet.
+def _plan_tiles(
+    members: DataFrame, candidates: DataFrame, minhash: MinHash, block_shingles: int
+) -> DataFrame:
+    """The tiles that settle all buckets. ``members`` are seats with their node's component."""
+    is_crowded = F.col("outer") > _CROWDED_BLOCKS
+    layout = snapshot(_layout(members, block_shingles), crowded=F.count_if(is_crowded))
+    tiles = _tiles(members, layout.frame.where(~is_crowded))
+    if not layout.metrics["crowded"]:
+        return tiles
+    crowd = lookup(members, layout.frame.where(is_crowded), "bucket", "left_semi")
+    rare = _rare_shingles(candidates.join(crowd, "id", "left_semi"), minhash)
+    split = materialize(crowd.join(rare, "id").withColumn("bucket", F.xxhash64("bucket", "rare")))
+    return tiles.union(_tiles(split, _layout(split, block_shingles)))
+
+
+def _rare_shingles(nodes: DataFrame, minhash: MinHash) -> DataFrame:
+    """``(id, rare)``: the shingles that could be the rarest one that two linked nodes share.
+
+    Such nodes have in common at most that shingle and the commoner ones, which bounds how large
+    either may be for the other (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near
+    duplicate detection", 2008). So no link is lost, while a template's shingles drop out.
     """
-    members = seats.join(components, "id")
+    held = nodes.select("id", "n_shingles", F.explode("shingles").alias("rare"))
+    shared = held.groupBy("rare").agg(F.count("*").alias("holders")).where("holders > 1")
+    commonest_first = Window.partitionBy("id").orderBy(F.desc("holders"), "rare")
+    place = F.row_number().over(commonest_first).cast("long")
+    ranked = lookup(held, shared, "rare").withColumn("overlap", place)
+
+    size, overlap = F.col("n_shingles"), F.col("overlap")
+    possible = ranked.where(minhash.links(overlap, size, overlap))
+    possible = materialize(possible.withColumn("reach", minhash.largest_partner(overlap, size)))
+    bounds = possible.groupBy("rare").agg(
+        F.min(size).alias("least_size"), F.max("reach").alias("most_reach")
+    )
+    fits = (F.col("reach") >= F.col("least_size")) & (F.col("most_reach") >= size)
+    return lookup(possible, bounds, "rare").where(fits).select("id", "rare")
+
+
+def _layout(members: DataFrame, block_shingles: int) -> DataFrame:
+    """The unsettled buckets: their ``largest`` component, and the blocks outside and inside it."""
     parts = members.groupBy("bucket", "band", "community").agg(
         F.sum("weight").alias("weight"), F.bit_xor(F.xxhash64("id")).alias("roster")
     )
@@ -163,8 +200,15 @@ def _tiles(seats: DataFrame, components: DataFrame, block_shingles: int) -> Data
     # Of several buckets with the very same nodes, the one in the first band speaks for all.
     first = F.min(F.struct("band", "bucket", "outer", "inner")).alias("first")
     unsettled = buckets.where("outer > 0").groupBy("largest", "roster").agg(first)
-    layout = unsettled.select("largest", "first.bucket", "first.outer", "first.inner")
+    return unsettled.select("largest", "first.bucket", "first.outer", "first.inner")
+
+
+def _tiles(members: DataFrame, layout: DataFrame) -> DataFrame:
+    """The tiles that each node of a bucket in ``layout`` takes part in.
 
+    The nodes outside the bucket's largest component fill the first blocks, and those inside it
+    the others. A tile is an outer block with any later block, so inner blocks never meet.
+    """
     outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("id")
     is_inner = F.col("community") == F.col("largest")
     block = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
