@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from coterie.llm import queries
+from coterie.llm import near_duplicates, queries
 from coterie.llm.minhash import MinHash
 from coterie.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.helpers import read_rows
@@ -73,6 +73,39 @@ def test_borderline_crowds_and_chains_match_brute_force(spark, block_shingles):
     assert_groups(result, texts, 3, 85)
 
 
+def test_pages_of_one_template_match_brute_force_at_the_threshold(spark):
+    rng, template = random.Random(0), prose_words(170, 0)
+    endings = [prose_words(rng.randint(0, 12), -n) for n in range(1, 25)]
+    pages = [
+        template[rng.choice([0, 0, 0, 3, 40]) :]
+        + rng.choice(endings)
+        + prose_words(rng.randint(13, 21), n)
+        for n in range(1, 300)
+    ]
+    texts = dict(enumerate(map(" ".join, pages)))
+    result = near_duplicate_groups(documents(spark, texts.items()), MinHash(3, 85), 6_000)
+    assert 30 < result.where("kept").count() < 270
+    assert_groups(result, texts, 3, 85)
+
+
+def test_pages_of_one_template_are_not_paired_up(spark, monkeypatch):
+    template, pages, seats = prose(150, 0), 4_000, []
+    texts = {n: f"{template} {prose(25, n)}" for n in range(1, 1 + pages)}
+    copied = range(1, pages, 200)
+    texts |= {pages + n: f"{texts[n]} {prose(28, -n - pages)}" for n in copied}
+    settle = near_duplicates._tile_links
+
+    def counting(tiles, *arguments):
+        seats.append(tiles.count())
+        return settle(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_tile_links", counting)
+    result = near_duplicate_groups(documents(spark, texts.items()), MinHash(3, 85), 10_000)
+    dropped = {row.doc_id: row.component_id for row in result.where("NOT kept").collect()}
+    assert dropped == {pages + n: n for n in copied}
+    assert sum(seats) < pages
+
+
 def test_one_row_stays_of_each_group_despite_null_and_repeated_ids(spark):
     text, other, lone = prose(300, 0), prose(300, 1), prose(300, 2)
     rows = [(None, text), (5, text + " more"), (5, text + " more"), (8, text.upper())]
