@@ -38,8 +38,17 @@ class Lattices:
         self._lasts = self._firsts + lengths
         self._depths = np.arange(len(self._text)) - np.repeat(self._firsts, lengths + 1)
 
-        starts, ends, pieces = self._edges(ranges(self._firsts, lengths))
-        self._forward, slack = self._run_viterbi(starts, ends, vocabulary.scores[pieces])
+        nodes = ranges(self._firsts, lengths)
+        self._merged_starts = np.full(len(self._text), -1, np.int32)
+        if vocabulary.detour_penalty:
+            widths = vocabulary.merged_lengths(words)
+            cuts = nodes[offsets_of(widths)[:-1]]
+            self._merged_starts[cuts + widths] = cuts
+
+        starts, ends, pieces = self._edges(nodes)
+        scores = vocabulary.scores[pieces]
+        scores -= vocabulary.detour_penalty * (self._merged_starts[ends] != starts)
+        self._forward, slack = self._run_viterbi(starts, ends, scores)
         self.best_scores = self._forward[self._lasts]
 
         # Of equally good edges into a node, the last and thus the longest is taken.
@@ -109,8 +118,9 @@ class Lattices:
                 piece, ids = vocabulary.unknown_id, vocabulary.spell_unknown(surface)
             else:
                 continue
-            loss = forward(node) - (forward(start) + vocabulary.scores.item(piece))
-            edges.append((loss, start, ids))
+            penalty = vocabulary.detour_penalty * (self._merged_starts.item(node) != start)
+            score = vocabulary.scores.item(piece) - penalty
+            edges.append((forward(node) - (forward(start) + score), start, ids))
         return edges
 
     def paths(self, words: Sequence[int]) -> Iterator[tuple[float, list[list[int]]]]:

@@ -34,13 +34,21 @@ _ENCODING = pa.struct(
 _IDS_AT_ONCE = 2**19
 
 
-def encode(documents: DataFrame, n_best: int = 4, model_path: str | None = None) -> DataFrame:
+def encode(
+    documents: DataFrame,
+    n_best: int = 4,
+    model_path: str | None = None,
+    follow_merges: bool = True,
+) -> DataFrame:
     """Add the best segmentation of each ``text`` and the ``n_best - 1`` next ones.
 
     ``ids`` and ``score``, a log probability, describe the best. ``alternatives`` lists the others
     by falling ``score``, as many as exist; see :func:`apply_edits`. Equal scores come in an order
     that the text fixes. ``round_trip`` tells whether decoding ``ids`` gives the very text back. An
     empty text has no ids and score 0, and a null text gets nulls.
+
+    For a BPE model, ``follow_merges`` makes ``ids`` the tokenizer's own encoding; without it they
+    are the likeliest pieces. Alternatives' scores include the penalties of :class:`Vocabulary`.
     """
     if n_best < 1:
         raise ValueError(f"n_best must be positive, got {n_best}")
@@ -48,7 +56,7 @@ def encode(documents: DataFrame, n_best: int = 4, model_path: str | None = None)
 
     @F.arrow_udf(from_arrow_type(_ENCODING))
     def segment(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = Vocabulary(model.value)
+        vocabulary = Vocabulary(model.value, follow_merges)
         for texts in batches:
             for part in text_portions(texts):
                 yield segment_texts(vocabulary, texts[part], n_best)
@@ -70,7 +78,7 @@ def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
 
     @F.arrow_udf("string")
     def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = Vocabulary(model.value)
+        vocabulary = Vocabulary(model.value, follow_merges=False)
         for ids in batches:
             for part in portions(ids.value_lengths().fill_null(0).to_numpy(), _IDS_AT_ONCE):
                 yield vocabulary.decode(ids[part])
