@@ -27,6 +27,8 @@ DEGREE_MODES = (STANDARD, AS_WRITTEN)
 
 # Modularity changes in steps of 1 / 2m². Gains are compared at this many ticks per step.
 _TICKS_PER_STEP = 2.0**20
+# How far a Horizon reaches. A wider one lasts for more rounds but rules out fewer merges.
+_FEWER_COMMUNITIES, _HIGHER_DENSITY = 1 / 2, 1 / 16
 
 
 def _choose(condition: Value, then: Value, otherwise: Value) -> Value:
@@ -97,10 +99,13 @@ class Totals(NamedTuple):
         arcs = 2 * self.edge_count
         return divide(self.internal_sum * arcs - self.square_sum, arcs * arcs)
 
+    @property
+    def mean_density(self) -> Value:
+        return divide(self.total_density, self.community_count)
+
     @property
     def regularization(self) -> Value:
-        mean_density = divide(self.total_density, self.community_count)
-        return (mean_density - divide(self.community_count, self.vertex_count)) / 2
+        return (self.mean_density - divide(self.community_count, self.vertex_count)) / 2
 
     @property
     def q(self) -> Value:
@@ -115,6 +120,27 @@ class Totals(NamedTuple):
 SHIFTING = ("community_count", "internal_sum", "square_sum", "total_density")
 
 
+class Horizon(NamedTuple):
+    """A range of totals that a search by merging can be expected to stay in for some rounds."""
+
+    fewest_communities: Value
+    most_communities: Value
+    highest_mean_density: Value
+
+    @classmethod
+    def ahead_of(cls, totals: Totals) -> "Horizon":
+        """The range that begins at ``totals``."""
+        count = totals.community_count
+        fewest = count - (count - 1) * _FEWER_COMMUNITIES
+        return cls(fewest, count, totals.mean_density * (1 + _HIGHER_DENSITY))
+
+    def covers(self, totals: Totals) -> Value:
+        """Whether ``totals`` lie in the range."""
+        count = totals.community_count
+        counted = (self.fewest_communities <= count) & (count <= self.most_communities)
+        return counted & (totals.mean_density <= self.highest_mean_density)
+
+
 class Gain(NamedTuple):
     """Scores after one change, made alone, minus the scores before it."""
 
@@ -155,10 +181,14 @@ def _density_change(before: list[Community], after: list[Community]) -> Value:
     return (new[0] * old[1] - old[0] * new[1]) / (new[1] * old[1])
 
 
+def _shared_out(spare_density: Value, community_count: Value, vertex_count: Value) -> Value:
+    """The change in regularization when a community goes and leaves the rest ``spare_density``."""
+    return (divide(spare_density, community_count - 1) + divide(1.0, vertex_count)) / 2
+
+
 def _regularization_with_one_fewer(density_change: Value, totals: Totals) -> Value:
-    mean_density = divide(totals.total_density, totals.community_count)
-    denser = divide(mean_density + density_change, totals.community_count - 1)
-    return (denser + divide(1.0, totals.vertex_count)) / 2
+    spare = totals.mean_density + density_change
+    return _shared_out(spare, totals.community_count, totals.vertex_count)
 
 
 def merge_gain(
@@ -173,6 +203,18 @@ def merge_gain(
     return Gain(modularity, density, regularization, modularity + regularization)
 
 
+def merge_gain_ceiling(gain: Gain, horizon: Horizon, vertex_count: Value) -> Value:
+    """The most that a merge's ``delta_q`` can be under any totals that ``horizon`` covers.
+
+    While both communities stay as they are, so do the changes in modularity and density. The rest
+    of the gain rises with the mean density and is monotonic in the community count, so it peaks in
+    a corner of the range. Rounding keeps that order, as the corner takes the very same operations.
+    """
+    spare = horizon.highest_mean_density + gain.delta_density
+    count = _choose(spare > 0, horizon.fewest_communities, horizon.most_communities)
+    return gain.delta_modularity + _shared_out(spare, count, vertex_count)
+
+
 def merge_overestimate(
     a: Community, b: Community, links: Value, edge_count: Value, degree_mode: str
 ) -> Value:

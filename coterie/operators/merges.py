@@ -6,7 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coterie.functions.columns import aliased, built_once
-from coterie.functions.objective import Community, Gain, Totals, merge_gain, merge_overestimate
+from coterie.functions.objective import (
+    Community,
+    Gain,
+    Horizon,
+    Totals,
+    merge_gain,
+    merge_gain_ceiling,
+    merge_overestimate,
+    ticks,
+)
+from coterie.operators.components import forest_roots
 from coterie.operators.graph import multiplicities, simplify
 from coterie.operators.joins import lookup, with_ends
 from coterie.operators.matching import best_first, greedy_matching
@@ -25,6 +35,16 @@ SIDES = ("a", "b")
 # A row of a pair table carries both communities' sums, so that scoring it takes no join.
 SIDE_FIELDS = ("", *(f"_{name}" for name in Community._fields))
 PAIR_COLUMNS = (*(f"{side}{field}" for side in SIDES for field in SIDE_FIELDS), "links")
+# A table of renames tells which community, with which sums, each merged ``id`` is now part of.
+NEW_COLUMNS = tuple(f"new{field}" for field in SIDE_FIELDS)
+
+_UNITED = (
+    "a",
+    "a_size + b_size",
+    "a_internal_degree + b_internal_degree + 2 * links",
+    "a_total_degree + b_total_degree",
+)
+_TOUCHED = "(a_new IS NOT NULL OR b_new IS NOT NULL)"
 
 
 def adjacent_pairs(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -66,6 +86,18 @@ def worthwhile_pairs(pairs: DataFrame, settings: Settings, by: Sequence[str] = (
     return worthwhile(pairs, _gain(settings.degree_mode).delta_q, settings, [*by, *PAIR_COLUMNS])
 
 
+@built_once
+def is_parked(settings: Settings) -> Column:
+    """Marks the pairs that cannot pass the threshold within the ``Horizon`` of the attached totals.
+
+    The mark holds until one of the two communities merges.
+    """
+    totals = Totals.from_columns()
+    m, horizon = totals.edge_count, Horizon.ahead_of(totals)
+    ceiling = merge_gain_ceiling(_gain(settings.degree_mode), horizon, totals.vertex_count)
+    return (ticks(ceiling, m) <= ticks(settings.gain_threshold(m), m)).alias("parked")
+
+
 def merge_gains(
     edges: DataFrame, assignment: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -119,55 +151,92 @@ def select_proposals(usable: DataFrame) -> DataFrame:
     return select_merges(usable.groupBy(*pair).agg(F.max("score").alias("priority")))
 
 
-def united_sums(selected: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """For each community ``id`` in selected pair-table rows: its ``new`` id and ``new_`` sums."""
-    return selected.selectExpr(
+def with_renames(
+    selected: DataFrame, few_earlier: DataFrame | None, by: Sequence[str] = ()
+) -> DataFrame:
+    """The renames ``(id, *NEW_COLUMNS)`` once disjoint pairs merge on top of some earlier ones.
+
+    Each ``selected`` pair's own columns are on one of the rows and null on the others, so that one
+    write records both what a round did and where the next one starts.
+    """
+    pair = f"struct({', '.join(PAIR_COLUMNS)}) AS pair"
+    rows = selected.selectExpr(*by, pair, "inline(array(struct(a id, a new), struct(b id, b new)))")
+    values = _UNITED
+    if few_earlier is not None:
+        # A merged pair is handed to every earlier part of its two communities. Those parts include
+        # the community's own id, which makes the pair's row redundant.
+        community = f"OVER (PARTITION BY {', '.join((*by, 'new'))})"
+        rows = rows.unionByName(few_earlier, allowMissingColumns=True).selectExpr(
+            "* EXCEPT (pair)",
+            f"first(pair, true) {community} AS pair",
+            f"count(1) {community} AS n",
+        )
+        rows = rows.where("n = 1 OR new_size IS NOT NULL")
+        values = [f"coalesce({united}, {kept})" for united, kept in zip(_UNITED, NEW_COLUMNS)]
+    return rows.selectExpr("*", "pair.*").selectExpr(
         *by,
-        "explode(array(a, b)) AS id",
-        "a AS new",
-        "a_size + b_size AS new_size",
-        "a_internal_degree + b_internal_degree + 2 * links AS new_internal_degree",
-        "a_total_degree + b_total_degree AS new_total_degree",
+        "id",
+        *(f"{value} AS {column}" for value, column in zip(values, NEW_COLUMNS)),
+        *(f"if(id = b, {column}, NULL) AS {column}" for column in PAIR_COLUMNS),
     )
 
 
+def renames_after(merged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The renames after any number of rounds, from the pairs that merged in each ``round``."""
+    united = (f"{value} AS {column}" for value, column in zip(_UNITED, NEW_COLUMNS))
+    sums = (F.max_by(column, "round").alias(column) for column in NEW_COLUMNS[1:])
+    latest = merged.selectExpr(*by, "round", *united).groupBy(*by, "new").agg(*sums)
+    absorbed = forest_roots(merged.selectExpr(*by, "b AS id", "a AS parent"), by)
+    parts = absorbed.union(absorbed.select(*by, "root").distinct().select(*by, "root", "root"))
+    return lookup(parts.withColumnRenamed("root", "new"), latest, [*by, "new"])
+
+
 def contract_pairs(
-    pairs: DataFrame, selected: DataFrame, by: Sequence[str] = (), few: bool = False
+    pairs: DataFrame, renames: DataFrame, by: Sequence[str] = (), few: bool = False
 ) -> DataFrame:
-    """The pair table after uniting its ``selected`` rows, without going back to the edges.
+    """The pair table after some ``renames``, without going back to the edges.
 
-    The selected rows themselves stay as they were, marked ``merged``. One write therefore records
-    both what a round did and where the next one starts. If the caller has checked that they are
-    ``few``, they are broadcast, and only the pairs that touch them are shuffled.
+    If the caller has checked that they are ``few``, they are broadcast, and only the pairs that
+    they touch are shuffled.
     """
-    merged = "coalesce(a_new = b_new, false)"
-    in_order = "coalesce(a_new, a) < coalesce(b_new, b)"
+    relabelled = with_ends(pairs, F.broadcast(renames) if few else renames, SIDES, "left", by)
+    if not few:
+        return _regrouped(relabelled, by)
+    rest = relabelled.where(f"NOT {_TOUCHED}").select(*by, *PAIR_COLUMNS)
+    return _regrouped(relabelled.where(_TOUCHED), by).union(rest)
+
+
+def active_pairs(pairs: DataFrame, few_renames: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`contract_pairs` without the pairs that are ``parked`` and untouched."""
+    for side in SIDES:
+        named = (f"{column} AS {side}_{column}" for column in NEW_COLUMNS)
+        renames = F.broadcast(few_renames.selectExpr(*by, f"id AS {side}", *named))
+        pairs = pairs.join(renames, [*by, side], "left")
+    return _regrouped(pairs.where(f"NOT parked OR {_TOUCHED}"), by)
+
+
+def _regrouped(relabelled: DataFrame, by: Sequence[str]) -> DataFrame:
+    a, b = (f"coalesce({side}_new, {side})" for side in SIDES)
     columns = [
-        f"""CASE WHEN {merged} THEN {side}{field}
-                 WHEN {in_order} THEN coalesce({side}_new{field}, {side}{field})
-                 ELSE coalesce({other}_new{field}, {other}{field}) END AS {side}{field}"""
+        f"""if({a} < {b}, coalesce({side}_new{field}, {side}{field}),
+                          coalesce({other}_new{field}, {other}{field})) AS {side}{field}"""
         for side, other in (SIDES, SIDES[::-1])
         for field in SIDE_FIELDS
     ]
+    between = relabelled.where(f"{a} <> {b}").selectExpr(*by, *columns, "links")
+    return between.groupBy(*_pair_key(*by)).agg(F.expr("sum(links) AS links"))
 
-    def regrouped(rows: DataFrame) -> DataFrame:
-        keys = map(F.expr, (*by, f"{merged} AS merged", *columns))
-        return rows.groupBy(*keys).agg(F.expr("sum(links) AS links"))
 
-    united = united_sums(selected, by)
-    relabelled = with_ends(pairs, F.broadcast(united) if few else united, SIDES, "left", by)
-    if not few:
-        return regrouped(relabelled)
-    touched = "a_new IS NOT NULL OR b_new IS NOT NULL"
-    rest = relabelled.where(f"NOT ({touched})").selectExpr(*by, "false", *PAIR_COLUMNS)
-    return regrouped(relabelled.where(touched)).union(rest)
+@built_once
+def _pair_key(*by: str) -> list[Column]:
+    return [F.col(name) for name in (*by, *PAIR_COLUMNS[:-1])]
 
 
 @built_once
 def merge_shift(degree_mode: str) -> list[Column]:
-    """Aggregates over a pair table: how its ``merged`` rows together change the totals.
+    """Aggregates over disjoint pairs: how merging them all changes the totals. Nulls count 0.
 
     Gains cannot simply be added, because each assumes that it alone changes the community count.
     """
     a, b, links = _sides()
-    return aliased(totals_shift([a, b], [a.plus(b, links)], degree_mode, F.col("merged")))
+    return aliased(totals_shift([a, b], [a.plus(b, links)], degree_mode))

@@ -87,16 +87,16 @@ def totals_aggregates(degree_mode: str = STANDARD) -> Mapping[str, Column]:
 
 
 def totals_shift(
-    before: Sequence[Community], after: Sequence[Community], degree_mode: str, where: Column
+    before: Sequence[Community], after: Sequence[Community], degree_mode: str
 ) -> dict[str, Column]:
-    """Aggregates for ``Totals.shifted``, where each matching row replaces some communities."""
+    """Aggregates for ``Totals.shifted``, where each row replaces some communities."""
     old, new = ([_contribution(each, degree_mode) for each in side] for side in (before, after))
 
     def change(name: str) -> Column:
         added, removed = (reduce(add, (shares[name] for shares in side)) for side in (new, old))
         return added - removed
 
-    return {name: total(F.when(where, change(name))).cast("double") for name in SHIFTING}
+    return {name: total(change(name)).cast("double") for name in SHIFTING}
 
 
 def with_totals(sums: DataFrame, degree_mode: str = STANDARD) -> tuple[DataFrame, Totals]:

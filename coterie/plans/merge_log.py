@@ -1,73 +1,127 @@
-"""The durable state of a search by merging."""
+"""The state of a search by merging: a stored pair table, and the merges made since.
 
-from collections.abc import Iterable, Sequence
+Contraction is deferred. A round saves its merges and the renames that they add up to, but no pairs.
+The next round lays the renames over the stored table as it scans it, and regroups and scores only
+the *active* pairs: those with a renamed end, and those that were not parked when the table was
+stored. The table is contracted and stored anew once the totals leave the ``Horizon`` for which its
+pairs were parked, the renames are too many to broadcast, or carrying them along has cost about as
+much as storing it would.
+"""
+
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coterie.operators.merges import contract_pairs, select_merges, worthwhile_pairs
-from coterie.scratch import temporary_tables, tidy
+from coterie.operators.merges import (
+    NEW_COLUMNS,
+    PAIR_COLUMNS,
+    active_pairs,
+    contract_pairs,
+    is_parked,
+    renames_after,
+    select_merges,
+    with_renames,
+    worthwhile_pairs,
+)
+from coterie.scratch import Snapshot, snapshot, temporary_tables, tidy
 from coterie.session import task_rows
 from coterie.settings import Settings
 from coterie.sources.journal import Journal
 
+# Adds the current totals to the rows of a pair table. It may drop those of finished graphs.
+AttachTotals = Callable[[DataFrame], DataFrame]
+# About how many pairs a round has to regroup for each rename that it carries along.
+_PAIRS_PER_RENAME = 4
+
 
 class MergeLog:
-    """Every finished round's merges, and the pair table after the latest one.
+    """The rounds of a search from the pair table ``start``, of one graph or of one per ``by``.
 
-    If ``folder`` already holds finished rounds, the log continues from them. Otherwise the pair
-    table ``start`` is saved as round 0.
+    If ``folder`` already holds finished rounds, the log continues from them. Their merges are all
+    that it needs for that.
     """
 
-    def __init__(self, folder: str, start: DataFrame):
-        start = start.withColumn("merged", F.lit(False))
+    def __init__(self, folder: str, start: DataFrame, settings: Settings, by: Sequence[str] = ()):
         self._journal = Journal(start.sparkSession, folder)
-        self._schema = start.schema
-        if self._journal.entries:
-            self.pair_count = self.pairs().count()
-        else:
-            self._append(start)
+        self._start, self._settings, self._by = start, settings, by
+        self._limit = task_rows(start.sparkSession)
+        self._stored: Snapshot | None = None
+        self._renames: DataFrame | None = None
+        self._rename_count = self._upkeep = 0
 
     @property
     def last_round(self) -> int:
-        return self._journal.last
+        return max(self._journal.last, 0)
+
+    @property
+    def is_compact(self) -> bool:
+        """Whether a table is stored, and the renames since then are few enough to go on with."""
+        few = self._rename_count <= self._limit
+        return self._stored is not None and few and self._upkeep <= self._stored.rows
 
     def pairs(self) -> DataFrame:
-        """The pair table after the last finished round."""
-        return self._journal.read_entry(self.last_round, self._schema).where("NOT merged")
+        """The whole pair table after the last finished round."""
+        if self._stored is None:
+            if not self.last_round:
+                return self._start
+            renames = renames_after(self.merged_pairs(self.last_round), self._by)
+            return contract_pairs(self._start, renames, self._by)
+        stored = self._stored.frame.drop("parked")
+        if self._renames is None:
+            return stored
+        few = self._rename_count <= self._limit
+        return contract_pairs(stored, self._renames, self._by, few)
 
-    def merged_pairs(self, rounds: Iterable[int]) -> DataFrame:
-        """The pair-table rows that merged in the given rounds, with their ``round``."""
-        schema = StructType(list(self._schema)).add("entry", "integer")
-        saved = self._journal.read(rounds, schema)
-        return saved.where("merged").withColumnRenamed("entry", "round")
+    def merged_pairs(self, last: int, first: int = 1) -> DataFrame:
+        """The pairs that merged from round ``first`` to ``last``, with their ``round``."""
+        schema = StructType(list(self._start.schema)).add("entry", "integer")
+        saved = self._journal.read(range(first, last + 1), schema)
+        return saved.where("a IS NOT NULL").withColumnRenamed("entry", "round")
+
+    def compact(self, attach_totals: AttachTotals) -> None:
+        """Store the current pair table, with its pairs parked for the horizon of these totals."""
+        scored = attach_totals(self.pairs())
+        table = scored.select(*self._by, *PAIR_COLUMNS, is_parked(self._settings))
+        if self._stored:
+            table = tidy(table, self._stored.rows)
+        self._stored = snapshot(table, replaces=self._stored)
+        self._renames, self._rename_count, self._upkeep = None, 0, 0
 
     def run_round(
-        self,
-        pairs: DataFrame,
-        settings: Settings,
-        by: Sequence[str] = (),
-        aggregates: Sequence[Column] = (),
+        self, attach_totals: AttachTotals, in_horizon: bool, aggregates: Iterable[Column] = ()
     ) -> dict[str, float]:
-        """Choose, make and save the next round's merges; return ``aggregates`` over its rows.
+        """Choose and save the next round's merges, and return ``aggregates`` over them.
 
-        ``pairs`` are rows of :meth:`pairs` with totals attached.
+        Unless the log is compact and the totals are ``in_horizon`` of its last compaction, all
+        pairs are contracted and scored on the fly. That suits a last round, as nothing is stored.
         """
-        limit = task_rows(pairs.sparkSession)
+        number, by, observation = self.last_round + 1, self._by, Observation()
         with temporary_tables():
-            offers = worthwhile_pairs(pairs, settings, by)
-            selected = select_merges(offers, settings, by, at_most=self.pair_count)
-            few = self.pair_count <= limit or selected.count() <= limit
-            contracted = contract_pairs(pairs, selected, by, few)
-            return self._append(tidy(contracted, self.pair_count), *aggregates)
-
-    def _append(self, contracted: DataFrame, *aggregates: Column) -> dict[str, float]:
-        number, observation = self.last_round + 1, Observation()
-        counted = F.expr("count_if(NOT merged) AS pair_count")
-        observed = contracted.observe(observation, counted, *aggregates)
-        self._journal.write(number, observed, partition_by=["merged"])
-        self._journal.discard(number - 1, "merged=false")
-        values = observation.get
-        self.pair_count = values["pair_count"]
-        return values
+            pairs = self._active_pairs() if in_horizon and self.is_compact else self.pairs()
+            offers = worthwhile_pairs(attach_totals(pairs), self._settings, by)
+            entry = select_merges(offers, self._settings, by, self._stored and self._stored.rows)
+            if goes_on := self._settings.allows_round(number + 1):
+                entry = with_renames(entry, self._renames, by)
+            counted = F.expr("count(1) AS rows")
+            self._journal.write(number, entry.observe(observation, counted, *aggregates))
+        outcome = observation.get
+        if goes_on:
+            saved = self._journal.read_entry(number, entry.schema)
+            self._upkeep += _PAIRS_PER_RENAME * self._rename_count
+            self._rename_count = outcome["rows"]
+            self._renames = tidy(saved.selectExpr(*by, "id", *NEW_COLUMNS), self._rename_count)
+        return outcome
+
+    def release(self) -> None:
+        """Delete the stored table. The saved rounds stay."""
+        if self._stored:
+            self._stored.release()
+        self._stored, self._renames = None, None
+
+    def _active_pairs(self) -> DataFrame:
+        stored = tidy(self._stored.frame, self._stored.rows)
+        if self._renames is None:
+            return stored.where("NOT parked")
+        return active_pairs(stored, self._renames, self._by)

@@ -1,8 +1,8 @@
 """Detection by merging: unite disjoint pairs of adjacent communities while Q rises.
 
-The edges are read only at the start. A round works on the table of adjacent community pairs,
-which shrinks as it goes, and the totals follow from the merged pairs alone. Vertices get their
-labels once, at the end, from the record of merges.
+The edges are read only at the start. A round works on the active part of the table of adjacent
+community pairs (see :mod:`coterie.plans.merge_log`), and the totals follow from the merged pairs
+alone. Vertices get their labels once, at the end, from the record of merges.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
-from coterie.functions.objective import Totals
+from coterie.functions.objective import Horizon, Totals
 from coterie.operators.components import forest_roots
 from coterie.operators.graph import checked_edges
 from coterie.operators.joins import lookup
@@ -24,6 +24,7 @@ from coterie.operators.quality import attach_totals, singleton_sums, with_totals
 from coterie.plans.merge_log import MergeLog
 from coterie.plans.search import Detection, Progress, search_folder, warn_if_threshold_blocks
 from coterie.scratch import materialize, new_folder
+from coterie.session import labelled_jobs
 from coterie.settings import DEFAULTS, Settings
 
 _CONCURRENT_SEARCHES = 4
@@ -117,13 +118,21 @@ def run_merge_rounds(pairs: DataFrame, progress: Progress, folder: str) -> DataF
 
     Every round is saved in ``folder``, and those already there are not repeated.
     """
-    log, shift = MergeLog(folder, pairs), merge_shift(progress.settings.degree_mode)
+    settings = progress.settings
+    log, shift = MergeLog(folder, pairs, settings), merge_shift(settings.degree_mode)
     if log.last_round:
-        saved = log.merged_pairs(range(log.last_round + 1))
+        saved = log.merged_pairs(log.last_round)
         progress.replay(saved.groupBy("round").agg(*shift), log.last_round)
-    while progress.next_round:
-        pairs = attach_totals(log.pairs(), progress.totals)
-        change = log.run_round(pairs, progress.settings, aggregates=shift)
-        progress.record(progress.totals.shifted(change))
-    kept = log.merged_pairs(range(progress.kept_rounds + 1))
+    parked_at = progress.totals
+    while number := progress.next_round:
+        totals = progress.totals
+        with_current_totals = partial(attach_totals, totals=totals)
+        with labelled_jobs(pairs.sparkSession, f"merge round {number}"):
+            in_horizon = log.is_compact and Horizon.ahead_of(parked_at).covers(totals)
+            if not in_horizon and settings.allows_round(number + 1):
+                log.compact(with_current_totals)
+                parked_at, in_horizon = totals, True
+            progress.record(totals.shifted(log.run_round(with_current_totals, in_horizon, shift)))
+    log.release()
+    kept = log.merged_pairs(progress.kept_rounds)
     return kept.selectExpr("round", "a", "b", "a_size + b_size AS size")

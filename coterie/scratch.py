@@ -5,6 +5,7 @@ executor, and gives the optimizer a true size to choose joins by, where the esti
 ``DataFrame.checkpoint`` inherits would grow with every iteration.
 """
 
+import re
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -29,7 +30,7 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return tempfile.gettempdir()
 
@@ -94,6 +95,11 @@ def tidy(frame: DataFrame, rows: int) -> DataFrame:
     return frame.coalesce(1 + rows // _LEAST_FILE_ROWS)
 
 
+def in_one_task(frame: DataFrame, rows: int) -> DataFrame:
+    """Gather a result of at most ``rows`` rows. A :func:`tidy` one may need no shuffle."""
+    return frame.coalesce(1) if rows < _LEAST_FILE_ROWS else frame.repartition(1)
+
+
 @contextmanager
 def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Delete the intermediate tables that this thread writes within the block, when it ends.

@@ -1,9 +1,14 @@
 """Session settings. The library works in any session; ``build_session`` is a convenience."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 TASK_ROWS_SETTING = "spark.coterie.taskRows"
 DEFAULT_TASK_ROWS = 250_000
+LIST_ITEMS_SETTING = "spark.coterie.listItems"
+DEFAULT_LIST_ITEMS = 10_000_000
 STATE_BUCKETS_SETTING = "spark.coterie.stateBuckets"
 DEFAULT_STATE_BUCKETS = 8
 
@@ -43,6 +48,18 @@ def build_session(
     return spark
 
 
+@contextmanager
+def labelled_jobs(spark: SparkSession, description: str) -> Iterator[None]:
+    """Name the jobs that this thread starts within the block, as they appear in the event log."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty("spark.job.description")
+    context.setJobDescription(description)
+    try:
+        yield
+    finally:
+        context.setJobDescription(outer)
+
+
 def task_rows(spark: SparkSession) -> int:
     """The most rows that a step may hand to one task, or broadcast.
 
@@ -52,6 +69,11 @@ def task_rows(spark: SparkSession) -> int:
     return _positive(spark, TASK_ROWS_SETTING, DEFAULT_TASK_ROWS)
 
 
+def list_items(spark: SparkSession) -> int:
+    """The most ids that one value may list. Building it takes about 80 bytes of heap for each."""
+    return _positive(spark, LIST_ITEMS_SETTING, DEFAULT_LIST_ITEMS)
+
+
 def state_buckets(spark: SparkSession) -> int:
     """Into how many hash buckets the new tables of streaming jobs are divided."""
     return _positive(spark, STATE_BUCKETS_SETTING, DEFAULT_STATE_BUCKETS)

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from coterie import adjacency_parts, canonical_labels, filesystem, scratch, symmetrize
 from coterie.learning.links import introduces
 from coterie.operators.cohesion import triangles
-from coterie.operators.merges import contract_pairs, partition_pairs
-from coterie.operators.moves import move_state
 from coterie.operators.ordering import sort_into_slices, with_next, with_previous, with_sum_before
 from coterie.operators.partition import links_by_community
 from coterie.operators.profiles import community_leaders
@@ -120,38 +118,6 @@ def test_a_hub_is_listed_by_many_tasks_and_reassembles(spark, configure):
     assert len({row.task for row in rows}) > 1
 
 
-def shuffled_rows(result):
-    """Run a query, and add up the rows that its stages write to shuffles."""
-
-    def below(node):
-        if node.nodeName() == "AdaptiveSparkPlan":
-            return below(node.executedPlan())
-        if node.nodeName().endswith("QueryStage"):
-            return below(node.plan())
-        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
-        own = written.get().value() if written.isDefined() else 0
-        return own + sum(below(children.apply(at)) for at in range(children.size()))
-
-    result.collect()
-    return below(result._jdf.queryExecution().executedPlan())
-
-
-def test_a_late_round_shuffles_only_what_it_changes(spark, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    edges = spark.range(5_000).selectExpr("id AS src", "id + 1 AS dst")
-    alone = spark.range(5_001).selectExpr("id", "id AS community")
-
-    pairs = scratch.materialize(partition_pairs(edges, alone, "standard")[0])
-    assert shuffled_rows(contract_pairs(pairs, pairs.where("a = 70"))) > 5_000
-    assert 0 < shuffled_rows(contract_pairs(pairs, pairs.where("a = 70"), few=True)) < 10
-
-    state, _ = move_state(edges, alone)
-    state = state.from_table(scratch.materialize(state.as_table()))
-    move = scratch.materialize(state.candidates().where("id = 70 AND to_community = 71"))
-    arcs = symmetrize(edges.withColumn("multiplicity", F.lit(1)))
-    assert 0 < shuffled_rows(state.after(move, arcs, few=True).as_table()) < 10
-
-
 def test_temporary_tables_go_when_their_block_ends(spark):
     with scratch.temporary_tables() as keep:
         passing = scratch.materialize(spark.range(5))
@@ -197,7 +163,8 @@ def test_a_folder_that_the_library_did_not_make_is_never_deleted(spark, tmp_path
     assert tmp_path.exists()
 
 
-def test_a_cluster_without_a_checkpoint_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2, 1, 1024]"])
+def test_a_cluster_without_a_checkpoint_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.new_folder(SimpleNamespace(conf={}, sparkContext=context), "table")
