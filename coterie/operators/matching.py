@@ -7,9 +7,11 @@ that they block:
 
 * A candidate that comes first at both of its ends wins. Those are found by aggregation, and
   usually block about half of the rest.
-* Where choices depend on one another in long chains, the order is cut into blocks of bounded
-  size. Each block is scanned on its own and settles whatever earlier blocks cannot affect.
-* Where the chains run across blocks too, the start of the order is solved as a smaller problem of
+* A candidate with a single earlier rival wins exactly if that one loses. Such chains are settled
+  whole by pointer jumping, in a number of steps that grows with the logarithm of their length.
+* Where choices depend on several others, the order is cut into blocks of bounded size. Each block
+  is scanned on its own and settles whatever earlier blocks cannot affect.
+* Where they depend across blocks too, the start of the order is solved as a smaller problem of
   its own, since nothing later affects it. Its many passes then touch only a fraction of the rows.
 """
 
@@ -17,13 +19,14 @@ from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coterie.functions.columns import total
+from coterie.operators.components import forest_roots
 from coterie.operators.joins import with_ends
 from coterie.operators.ordering import snapshot_in_order, with_sum_before
-from coterie.scratch import materialize, snapshot
+from coterie.scratch import in_one_task, materialize, snapshot, temporary_tables
 from coterie.session import task_rows
 
 # A pass that leaves more than this share of the candidates has met chains.
@@ -55,7 +58,7 @@ def greedy_matching(
     """
     limit = task_rows(candidates.sparkSession)
     if at_most is not None and at_most <= limit:
-        return _scan(candidates, ends, order, by)
+        return _scan(in_one_task(candidates, at_most), ends, order, by)
     counted = snapshot(candidates)
     if counted.rows <= limit:
         return snapshot(_scan(counted.frame, ends, order, by), replaces=counted).frame
@@ -98,7 +101,7 @@ def approximate_matching(
 
 def _winners(remaining: DataFrame, rows: int, ends: Sequence[str], by: Sequence[str]) -> DataFrame:
     """The winners among ``rows`` candidates with a ``_rank``."""
-    finders = (_local_winners, _block_winners, _head_winners)
+    finders = (_local_winners, _chain_winners, _block_winners, _head_winners)
     taken, saved, effort = [], None, 0
     while rows > task_rows(remaining.sparkSession):
         taken.append(finders[effort](remaining, ends, by))
@@ -141,7 +144,7 @@ def _scan(
             if taken := take_free(zip(*(_named_ends(batch, end, by) for end in ends)), used):
                 yield batch.take(taken)
 
-    in_order = candidates.repartition(1).sortWithinPartitions(*order)
+    in_order = candidates.coalesce(1).sortWithinPartitions(*order)
     return in_order.mapInArrow(scan_batches, candidates.schema)
 
 
@@ -152,6 +155,25 @@ def _local_winners(candidates: DataFrame, ends: Sequence[str], by: Sequence[str]
     return materialize(chosen.toDF(*by, "_rank", *ends).where(F.col(ends[0]) != F.col(ends[1])))
 
 
+def _chain_winners(candidates: DataFrame, ends: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Every second candidate along the chains of sole rivals that begin at a local winner."""
+    at_end = Window.partitionBy(*by, "id").orderBy("_rank")
+    # Spark applies a rank limit before the shuffle as well, so a hub's candidates stay spread.
+    placed = _by_end(candidates, ends).withColumn("place", F.row_number().over(at_end))
+    leading = placed.where("place <= 2").withColumn("rival", F.lag("_rank").over(at_end))
+    chained = leading.groupBy(F.expr("_rank AS id")).agg(
+        F.expr("count(1) = 2 AND count(rival) <= 1 AS chained"), F.expr("max(rival) AS rival")
+    )
+    with temporary_tables() as keep:
+        links = materialize(chained.where("chained").drop("chained"))
+        # A candidate shares the fate of its rival's rival.
+        steps = links.where("rival IS NOT NULL")
+        fates = forest_roots(steps.join(steps.toDF("rival", "parent"), "rival"))
+        unrivalled = links.where("rival IS NULL").selectExpr("id AS root")
+        won = fates.join(unrivalled, "root", "left_semi").select("id").union(unrivalled)
+        return keep(candidates.join(won.toDF("_rank"), "_rank", "left_semi"))
+
+
 def _block_winners(candidates: DataFrame, ends: Sequence[str], by: Sequence[str]) -> DataFrame:
     """The candidates that win whatever is decided in the blocks before their own."""
     ordered = snapshot_in_order(candidates, "_rank")
