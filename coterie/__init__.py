@@ -7,6 +7,7 @@ from pyspark import cloudpickle
 from coterie.functions.objective import community_density, community_modularity
 from coterie.operators.components import connected_components
 from coterie.operators.graph import adjacency_lists, degrees, graph_summary, simplify, symmetrize
+from coterie.operators.joins import GroupTooLargeError
 from coterie.operators.merges import apply_merges, merge_candidates, merge_gains, select_merges
 from coterie.operators.moves import (
     apply_moves,
@@ -38,6 +39,7 @@ from coterie.sources.lines import InvalidLineError
 
 __all__ = [
     "Detection",
+    "GroupTooLargeError",
     "InvalidLineError",
     "Settings",
     "adjacency_lists",

@@ -2,12 +2,15 @@
 
 import itertools
 import uuid
+from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 # Every folder that this process names carries this token, and nothing else is ever deleted.
 RUN_TOKEN = f"run{uuid.uuid4().hex}"
 _serial_numbers = itertools.count(1)
+_BUFFER_BYTES = 2**20
 
 
 def unique_name() -> str:
@@ -20,6 +23,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority under which this session resolves it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match ``pattern``, sorted."""
     system, location = _locate(spark, f"{folder}/{pattern}")
@@ -39,6 +48,26 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def join_files(spark: SparkSession, parts: Sequence[str], target: str) -> None:
+    """Create the file ``target`` from ``parts``, which lie in its folder and may be used up.
+
+    A file system that can, such as HDFS, relinks the parts' blocks without moving a byte.
+    Elsewhere they are copied through a small buffer.
+    """
+    system, location = _locate(spark, target)
+    sources = [_locate(spark, part)[1] for part in parts]
+    hadoop = spark._jvm.org.apache.hadoop
+    relinks = sources and system.hasPathCapability(location, "fs.capability.paths.concat")
+    with closing(system.create(location, False)) as joined:
+        for source in [] if relinks else sources:
+            with closing(system.open(source)) as part:
+                hadoop.io.IOUtils.copyBytes(part, joined, _BUFFER_BYTES)
+    if relinks:
+        array = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(sources))
+        array[0 : len(sources)] = sources
+        system.concat(location, array)
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a folder that this process made."""
     if RUN_TOKEN not in path:

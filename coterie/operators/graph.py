@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coterie.functions.columns import total, total_where
-from coterie.operators.joins import with_ends
+from coterie.operators.joins import require_listable, with_ends
 from coterie.operators.ordering import with_rank
 
 
@@ -70,8 +70,10 @@ def adjacency_lists(edges: DataFrame) -> DataFrame:
     """``(id, neighbors)``: the other end of each of a vertex's edges, ascending.
 
     This is an export shape, in which a hub is necessarily one large value. No algorithm in the
-    library reads it; they all work on one row per arc.
+    library reads it; they all work on one row per arc. Lists are never cut short: the degrees are
+    counted first, and a hub that cannot fit raises ``GroupTooLargeError``.
     """
+    require_listable(endpoints(edges), "id", "vertex", "adjacency_parts")
     neighbors = F.sort_array(F.collect_list("dst")).alias("neighbors")
     return symmetrize(edges).groupBy(F.col("src").alias("id")).agg(neighbors)
 

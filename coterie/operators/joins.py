@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from coterie.scratch import snapshot
-from coterie.session import task_rows
+from coterie.session import LIST_ITEMS_SETTING, list_items, task_rows
 
 _UNLIMITED_PARTITIONS = 2**31 - 1
 
 
+class GroupTooLargeError(ValueError):
+    """A result would have to list more ids in one value than a task can hold."""
+
+
 def unkeyed(frame: DataFrame) -> DataFrame:
     """The same partitions, with Spark no longer knowing which key they were hashed by.
 
@@ -43,10 +47,25 @@ def with_ends(
     return unkeyed(pairs)
 
 
+def _groups_over(frame: DataFrame, key: str, limit: int) -> DataFrame:
+    """``(key, count)`` for the keys other than null that have more than ``limit`` rows."""
+    return frame.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > limit)
+
+
+def require_listable(frame: DataFrame, key: str, noun: str, alternative: str) -> None:
+    """Count each ``key``'s rows now, and fail before a task runs out of memory listing them."""
+    limit = list_items(frame.sparkSession)
+    if largest := _groups_over(frame, key, limit).orderBy(F.desc("count"), key).first():
+        raise GroupTooLargeError(
+            f"{noun} {largest[key]} has {largest['count']:,} entries, and one value may list "
+            f"{limit:,}; use {alternative}, or raise {LIST_ITEMS_SETTING} if tasks have the memory"
+        )
+
+
 def split_by_group_size(frame: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
     """Separate the groups that fit in a task from the oversized ones, if there are any."""
     limit = task_rows(frame.sparkSession)
-    oversized = snapshot(frame.groupBy(key).count().where(F.col("count") > limit).select(key))
+    oversized = snapshot(_groups_over(frame, key, limit).select(key))
     if not oversized.rows:
         return frame, None
     keys = F.broadcast(oversized.frame) if oversized.rows <= limit else oversized.frame

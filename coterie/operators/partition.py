@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coterie.operators.graph import endpoints, symmetrize, vertices
-from coterie.operators.joins import lookup, with_ends
+from coterie.operators.joins import lookup, require_listable, with_ends
 from coterie.scratch import materialize
 
 _END_LABELS = {"src_community": "src", "dst_community": "dst"}
@@ -68,8 +68,15 @@ def community_members(assignment: DataFrame) -> DataFrame:
     """``(community, size, members)``, named by the smallest member; a null label stands alone.
 
     This is an export shape, in which a community is necessarily one value. No algorithm in the
-    library reads it.
+    library reads it. Lists are never cut short: the sizes are counted first, and a community that
+    cannot fit raises ``GroupTooLargeError``.
     """
+    require_listable(assignment, "community", "label", "community_parts")
+    return member_lists(assignment)
+
+
+def member_lists(assignment: DataFrame) -> DataFrame:
+    """:func:`community_members` for communities whose sizes the caller has checked."""
     alone = F.when(F.col("community").isNull(), F.col("id")).alias("alone")
     groups = assignment.groupBy(F.col("community").alias("label"), alone).agg(
         F.min("id").alias("community"),

@@ -3,19 +3,58 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coterie import filesystem
 from coterie.functions.text import MEMBER_SEPARATOR, parse_community_line
-from coterie.operators.partition import community_members
+from coterie.operators.joins import lookup, split_by_group_size
+from coterie.operators.partition import member_lists
+from coterie.scratch import materialize, temporary_tables
 from coterie.sources.lines import read_lines, screen
 
 
 def write_communities(assignment: DataFrame, path: str) -> None:
     """Write an assignment as a new folder of community files, members ascending.
 
-    The format needs a whole community in one string, which Spark limits to 2 GB. Keep partitions
-    with communities of a hundred million members as tables, or use :func:`write_part_lines`.
+    Every line is complete, however large its community. One with more members than a task may hold
+    gets a file of its own, which is put together from parts that many tasks sort and write; the
+    line is never in memory. ``_SUCCESS`` appears only when all lines are in place.
     """
-    members = F.col("members").cast("array<string>")
-    community_members(assignment).select(F.array_join(members, MEMBER_SEPARATOR)).write.text(path)
+    spark = assignment.sparkSession
+    with temporary_tables():
+        ordinary, giants = split_by_group_size(assignment, "community")
+        line = F.array_join(F.col("members").cast("array<string>"), MEMBER_SEPARATOR)
+        writer = member_lists(ordinary).select(line).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", not giants).text(path)
+        if giants:
+            _write_long_lines(giants, path)
+            filesystem.join_files(spark, [], f"{path}/_SUCCESS")
+
+
+def _write_long_lines(assignment: DataFrame, path: str) -> None:
+    """Add one file per community to the folder ``path``, named after its smallest member."""
+    spark, staging = assignment.sparkSession, f"{path}/_{filesystem.unique_name()}"
+    ends = assignment.groupBy("community").agg(F.min("id").alias("name"), F.max("id").alias("last"))
+    members = materialize(lookup(assignment, ends, "community").select("name", "id", "last"))
+    # Each member is a row of its own. The writer's line separator supplies what follows it.
+    sections = {"body": ("id < last", MEMBER_SEPARATOR), "end": ("id = last", "\n")}
+    try:
+        for section, (condition, separator) in sections.items():
+            ranges = members.where(condition).repartitionByRange("name", "id")
+            rows = ranges.sortWithinPartitions("name", "id").selectExpr("name", "string(id)")
+            writer = rows.write.partitionBy("name").option("maxRecordsPerFile", 0)
+            writer.text(f"{staging}/{section}", compression="none", lineSep=separator)
+        for ending in filesystem.glob(spark, f"{staging}/end", "name=*/part-*"):
+            name = ending.split("/")[-2].removeprefix("name=")
+            folder = f"{staging}/body/name={name}"
+            parts = sorted(filesystem.glob(spark, folder, "part-*"), key=_task_number)
+            filesystem.move(spark, ending, f"{folder}/end")
+            filesystem.join_files(spark, [*parts, f"{folder}/end"], f"{folder}/line")
+            filesystem.move(spark, f"{folder}/line", f"{path}/community_{name}.txt")
+    finally:
+        filesystem.remove(spark, staging)
+
+
+def _task_number(part: str) -> int:
+    return int(part.rsplit("/", 1)[1].split("-")[1])
 
 
 def write_part_lines(parts: DataFrame, path: str) -> None:
