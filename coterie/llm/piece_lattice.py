@@ -7,22 +7,38 @@ search algorithm", 1994).
 """
 
 import heapq
+from array import array
 from collections.abc import Iterator, Sequence
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from coterie.llm.arrays import lists_of, offsets_of, owners_of, ranges
+from coterie.llm.arrays import lists_of, offsets_of, ranges
 from coterie.llm.piece_vocabulary import Vocabulary
 
 _BEYOND_UNICODE = 0x110000
+_BLOCK_NODES = 2**18
+# Up to this far into their words, nodes are many and advance together. Beyond it they go singly.
+_SHALLOW = 48
+
+
+class _Turn(NamedTuple):
+    """An edge other than the best one into ``end``, in the word at ``place`` of a row of words."""
+
+    place: int
+    start: int
+    end: int
+    piece: int
 
 
 class Lattices:
     """The lattices of one or more non-empty words, with the forward pass run on all at once.
 
     A word has a node before each character and one at its end; pieces are the edges between them.
+    Edges exist for one block of nodes at a time, so a word of any length takes about 40 bytes per
+    character.
 
     Attributes:
         best_ids: Each word's best segmentation.
@@ -36,116 +52,141 @@ class Lattices:
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         self._firsts = offsets_of(lengths + 1)[:-1]
         self._lasts = self._firsts + lengths
-        self._depths = np.arange(len(self._text)) - np.repeat(self._firsts, lengths + 1)
-
-        nodes = ranges(self._firsts, lengths)
-        self._merged_starts = np.full(len(self._text), -1, np.int32)
-        if vocabulary.detour_penalty:
-            widths = vocabulary.merged_lengths(words)
-            cuts = nodes[offsets_of(widths)[:-1]]
-            self._merged_starts[cuts + widths] = cuts
-
-        starts, ends, pieces = self._edges(nodes)
-        scores = vocabulary.scores[pieces]
-        scores -= vocabulary.detour_penalty * (self._merged_starts[ends] != starts)
-        self._forward, slack = self._run_viterbi(starts, ends, scores)
+
+        size = len(self._text)
+        depths = ranges(np.zeros_like(lengths), lengths + 1).astype(np.int32)
+        self._forward = np.where(depths == 0, 0.0, -np.inf)
+        # Each node's best edge, and by how much the next best falls short of it.
+        self._starts, self._pieces = np.zeros((2, size), np.int32)
+        self._detours = np.full(size, np.inf)
+        for first in range(0, size, _BLOCK_NODES):
+            self._run_viterbi(*self._edges(depths, first, min(first + _BLOCK_NODES, size)))
         self.best_scores = self._forward[self._lasts]
 
-        # Of equally good edges into a node, the last and thus the longest is taken.
-        taken = np.zeros(len(self._text), np.int64)
-        tight = np.flatnonzero(slack == 0)
-        np.maximum.at(taken, ends[tight], tight)
-        path = taken[self._best_nodes(starts[taken])]
-        word = owners_of(lengths + 1)[ends[path]]
-        self.best_ids = self._spell(pieces[path], starts[path], np.bincount(word))
-
-        slack[path] = np.inf
-        detours = np.full(len(self._text), np.inf)
-        np.minimum.at(detours, ends, slack)
-        self.margins = np.full(len(words), np.inf)
-        np.minimum.at(self.margins, word, detours[ends[path]])
-
-    def _edges(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and piece of all edges, by how far into its word each ends, then by length."""
-        characters = np.frombuffer(self._text.encode("utf-32-le"), "<u4").astype(np.int32)
-        characters[self._lasts] = _BEYOND_UNICODE
-        matches = self._vocabulary.matches(characters, nodes.astype(np.int32))
-        by_length = [(starts, starts + length, pieces) for length, starts, pieces in matches]
+        path = self._best_nodes(depths)
+        offsets = np.searchsorted(path, np.append(self._firsts, size))
+        self.best_ids = self._spell(self._pieces[path], path - 1, offsets)
+        self.margins = np.minimum.reduceat(self._detours[path], offsets[:-1])
+
+    def _edges(self, depths: np.ndarray, first: int, stop: int) -> tuple[np.ndarray, ...]:
+        """Start, end, piece and level of the edges into some nodes, by level."""
+        lead = max(first - self._vocabulary.longest, 0)
+        characters = np.frombuffer(self._text[lead:stop].encode("utf-32-le"), "<i4").copy()
+        characters[np.append(depths[lead + 1 : stop] == 0, True)] = _BEYOND_UNICODE
+        nodes = np.flatnonzero(characters != _BEYOND_UNICODE).astype(np.int32)
+        matches = self._vocabulary.matches(characters, nodes)
+        by_length = [(lead + at, lead + at + length, pieces) for length, at, pieces in matches]
         starts, ends, pieces = map(np.concatenate, zip(*by_length))
-        depths = self._depths.astype(np.min_scalar_type(self._depths.max()))
-        order = np.argsort(depths[ends], kind="stable")
-        return starts[order], ends[order], pieces[order]
+        levels = np.minimum(depths[ends], _SHALLOW).astype(np.uint8)
+        order = np.argsort(levels, kind="stable")
+        order = order[ends[order] >= first]
+        return starts[order], ends[order], pieces[order], levels[order]
 
     def _run_viterbi(
-        self, starts: np.ndarray, ends: np.ndarray, scores: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The best score up to each node, and by how much each edge falls short of its end's."""
-        forward = np.full(len(self._text), -np.inf)
-        forward[self._firsts] = 0
-        bounds = offsets_of(np.bincount(self._depths[ends])).tolist()
-        for step in map(slice, bounds, bounds[1:]):
-            scores[step] += forward[starts[step]]
-            np.maximum.at(forward, ends[step], scores[step])
-        return forward, forward[ends] - scores
-
-    def _best_nodes(self, previous: np.ndarray) -> np.ndarray:
+        self, starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray, levels: np.ndarray
+    ) -> None:
+        """Settle the nodes that these edges lead to. All earlier nodes are settled."""
+        forward, scores = self._forward, self._vocabulary.scores[pieces]
+        bounds = offsets_of(np.bincount(levels)[:_SHALLOW]).tolist()
+        for level in map(slice, bounds, bounds[1:]):
+            np.maximum.at(forward, ends[level], forward[starts[level]] + scores[level])
+        deep = bounds[-1] + np.argsort(ends[bounds[-1] :], kind="stable")
+        best = memoryview(forward)
+        for start, end, score in zip(*(each[deep].tolist() for each in (starts, ends, scores))):
+            if (reached := best[start] + score) > best[end]:
+                best[end] = reached
+
+        # Of equally good edges into a node, the longest is taken.
+        slack = forward[ends] - (forward[starts] + scores)
+        tight = np.flatnonzero(slack == 0)
+        self._starts[ends[tight]] = ends[tight]
+        np.minimum.at(self._starts, ends[tight], starts[tight])
+        taken = tight[starts[tight] == self._starts[ends[tight]]]
+        self._pieces[ends[taken]] = pieces[taken]
+        slack[taken] = np.inf
+        np.minimum.at(self._detours, ends, slack)
+
+    def _best_nodes(self, depths: np.ndarray) -> np.ndarray:
         """The nodes at which the pieces of the best paths end, ascending."""
         on_path, nodes = np.zeros(len(self._text), bool), self._lasts
-        while len(nodes):
+        for _ in range(_SHALLOW):
             on_path[nodes] = True
-            nodes = previous[nodes]
-            nodes = nodes[self._depths[nodes] > 0]
+            nodes = self._starts[nodes]
+            nodes = nodes[depths[nodes] > 0]
+        for node in nodes.tolist():
+            on_path[self._trace(node - depths.item(node), node)] = True
         return np.flatnonzero(on_path)
 
-    def _spell(self, pieces: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pa.ListArray:
-        """Lists of ``counts`` pieces each, with unknown characters spelled out."""
+    def _trace(self, first: int, last: int) -> np.ndarray:
+        """The nodes after ``first`` on the best path into ``last``, ascending."""
+        nodes, start_of = array("i"), self._starts.item
+        while last > first:
+            nodes.append(last)
+            last = start_of(last)
+        return np.array(nodes[::-1], np.int32)
+
+    def _spell(self, pieces: np.ndarray, lasts: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+        """Lists of pieces whose last characters are at ``lasts``, with unknown ones spelled out."""
         unknown = np.flatnonzero(pieces == self._vocabulary.unknown_id)
-        spelled = [self._vocabulary.spell_unknown(self._text[at]) for at in starts[unknown]]
+        if not len(unknown) or self._vocabulary.byte_ids is None:
+            return lists_of(offsets, pieces)
+        data = np.frombuffer("".join(self._text[at] for at in lasts[unknown]).encode(), np.uint8)
         widths = np.ones(len(pieces), np.int64)
-        widths[unknown] = [len(each) for each in spelled]
-        ids, offsets = np.repeat(pieces, widths), offsets_of(widths)
-        ids[ranges(offsets[unknown], widths[unknown])] = [one for each in spelled for one in each]
-        return lists_of(offsets[offsets_of(counts)], ids)
-
-    def _edges_into(self, node: int) -> list[tuple[float, int, list[int]]]:
-        """For each piece that ends at ``node``: its loss against the best, its start and ids."""
-        vocabulary, forward, edges = self._vocabulary, self._forward.item, []
-        for start in range(node - min(self._depths.item(node), vocabulary.longest), node):
-            surface = self._text[start:node]
-            if (piece := vocabulary.ids.get(surface)) is not None:
-                ids = [piece]
-            elif len(surface) == 1:
-                piece, ids = vocabulary.unknown_id, vocabulary.spell_unknown(surface)
-            else:
-                continue
-            penalty = vocabulary.detour_penalty * (self._merged_starts.item(node) != start)
-            score = vocabulary.scores.item(piece) - penalty
-            edges.append((forward(node) - (forward(start) + score), start, ids))
-        return edges
-
-    def paths(self, words: Sequence[int]) -> Iterator[tuple[float, list[list[int]]]]:
-        """The paths through one or more words in a row, best first, by backward A*.
-
-        Each comes as its loss against the best path, and the ids of every word. A partial path's
-        priority, its own score plus the forward score of its node, is kept as such a loss too.
+        widths[unknown] = np.diff(np.flatnonzero(data >> 6 != 0b10), append=len(data))
+        ids, places = np.repeat(pieces, widths), offsets_of(widths)
+        ids[ranges(places[unknown], widths[unknown])] = self._vocabulary.byte_ids[data]
+        return lists_of(places[offsets], ids)
+
+    def _turns_into(self, place: int, first: int, end: int) -> Iterator[tuple[float, _Turn]]:
+        """The turns into a node of the word that begins at ``first``, each with what it loses."""
+        vocabulary, forward = self._vocabulary, self._forward.item
+        for start in range(max(first, end - vocabulary.longest), end):
+            unknown = vocabulary.unknown_id if start + 1 == end else None
+            piece = vocabulary.ids.get(self._text[start:end], unknown)
+            if piece is not None and start != self._starts.item(end):
+                loss = forward(end) - (forward(start) + vocabulary.scores.item(piece))
+                yield loss, _Turn(place, start, end, piece)
+
+    def _ids_along(self, word: int, turns: Sequence[_Turn]) -> np.ndarray:
+        """The ids of the path through a word that takes the best edge except for ``turns``."""
+        firsts = [*(turn.end - 1 for turn in turns), self._firsts.item(word)]
+        lasts = [self._lasts.item(word), *(turn.start for turn in turns)]
+        nodes = np.concatenate(list(map(self._trace, firsts, lasts))[::-1])
+        pieces = self._pieces[nodes]
+        for turn in turns:
+            pieces[nodes.searchsorted(turn.end)] = turn.piece
+        if self._vocabulary.unknown_id not in pieces:
+            return pieces
+        return self._spell(pieces, nodes - 1, np.array([0, len(nodes)])).flatten().to_numpy()
+
+    def runners_up(
+        self, words: Sequence[int], wanted: int
+    ) -> Iterator[tuple[float, dict[int, np.ndarray]]]:
+        """The ``wanted`` next best paths through one or more words in a row, by backward A*.
+
+        Each comes as its loss against the best path, and the ids of the words that differ, by their
+        places. A partial path's priority, its own score plus the forward score of its node, is kept
+        as such a loss too. Following best edges loses nothing, so the path that leads the frontier
+        is completed in one go. Of the turns that it passes, only the ``wanted`` cheapest can ever
+        lead.
         """
-        edges, serial = {}, count()
-        # Among equals the newest goes first, so that ties cannot make the search fan out.
-        frontier = [(0.0, 0, len(words) - 1, self._lasts.item(words[-1]), None)]
-        while frontier:
-            loss, _, place, node, suffix = heapq.heappop(frontier)
-            if place and not self._depths.item(node):
-                place -= 1
-                node = self._lasts.item(words[place])
-            if self._depths.item(node):
-                if node not in edges:
-                    edges[node] = self._edges_into(node)
-                for extra, start, ids in edges[node]:
-                    longer = (place, ids, suffix)
-                    heapq.heappush(frontier, (loss + extra, -next(serial), place, start, longer))
-                continue
-            by_word = [[] for _ in words]
-            while suffix:
-                place, ids, suffix = suffix
-                by_word[place] += ids
-            yield loss, by_word
+        serial, frontier, loss, turns = count(), [], 0.0, ()
+        spans = [(self._firsts.item(word), self._lasts.item(word)) for word in words]
+        for missing in range(wanted, 0, -1):
+            rest = spans
+            if turns:
+                rest = [*spans[: turns[-1].place], (spans[turns[-1].place][0], turns[-1].start)]
+            for place, (first, last) in enumerate(rest):
+                nodes = self._trace(first, last)
+                if len(nodes) > missing:
+                    nodes = nodes[self._detours[nodes].argsort(kind="stable")[:missing]]
+                for node in nodes.tolist():
+                    for extra, turn in self._turns_into(place, first, node):
+                        heapq.heappush(frontier, (loss + extra, next(serial), (*turns, turn)))
+            if not frontier:
+                return
+            loss, _, turns = heapq.heappop(frontier)
+            by_place = {}
+            for turn in turns:
+                by_place.setdefault(turn.place, []).append(turn)
+            yield loss, {at: self._ids_along(words[at], by_place[at]) for at in sorted(by_place)}

@@ -1,7 +1,7 @@
 """The pieces and scores of a SentencePiece model, arranged for lattice search and decoding."""
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -18,9 +18,6 @@ _DEFAULT_MODEL = "piece_bpe_32k.model"
 _CODE_POINTS = 0x110001
 _UNKNOWN_PENALTY = 10.0
 _BYTE_PIECES = [f"<0x{byte:02X}>" for byte in range(256)]
-# Appended to a model file, this normalizer_spec field overrides the model's own, so that text is
-# taken as it is: an empty character map, no dummy prefix, and no removal of white space.
-_VERBATIM = bytes.fromhex("1a06 1200 1800 2000")
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -33,14 +30,11 @@ class Vocabulary:
 
     A unigram model stores those. A BPE model stores ranks, which cannot be added up along a path;
     its pieces get the probabilities that Zipf's law gives their places in the vocabulary.
-
-    The likeliest pieces are often not those that a BPE model's merges arrive at. With
-    ``follow_merges``, a piece pays ``detour_penalty`` wherever the merges do not put it. That is
-    more than any piece can gain, so the best path is the tokenizer's own encoding, and the next
-    ones depart from it in as few pieces as possible.
+    The best path is then the likeliest one, which is often not the one that the model's merges
+    give.
     """
 
-    def __init__(self, model: bytes, follow_merges: bool = True):
+    def __init__(self, model: bytes):
         processor = SentencePieceProcessor(model_proto=model)
         every_id = list(range(len(processor)))
         pieces = processor.id_to_piece(every_id)
@@ -58,16 +52,11 @@ class Vocabulary:
             self.byte_ids = np.array(processor.piece_to_id(_BYTE_PIECES), np.int32)
 
         stored = np.array(processor.get_score(ordinary.tolist()))
-        has_ranks = np.array_equal(stored, stored.round())
-        if has_ranks:
+        if np.array_equal(stored, stored.round()):
             frequencies = 1 / np.arange(1, len(stored) + 1)
             stored = np.log(frequencies / frequencies.sum())
         self.scores = np.full(len(pieces), stored.min() - _UNKNOWN_PENALTY)
         self.scores[ordinary] = stored
-        self.detour_penalty = 0.0
-        if has_ranks and follow_merges:
-            self.detour_penalty = -self.longest * float(self.scores.min())
-            self._merger = SentencePieceProcessor(model_proto=model + _VERBATIM)
 
         surfaces = [piece.replace(WORD_MARK, " ").encode() for piece in pieces]
         surfaces[self.unknown_id] = processor.decode([self.unknown_id]).encode()
@@ -104,23 +93,6 @@ class Vocabulary:
             yield length, starts[pieces >= 0], pieces[pieces >= 0]
             starts, states = starts[alive], states[alive]
 
-    def merged_lengths(self, words: Sequence[str]) -> np.ndarray:
-        """The characters in each piece that the merges make of normalized words, all in a row."""
-        by_word = self._merger.encode(list(words), out_type=str, num_threads=1)
-        pieces = pa.array(by_word, pa.list_(pa.string())).flatten()
-        lengths = pc.utf8_length(pieces).to_numpy()
-        if self.byte_ids is None:
-            return lengths
-        byte = pc.index_in(pieces, pa.array(_BYTE_PIECES)).fill_null(-1).to_numpy()
-        continues_character = byte >> 6 == 0b10
-        return np.where(byte < 0, lengths, 1)[~continues_character]
-
-    def spell_unknown(self, character: str) -> list[int]:
-        """The ids for a character without a piece: its bytes, if the model has pieces for bytes."""
-        if self.byte_ids is None:
-            return [self.unknown_id]
-        return self.byte_ids[list(character.encode())].tolist()
-
     def decode(self, id_lists: pa.ListArray) -> pa.StringArray:
         """The texts. Null and foreign ids read as unknown, and broken bytes as U+FFFD."""
         ids = id_lists.flatten().fill_null(-1).to_numpy()

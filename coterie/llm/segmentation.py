@@ -6,7 +6,6 @@ model is broadcast, so its file needs to exist only where the job is submitted.
 """
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +33,7 @@ _ENCODING = pa.struct(
 _IDS_AT_ONCE = 2**19
 
 
-def encode(
-    documents: DataFrame,
-    n_best: int = 4,
-    model_path: str | None = None,
-    follow_merges: bool = True,
-) -> DataFrame:
+def encode(documents: DataFrame, n_best: int = 4, model_path: str | None = None) -> DataFrame:
     """Add the best segmentation of each ``text`` and the ``n_best - 1`` next ones.
 
     ``ids`` and ``score``, a log probability, describe the best. ``alternatives`` lists the others
@@ -47,8 +41,8 @@ def encode(
     that the text fixes. ``round_trip`` tells whether decoding ``ids`` gives the very text back. An
     empty text has no ids and score 0, and a null text gets nulls.
 
-    For a BPE model, ``follow_merges`` makes ``ids`` the tokenizer's own encoding; without it they
-    are the likeliest pieces. Alternatives' scores include the penalties of :class:`Vocabulary`.
+    The four columns replace their namesakes, and repeated rows get equal results. A text of any
+    length, even without a space, is encoded whole, in time and memory in proportion to it.
     """
     if n_best < 1:
         raise ValueError(f"n_best must be positive, got {n_best}")
@@ -56,7 +50,7 @@ def encode(
 
     @F.arrow_udf(from_arrow_type(_ENCODING))
     def segment(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = Vocabulary(model.value, follow_merges)
+        vocabulary = Vocabulary(model.value)
         for texts in batches:
             for part in text_portions(texts):
                 yield segment_texts(vocabulary, texts[part], n_best)
@@ -78,7 +72,7 @@ def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
 
     @F.arrow_udf("string")
     def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = Vocabulary(model.value, follow_merges=False)
+        vocabulary = Vocabulary(model.value)
         for ids in batches:
             for part in portions(ids.value_lengths().fill_null(0).to_numpy(), _IDS_AT_ONCE):
                 yield vocabulary.decode(ids[part])
@@ -110,7 +104,7 @@ def segment_texts(vocabulary: Vocabulary, texts: pa.Array, n_best: int) -> pa.St
     scores = np.bincount(owners_of(np.diff(bounds)), lattices.best_scores[words], len(texts))
     ids = best.flatten().to_numpy()
     alternatives = [
-        _alternatives(lattices, words[start:stop], places[start:], ids, score, n_best - 1)
+        _alternatives(lattices, words[start:stop], places[start:], score, n_best - 1)
         for start, stop, score in zip(bounds, bounds[1:], scores.tolist())
     ]
     id_lists = lists_of(places[bounds], ids)
@@ -140,14 +134,9 @@ def _cut_at_words(
 
 
 def _alternatives(
-    lattices: Lattices,
-    words: np.ndarray,
-    places: np.ndarray,
-    ids: np.ndarray,
-    score: float,
-    wanted: int,
+    lattices: Lattices, words: np.ndarray, places: np.ndarray, score: float, wanted: int
 ) -> list[dict]:
-    """The runners-up for a text whose word ``i`` has the best ids ``ids[places[i]:places[i + 1]]``.
+    """The runners-up for a text whose word ``i`` has its best ids from ``places[i]`` on.
 
     They can differ from the best path only in the ``wanted`` words with the smallest margins, as
     each of those alone gives a path at least as good as any change elsewhere.
@@ -156,17 +145,12 @@ def _alternatives(
         return []
     margins = lattices.margins[words]
     close = np.sort(np.argsort(margins, kind="stable")[:wanted])
-    best = [ids[places[at] : places[at + 1]].tolist() for at in close]
     starts = (places[close] - places[0]).tolist()
-    others = (path for path in lattices.paths(words[close].tolist()) if path[1] != best)
+    lengths = (places[close + 1] - places[close]).tolist()
     return [
         {
             "score": score - loss,
-            "edits": [
-                {"start": start, "length": len(old), "ids": new}
-                for start, old, new in zip(starts, best, by_word)
-                if new != old
-            ],
+            "edits": [(starts[at], lengths[at], ids) for at, ids in changed.items()],
         }
-        for loss, by_word in islice(others, wanted)
+        for loss, changed in lattices.runners_up(words[close].tolist(), wanted)
     ]

@@ -1,6 +1,8 @@
 import random
 import struct
-from itertools import accumulate, product
+import subprocess
+import sys
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -22,11 +24,6 @@ def vocabulary():
     return Vocabulary(read_model())
 
 
-@pytest.fixture(scope="module", params=[True, False], ids=["merges", "likeliest"])
-def either_vocabulary(request):
-    return Vocabulary(read_model(), follow_merges=request.param)
-
-
 @pytest.fixture(scope="module")
 def processor():
     return SentencePieceProcessor(model_proto=read_model())
@@ -49,10 +46,6 @@ def bpe_model(pieces):
     return unigram_model({piece: -rank for rank, piece in enumerate(pieces)}) + of_type_bpe
 
 
-def placed(pieces):
-    return set(zip(accumulate(map(len, pieces)), pieces))
-
-
 def expand(encoding):
     """``(score, ids)`` of the best segmentation and of each alternative."""
     found = [(encoding["score"], tuple(encoding["ids"]))]
@@ -69,37 +62,59 @@ def n_best(vocabulary, texts, count):
 
 
 @given(st.lists(st.text("the rain.", max_size=11), min_size=1, max_size=4), st.integers(1, 12))
-def test_the_n_best_match_an_enumeration(either_vocabulary, processor, texts, count):
-    vocabulary, penalty = either_vocabulary, either_vocabulary.detour_penalty
+def test_the_n_best_match_an_enumeration(vocabulary, texts, count):
     for text, found in zip(texts, n_best(vocabulary, texts, count)):
-        merged = placed(processor.encode(text, out_type=str))
         text = vocabulary.normalize(text)
         parts = {text[a:b] for b in range(len(text) + 1) for a in range(b)} & vocabulary.ids.keys()
         scores = {part: vocabulary.scores[vocabulary.ids[part]] for part in parts}
         every = {
-            tuple(map(vocabulary.ids.get, pieces)): score - penalty * len(placed(pieces) - merged)
+            tuple(map(vocabulary.ids.get, pieces)): score
             for score, pieces in brute_force.segmentations(text, scores)
         }
         assert [s for s, _ in found] == pytest.approx(sorted(every.values(), reverse=True)[:count])
         assert [s for s, _ in found] == pytest.approx([every.pop(ids) for _, ids in found])
 
 
-@given(st.lists(st.text(st.characters(codec="utf-8")) | st.text("aeinrst -=▁\n"), min_size=1))
-def test_the_best_path_is_the_tokenizers_own_encoding(vocabulary, processor, texts):
-    texts = [*texts, "<s> <0xE2> <unk>"]
-    assert [list(found[0][1]) for found in n_best(vocabulary, texts, 2)] == processor.encode(texts)
-
-
-def test_merges_are_followed_across_unknown_characters():
+def test_the_likeliest_pieces_win_over_the_merges_and_across_unknown_characters():
     model = bpe_model(["bc", "ab", "cd", "▁ab", *"▁abcd"])
-    [[(_, merged)]], [[(_, likeliest)]] = (
-        n_best(Vocabulary(model, follow), ["abcd??abcd"], 1) for follow in (True, False)
-    )
+    [[(_, likeliest)]] = n_best(Vocabulary(model), ["abcd??abcd"], 1)
     spell = SentencePieceProcessor(model_proto=model).id_to_piece
-    assert spell(list(merged)) == "▁ a bc d <unk> <unk> a bc d".split()
     assert spell(list(likeliest)) == "▁ab cd <unk> <unk> ab cd".split()
 
 
+@pytest.mark.parametrize("block_nodes", [1, 7, 100, 10**6])
+def test_long_words_are_exact_whatever_the_blocks(vocabulary, monkeypatch, block_nodes):
+    monkeypatch.setattr("coterie.llm.piece_lattice._BLOCK_NODES", block_nodes)
+    texts = [prose(90, seed).replace(" ", "", 80) for seed in range(3)] + ["a" * 300]
+    for text, found in zip(texts, n_best(vocabulary, texts, 6)):
+        marked, best = vocabulary.normalize(text), [[0.0]]
+        for end in range(1, len(marked) + 1):
+            pieces = [(start, vocabulary.ids.get(marked[start:end])) for start in range(end)]
+            reached = [s + vocabulary.scores[p] for start, p in pieces if p for s in best[start]]
+            best.append(sorted(reached, reverse=True)[:6])
+        assert [score for score, _ in found] == pytest.approx(best[-1], abs=1e-8)
+        own_scores = [vocabulary.scores[list(ids)].sum() for _, ids in found]
+        assert own_scores == pytest.approx(best[-1], abs=1e-8)
+        id_lists = pa.array({ids for _, ids in found}, pa.list_(pa.int32()))
+        assert vocabulary.decode(id_lists).to_pylist() == [text] * 6
+
+
+def test_a_word_of_four_million_letters_takes_under_a_gigabyte():
+    program = """if True:
+        import random, resource, string
+        import pyarrow as pa
+        from coterie.llm.piece_vocabulary import Vocabulary, read_model
+        from coterie.llm.segmentation import segment_texts
+
+        word = "".join(random.Random(0).choices(string.ascii_lowercase, k=4_000_000))
+        [encoded] = segment_texts(Vocabulary(read_model()), pa.array([word]), 4)
+        assert encoded["round_trip"].as_py() and len(encoded["alternatives"]) == 3
+        print(resource.getrusage(resource.RUSAGE_SELF).ru_maxrss)
+    """
+    peak_kilobytes = int(subprocess.check_output([sys.executable, "-c", program]))
+    assert peak_kilobytes < 10**6
+
+
 @pytest.mark.parametrize("alphabet", ["ab", "ab▁"])
 def test_a_unigram_model_gives_the_scores_of_its_own_library(alphabet):
     rng = random.Random(0)
@@ -127,7 +142,7 @@ def test_odd_texts_and_ties_survive_the_round_trip(spark, processor):
     encoded = encode(documents(spark, enumerate(texts)), n_best=5)
     found = by_id(decode(encoded))
     assert [found[n].decoded for n in range(len(texts))] == texts
-    assert [found[n].ids for n in range(1, len(texts))] == processor.encode(texts[1:])
+    assert [processor.decode(found[n].ids) for n in range(1, len(texts))] == texts[1:]
     assert (found[0].ids, found[0].score, found[1].ids, found[1].score) == (None, None, [], 0)
 
     runners_up = encoded.withColumn("edits", F.explode("alternatives.edits"))
@@ -142,9 +157,10 @@ def test_foreign_ids_and_broken_bytes_decode_to_marks(spark, processor):
     assert decode(encoded).first().decoded == "the \u2047  \u2047 \ufffd"
 
 
-def test_encodings_of_the_documents_table(spark, medium_dir, processor):
+def test_encodings_of_the_documents_table(spark, medium_dir, processor, vocabulary):
     found = by_id(queries.piece_encodings(spark, medium_dir))
     for doc_id, text in read_rows(medium_dir, "documents", "doc_id", "text"):
         row = found[doc_id]
         assert row.round_trip and processor.decode(row.ids) == text and row.n_tokens == len(row.ids)
-        assert row.ids == processor.encode(text)
+        assert row.score == pytest.approx(vocabulary.scores[row.ids].sum())
+        assert row.score >= vocabulary.scores[processor.encode(text)].sum() - 1e-6
