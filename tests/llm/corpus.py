@@ -23,6 +23,11 @@ def split(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def terms(text):
+    lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+
+
 def prose_words(count, seed):
     rng = random.Random(seed)
     return ["".join(rng.choices(_SYLLABLES, k=rng.randint(1, 4))) for _ in range(count)]
