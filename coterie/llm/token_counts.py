@@ -14,18 +14,35 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coterie.scratch import materialize
+from coterie import filesystem
+from coterie.scratch import materialize, temporary_tables
+
+# Hadoop's schemes that Arrow can open too, and what it calls them.
+_ARROW_SCHEMES = {
+    "file": "file",
+    "hdfs": "hdfs",
+    "s3": "s3",
+    "s3a": "s3",
+    "s3n": "s3",
+    "gs": "gs",
+    "abfs": "abfs",
+    "abfss": "abfss",
+}
+_SCANNED = "path string, size long, offset long, ends array<long>"
 
 
 def locate(path: str) -> tuple[FileSystem, str]:
-    """The Arrow file system for a path as Spark spells it, and the path within that system."""
-    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe=":/@"))
+    """The Arrow file system for a path that Hadoop has qualified, and the path within it."""
+    scheme, _, rest = path.partition(":")
+    if scheme not in _ARROW_SCHEMES:
+        raise ValueError(f"tasks cannot open {path}; they can open {', '.join(_ARROW_SCHEMES)}")
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES[scheme]}:{quote(rest, safe=':/@')}")
 
 
 def list_token_files(spark: SparkSession, folder: str, pattern: str = "*.bin") -> DataFrame:
-    """``(path, length)`` of the files in ``folder`` that match ``pattern``. None is read."""
+    """``(path, length, content)`` of the files in ``folder``. The content is read only if used."""
     listing = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    return listing.select("path", "length")
+    return listing.select("path", "length", "content")
 
 
 def count_tokens(
@@ -37,38 +54,62 @@ def count_tokens(
     ``number`` counts a file's documents from 0, ``start`` is in tokens, and ``n_tokens`` leaves the
     separator out. Adjacent separators enclose an empty document. Tokens after the last separator
     are a document that is not ``terminated``. Empty files and rows with a null give no documents,
-    a file listed twice is read once, and one that ends within a token is an error.
+    a file listed twice is read once, and one that ends within a token is an error. A document may
+    be of any length.
+
+    Tasks read their blocks straight from a local, HDFS or cloud path; one without a scheme is on
+    the session's default file system. Any other path needs the ``content`` of
+    :func:`list_token_files`, for which Spark reads a whole file, of at most 2 GB, in one task.
     """
     width, limits = np.dtype(dtype).itemsize, np.iinfo(dtype)
     if not limits.min <= separator <= limits.max or not 0 < block_tokens < 2**31:
         raise ValueError(f"separator {separator} or block_tokens {block_tokens} is out of range")
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, block in enumerate(batch.to_pylist()):
-                system, path = locate(block["path"])
-                count = min(block_tokens, block["size"] - block["offset"])
-                with system.open_input_file(path) as file:
-                    data = file.read_at(count * width, block["offset"] * width)
-                tokens = np.frombuffer(data, dtype, count)
-                ends = np.flatnonzero(tokens == separator)
-                if block["offset"] + count == block["size"] and tokens[-1] != separator:
-                    ends = np.append(ends, count)
-                yield batch.slice(row, 1).append_column("ends", pa.array([ends + block["offset"]]))
-
-    blocks = _blocks(files, width, block_tokens)
-    scanned = blocks.mapInArrow(scan, f"{blocks.schema.toDDL()}, ends array<long>")
-    return _stitch(materialize(scanned))
-
-
-def _blocks(files: DataFrame, width: int, block_tokens: int) -> DataFrame:
-    """``(path, size, offset)`` in tokens for every block, dealt evenly over the tasks."""
+    def scan(path: str, size: int, offset: int, file: pa.NativeFile) -> pa.RecordBatch:
+        count = min(block_tokens, size - offset)
+        tokens = np.frombuffer(file.read_at(count * width, offset * width), dtype, count)
+        ends = np.flatnonzero(tokens == separator)
+        if offset + count == size and tokens[-1] != separator:
+            ends = np.append(ends, count)
+        return pa.RecordBatch.from_pylist(
+            [{"path": path, "size": size, "offset": offset, "ends": ends + offset}]
+        )
+
+    def scan_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (block for batch in batches for block in batch.to_pylist()):
+            system, path = locate(block["path"])
+            with system.open_input_file(path) as file:
+                yield scan(**block, file=file)
+
+    def scan_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, size, content in (row for batch in batches for row in zip(*batch.columns)):
+            for offset in range(0, size.as_py(), block_tokens):
+                yield scan(path.as_py(), size.as_py(), offset, pa.BufferReader(content.as_buffer()))
+
+    listed = _sized(files, width)
+    scanned = _blocks(listed, block_tokens).mapInArrow(scan_blocks, _SCANNED)
+    foreign = listed.where(~F.substring_index("path", ":", 1).isin(list(_ARROW_SCHEMES)))
+    if "content" in files.columns and not foreign.select("path").isEmpty():
+        whole = listed.select("path", "size", "content").mapInArrow(scan_contents, _SCANNED)
+        scanned = whole.dropDuplicates(["path", "offset"])
+    with temporary_tables() as keep:
+        return keep(_stitch(materialize(scanned)))
+
+
+def _sized(files: DataFrame, width: int) -> DataFrame:
+    """The files that have tokens, with a qualified ``path`` and their ``size`` in tokens."""
     length = F.col("length").cast("long")
     torn = F.raise_error(F.format_string("%s ends within a token", "path"))
     size = F.when(length % width == 0, F.call_function("div", length, F.lit(width))).otherwise(torn)
-    listed = files.where(F.isnotnull("path") & (length > 0)).select("path", size.alias("size"))
+    root = filesystem.qualified(files.sparkSession, "/").removesuffix("/")
+    path = F.concat(F.when(F.col("path").startswith("/"), root).otherwise(""), "path")
+    return files.where(F.isnotnull("path") & (length > 0)).withColumns({"path": path, "size": size})
+
+
+def _blocks(files: DataFrame, block_tokens: int) -> DataFrame:
+    """``(path, size, offset)`` in tokens for every block, dealt evenly over the tasks."""
     offsets = F.sequence(F.lit(0), F.col("size") - 1, F.lit(block_tokens))
-    blocks = listed.distinct().withColumn("offset", F.explode(offsets))
+    blocks = files.select("path", "size").distinct().withColumn("offset", F.explode(offsets))
     partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return blocks.repartition(partitions, "path", "offset")
 

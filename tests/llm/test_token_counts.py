@@ -44,10 +44,19 @@ def test_null_and_repeated_listings(spark, tmp_path):
     np.array([1, SEPARATOR], "<u2").tofile(path)
     rows = [(path, 4, 0), (path, 4, 1), (None, 4, 2), (path, None, 3)]
     files = spark.createDataFrame(rows, "path string, length int, offset int")
-    assert rows_of(count_tokens(files, SEPARATOR)) == [(path, 0, 0, 1, True)]
+    assert rows_of(count_tokens(files, SEPARATOR)) == [(f"file:{path}", 0, 0, 1, True)]
     assert rows_of(count_tokens(files.limit(0), SEPARATOR)) == []
 
 
+def test_files_behind_a_path_that_only_hadoop_can_resolve(spark, tmp_path):
+    tokens = [1, 2, SEPARATOR, SEPARATOR, *[3] * 20, SEPARATOR, 4]
+    np.array(tokens, "<u2").tofile(tmp_path / "a.bin")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.made-up.link./in", tmp_path.as_uri())
+    files = list_token_files(spark, "viewfs://made-up/in")
+    counts = count_tokens(files.union(files), SEPARATOR, block_tokens=4)
+    assert rows_of(counts) == [("viewfs://made-up/in/a.bin", *row) for row in walk(tokens)]
+
+
 def test_a_torn_file_and_an_impossible_separator_are_refused(spark, tmp_path):
     (tmp_path / "torn.bin").write_bytes(b"abc")
     files = list_token_files(spark, str(tmp_path))
