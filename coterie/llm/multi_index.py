@@ -5,7 +5,7 @@ and a vector's squared distance to a cell is the sum over the halves.
 """
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -85,10 +85,16 @@ class Codebooks(NamedTuple):
 
         It is measured by brute force. In a larger table neighbors are nearer and found sooner.
         """
-        cells, needed = self.cells(units), [1]
-        for query in rng.permutation(len(units))[:_TRIAL_QUERIES]:
-            count = min(k + 1, len(units))
-            nearest = np.argpartition(units @ -units[query], count - 1)[:count]
-            grid = np.add.outer(*map(_distances, np.array_split(units[query], 2), self)).ravel()
-            needed += [np.count_nonzero(grid <= grid[cells[at]]) for at in nearest if at != query]
-        return int(np.quantile(needed, recall, method="higher"))
+        cells, count = self.cells(units), min(k + 1, len(units))
+        trials = rng.permutation(len(units))[:_TRIAL_QUERIES]
+        nearest = (np.argpartition(units @ -units[trial], count - 1)[:count] for trial in trials)
+        wanted = (cells[rows[rows != trial]] for trial, rows in zip(trials, nearest))
+        return self.probes_to_reach(units[trials], wanted, recall)
+
+    def probes_to_reach(self, units: np.ndarray, wanted: Iterable[np.ndarray], share: float) -> int:
+        """How long the traversals from ``units`` must be to reach a share of their wanted cells."""
+        needed = []
+        for unit, cells in zip(units, wanted):
+            grid = np.add.outer(*map(_distances, np.array_split(unit, 2), self)).ravel()
+            needed += [np.count_nonzero(grid <= grid[cell]) for cell in cells]
+        return int(np.quantile(needed or [1], share, method="higher"))

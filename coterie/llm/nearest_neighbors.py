@@ -7,6 +7,7 @@ that hold them. There, in blocks, the entries of just those cells are ranked by
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import islice
 from typing import NamedTuple
 
@@ -54,21 +55,25 @@ def build_index(
     k: int = 10,
     recall: float = 0.98,
     sample_rows: int = 20_000,
-    cell_rows: int = 16,
+    cell_rows: int = 4,
     max_centroids: int = 1_024,
     shard_rows: int = 4_096,
     seed: int = 0,
 ) -> MultiIndex:
-    """Index every usable row of ``vectors(id long, vector)`` that has the most common length.
+    """Index every usable row of ``vectors(id long, vector)``. Mixed lengths are refused.
 
     The codebooks are fitted on a hashed sample of at most ``sample_rows`` rows, with enough
     centroids per half (up to ``max_centroids``) for about ``cell_rows`` rows per cell. The same
-    sample tells how many cells must be visited to find ``recall`` of the ``k`` nearest.
+    sample tells how many cells must be visited to find ``recall`` of the ``k`` nearest. That is
+    more than the whole table needs; see :func:`calibrate`.
     """
-    usable = snapshot(usable_vectors(vectors))
-    lengths = usable.frame.groupBy(F.size("vector").alias("length")).count()
-    dimension, rows = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-    members = usable.frame.where(F.size("vector") == dimension)
+    length = F.size("vector")
+    usable = snapshot(usable_vectors(vectors), shortest=F.min(length), longest=F.max(length))
+    members, rows = usable.frame, usable.rows
+    if usable.metrics["shortest"] != usable.metrics["longest"]:
+        usable.release()
+        lengths = "{shortest} to {longest}".format(**usable.metrics)
+        raise ValueError(f"vectors have {lengths} components; use nearest_neighbors")
 
     codebooks, probes = Codebooks(np.zeros((1, 0)), np.zeros((1, 0))), 1
     if rows:
@@ -98,6 +103,64 @@ def build_index(
     return MultiIndex(entries, CellLayout(codebooks, starts, sizes, shard_rows), probes)
 
 
+def calibrate(
+    index: MultiIndex,
+    queries: DataFrame,
+    k: int = 10,
+    recall: float = 0.94,
+    skip_own_id: bool = False,
+    sample_rows: int = 500,
+) -> MultiIndex:
+    """The index with the fewest probes that find ``recall`` of the ``k`` nearest of such queries.
+
+    One scan of the whole index finds the true neighbors of at most ``sample_rows`` of them. Those
+    lie nearer the larger the table is, so the share of it that a search reads falls as it grows.
+    """
+    codebooks = index.layout.codebooks
+    asked = usable_vectors(queries).where(F.size("vector") == codebooks.dimension)
+    sample = bounded_sample(asked, asked.count(), sample_rows, "id", "vector").toArrow()
+    if not sample:
+        return index
+    trial_ids, trials = sample["id"].to_numpy(), unit_vectors(lists_as_rows(sample["vector"]))
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cosines = trials @ unit_vectors(lists_as_rows(batch["vector"])).T
+            if skip_own_id:
+                cosines[trial_ids[:, None] == batch["id"].to_numpy()] = -np.inf
+            depth = min(k, len(batch))
+            rows = np.argpartition(cosines, -depth, axis=1)[:, -depth:].ravel()
+            trial = np.repeat(np.arange(len(trials)), depth)
+            scores = cosines[trial, rows]
+            found = {"trial": trial, "cell": batch["cell"].take(rows), "score": scores}
+            yield pa.record_batch(found).filter(scores > -np.inf)
+
+    entries = index.entries.select("id", "vector", "cell")
+    found = entries.mapInArrow(nearest, "trial long, cell long, score double")
+    rank = F.row_number().over(Window.partitionBy("trial").orderBy(F.desc("score"), "cell"))
+    truth = found.withColumn("rank", rank).where(F.col("rank") <= k).toArrow()
+    trial, cells = truth["trial"].to_numpy(), truth["cell"].to_numpy()
+    wanted = (cells[trial == number] for number in range(len(trials)))
+    return index._replace(probes=codebooks.probes_to_reach(trials, wanted, recall))
+
+
+def nearest_neighbors(
+    vectors: DataFrame, queries: DataFrame, k: int = 10, skip_own_id: bool = False
+) -> DataFrame:
+    """Index, :func:`calibrate` and :func:`search`, once for each length that the queries have.
+
+    Vectors of different lengths have no cosine, so they are never each other's neighbors.
+    """
+    lengths = usable_vectors(queries).agg(F.collect_set(F.size("vector"))).first()[0]
+
+    def among(length: int) -> DataFrame:
+        index = build_index(vectors.where(F.size("vector") == length), k)
+        index = calibrate(index, queries, k, skip_own_id=skip_own_id)
+        return search(index, queries, k, skip_own_id)
+
+    return reduce(DataFrame.union, map(among, sorted(lengths) or [0]))
+
+
 def search(
     index: MultiIndex,
     queries: DataFrame,

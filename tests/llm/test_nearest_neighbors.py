@@ -1,11 +1,18 @@
 from collections import defaultdict
+from itertools import islice
 
 import numpy as np
 import pytest
 
 from coterie.llm import queries
 from coterie.llm.multi_index import Codebooks, unit_vectors
-from coterie.llm.nearest_neighbors import build_index, measure_recall, search
+from coterie.llm.nearest_neighbors import (
+    build_index,
+    calibrate,
+    measure_recall,
+    nearest_neighbors,
+    search,
+)
 from tests.helpers import read_rows
 from tests.llm import brute_force
 
@@ -79,13 +86,36 @@ def test_a_crowded_cell_spans_shards_and_ties_go_to_the_smaller_id(spark):
 
 def test_unusable_vectors_take_no_part(spark):
     usable = [(1, [1.0, 0.0]), (2, [1e200, 1e200]), (2, [1e200, 1e200]), (3, [-1e-200, 0.0])]
-    broken = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0]]
+    broken = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     table = vector_frame(spark, [*usable, (None, [1.0, 1.0]), *enumerate(broken, 10)])
     hits = hits_by_query(search(build_index(table), table, 5, skip_own_id=True))
     assert hits.keys() == {1, 2, 3}
     assert hits[1] == [(2, pytest.approx(0.5**0.5)), (3, -1.0)]
 
 
+def test_each_length_is_searched_on_its_own(spark):
+    longer = [(0, [1.0, 0.0, 0.0]), (1, [1.0, 1.0, 0.0])]
+    table = vector_frame(spark, [*longer, (2, [1.0, 0.0]), (3, [1.0, 2.0]), (4, [0.0, 1.0])])
+    hits = hits_by_query(nearest_neighbors(table, table.where("id IN (0, 2)"), skip_own_id=True))
+    assert {n: list(dict(pairs)) for n, pairs in hits.items()} == {0: [1], 2: [3, 4]}
+    with pytest.raises(ValueError, match="2 to 3 components"):
+        build_index(table)
+
+
+def test_the_share_of_rows_read_falls_as_the_table_grows(spark):
+    points, shares = np.random.default_rng(4).normal(size=(16_000, 16)), []
+    for size in (1_000, 4_000, 16_000):
+        table = vector_frame(spark, enumerate(points[:size].tolist()))
+        asked, units = table.where("id % 25 = 0"), unit_vectors(points[:size])
+        index = calibrate(build_index(table, k=5), asked, 5, skip_own_id=True, sample_rows=300)
+        hits = hits_by_query(search(index, asked, 5, skip_own_id=True))
+        true = {n: np.argsort(units @ -units[n])[1:6] for n in range(0, size, 25)}
+        assert np.mean([other in dict(hits[n]) for n in true for other in true[n]]) >= 0.9
+        walks = (islice(index.layout.codebooks.traverse(units[n]), index.probes) for n in true)
+        shares.append(np.mean([index.layout.sizes[list(walk)].sum() for walk in walks]) / size)
+    assert shares[2] < 0.7 * shares[1] and shares[1] < 0.7 * shares[0]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [2.0])]])
 def test_no_candidates_give_no_rows(spark, rows):
     table = vector_frame(spark, rows).selectExpr("*", "1 AS cell", "2 AS shard", "3 AS score")
