@@ -23,11 +23,12 @@ def source_sizes(documents: DataFrame, size: Column | None = None) -> DataFrame:
 
 
 def repetition_rates(sources: DataFrame, budget: float = 1.0, max_rate: float = 3.0) -> DataFrame:
-    """Add ``target`` and ``rate`` to ``sources(source, source_size, weight)``, one row per source.
+    """Add ``target``, ``rate`` and ``draw`` to distinct ``sources(source, source_size, weight)``.
 
     The sources share ``budget`` times their total size by weight. A target stops at ``max_rate``
     times its source's size, and the others share the excess, as far as they can take it. A source
-    without size, or without a positive weight, gets target and rate 0.
+    without size, or without a positive weight, gets target and rate 0. ``draw`` numbers the set of
+    random choices that the source uses, and is 0.
     """
     if budget < 0 or max_rate < 0:
         raise ValueError(f"budget and max_rate cannot be negative, got {budget} and {max_rate}")
@@ -48,21 +49,56 @@ def repetition_rates(sources: DataFrame, budget: float = 1.0, max_rate: float =
         full_before = full
 
     rate = F.when(size > 0, F.least(F.lit(float(max_rate)), level * weight / size)).otherwise(0.0)
-    return table.frame.withColumns({"target": F.least(ceiling, level * weight), "rate": rate})
+    target = F.least(ceiling, level * weight)
+    return table.frame.withColumns({"target": target, "rate": rate, "draw": F.lit(0)})
+
+
+def with_closest_draws(
+    documents: DataFrame,
+    rates: DataFrame,
+    size: Column | None = None,
+    seed: int = 0,
+    tries: int = 32,
+) -> DataFrame:
+    """``rates`` with the ``draw``, of ``tries``, that brings each source closest to its target.
+
+    Independent choices scatter widely if a source has few or very uneven documents. All draws are
+    totalled in one scan, which shuffles a row per source and task. Mix with the same ``seed``.
+    """
+    size = word_count("text") if size is None else size
+    # A generator keeps Spark from working out the size and the digest again for each draw.
+    facts = F.struct(F.zeroifnull(size).alias("size"), _digest(seed).alias("digest"))
+    rated = _with_rates(documents.select("source", F.inline(F.array(facts))), rates)
+    taken = (F.sum(F.col("size") * _copies(F.col("digest"), F.lit(draw))) for draw in range(tries))
+    totals = rated.groupBy("source", "target").agg(F.array(*taken).alias("taken"))
+    misses = "transform(taken, (amount, draw) -> struct(abs(amount - target) AS miss, draw))"
+    closest = totals.selectExpr("struct(source) AS key", f"array_min({misses}).draw AS draw")
+    return materialize(attach(rates, F.struct("source"), closest).fillna({"draw": 0}))
 
 
 def plan_copies(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
-    """Add the source's ``source_size``, ``target`` and ``rate``, and the document's ``copies``.
+    """Add the source's ``source_size``, ``target``, ``rate`` and ``draw``, and ``copies``.
 
-    A document gets ``floor(rate)`` copies, and one more with the fraction as its chance. The draw
-    is a hash of ``seed``, id and text, so reruns and repeated rows agree. A source that ``rates``
-    lacks gets no copies.
+    A document gets ``floor(rate)`` copies, and one more with the fraction as its chance. The choice
+    is a hash of ``seed``, draw, id and text, so reruns and repeated rows agree. A source that
+    ``rates`` lacks gets no copies. A text of any length is taken whole or not at all, and the added
+    columns replace their namesakes.
     """
-    facts = rates.select(F.struct("source").alias("key"), "source_size", "target", "rate")
+    return _with_rates(documents, rates).withColumn("copies", _copies(_digest(seed), F.col("draw")))
+
+
+def _with_rates(rows: DataFrame, rates: DataFrame) -> DataFrame:
+    facts = rates.select(F.struct("source").alias("key"), "source_size", "target", "rate", "draw")
+    return attach(rows, F.struct("source"), facts)
+
+
+def _digest(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
+
+
+def _copies(digest: Column, draw: Column) -> Column:
     rate = F.zeroifnull("rate")
-    lucky = uniform(F.lit(seed), "doc_id", "text") < rate - F.floor(rate)
-    rated = attach(documents, F.struct("source"), facts)
-    return rated.withColumn("copies", F.floor(rate) + lucky.cast("long"))
+    return F.floor(rate) + (uniform(digest, draw) < rate - F.floor(rate)).cast("long")
 
 
 def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:

@@ -67,5 +67,4 @@ def test_the_mix_of_the_documents_table(spark, medium_dir):
         for row in rows:
             assert (row.source_size, row.target) == (sizes[source], pytest.approx(float(target)))
             assert row.taken in (math.floor(rate) * row.size, math.ceil(rate) * row.size)
-        spread = math.hypot(*(row.size for row in rows)) / 2
-        assert abs(sum(row.taken for row in rows) - target) <= 4 * spread
+        assert abs(sum(row.taken for row in rows) - target) <= 0.15 * target
