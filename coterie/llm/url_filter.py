@@ -23,8 +23,8 @@ _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _TOKEN = "[A-Za-z0-9]+"
 # Every URL has this token; rules without a literal one are filed under it.
 _ANY_TOKEN = ""
-_SUBDOMAINS = r"^(?:[^/?]*\.)?"
-_WILDCARDS = {"*": ".*", "^": r"(?:[^A-Za-z0-9_.%-]|\z)"}
+_SUBDOMAINS = r"(?:[^/?]*?\.)??"
+_SEPARATOR = r"(?:[^A-Za-z0-9_.%-]|\z)"
 _PATTERN_TIER, _SITE_TIER = range(2)
 _RULE_FIELDS = "name string, action string, regex string, tokens array<string>, tier int"
 
@@ -52,7 +52,7 @@ def site_rule(action: str, host: str, path: str = "/") -> UrlRule:
     if not path.startswith("/") or "?" in path:
         raise ValueError(f"a path starts with '/' and has no query, got {path!r}")
     name = host + path
-    return _rule(name, action, _SUBDOMAINS + re.escape(name), f"{name}*", _SITE_TIER)
+    return _rule(name, action, f"^{_SUBDOMAINS}{re.escape(name)}", f"{name}*", _SITE_TIER)
 
 
 def pattern_rule(action: str, pattern: str) -> UrlRule:
@@ -63,8 +63,11 @@ def pattern_rule(action: str, pattern: str) -> UrlRule:
     """
     at_host, at_end = pattern.startswith("||"), pattern.endswith("|")
     body = pattern.removeprefix("||").removesuffix("|")
-    middle = "".join(_WILDCARDS.get(char) or re.escape(char) for char in body)
-    regex = "(?is)" + (_SUBDOMAINS if at_host else "") + middle + (r"\z" if at_end else "")
+    first, *others = (re.escape(part).replace(r"\^", _SEPARATOR) for part in body.split("*"))
+    *leading, last = (_SUBDOMAINS if at_host else ".*?") + first, *(f".*?{part}" for part in others)
+    # The earliest match of a part leaves most room for the rest, so it is never taken back.
+    atomic = "".join(f"(?>{part})" for part in leading)
+    regex = f"(?is)^{atomic}{last}" + (r"\z" if at_end else "")
     outline = ("" if at_host else "*") + body + ("" if at_end else "*")
     return _rule(pattern, action, regex, outline, _PATTERN_TIER)
 
@@ -92,7 +95,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW
     """Add ``host``, ``path``, the deciding ``rule`` and the ``verdict`` on each ``url``.
 
     Site rules come before pattern rules. Among either the longest wins, then a blocking one, then
-    the last by name. Without a fitting rule, as for a null URL, the verdict is ``default``.
+    the last by name. Without a fitting rule, as for a null URL, the verdict is ``default``. A URL
+    of any length is matched whole, in linear time per rule. The columns replace their namesakes.
     """
     spark = pages.sparkSession
     host, path, query = url_parts("url")
