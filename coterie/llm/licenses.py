@@ -33,7 +33,8 @@ def scan_licenses(documents: DataFrame, signatures: Sequence[Signature] = SIGNAT
     happens if it overlaps one of higher priority, or lies within one of equal priority; on the
     very same words the earlier rule stands. ``licenses`` are the sorted labels that stand, and
     ``score`` is their highest priority on a scale from 0 to 1. Null and empty texts have none and
-    score 0. Repeated rows get the same result.
+    score 0. Repeated rows get the same result. A text of any length is scanned whole, once for each
+    rule whose keyword it has. The three columns replace their namesakes.
     """
     if len(signatures) > _MAX_SIGNATURES:
         raise ValueError(f"at most {_MAX_SIGNATURES} signatures can be broadcast")

@@ -1,8 +1,9 @@
 """Ready-made corpus jobs over a data folder, each called as ``job(spark, data_dir)``.
 
 They read ``documents(doc_id, text, lang, source, n_chars)``, ``labels(doc_id, quality)``,
-``embeddings(vec_id, embedding)`` and ``pages(page_id, url)``, and report on every row. Where DuckDB
-SQL can state a result, it stands below the job, without any of the hashing, sketches and indexes.
+``embeddings(vec_id, embedding)``, ``pages(page_id, url)`` and ``benchmark(item_id, text)``, and
+report on every row. Where DuckDB SQL can state a result, it stands below the job, without any of
+the hashing, sketches and indexes.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -10,20 +11,26 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coterie.llm.importance import Features, fit_importance, resample, weigh
+from coterie.llm.languages import fit_language_model, identify_languages
+from coterie.llm.lexical_search import Bm25, index_documents, rank_documents
 from coterie.llm.license_signatures import MENTION
 from coterie.llm.licenses import license_words, scan_licenses
 from coterie.llm.line_frequency import remove_frequent_lines
 from coterie.llm.minhash import MinHash
-from coterie.llm.mixing import plan_copies, repetition_rates, source_sizes
+from coterie.llm.mixing import plan_copies, repetition_rates, source_sizes, with_closest_draws
 from coterie.llm.near_duplicates import near_duplicate_groups
-from coterie.llm.nearest_neighbors import build_index, search
+from coterie.llm.nearest_neighbors import nearest_neighbors
 from coterie.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
 from coterie.llm.repeated_passages import remove_repeated_passages
 from coterie.llm.segmentation import encode
 from coterie.llm.text import SPACE, WORD, word_count, words
 from coterie.llm.text_statistics import SYMBOLS, text_statistics
+from coterie.llm.token_counts import count_tokens
+from coterie.llm.token_files import ByteBpe, write_token_files
 from coterie.llm.url_filter import ALLOW, BLOCK, LOW_VALUE_RULES, filter_urls, site_rule
 from coterie.operators.ordering import with_rank
+from coterie.scratch import new_folder
 from coterie.sources.tables import read_table
 
 MIN_QUALITY = 0.3
@@ -71,7 +78,8 @@ def standard_rates(documents: DataFrame) -> DataFrame:
     """The rates when the sources, by name and with null last, take ``SOURCE_WEIGHTS`` in turn."""
     ranked = with_rank(source_sizes(documents), "rank", [F.asc_nulls_last("source")])
     weight = F.lit(list(SOURCE_WEIGHTS))[F.col("rank") % len(SOURCE_WEIGHTS)]
-    return repetition_rates(ranked.withColumn("weight", weight), budget=1.0, max_rate=3.0)
+    rates = repetition_rates(ranked.withColumn("weight", weight), budget=1.0, max_rate=3.0)
+    return with_closest_draws(documents, rates)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +179,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other embeddings of each one whose id is divisible by 50."""
     embeddings = read_table(spark, data_dir, "embeddings")
     vectors = embeddings.selectExpr("vec_id AS id", "embedding AS vector")
-    found = search(build_index(vectors, k=5), vectors.where("id % 50 = 0"), k=5, skip_own_id=True)
+    found = nearest_neighbors(vectors, vectors.where("id % 50 = 0"), k=5, skip_own_id=True)
     return found.withColumnRenamed("id", "vec_id")
 
 
@@ -229,7 +237,7 @@ by_site AS (
 by_pattern AS (
     SELECT page_id, arg_max(name, (length(name), name)) AS pattern
     FROM addresses ANTI JOIN by_site USING (page_id)
-    JOIN patterns ON regexp_matches(host || path || query, regex)
+    JOIN patterns ON regexp_matches(host || path || query, replace(regex, '(?>', '(?:'))
     GROUP BY page_id)
 SELECT page_id, host, path, rule,
        coalesce(action, if(pattern IS NULL, '{ALLOW}', '{BLOCK}')) AS verdict, pattern
@@ -237,6 +245,17 @@ FROM addresses LEFT JOIN by_site USING (page_id) LEFT JOIN by_pattern USING (pag
 """
 
 
+def document_token_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Export the documents as flat token files, and count each one's tokens in what was written."""
+    documents, tokenizer = read_table(spark, data_dir, "documents"), ByteBpe.read()
+    manifest = write_token_files(documents, output or new_folder(spark, "tokens"), tokenizer)
+    counts = count_tokens(manifest.select("path", "length"), tokenizer.separator, tokenizer.dtype)
+    matched = counts.join(manifest, ["path", "number"], "full")
+    return matched.select("doc_id", "n_tokens", "terminated")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document."""
     documents = read_table(spark, data_dir, "documents")
@@ -277,3 +296,54 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         listing(F.concat(base["label"], "licenses")).alias("labels"),
         "score",
     )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's language and spans, learned from all but a held-out quarter of the ids."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labelled = identify_languages(documents, fit_language_model(documents.where(~held_out)))
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents so that their words resemble those of the benchmark."""
+    documents = read_table(spark, data_dir, "documents")
+    benchmark = read_table(spark, data_dir, "benchmark")
+    model = fit_importance(documents, benchmark, Features(max_words=1, buckets=10_000))
+    weighed = weigh(documents, model).select("doc_id", "n_words", "n_features", "weight")
+    return resample(weighed, percent=10, min_words=20, seed=2024).drop("n_words")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, where any leak of it would be."""
+    index = index_documents(read_table(spark, data_dir, "documents"))
+    items = read_table(spark, data_dir, "benchmark").selectExpr("item_id AS query_id", "text")
+    ranked = rank_documents(index, items, k=50, scoring=Bm25(k1_tenths=20, b_percent=50))
+    return ranked.withColumnRenamed("query_id", "item_id")
+
+
+_TERMS_SQL = rf"""
+unnest(regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'),
+                          '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'))"""
+
+BENCHMARK_MATCHES_SQL = f"""
+WITH postings AS (
+    SELECT doc_id, term, count(*) AS tf
+    FROM (SELECT doc_id, {_TERMS_SQL} AS term FROM documents) GROUP BY doc_id, term),
+lengths AS (
+    SELECT doc_id, 50 + 50 * sum(tf) * count(*) OVER () // sum(sum(tf)) OVER () AS m
+    FROM postings GROUP BY doc_id),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2)
+                                 / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings GROUP BY term),
+asked AS (SELECT DISTINCT item_id, {_TERMS_SQL} AS term FROM benchmark),
+scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 20 * m)))::BIGINT AS score
+    FROM asked JOIN weights USING (term) JOIN postings USING (term) JOIN lengths USING (doc_id)
+    GROUP BY item_id, doc_id)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""

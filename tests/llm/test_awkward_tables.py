@@ -5,6 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from coterie.llm.importance import Features, fit_importance, resample, weigh
+from coterie.llm.languages import fit_language_model, identify_languages
 from coterie.llm.licenses import scan_licenses
 from coterie.llm.line_frequency import remove_frequent_lines
 from coterie.llm.mixing import plan_copies
@@ -31,13 +33,21 @@ OPERATORS = {
     "passages": (remove_repeated_passages, ["spans", "n_removed", "clean_text"]),
     "mixing": (
         lambda docs: plan_copies(docs, standard_rates(docs)),
-        ["source_size", "target", "rate", "copies"],
+        ["source_size", "target", "rate", "draw", "copies"],
     ),
     "pieces": (
         lambda docs: decode(encode(docs)),
         ["ids", "score", "alternatives", "round_trip", "decoded"],
     ),
     "licenses": (scan_licenses, ["detections", "licenses", "score"]),
+    "languages": (
+        lambda docs: identify_languages(docs, fit_language_model(docs)),
+        ["lang_pred", "score", "spans"],
+    ),
+    "resampling": (
+        lambda docs: resample(weigh(docs, fit_importance(docs, docs, Features())), 50),
+        ["n_words", "n_features", "weight", "score", "rank"],
+    ),
 }
 BYSTANDERS = ["key", "id", "words", "label", "host", "line", "start", "weight", "count", "_", "a b"]
 
@@ -52,7 +62,7 @@ def test_every_row_and_column_passes_through(spark, name):
     assert sorted(result.columns) == sorted(docs.columns)
     found = result.collect()
     assert Counter((row.doc_id, row.text, row.source) for row in found) == Counter(rows)
-    assert all(row[column] == "old" for row in found for column in BYSTANDERS)
+    assert all(row[column] == "old" for row in found for column in {*BYSTANDERS} - {*added})
     assert all(row[column] != "old" for row in found for column in added)
 
 
