@@ -8,6 +8,7 @@ labelling is one scan. Scores are whole hundredths of a nat.
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from coterie.llm.arrays import lists_of, offsets_of, owners_of, portions, ranges
 from coterie.llm.rows import unused_name
-from coterie.llm.scripts import SCRIPTS, ScriptWords, script_words
+from coterie.llm.scripts import SCRIPTS, Alphabet, ScriptWords, script_words, unicode_alphabet
 from coterie.llm.switching import best_runs
 from coterie.llm.text import text_portions
 from coterie.scratch import materialize, temporary_tables
@@ -49,6 +50,7 @@ class LanguageModel(NamedTuple):
     languages: list[str]
     log_shares: np.ndarray
     written_in: np.ndarray
+    alphabet: Alphabet
 
 
 def fit_language_model(documents: DataFrame, min_script_share: float = 0.05) -> LanguageModel:
@@ -58,7 +60,9 @@ def fit_language_model(documents: DataFrame, min_script_share: float = 0.05) ->
     than ``MAX_LANGUAGES`` languages are refused, which bounds the model at 64 MB.
     """
     labelled = documents.selectExpr("string(lang)", "text").where("lang IS NOT NULL")
-    per_task = labelled.mapInArrow(_count_features, "lang string, feature long, n long")
+    alphabet = unicode_alphabet()
+    count = partial(_count_features, alphabet=alphabet)
+    per_task = labelled.mapInArrow(count, "lang string, feature long, n long")
     with temporary_tables():
         summed = materialize(per_task.groupBy("lang", "feature").agg(F.sum("n").alias("n")))
         if (found := summed.select("lang").distinct().count()) > MAX_LANGUAGES:
@@ -74,7 +78,8 @@ def fit_language_model(documents: DataFrame, min_script_share: float = 0.05) ->
     # Every letter lies in runs of each length, which would otherwise all count as new evidence.
     log_shares = 100 / LONGEST_RUN * np.log((1 - _SMOOTHING) * runs + _SMOOTHING / _BUCKETS)
     written_in = (scripts > 0) & (scripts >= min_script_share)
-    return LanguageModel(table["lang"].to_pylist(), log_shares.round().astype(np.int16), written_in)
+    languages = table["lang"].to_pylist()
+    return LanguageModel(languages, log_shares.round().astype(np.int16), written_in, alphabet)
 
 
 def identify_languages(
@@ -112,7 +117,7 @@ def label_texts(model: LanguageModel, texts: pa.Array, penalty: int) -> pa.Struc
     """The verdicts on a portion of texts."""
     if not model.languages:
         return pa.array([(UNDETERMINED, 0.0, [])] * len(texts), _VERDICT)
-    words = script_words(texts.fill_null("").to_pylist())
+    words = script_words(texts, model.alphabet)
     scores = word_scores(model, words)[words.numbers]
     firsts, stops, labels = best_runs(scores, words.counts, penalty)
     span_offsets = np.searchsorted(firsts, offsets_of(words.counts))
@@ -174,7 +179,9 @@ def _runs(letters: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray,
         yield hashes >> np.uint32(32 - BUCKET_BITS), sizes + 1
 
 
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_features(
+    batches: Iterator[pa.RecordBatch], alphabet: Alphabet
+) -> Iterator[pa.RecordBatch]:
     totals = defaultdict(lambda: np.zeros(_FEATURES))
 
     def flush() -> Iterator[pa.RecordBatch]:
@@ -192,7 +199,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             runs, scripts = np.split(totals[lang], [_BUCKETS])
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
             for part in text_portions(texts):
-                words = script_words(texts[part].fill_null("").to_pylist())
+                words = script_words(texts[part], alphabet)
                 uses = np.bincount(words.numbers).astype(float)
                 scripts += np.bincount(words.scripts, uses, len(SCRIPTS))
                 for buckets, counts in _runs(words.letters, words.sizes):

@@ -1,8 +1,6 @@
 """Writing systems by code-point range, and words as runs of letters in one of them."""
 
 import unicodedata
-from collections.abc import Sequence
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -69,9 +67,15 @@ class ScriptWords(NamedTuple):
     letters: np.ndarray
 
 
-@cache
-def _character_tables() -> tuple[np.ndarray, np.ndarray]:
-    """Each code point's script, and its lower-case form."""
+class Alphabet(NamedTuple):
+    """Each code point's script and lower-case form. Tasks get it ready-made, about 1 MB."""
+
+    script_of: np.ndarray
+    lower_case: np.ndarray
+
+
+def unicode_alphabet() -> Alphabet:
+    """The alphabet by this interpreter's version of Unicode."""
     characters = list(map(chr, range(_LETTER_PLANES_END)))
     kinds = np.array(list(map(unicodedata.category, characters)), "U1")
     scripts = np.full(len(characters), SCRIPTS.index("other"), np.uint8)
@@ -80,12 +84,13 @@ def _character_tables() -> tuple[np.ndarray, np.ndarray]:
             scripts[first : last + 1] = SCRIPTS.index(name)
     scripts[kinds != "L"] = 0
     scripts[kinds == "M"] = _COMBINING
-    return scripts, np.array([ord(character.lower()[0]) for character in characters], np.uint32)
+    return Alphabet(scripts, np.array([ord(each.lower()[0]) for each in characters], np.uint32))
 
 
-def script_words(texts: Sequence[str]) -> ScriptWords:
+def script_words(texts: pa.Array, alphabet: Alphabet) -> ScriptWords:
     """Split a portion of texts. A combining mark belongs to whatever precedes it."""
-    script_of, lower_case = _character_tables()
+    script_of, lower_case = alphabet
+    texts = texts.fill_null("").to_pylist()
     points = np.frombuffer(" ".join(["", *texts, ""]).encode("utf-32-le"), "<u4")
     text_starts = 1 + offsets_of([len(text) + 1 for text in texts])
     scripts = script_of.take(points, mode="clip")
