@@ -154,9 +154,10 @@ def nearest_neighbors(
     lengths = usable_vectors(queries).agg(F.collect_set(F.size("vector"))).first()[0]
 
     def among(length: int) -> DataFrame:
-        index = build_index(vectors.where(F.size("vector") == length), k)
-        index = calibrate(index, queries, k, skip_own_id=skip_own_id)
-        return search(index, queries, k, skip_own_id)
+        with temporary_tables() as keep:
+            index = build_index(vectors.where(F.size("vector") == length), k)
+            index = calibrate(index, queries, k, skip_own_id=skip_own_id)
+            return keep(search(index, queries, k, skip_own_id))
 
     return reduce(DataFrame.union, map(among, sorted(lengths) or [0]))
 

@@ -30,7 +30,7 @@ from coterie.llm.token_counts import count_tokens
 from coterie.llm.token_files import ByteBpe, write_token_files
 from coterie.llm.url_filter import ALLOW, BLOCK, LOW_VALUE_RULES, filter_urls, site_rule
 from coterie.operators.ordering import with_rank
-from coterie.scratch import new_folder
+from coterie.scratch import new_folder, temporary_tables
 from coterie.sources.tables import read_table
 
 MIN_QUALITY = 0.3
@@ -76,10 +76,11 @@ def learn_quality(documents: DataFrame, data_dir: str) -> QualityModel:
 
 def standard_rates(documents: DataFrame) -> DataFrame:
     """The rates when the sources, by name and with null last, take ``SOURCE_WEIGHTS`` in turn."""
-    ranked = with_rank(source_sizes(documents), "rank", [F.asc_nulls_last("source")])
     weight = F.lit(list(SOURCE_WEIGHTS))[F.col("rank") % len(SOURCE_WEIGHTS)]
-    rates = repetition_rates(ranked.withColumn("weight", weight), budget=1.0, max_rate=3.0)
-    return with_closest_draws(documents, rates)
+    with temporary_tables() as keep:
+        ranked = with_rank(source_sizes(documents), "rank", [F.asc_nulls_last("source")])
+        rates = repetition_rates(ranked.withColumn("weight", weight), budget=1.0, max_rate=3.0)
+        return keep(with_closest_draws(documents, rates))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
