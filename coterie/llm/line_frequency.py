@@ -55,7 +55,8 @@ def remove_frequent_lines(
 
     Adds ``removed_lines`` (their numbers, from 0), ``n_removed_words``, ``depleted`` and
     ``clean_text``. Lines without words always stay. Null hosts count as one host, repeated rows as
-    one document, and a null text stays null and is not depleted.
+    one document, and a null text stays null and is not depleted. A text or line of any length is
+    judged whole, and the added columns replace their namesakes.
     """
     key = F.struct("doc_id", F.xxhash64(host, F.isnull(host), "text").alias("digest"))
     hosted = documents.select(key.alias("key"), F.xxhash64(host).alias("host"), "text")

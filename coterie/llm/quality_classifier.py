@@ -142,7 +142,8 @@ def assess(model: QualityModel, text: Column | str = "text") -> Column:
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``attention``, the passages' weights in reading order.
 
-    Every row gets a score from its whole text. Null and empty texts share one score.
+    Every row gets a score from its whole text. Null and empty texts share one score, and so do
+    repeated rows. The two columns replace their namesakes.
     """
     name = unused_name(documents)
     fields = {field: F.col(name)[field] for field in ("score", "attention")}

@@ -131,3 +131,37 @@ def segmentations(text, scores):
         if text[:cut] in scores
         for score, rest in segmentations(text[cut:], scores)
     ]
+
+
+def fits_pattern(pattern, address):
+    """Match an ad-block pattern by following every position that it can have reached."""
+    pattern, address = lower_ascii(pattern), lower_ascii(address)
+    places = set(range(len(address) + 1))
+    if pattern.startswith("||"):
+        host = re.split("[/?]", address)[0]
+        places = {0, *(at + 1 for at, char in enumerate(host) if char == ".")}
+    for wanted in pattern.removeprefix("||").removesuffix("|"):
+        ahead = {at + 1: address[at] for at in places if at < len(address)}
+        if wanted == "*":
+            places = places and set(range(min(places), len(address) + 1))
+        elif wanted == "^":
+            plain = {at for at, char in ahead.items() if re.match("[a-z0-9_.%-]", char)}
+            places = (ahead.keys() - plain) | (places & {len(address)})
+        else:
+            places = {at for at, char in ahead.items() if char == wanted}
+    return len(address) in places if pattern.endswith("|") else bool(places)
+
+
+def depleted_documents(rows):
+    """The ids of ``(doc_id, text, host)`` that the default line limits leave too little of."""
+
+    def lines(text):
+        return [" ".join(split(re.sub("[0-9]+", "0", line))) for line in text.lower().split("\n")]
+
+    hosted = Counter(host for *_, host in rows)
+    holders = Counter((host, line) for _, text, host in rows for line in set(lines(text or "")))
+    frequent = {key for key, n in holders.items() if n > 50 or n >= 5 and 10 * n > hosted[key[0]]}
+    for doc_id, text, host in rows:
+        lost = sum(len(split(line)) for line in lines(text or "") if (host, line) in frequent)
+        if lost and len(split(text)) - lost < max(10, 0.3 * len(split(text))):
+            yield doc_id

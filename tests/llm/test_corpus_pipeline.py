@@ -7,7 +7,7 @@ import corpus_pipeline
 from coterie.llm.segmentation import decode
 from coterie.scratch import materialize
 from coterie.sources.tables import read_table
-from tests.helpers import read_rows, rows_of
+from tests.helpers import frame, read_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, prose, split
 
@@ -37,12 +37,26 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, medium_dir):
     assert rows_of(decode(encoded), "doc_id", "decoded") == outputs[3]
 
 
+LONG = prose(60_000, 2)
+ODD_ROWS = [*enumerate(ODD_TEXTS), (None, prose(80, 0)), *[(7, prose(80, 1))] * 2, (8, LONG)]
+ODD_ROWS += [(9, f"{LONG} and more")]
+# The folder has no labels for these rows, and there is one source, which stays as it is.
+LEFT_BY_STAGE = {
+    "near_dedup": ODD_ROWS[:8] + [(8, LONG)],
+    "substring_dedup": ODD_ROWS[:7] + [(9, "and more")],
+}
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
-def test_a_stage_copes_with_odd_rows_and_with_none(spark, sample_dir, name, stage):
-    rows = [*enumerate(ODD_TEXTS), (None, prose(80, 0), None), (7, prose(80, 1)), (7, prose(80, 1))]
-    clashing = ["score", "kept", "clean_text", "copy", "rate", "ids", "key"]
+def test_a_stage_copes_with_odd_rows_and_with_none(spark, tmp_path, name, stage):
+    frame(spark, [(-1, 0)], "doc_id", "quality").write.parquet(str(tmp_path / "labels.parquet"))
+    clashing = ["score", "kept", "clean_text", "copy", "rate", "draw", "ids", "key"]
     extras = dict.fromkeys(clashing, F.lit("x"))
-    for docs in (documents(spark, rows), documents(spark, [])):
-        result = stage(spark, docs.withColumns(extras), sample_dir)
-        assert {row.doc_id for row in result.collect()} <= {row.doc_id for row in docs.collect()}
-        assert result.columns == docs.columns or name == corpus_pipeline.STAGES[-1][0]
+    for rows, left in ((ODD_ROWS, LEFT_BY_STAGE.get(name, ODD_ROWS)), ([], [])):
+        docs = documents(spark, [(*row, None) for row in rows])
+        result = stage(spark, docs.withColumns(extras), str(tmp_path))
+        if name == corpus_pipeline.STAGES[-1][0]:
+            result = decode(result).withColumnRenamed("decoded", "text")
+        else:
+            assert result.columns == docs.columns
+        assert Counter((row.doc_id, row.text) for row in result.collect()) == Counter(left)

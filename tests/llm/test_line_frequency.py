@@ -50,11 +50,15 @@ def test_statistics_match_brute_force(spark):
         assert tuple(found[n].counts) == brute_force.text_statistics(text)
 
 
-def test_verdicts_on_the_documents_table(spark, medium_dir):
-    found = by_id(queries.quality_rule_verdicts(spark, medium_dir))
-    for doc_id, text in read_rows(medium_dir, "documents", "doc_id", "text"):
+def test_verdicts_on_the_documents_table_with_added_boilerplate(spark, medium_dir, tmp_path):
+    rows = read_rows(medium_dir, "documents", "doc_id", "text", "source")
+    rows += [(-n, f"{prose(n, n)}\nPage {n}: {prose(60, 0)}", "forum") for n in range(1, 50)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(queries.quality_rule_verdicts(spark, str(tmp_path)))
+    depleted = set(brute_force.depleted_documents(rows))
+    for doc_id, text, _ in rows:
         row, counts = found[doc_id], brute_force.text_statistics(text)
         assert tuple(row[1:6]) == counts
         assert row.base_failed == (counts[0] < 20 or 100 * counts[4] > 30 * counts[0])
-        assert row.kept != row.base_failed or (not row.kept and row.n_removed_lines > 0)
-    assert any(row.n_removed_lines for row in found.values())
+        assert row.kept == (not row.base_failed and doc_id not in depleted)
+    assert [n for n in range(1, 50) if not found[-n].kept] == list(range(1, 27))

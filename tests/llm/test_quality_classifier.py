@@ -1,14 +1,17 @@
+import math
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from coterie.llm import queries
 from coterie.llm.attention import GatedAttention
 from coterie.llm.quality_classifier import fit_quality_model, passage_features, score_quality
 from tests.helpers import frame, read_rows
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, prose_words
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, prose_words, split
 
 
 def spoiled(passages, place, seed):
@@ -31,6 +34,53 @@ def model(training):
     return fit_quality_model(*training, passage_words=20)
 
 
+def plain_features(words, passage_words):
+    def shares(kinds, width):
+        counts = Counter(kinds)
+        return [math.sqrt(counts[kind] / max(1, counts.total())) for kind in range(width)]
+
+    encoded, triples = [word.encode() for word in words], list(zip(words, words[1:], words[2:]))
+    return [
+        *shares((byte if byte < 128 else 120 + byte // 16 for byte in b"".join(encoded)), 136),
+        *shares((xxhash.xxh3_64_intdigest(word) % 128 for word in encoded), 128),
+        *shares((min(len(word), 16) - 1 for word in encoded), 16),
+        *((1 + len(set(items))) / (1 + len(items)) for items in (words, triples)),
+        math.sqrt(len(words) / passage_words),
+    ]
+
+
+def plain_assessment(model, text):
+    """The score and the attention of one text, passage by passage and weight by weight."""
+
+    def dot(values, weights):
+        return sum(value * weight for value, weight in zip(values, weights, strict=True))
+
+    def sigmoid(value):
+        return 1 / (1 + math.exp(-value))
+
+    net, words = model.network, split(text)
+    passages = [[] for _ in range(max(1, math.ceil(len(words) / model.passage_words)))]
+    for at, word in enumerate(words):
+        passages[at * len(passages) // len(words)].append(word)
+    votes, odds = [], []
+    for passage in passages:
+        features = plain_features(passage, model.passage_words)
+        code = [math.tanh(dot(features, w) + b) for w, b in zip(net.encoder.T, net.encoder_bias)]
+        units = zip(net.content.T, net.gate.T)
+        gated = [math.tanh(dot(code, unit)) * sigmoid(dot(code, gate)) for unit, gate in units]
+        odds.append(math.exp(dot(gated, net.attention)))
+        votes.append(dot(code, net.output))
+    attention = [each / sum(odds) for each in odds]
+    return sigmoid(dot(votes, attention) + net.output_bias[0]), attention
+
+
+def test_scores_and_attention_equal_those_of_plain_loops(spark, model):
+    texts = [*ODD_TEXTS, "a b c " * 15, prose(20, 0), prose(21, 0), spoiled(9, 4, 1), prose(999, 2)]
+    for row in score_quality(documents(spark, enumerate(texts)), model).collect():
+        score, attention = plain_assessment(model, row.text)
+        assert (row.score, row.attention) == (pytest.approx(score), pytest.approx(attention))
+
+
 def test_gradient_matches_finite_differences():
     rng = np.random.default_rng(0)
     shapes = [weights.shape for weights in GatedAttention.untrained(5, 3, rng)]
