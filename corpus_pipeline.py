@@ -25,7 +25,8 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, fitted to the folder's ``labels``, rejects.
 
-    Null and empty texts are scored like any other. Without labels, everything stays.
+    Null and empty texts are scored like any other. Without labels, everything stays. Repeated rows
+    all stay or all go, and a very long text is scored from all of its passages.
     """
     scored = score_quality(docs, learn_quality(docs, sf_dir))
     return scored.where(F.col("score") >= MIN_QUALITY).select(*DOCUMENT_COLUMNS)
@@ -34,7 +35,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates, and a repeated row once.
 
-    Texts without words are no duplicates of each other.
+    Texts without words are no duplicates of each other. A very long text is compared by all of its
+    shingles.
     """
     documents = docs.select(*DOCUMENT_COLUMNS)
     return drop_near_duplicates(documents, MinHash(shingle_words=5, percent=80))
@@ -43,7 +45,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every run of 35 words that occurs twice, and drop documents that lose all words.
 
-    Documents that lose nothing, null texts among them, are unchanged.
+    Documents that lose nothing, null texts among them, are unchanged. Repeated rows repeat each
+    other's passages, and a very long text is searched to its end.
     """
     cleaned = remove_repeated_passages(docs.select(*DOCUMENT_COLUMNS), window_words=35)
     untouched = F.col("n_removed") == 0
@@ -54,12 +57,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin each source to its weight. Copies keep their id; null is a source too."""
+    """Repeat or thin each source to its weight. Copies keep their id; null is a source too.
+
+    Repeated rows get equally many copies, and a very long text is taken whole or not at all.
+    """
     return mix_sources(docs, standard_rates(docs)).select(*DOCUMENT_COLUMNS)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The four best segmentations of every row's text. A null text has null ids and 0 tokens."""
+    """The four best segmentations of every row's text. A null text has null ids and 0 tokens.
+
+    Repeated rows stay, with equal ids. A very long text is encoded whole, even without a space.
+    """
     n_tokens = F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_tokens")
     encoded = encode(docs, n_best=4)
     return encoded.select("doc_id", "lang", "source", n_tokens, "ids", "score", "alternatives")
