@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from coterie import adjacency_parts, canonical_labels, filesystem, scratch, symmetrize
-from coterie.learning.links import introduces
+from coterie.learning.links import predict_links
 from coterie.operators.cohesion import triangles
 from coterie.operators.ordering import sort_into_slices, with_next, with_previous, with_sum_before
 from coterie.operators.partition import links_by_community
@@ -100,11 +100,11 @@ def test_vertices_that_know_only_hubs_are_not_paired_up(spark):
     assert twins <= candidate_pairs(arcs, Fraction(7, 10), 3).where("x >= 0").count() < 4 * twins
 
 
-def test_a_hub_introduces_each_neighbor_to_a_few_others(spark):
-    arcs = spark.range(CROWD).selectExpr("-1L AS src", "id AS dst", f"{CROWD} AS src_neighbors")
-    met = introduces(arcs, 32).selectExpr("explode(array(a, b)) AS id").groupBy("id").count()
-    everyone, most = met.agg(F.count("*"), F.max("count")).first()
-    assert everyone == CROWD and most < 3 * 32
+def test_links_are_predicted_around_a_hub_without_pairing_it_up(spark):
+    star = spark.range(CROWD).selectExpr("-1L AS src", "id AS dst")
+    predicted = predict_links(star, spark.range(-1, CROWD).selectExpr("id", "0L AS community"), 3)
+    assert predicted.count() == 3 * CROWD
+    assert rows_of(predicted.where("id = 1"), "place", "candidate") == [(1, 0), (2, 2), (3, 3)]
 
 
 def test_a_hub_is_listed_by_many_tasks_and_reassembles(spark, configure):
