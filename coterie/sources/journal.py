@@ -5,7 +5,7 @@ gets a fresh folder and counts only once Spark has marked it complete, so an int
 ignored and nothing has to be overwritten. A journal has one writer at a time.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -30,13 +30,19 @@ class Journal:
         """The highest complete entry's number, or -1 if there is none."""
         return max(self.entries, default=-1)
 
-    def write(self, number: int, frame: DataFrame, partition_by: Iterable[str] = ()) -> None:
+    def write(
+        self,
+        number: int,
+        frame: DataFrame,
+        partition_by: Iterable[str] = (),
+        options: Mapping[str, object] | None = None,
+    ) -> None:
         """Store ``frame`` as entry ``number``, unless that entry is already complete."""
         if number in self.entries:
             return
         path = f"{self.folder}/entry={number}/attempt={filesystem.unique_name()}"
         writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(path, partitionBy=list(partition_by) or None)
+        writer.options(**options or {}).parquet(path, partitionBy=list(partition_by) or None)
         self.entries[number] = path
         self._written_here.add(number)
 
