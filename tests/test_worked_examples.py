@@ -5,8 +5,8 @@ import math
 import pytest
 from pytest import approx
 
-from coterie import apply_moves, community_parts
-from coterie.operators import comparison, history, profiles
+from coterie import apply_moves, community_parts, merge_candidates
+from coterie.operators import comparison, graph, history, partition, profiles
 from coterie.operators.relabeling import carry_over_labels
 from coterie.plans.absorption import absorb_small
 from coterie.sources.feeds import ASSIGNMENT_CHANGE_SCHEMA
@@ -27,6 +27,39 @@ def trial_frame(spark, **trials):
     return spark.createDataFrame(rows, "trial string, id long, community long")
 
 
+def test_views_of_a_graph_with_a_double_edge_and_a_loop(spark):
+    edges = edge_frame(spark, GRAPHS["multi"])
+    lists = {0: [1, 1], 1: [0, 0, 2], 2: [1, 2, 2, 3], 3: [2]}
+    assert mapping_of(graph.adjacency_lists(edges), "neighbors") == lists
+    details = [(0, 2, 1, 0), (1, 3, 2, 0), (2, 4, 2, 1), (3, 1, 1, 0)]
+    assert rows_of(graph.degree_details(edges)) == details
+    assert rows_of(graph.graph_summary(edges)) == [(4, 5, 10)]
+
+
+def test_links_between_the_communities_of_that_graph(spark):
+    edges, labels = edge_frame(spark, GRAPHS["multi"]), label_frame(spark, {0: 0, 1: 1, 2: 1, 3: 3})
+    contracted = [(0, 1, 2), (1, 0, 2), (1, 1, 4), (1, 3, 1), (3, 1, 1)]
+    assert rows_of(partition.community_graph(edges, labels)) == contracted
+    assert rows_of(merge_candidates(edges, labels)) == [(0, 1, 2), (1, 3, 1)]
+    assert rows_of(partition.vertex_community_links(edges, labels)) == [
+        (0, 0, 2, 1, 2),
+        (1, 1, 3, 0, 2),
+        (1, 1, 3, 1, 1),
+        (2, 1, 4, 1, 3),
+        (2, 1, 4, 3, 1),
+        (3, 3, 1, 1, 1),
+    ]
+
+
+def test_member_lists_nested_and_flat(spark):
+    nested = partition.community_members(label_frame(spark, {10: 7, -2: 7, 9: 7, 7: None, 4: None}))
+    assert rows_of(nested) == [(-2, 3, [-2, 9, 10]), (4, 1, [4]), (7, 1, [7])]
+    lists = [(1, [5, None, 6, 5]), (1, [5]), (2, [6]), (3, []), (4, None)]
+    flat = partition.flatten_communities(spark.createDataFrame(lists, ["community", "members"]))
+    expected = [(5, 1, 3, False), (6, 1, 1, True), (6, 2, 1, True)]
+    assert rows_of(partition.flag_overlaps(flat)) == expected
+
+
 def test_moves_apply_at_once_and_rename(spark):
     moves = label_frame(spark, {0: 3, 3: 0, 4: 3, 5: None, 9: 0}).toDF("id", "to_community")
     expected = [(0, 0, True), (1, 1, False), (2, 1, False), (3, 1, True), (4, 0, False)]
