@@ -5,6 +5,7 @@ import sys
 from pyspark import cloudpickle
 
 from coterie.functions.objective import community_density, community_modularity
+from coterie.operators.bridges import weak_links
 from coterie.operators.components import connected_components
 from coterie.operators.graph import adjacency_lists, degrees, graph_summary, simplify, symmetrize
 from coterie.operators.joins import GroupTooLargeError
@@ -16,6 +17,7 @@ from coterie.operators.moves import (
     move_gains,
     select_moves,
 )
+from coterie.operators.neighborhoods import ego_circles, structural_communities
 from coterie.operators.partition import (
     align_partition,
     canonical_labels,
@@ -27,6 +29,7 @@ from coterie.operators.partition import (
 )
 from coterie.operators.parts import adjacency_parts, community_parts
 from coterie.operators.quality import community_stats, partition_quality
+from coterie.plans.expansion import expand_seeds
 from coterie.plans.many_graphs import detect_per_graph
 from coterie.plans.merging import cut_hierarchy, detect_communities, merge_round
 from coterie.plans.moving import refine_communities
@@ -36,6 +39,7 @@ from coterie.settings import Settings
 from coterie.sources.community_files import read_communities, write_communities
 from coterie.sources.edge_files import read_edge_list, write_edge_list
 from coterie.sources.lines import InvalidLineError
+from coterie.sources.planted import planted_graphs
 
 __all__ = [
     "Detection",
@@ -61,6 +65,8 @@ __all__ = [
     "degrees",
     "detect_communities",
     "detect_per_graph",
+    "ego_circles",
+    "expand_seeds",
     "flatten_communities",
     "graph_summary",
     "merge_candidates",
@@ -69,6 +75,7 @@ __all__ = [
     "move_candidates",
     "move_gains",
     "partition_quality",
+    "planted_graphs",
     "read_communities",
     "read_edge_list",
     "refine_communities",
@@ -76,8 +83,10 @@ __all__ = [
     "select_moves",
     "simplify",
     "singleton_partition",
+    "structural_communities",
     "symmetrize",
     "vertex_community_links",
+    "weak_links",
     "write_communities",
     "write_edge_list",
 ]

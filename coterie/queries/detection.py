@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from coterie.functions.objective import AS_WRITTEN
 from coterie.operators.graph import flag_hubs, without_vertices
+from coterie.operators.partition import flatten_communities
 from coterie.operators.quality import SCORES
 from coterie.plans import jobs, many_graphs, significance
+from coterie.plans.expansion import expand_seeds
 from coterie.plans.louvain import louvain
 from coterie.plans.merging import cut_hierarchy, detect_communities, detect_variants
 from coterie.plans.moving import refine_communities
@@ -197,3 +199,25 @@ def partition_significance(spark: SparkSession, data_dir: str, replicates: int =
     """
     edges = main_graph(spark, data_dir)
     return significance.partition_significance(edges, large_graph_settings(), replicates)
+
+
+def structural_communities(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Group the vertices of edge-list files by shared neighbors; leave bridges and outliers out."""
+    files = unpacked_files(spark, data_dir, "edge_lines")
+    return jobs.cluster_from_files(spark, files, output_folder(spark, output))
+
+
+def expand_seed_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The local community around each known group, with a score for every vertex near it."""
+    seeds = flatten_communities(read_table(spark, data_dir, "member_lists"))
+    return expand_seeds(main_graph(spark, data_dir), seeds)
+
+
+def planted_benchmark_graphs(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Test graphs of rising noise, with the stored communities of ten or more planted in them."""
+    labels, output = stored_labels(spark, data_dir), output_folder(spark, output)
+    return jobs.write_benchmark(labels, output, mixing_pcts=(10, 30, 50), draws=8, min_size=10)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coterie.operators import components, graph, parts
+from coterie.operators import components, graph, neighborhoods, parts
 from coterie.operators.partition import with_sizes
 from coterie.queries.inputs import ARCS_CTE, main_graph, output_folder
 from coterie.sources.edge_files import write_edge_list
@@ -117,3 +117,8 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex's component and its size. No merge or move ever crosses components."""
     found = components.connected_components(main_graph(spark, data_dir))
     return with_sizes(found).toDF("id", "component", "component_size")
+
+
+def ego_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The separate circles among each vertex's neighbors, which one community cannot show."""
+    return neighborhoods.ego_circles(main_graph(spark, data_dir))

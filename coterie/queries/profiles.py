@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coterie.operators import cohesion, components, profiles, sharding
+from coterie.operators import bridges, cohesion, components, profiles, sharding
 from coterie.operators.partition import with_sizes
 from coterie.plans.absorption import absorb_small
 from coterie.queries.inputs import (
@@ -126,6 +126,11 @@ FROM sums LEFT JOIN touches USING (community) GROUP BY community
 """
 
 
+def community_weak_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single edges that alone hold a community together, and the members on either side."""
+    return bridges.weak_links(*partitioned_graph(spark, data_dir))
+
+
 def community_cores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vertex's core number inside its community, to tell the dense core from the fringe."""
     return cohesion.community_cores(*partitioned_graph(spark, data_dir))
