@@ -9,7 +9,8 @@ In degree mode ``"as_written"`` a community's external degree is taken to equal
 degree. That is not modularity in the textbook sense; it exists to reproduce legacy scores.
 
 Every formula accepts Spark columns, NumPy arrays and plain numbers alike, so there is one
-definition wherever it is evaluated. Counts must be passed as floating point values.
+definition wherever it is evaluated. Counts must be passed as floating point values. The constants
+are such too, since Spark's analyzer takes another pass for each level at which it must add a cast.
 """
 
 from functools import reduce
@@ -66,7 +67,7 @@ class Community(NamedTuple):
         """The union with ``other``, to which ``links`` edges lead."""
         return Community(
             self.size + other.size,
-            self.internal_degree + other.internal_degree + 2 * links,
+            self.internal_degree + other.internal_degree + 2.0 * links,
             self.total_degree + other.total_degree,
         )
 
@@ -74,7 +75,7 @@ class Community(NamedTuple):
         """What remains without ``part``, which has ``links`` edges to the remainder."""
         return Community(
             self.size - part.size,
-            self.internal_degree - part.internal_degree - 2 * links,
+            self.internal_degree - part.internal_degree - 2.0 * links,
             self.total_degree - part.total_degree,
         )
 
@@ -151,9 +152,9 @@ class Gain(NamedTuple):
 
 
 def _density_fraction(size: Value, internal_degree: Value) -> tuple[Value, Value]:
-    pairs = size * (size - 1)
+    pairs = size * (size - 1.0)
     denominator = F.greatest(pairs, F.lit(1.0)) if isinstance(pairs, Column) else np.fmax(pairs, 1)
-    return _choose(size > 1, internal_degree, size), denominator
+    return _choose(size > 1.0, internal_degree, size), denominator
 
 
 def community_density(size: Value, internal_degree: Value) -> Value:
@@ -181,14 +182,14 @@ def _density_change(before: list[Community], after: list[Community]) -> Value:
     return (new[0] * old[1] - old[0] * new[1]) / (new[1] * old[1])
 
 
-def _shared_out(spare_density: Value, community_count: Value, vertex_count: Value) -> Value:
-    """The change in regularization when a community goes and leaves the rest ``spare_density``."""
-    return (divide(spare_density, community_count - 1) + divide(1.0, vertex_count)) / 2
+def _shared_out(spare: Value, community_count: Value, vertex_count: Value, gone: Value) -> Value:
+    """The change in regularization when ``gone`` communities leave the rest ``spare`` density."""
+    return (divide(spare, community_count - gone) + divide(gone, vertex_count)) / 2.0
 
 
-def _regularization_with_one_fewer(density_change: Value, totals: Totals) -> Value:
-    spare = totals.mean_density + density_change
-    return _shared_out(spare, totals.community_count, totals.vertex_count)
+def _regularization_change(density_change: Value, totals: Totals, gone: Value) -> Value:
+    spare = gone * totals.mean_density + density_change
+    return _shared_out(spare, totals.community_count, totals.vertex_count, gone)
 
 
 def merge_gain(
@@ -197,9 +198,9 @@ def merge_gain(
     """The predicted effect of uniting two communities that ``links`` edges join."""
     m = totals.edge_count
     expected = a.scored_degree(degree_mode) * b.scored_degree(degree_mode)
-    modularity = (2 * m * links - expected) / (2 * m * m)
+    modularity = (2.0 * m * links - expected) / (2.0 * m * m)
     density = _density_change([a, b], [a.plus(b, links)])
-    regularization = _regularization_with_one_fewer(density, totals)
+    regularization = _regularization_change(density, totals, gone=1.0)
     return Gain(modularity, density, regularization, modularity + regularization)
 
 
@@ -211,8 +212,8 @@ def merge_gain_ceiling(gain: Gain, horizon: Horizon, vertex_count: Value) -> Val
     a corner of the range. Rounding keeps that order, as the corner takes the very same operations.
     """
     spare = horizon.highest_mean_density + gain.delta_density
-    count = _choose(spare > 0, horizon.fewest_communities, horizon.most_communities)
-    return gain.delta_modularity + _shared_out(spare, count, vertex_count)
+    count = _choose(spare > 0.0, horizon.fewest_communities, horizon.most_communities)
+    return gain.delta_modularity + _shared_out(spare, count, vertex_count, gone=1.0)
 
 
 def merge_overestimate(
@@ -235,14 +236,10 @@ def move_gain(
     """The effect of moving ``vertex``, with its self-loops, from ``source`` to ``target``."""
     m, degree = totals.edge_count, vertex.total_degree
     balance = degree * (source.total_degree - target.total_degree - degree)
-    modularity = (2 * m * (links_to - links_from) + balance) / (2 * m * m)
+    modularity = (2.0 * m * (links_to - links_from) + balance) / (2.0 * m * m)
     after = [source.minus(vertex, links_from), target.plus(vertex, links_to)]
     density = _density_change([source, target], after)
-    regularization = _choose(
-        source.size > 1,
-        density / (2 * totals.community_count),
-        _regularization_with_one_fewer(density, totals),
-    )
+    regularization = _regularization_change(density, totals, _choose(source.size > 1.0, 0.0, 1.0))
     return Gain(modularity, density, regularization, modularity + regularization)
 
 

@@ -73,7 +73,7 @@ def partition_pairs(
 
 
 def _sides() -> tuple[Community, Community, Column]:
-    return Community.from_columns("a_"), Community.from_columns("b_"), F.col("links")
+    return Community.from_columns("a_"), Community.from_columns("b_"), F.col("links").cast("double")
 
 
 @built_once
