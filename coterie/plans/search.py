@@ -17,6 +17,9 @@ from coterie.settings import Settings
 
 logger = logging.getLogger(__name__)
 
+# Part of a state folder's name, so that rounds saved in another layout are not misread.
+_STATE_LAYOUT = "v2"
+
 
 def stop_rule(before: Totals, after: Totals, settings: Settings) -> tuple[Value, Value]:
     """Whether a round is kept, which takes any rise in Q, and whether another one follows."""
@@ -51,7 +54,7 @@ def search_folder(
     rows = rows.union(start.selectExpr("id", "community", "false"))
     checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))
     digest = rows.agg(F.md5(F.concat_ws(" ", options, checksum.cast("string")))).first()[0]
-    return f"{state_folder}/{strategy}-{digest}"
+    return f"{state_folder}/{strategy}-{_STATE_LAYOUT}-{digest}"
 
 
 class Progress:
