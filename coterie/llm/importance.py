@@ -91,11 +91,10 @@ def weigh(documents: DataFrame, model: ImportanceModel) -> DataFrame:
     All three are 0 for a null text or one without words, and replace columns of their names. A text
     of any length counts whole, and takes memory in proportion.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    features, gains = model
 
     @F.arrow_udf(", ".join(f"{name} long" for name in _WEIGHED))
     def weights(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        features, gains = shared.value
         for texts in batches:
             for part in text_portions(texts):
                 terms, total, n_features = split_terms(texts[part]), 0, 0

@@ -98,14 +98,13 @@ def identify_languages(
     penalty = round(100 * switch_penalty)
     if not 0 < penalty < -RULED_OUT // 4:
         raise ValueError(f"switch_penalty {switch_penalty} is out of range")
-    shared = documents.sparkSession.sparkContext.broadcast(model)
     portion_bytes = _CELLS_AT_ONCE // max(len(model.languages), 4)
 
     @F.arrow_udf(from_arrow_type(_VERDICT))
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for part in text_portions(texts, portion_bytes):
-                yield label_texts(shared.value, texts[part], penalty)
+                yield label_texts(model, texts[part], penalty)
 
     name = unused_name(documents)
     # The mark stops Spark from labelling again for a filter on the result.

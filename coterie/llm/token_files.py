@@ -63,11 +63,10 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: ByteBpe) ->
     spark = documents.sparkSession
     folder = filesystem.qualified(spark, folder)
     filesystem.make_folder(spark, folder)
-    shared = spark.sparkContext.broadcast(tokenizer)
     separator, dtype = tokenizer.separator, tokenizer.dtype
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = shared.value.encoding().encode_ordinary
+        encode = tokenizer.encoding().encode_ordinary
         path, doc_ids = f"{folder}/{uuid.uuid4().hex}.bin", []
         system, inner_path = locate(path)
         with system.open_output_stream(inner_path) as file:
