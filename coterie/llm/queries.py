@@ -324,14 +324,14 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.withColumnRenamed("query_id", "item_id")
 
 
-_TERMS_SQL = rf"""
+_TERMS = rf"""
 unnest(regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'),
                           '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'))"""
 
 BENCHMARK_MATCHES_SQL = f"""
 WITH postings AS (
     SELECT doc_id, term, count(*) AS tf
-    FROM (SELECT doc_id, {_TERMS_SQL} AS term FROM documents) GROUP BY doc_id, term),
+    FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY doc_id, term),
 lengths AS (
     SELECT doc_id, 50 + 50 * sum(tf) * count(*) OVER () // sum(sum(tf)) OVER () AS m
     FROM postings GROUP BY doc_id),
@@ -339,7 +339,7 @@ weights AS (
     SELECT term, floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2)
                                  / (2 * count(*) + 1)))::BIGINT AS w
     FROM postings GROUP BY term),
-asked AS (SELECT DISTINCT item_id, {_TERMS_SQL} AS term FROM benchmark),
+asked AS (SELECT DISTINCT item_id, {_TERMS} AS term FROM benchmark),
 scores AS (
     SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 20 * m)))::BIGINT AS score
     FROM asked JOIN weights USING (term) JOIN postings USING (term) JOIN lengths USING (doc_id)

@@ -1,10 +1,15 @@
 """Every document operator copes with nulls, repeats, clashing names and empty tables."""
 
+import os
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+import coterie
 from coterie.llm.importance import Features, fit_importance, resample, weigh
 from coterie.llm.languages import fit_language_model, identify_languages
 from coterie.llm.licenses import scan_licenses
@@ -70,3 +75,18 @@ def test_every_row_and_column_passes_through(spark, name):
 def test_an_empty_table_gives_an_empty_result(spark, name):
     operator, added = OPERATORS[name]
     assert operator(documents(spark, [])).select(*added).collect() == []
+
+
+def test_tasks_need_no_installed_copy_of_the_library(sample_dir, tmp_path):
+    program = f"""if True:
+        import sys
+        sys.path.insert(0, {str(Path(coterie.__file__).parents[1])!r})
+        from coterie import build_session
+        from coterie.llm import queries
+
+        spark = build_session("local[2]", {{"spark.checkpoint.dir": {str(tmp_path)!r}}})
+        for job in ("language_predictions", "benchmark_like_sample", "document_token_counts"):
+            assert getattr(queries, job)(spark, {sample_dir!r}).collect()
+    """
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", program], cwd=tmp_path, env=environment, check=True)

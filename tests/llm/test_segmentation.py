@@ -101,7 +101,7 @@ def test_long_words_are_exact_whatever_the_blocks(vocabulary, monkeypatch, block
 
 def test_a_word_of_four_million_letters_takes_under_a_gigabyte():
     program = """if True:
-        import random, resource, string
+        import random, string
         import pyarrow as pa
         from coterie.llm.piece_vocabulary import Vocabulary, read_model
         from coterie.llm.segmentation import segment_texts
@@ -109,7 +109,7 @@ def test_a_word_of_four_million_letters_takes_under_a_gigabyte():
         word = "".join(random.Random(0).choices(string.ascii_lowercase, k=4_000_000))
         [encoded] = segment_texts(Vocabulary(read_model()), pa.array([word]), 4)
         assert encoded["round_trip"].as_py() and len(encoded["alternatives"]) == 3
-        print(resource.getrusage(resource.RUSAGE_SELF).ru_maxrss)
+        print(open("/proc/self/status").read().split("VmHWM:")[1].split()[0])
     """
     peak_kilobytes = int(subprocess.check_output([sys.executable, "-c", program]))
     assert peak_kilobytes < 10**6
