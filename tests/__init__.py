@@ -1,0 +1,4 @@
+import os
+
+# Beside Spark's threads, those of NumPy's linear algebra mostly wait for one another.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")
