@@ -9,6 +9,7 @@ EDGE_SEPARATOR = " "
 MEMBER_SEPARATOR = ", "
 EDGE_LINE = r"\A[+-]?[0-9]++(?: [+-]?[0-9]++)++ *+\z"
 COMMUNITY_LINE = r"\A-?[0-9]++(?:, -?[0-9]++)*+\z"
+MEMBER = r"\A(-?[0-9]++)\n?\z"
 
 
 def _integers(line: Column, grammar: str, separator: str) -> Column:
@@ -28,6 +29,11 @@ def parse_community_line(line: Column) -> Column:
     return _integers(line, COMMUNITY_LINE, MEMBER_SEPARATOR)
 
 
+def parse_member(piece: Column) -> Column:
+    """The id between two separators of a community line, or before its line feed; else null."""
+    return F.regexp_extract(piece, MEMBER, 1).try_cast("bigint")
+
+
 def category(value: Column | str) -> Column:
     """A self-declared category without case or padding spaces; null if nothing is left."""
     return F.nullif(F.lower(F.trim(value)), F.lit(""))

@@ -1,14 +1,19 @@
 """Community text: one community per line, as its members' ids joined by ``", "``."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coterie import filesystem
-from coterie.functions.text import MEMBER_SEPARATOR, parse_community_line
+from coterie.functions.text import MEMBER_SEPARATOR, parse_community_line, parse_member
 from coterie.operators.joins import lookup, split_by_group_size
 from coterie.operators.partition import member_lists
 from coterie.scratch import materialize, temporary_tables
-from coterie.sources.lines import read_lines, screen
+from coterie.sources.lines import name_lines, screen
+
+# The name that the writer gives to a file with a single long line.
+_LONG_LINE_FILE = r"/community_-?[0-9]+\.txt$"
 
 
 def write_communities(assignment: DataFrame, path: str) -> None:
@@ -75,14 +80,55 @@ def read_communities(spark: SparkSession, path: str, quarantine: str | None = No
     """``(id, community, line_count)`` from a community file or a folder of them.
 
     A line's label is its smallest id, and an id on several lines takes the lowest label. Invalid
-    lines go to the table ``quarantine``; without one, they raise ``InvalidLineError``.
+    lines go to the table ``quarantine``; without one, they raise ``InvalidLineError``. Whatever
+    :func:`write_communities` wrote can be read, however long its lines are.
     """
-    lines = read_lines(spark, path).withColumn("members", parse_community_line(F.col("line")))
-    parsed = lines.selectExpr(
+    lines, on_long_lines = split_off_long_lines(spark, path)
+    parsed = lines.withColumn("members", parse_community_line(F.col("line"))).selectExpr(
         "file_name", "members", "if(members IS NULL, line, NULL) AS invalid_line"
     )
     labelled = screen(parsed, quarantine).withColumn("label", F.array_min("members"))
     listed = labelled.select("label", F.explode(F.array_distinct("members")).alias("id"))
+    if on_long_lines:
+        listed = listed.union(on_long_lines)
     return listed.groupBy("id").agg(
         F.min("label").alias("community"), F.count("*").alias("line_count")
     )
+
+
+def split_off_long_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame | None]:
+    """The ordinary ``(file_name, line)``, and ``(label, id)`` for the long lines, if there are any.
+
+    A file named ``community_<id>.txt`` is read with the member separator in place of the line
+    break, so that many tasks share its line and none holds it. If it turns out to be anything but
+    one valid line, it is read like all others. Names thus change the plan, but never the result.
+    """
+    text, file = spark.read.text(path), F.col("_metadata.file_path")
+    if not any(re.search(_LONG_LINE_FILE, name) for name in text.inputFiles()):
+        return name_lines(text, path), None
+    pieces = spark.read.text(path, lineSep=MEMBER_SEPARATOR).where(file.rlike(_LONG_LINE_FILE))
+    pieces = pieces.select("_metadata.*", "value", parse_member(F.col("value")).alias("id"))
+    whole = materialize(_single_lines(pieces))
+    members = lookup(pieces.select("file_path", "id"), whole, "file_path").drop("file_path")
+    # One row per file, of those that Spark has listed here already. The scan will not open them.
+    taken = [name for (name,) in whole.select("file_path").collect()]
+    return name_lines(text.where(~file.isin(taken)), path), members.distinct().select("label", "id")
+
+
+def _single_lines(pieces: DataFrame) -> DataFrame:
+    """``(file_path, label, line)`` for the files whose pieces make up exactly one valid line."""
+    gap, ends_line = len(MEMBER_SEPARATOR), F.col("value").endswith("\n")
+    placed = pieces.withColumn("place", F.monotonically_increasing_id())
+    splits = placed.groupBy("file_path", "file_size", "file_block_start").agg(
+        F.min("id").alias("label"),
+        F.sum(F.when(F.isnotnull("id"), F.octet_length("value") + gap)).alias("valid_bytes"),
+        F.count_if(ends_line).alias("line_ends"),
+        F.max_by(ends_line, "place").alias("ends_line"),
+    )
+    files = splits.groupBy("file_path", "file_size").agg(
+        F.expr("min(label) AS label"),
+        F.expr(f"sum(valid_bytes) - {gap} = file_size AS all_valid"),
+        F.expr("sum(line_ends) = 1 AND max_by(ends_line, file_block_start) AS one_line"),
+    )
+    single = files.where("all_valid AND one_line")
+    return single.select("file_path", "label", F.monotonically_increasing_id().alias("line"))

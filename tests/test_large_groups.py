@@ -2,8 +2,17 @@
 
 import pytest
 
-from coterie import GroupTooLargeError, adjacency_lists, cli, community_members, write_communities
+from coterie import (
+    GroupTooLargeError,
+    adjacency_lists,
+    cli,
+    community_members,
+    read_communities,
+    write_communities,
+)
 from coterie.session import LIST_ITEMS_SETTING
+from coterie.sources.community_files import split_off_long_lines
+from tests.event_log import measured
 from tests.helpers import GRAPHS, edge_frame, label_frame, rows_of
 
 
@@ -56,6 +65,38 @@ def test_long_lines_are_put_together_from_many_parts(
     assert names == {"_SUCCESS", "community_-20000.txt", "community_-3001.txt"}
 
 
+def test_a_long_line_is_read_back_by_many_tasks(spark, configure, limit_task_rows, tmp_path):
+    limit_task_rows(100)
+    labels = dict.fromkeys(range(-700, 700), -700) | {900: 900, 901: 900, 950: 950}
+    path = str(tmp_path / "a+b 100%")
+    write_communities(label_frame(spark, labels), path)
+
+    # Splits begin within ids, and before, within and after separators.
+    configure("spark.sql.files.maxPartitionBytes", 499)
+    assert rows_of(read_communities(spark, path)) == [(*each, 1) for each in labels.items()]
+    lines, _ = split_off_long_lines(spark, path)
+    with measured(spark, tmp_path / "log") as costs:
+        assert rows_of(lines, "line") == [("900, 901",), ("950",)]
+    assert costs[None]["read"] == 2
+
+
+def test_a_file_means_the_same_whatever_its_name(spark, tmp_path):
+    # Made-up files, most of them broken on purpose.
+    texts = ["3, 1, 3, 02\n", "3, 1, 3, 02\n", "4, 2\n", "5, 6\n7, 8\n", "9\n, 10", "11, 12\n, "]
+    texts += ["13, x, 14\n", "15, , 16\n", "17, 18", "19, 20\r\n", "21,22\n", "\n", "", " 23\n"]
+    texts += [f"24, {2**63}\n", "25, 26\n\n", "27, +28\n"]
+    found = {}
+    for stem in ("community", "other"):
+        (tmp_path / stem).mkdir()
+        for number, text in enumerate(texts):
+            (tmp_path / stem / f"{stem}_{number}.txt").write_bytes(text.encode())
+        quarantine = str(tmp_path / f"invalid-{stem}")
+        listed = rows_of(read_communities(spark, str(tmp_path / stem), quarantine))
+        found[stem] = listed, rows_of(spark.read.parquet(quarantine), "line")
+    assert found["community"] == found["other"]
+    assert found["community"][0][:5] == [(1, 1, 2), (2, 1, 3), (3, 1, 2), (4, 2, 1), (5, 5, 1)]
+
+
 def test_the_command_line_writes_communities_larger_than_a_task(
     spark, configure, limit_task_rows, tmp_path
 ):
