@@ -75,7 +75,7 @@ def list_items(spark: SparkSession) -> int:
 
 
 def state_buckets(spark: SparkSession) -> int:
-    """Into how many hash buckets the new tables of streaming jobs are divided."""
+    """The least number of hash buckets in a new table of a streaming job."""
     return _positive(spark, STATE_BUCKETS_SETTING, DEFAULT_STATE_BUCKETS)
 
 
