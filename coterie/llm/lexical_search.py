@@ -28,7 +28,8 @@ from coterie.operators.ordering import sort_into_slices, with_sum_before
 from coterie.scratch import materialize, new_folder, snapshot, temporary_tables
 from coterie.sources.journal import Journal
 
-_VECTOR = "id long, n_terms long, terms array<long>, counts array<int>"
+VECTOR_SCHEMA = "id long, n_terms long, terms array<long>, counts array<int>"
+
 _RESULT = "query_id long, rank int, doc_id long, score long"
 # A shard has a cell for each document and query term. Reading a posting takes several cells' room.
 _SHARD_CELLS, _POSTING_CELLS, _LEAST_DOCUMENT_CELLS = 2**25, 4, 2**12
@@ -67,14 +68,28 @@ def index_documents(documents: DataFrame) -> LexicalIndex:
     Each row is a document, also a repeated one. Rows without terms or ``doc_id`` take no part, and
     other columns are ignored.
     """
-    texts = documents.selectExpr("CAST(doc_id AS BIGINT) AS id", "text").where("id IS NOT NULL")
-    vectors = snapshot(texts.mapInArrow(_term_vectors, _VECTOR), terms=total("n_terms"))
-    holders = vectors.frame.select(F.explode("terms").alias("term")).groupBy("term")
-    weight = F.floor(1000.0 * F.ln((2.0 * vectors.rows + 2) / (2 * F.count("*") + 1)))
-    weights = materialize(holders.agg(weight.alias("weight")))
+    vectors = snapshot(document_vectors(documents), terms=total("n_terms"))
+    weights = term_weights(document_frequencies(vectors.frame), vectors.rows)
     return LexicalIndex(vectors.frame, weights, vectors.rows, vectors.metrics["terms"])
 
 
+def document_vectors(documents: DataFrame) -> DataFrame:
+    """The ``vectors`` of a :class:`LexicalIndex`."""
+    texts = documents.selectExpr("CAST(doc_id AS BIGINT) AS id", "text").where("id IS NOT NULL")
+    return texts.mapInArrow(_term_vectors, VECTOR_SCHEMA)
+
+
+def document_frequencies(vectors: DataFrame) -> DataFrame:
+    """``(term, count)``: how many of the vectors hold each term."""
+    return vectors.select(F.explode("terms").alias("term")).groupBy("term").count()
+
+
+def term_weights(frequencies: DataFrame, document_count: int) -> DataFrame:
+    """The stored ``weights`` of a :class:`LexicalIndex`, from :func:`document_frequencies`."""
+    weight = F.floor(1000.0 * F.ln((2.0 * document_count + 2) / (2 * F.col("count") + 1)))
+    return materialize(frequencies.select("term", weight.alias("weight")))
+
+
 def rank_documents(
     index: LexicalIndex,
     queries: DataFrame,
@@ -123,7 +138,7 @@ def _term_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _weighted_queries(index: LexicalIndex, queries: DataFrame) -> DataFrame:
     """``(id, terms)`` with each query's distinct ``(term, weight)`` that can add to a score."""
     texts = queries.selectExpr("CAST(query_id AS BIGINT) AS id", "text")
-    used = texts.mapInArrow(_term_vectors, _VECTOR).select("id", F.explode("terms").alias("term"))
+    used = texts.mapInArrow(_term_vectors, VECTOR_SCHEMA).selectExpr("id", "explode(terms) AS term")
     known = lookup(used, index.weights.where("weight > 0"), "term")
     return materialize(known.groupBy("id").agg(F.expr("collect_set((term, weight)) AS terms")))
 

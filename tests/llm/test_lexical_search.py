@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
+from coterie.llm.index_store import IndexStore
 from coterie.llm.lexical_search import Bm25, index_documents, rank_documents
 from coterie.llm.posting_blocks import QueryBatch, Shard, TopDocuments
 from tests.llm.corpus import ODD_TEXTS, documents, prose, terms
@@ -89,6 +90,34 @@ def test_rankings_equal_those_of_scoring_everything(spark, scoring, batch_terms)
     assert Counter(map(tuple, found)) == Counter(expected)
 
 
+def test_stored_segments_rank_like_one_index_and_survive_a_crash(spark, tmp_path, monkeypatch):
+    first = [*enumerate(ODD_TEXTS), *((n, prose(n, n)) for n in range(10, 60))]
+    second = [*((n, prose(n, n)) for n in range(55, 120)), (None, "one")]
+    asked = [(n, prose(12, n)) for n in range(40, 70)]
+
+    def assert_ranks(index, rows):
+        found = rank_documents(index, query_frame(spark, asked), 7).collect()
+        assert Counter(map(tuple, found)) == Counter(ranked(rows, asked, 7, 12, 75))
+
+    def crash(vectors):
+        raise RuntimeError("made-up crash after a segment's vectors are written")
+
+    assert_ranks(IndexStore(spark, str(tmp_path)).open(), [])
+    IndexStore(spark, str(tmp_path)).add(1, documents(spark, first))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up crash"):
+        patch.setattr("coterie.llm.index_store.document_frequencies", crash)
+        IndexStore(spark, str(tmp_path)).add(2, with_clashes(documents(spark, second)))
+    store = IndexStore(spark, str(tmp_path))
+    with pytest.raises(ValueError, match=r"segments \[2\]"):
+        store.open([1, 2])
+
+    for number, rows in ((1, second), (2, second), (3, [])):
+        store.add(number, documents(spark, rows))
+    assert store.segments == [1, 2, 3]
+    assert_ranks(store.open(), first + second)
+    assert_ranks(store.open([2]), second)
+
+
 @pytest.mark.parametrize(("rows", "asked"), [([], [(1, "a")]), ([(1, "a")], [])])
 def test_an_empty_side_finds_nothing(spark, rows, asked):
     found = rank_documents(index_documents(documents(spark, rows)), query_frame(spark, asked))
