@@ -2,7 +2,7 @@
 
 One pass over a text's words finds its keywords, and only their signatures are run. Where
 detections overlap, the surer and then the wider one stands: "GNU Lesser General Public License"
-is no evidence of the GPL. Only detections are shuffled.
+is no evidence of the GPL. Only detections and word counts are shuffled to resolve that.
 """
 
 from collections.abc import Sequence
@@ -26,25 +26,25 @@ def license_words(text: Column | str = "text") -> Column:
 
 
 def scan_licenses(documents: DataFrame, signatures: Sequence[Signature] = SIGNATURES) -> DataFrame:
-    """Add ``detections``, ``licenses`` and ``score``.
+    """Add ``n_words``, ``detections``, ``licenses`` and ``score``.
 
     A detection has ``first_word`` and ``last_word``, counted from 0, the number of its ``rule`` in
     ``signatures``, that rule's ``label`` and ``priority``, and whether it is ``suppressed``. That
     happens if it overlaps one of higher priority, or lies within one of equal priority; on the
     very same words the earlier rule stands. ``licenses`` are the sorted labels that stand, and
     ``score`` is their highest priority on a scale from 0 to 1. Null and empty texts have none and
-    score 0. Repeated rows get the same result. A text of any length is scanned whole, once for each
-    rule whose keyword it has. The three columns replace their namesakes.
+    score 0. Repeated rows get the same result. A text of any length is split into words once, and
+    searched whole by each rule whose keyword it has. The four columns replace their namesakes.
     """
     if len(signatures) > _MAX_SIGNATURES:
         raise ValueError(f"at most {_MAX_SIGNATURES} signatures can be broadcast")
-    resolved = _suppress(_detect(documents, signatures).distinct())
+    resolved = _suppress(_detect(documents, signatures))
+    detection = F.when(F.isnotnull("rule"), F.struct(*_FIELDS))
     listed = resolved.groupBy("key").agg(
-        F.sort_array(F.collect_list(F.struct(*_FIELDS))).alias("detections")
+        F.max("n_words").alias("n_words"),
+        F.sort_array(F.collect_list(detection)).alias("detections"),
     )
-    nothing = F.array().cast(listed.schema["detections"].dataType)
     scanned = attach(documents, document_key(), listed)
-    scanned = scanned.withColumn("detections", F.coalesce("detections", nothing))
     standing = F.filter("detections", lambda detection: ~detection["suppressed"])
     return scanned.withColumns(
         {
@@ -55,21 +55,30 @@ def scan_licenses(documents: DataFrame, signatures: Sequence[Signature] = SIGNAT
 
 
 def _detect(documents: DataFrame, signatures: Sequence[Signature]) -> DataFrame:
+    """The distinct detections with their text's ``n_words``. Every text has a row, if of nulls."""
     records = ({"rule": number, **each._asdict()} for number, each in enumerate(signatures))
     fields = "rule int, label string, priority int, keyword string, regex string"
     rules = literal_table(documents.sparkSession, records, fields)
-    rules = rules.withColumn("regex", F.format_string("(?s)(?<![^ ])(?:%s)(?![^ ])", "regex"))
+    rules = rules.withColumn("regex", F.format_string("(?s) (?:%s)(?![^ ])", "regex"))
     keywords = F.split(F.lit(" ".join(sorted({each.keyword for each in signatures}))), " ")
 
     split = documents.select(document_key(), license_words().alias("words"))
-    gated = split.withColumn("keyword", F.explode(F.array_intersect("words", keywords)))
-    tried = gated.join(F.broadcast(rules), "keyword")
-    spans = let(F.concat_ws(" ", "words"), lambda text: _spans(text, F.col("regex")))
-    return tried.select("key", "rule", "label", "priority", F.inline(spans))
+    split = split.withColumn("keywords", F.array_intersect("words", keywords))
+    spaced = F.when(F.size("keywords") > 0, F.concat_ws(" ", F.lit(""), "words")).alias("spaced")
+    texts = split.select("key", F.size("words").cast("long").alias("n_words"), "keywords", spaced)
+    gated = texts.withColumn("keyword", F.explode_outer("keywords"))
+    tried = gated.join(F.broadcast(rules), "keyword", "left")
+    found = tried.select("*", F.inline_outer(_spans(F.col("spaced"), F.col("regex"))))
+    fields = (F.when(F.isnotnull("first_word"), F.col(name)).alias(name) for name in _FIELDS[:-1])
+    return found.select("key", "n_words", *fields).distinct()
 
 
 def _spans(text: Column, regex: Column) -> Column:
-    """The first and last word of each match, found by bracketing matches in the text."""
+    """The first and last word of each match, found by bracketing matches in the text.
+
+    Every word has a space before it, and so has a match. Its opening bracket thus lands one piece
+    early, which makes up for the empty piece at the start.
+    """
 
     def places(marked: Column, bracket: str) -> Column:
         found = F.transform(marked, lambda word, at: F.when(word.contains(bracket), at))
@@ -79,7 +88,7 @@ def _spans(text: Column, regex: Column) -> Column:
         return F.zip_with(
             places(marked, "<"),
             places(marked, ">"),
-            lambda first, last: F.struct(first.alias("first_word"), last.alias("last_word")),
+            lambda first, stop: F.struct(first.alias("first_word"), (stop - 1).alias("last_word")),
         )
 
     def split_if_changed(bracketed: Column) -> Column:

@@ -15,7 +15,7 @@ from coterie.llm.importance import Features, fit_importance, resample, weigh
 from coterie.llm.languages import fit_language_model, identify_languages
 from coterie.llm.lexical_search import Bm25, index_documents, rank_documents
 from coterie.llm.license_signatures import MENTION
-from coterie.llm.licenses import license_words, scan_licenses
+from coterie.llm.licenses import scan_licenses
 from coterie.llm.line_frequency import remove_frequent_lines
 from coterie.llm.minhash import MinHash
 from coterie.llm.mixing import plan_copies, repetition_rates, source_sizes, with_closest_draws
@@ -280,8 +280,7 @@ def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each text names. Plain mentions are the base, and always stay listed."""
-    documents = read_table(spark, data_dir, "documents")
-    scanned = scan_licenses(documents.withColumn("n_words", F.size(license_words()).cast("long")))
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
     base = F.filter("detections", lambda detection: detection["priority"] == MENTION)
 
     def listing(labels: Column) -> Column:

@@ -44,7 +44,7 @@ OPERATORS = {
         lambda docs: decode(encode(docs)),
         ["ids", "score", "alternatives", "round_trip", "decoded"],
     ),
-    "licenses": (scan_licenses, ["detections", "licenses", "score"]),
+    "licenses": (scan_licenses, ["n_words", "detections", "licenses", "score"]),
     "languages": (
         lambda docs: identify_languages(docs, fit_language_model(docs)),
         ["lang_pred", "score", "spans"],

@@ -37,6 +37,7 @@ def test_notices_get_their_most_specific_label(spark):
     assert [found[n].licenses for n in range(len(NOTICES))] == list(NOTICES.values())
     for n, text in enumerate(texts):
         assert detections_of(found[n]) == brute_force.license_detections(text, SIGNATURES)
+        assert found[n].n_words == len(brute_force.license_words(text))
         assert 0 <= found[n].score <= 1 and bool(found[n].score) == bool(found[n].licenses)
 
 
@@ -61,6 +62,13 @@ def test_every_keyword_is_a_whole_word_outside_all_groups():
         assert each.keyword in outline.split() and "|" not in outline, each
 
 
+def test_a_text_is_split_and_joined_once_before_any_rule_is_tried(spark, sample_dir, capsys):
+    queries.license_findings(spark, sample_dir).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("regexp_extract_all(") == plan.count("concat_ws( ,") == 1
+    assert plan.index("Generate explode(keywords") < plan.index("concat_ws( ,")
+
+
 def test_a_pattern_needs_a_keyword():
     with pytest.raises(ValueError, match="keyword"):
         signature("x", NAME, "no keyword here")
