@@ -45,21 +45,31 @@ def near_duplicate_groups(
     and repeated rows get the same result. A task compares two blocks of about ``block_shingles``
     shingles at a time; the value does not change results.
     """
-    return attach(documents, document_key(), _verdicts(documents, minhash, block_shingles))
+    verdicts = _verdicts(documents, minhash, block_shingles)
+    return attach(documents, document_key(), verdicts.drop("rows"))
 
 
 def drop_near_duplicates(
     documents: DataFrame, minhash: MinHash = MinHash(), block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
-    """The rows that :func:`near_duplicate_groups` keeps, unchanged; a repeated row stays once."""
+    """The rows that :func:`near_duplicate_groups` keeps, unchanged; a repeated row stays once.
+
+    Only rows that do repeat are grouped to fold them. The rest are joined to the keys that must go,
+    so their texts are not shuffled at all while Spark finds those few enough to broadcast.
+    """
     name = unused_name(documents)
-    kept = _verdicts(documents, minhash, block_shingles).where("kept")
-    distinct = documents.withColumn(name, document_key()).dropDuplicates([name])
-    return distinct.join(kept.select(F.col("key").alias(name)), name, "left_semi").drop(name)
+    with temporary_tables() as keep:
+        verdicts = _verdicts(documents, minhash, block_shingles).where("NOT kept OR rows > 1")
+        exceptions = keep(verdicts.select(F.col("key").alias(name), "kept"))
+    keyed, repeated = documents.withColumn(name, document_key()), exceptions.where("kept")
+    kept = lookup(keyed, exceptions, name, "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.union(lookup(keyed, repeated, name, "left_semi").dropDuplicates([name]))
+    return kept.drop(name)
 
 
 def _verdicts(documents: DataFrame, minhash: MinHash, block_shingles: int) -> DataFrame:
-    """``(key, n_shingles, component_id, kept)`` for each distinct row."""
+    """``(key, n_shingles, component_id, kept)`` for each distinct row, with its ``rows`` in all."""
     texts = documents.select(document_key(), "text")
     with discarding_shuffles(documents.sparkSession), temporary_tables() as keep:
         sketches = materialize(_sketches(texts, minhash))
@@ -271,11 +281,12 @@ def _name_groups(sketches: DataFrame, nodes: DataFrame, components: DataFrame) -
     grouped = grouped.withColumn("community", F.coalesce("community", "id"))
     leaders = grouped.groupBy("community").agg(_first_key("key").alias("leader"))
     named = lookup(grouped, leaders, "community").select("content", "leader")
-    rows = sketches.select("key", "content", "n_shingles").distinct()
+    rows = sketches.groupBy("key", "content", "n_shingles").agg(F.count("*").alias("rows"))
     leader = F.coalesce("leader", "key")
     return lookup(rows, named, "content", "left").select(
         "key",
         "n_shingles",
         leader["doc_id"].alias("component_id"),
         (leader == F.col("key")).alias("kept"),
+        "rows",
     )

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from coterie.llm import near_duplicates, queries
 from coterie.llm.minhash import MinHash
 from coterie.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from coterie.scratch import materialize
+from tests.event_log import measured
 from tests.helpers import read_rows
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, prose_words
@@ -115,6 +117,15 @@ def test_one_row_stays_of_each_group_despite_null_and_repeated_ids(spark):
     assert sorted(map(tuple, kept), key=repr) == sorted(expected, key=repr)
 
 
+def test_only_repeated_rows_are_shuffled_to_fold_them(spark, tmp_path):
+    rows = [(n, prose(30, n)) for n in range(300)]
+    docs = materialize(documents(spark, [*rows, *rows[:2], (900, rows[5][1])]))
+    kept = drop_near_duplicates(docs)
+    with measured(spark, tmp_path / "log") as costs:
+        assert sorted(row[:2] for row in kept.collect()) == rows
+    assert kept.columns == docs.columns and costs[None]["shuffled"] <= 4
+
+
 def test_groups_of_the_documents_table(spark, medium_dir):
     texts = dict(read_rows(medium_dir, "documents", "doc_id", "text"))
     assert_groups(queries.near_duplicate_components(spark, medium_dir), texts, 3, 85)
