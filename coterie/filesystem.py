@@ -1,16 +1,31 @@
 """Folder operations on any file system that Spark can read."""
 
 import itertools
+import re
 import uuid
 from collections.abc import Sequence
 from contextlib import closing
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 # Every folder that this process names carries this token, and nothing else is ever deleted.
 RUN_TOKEN = f"run{uuid.uuid4().hex}"
 _serial_numbers = itertools.count(1)
-_BUFFER_BYTES = 2**20
+BUFFER_BYTES = 2**20
+
+# Hadoop's schemes that Arrow can open too, and what it calls them.
+ARROW_SCHEMES = {
+    "file": "file",
+    "hdfs": "hdfs",
+    "s3": "s3",
+    "s3a": "s3",
+    "s3n": "s3",
+    "gs": "gs",
+    "abfs": "abfs",
+    "abfss": "abfss",
+}
 
 
 def unique_name() -> str:
@@ -29,9 +44,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def arrow_location(path: str) -> tuple[FileSystem, str]:
+    """The Arrow file system for a :func:`qualified` path, and the path within it, for tasks."""
+    scheme, _, rest = path.partition(":")
+    if scheme not in ARROW_SCHEMES:
+        raise ValueError(f"tasks cannot open {path}; they can open {', '.join(ARROW_SCHEMES)}")
+    return FileSystem.from_uri(f"{ARROW_SCHEMES[scheme]}:{quote(rest, safe=':/@')}")
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths under ``folder`` that match ``pattern``, sorted."""
-    system, location = _locate(spark, f"{folder}/{pattern}")
+    """The paths under ``folder`` that match ``pattern``, sorted. The folder is taken literally."""
+    literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    system, location = _locate(spark, f"{literal}/{pattern}")
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
@@ -54,20 +78,25 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def can_relink(spark: SparkSession, path: str) -> bool:
+    """Whether the path's file system joins files without moving a byte, as HDFS does."""
+    system, location = _locate(spark, path)
+    return system.hasPathCapability(location, "fs.capability.paths.concat")
+
+
 def join_files(spark: SparkSession, parts: Sequence[str], target: str) -> None:
     """Create the file ``target`` from ``parts``, which lie in its folder and may be used up.
 
-    A file system that can, such as HDFS, relinks the parts' blocks without moving a byte.
-    Elsewhere they are copied through a small buffer.
+    Unless the file system :func:`can_relink` them, the driver copies them through a small buffer.
     """
     system, location = _locate(spark, target)
     sources = [_locate(spark, part)[1] for part in parts]
     hadoop = spark._jvm.org.apache.hadoop
-    relinks = sources and system.hasPathCapability(location, "fs.capability.paths.concat")
+    relinks = sources and can_relink(spark, target)
     with closing(system.create(location, False)) as joined:
         for source in [] if relinks else sources:
             with closing(system.open(source)) as part:
-                hadoop.io.IOUtils.copyBytes(part, joined, _BUFFER_BYTES)
+                hadoop.io.IOUtils.copyBytes(part, joined, BUFFER_BYTES)
     if relinks:
         array = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(sources))
         array[0 : len(sources)] = sources

@@ -1,6 +1,7 @@
 """Community text: one community per line, as its members' ids joined by ``", "``."""
 
 import re
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from coterie.functions.text import MEMBER_SEPARATOR, parse_community_line, parse
 from coterie.operators.joins import lookup, split_by_group_size
 from coterie.operators.partition import member_lists
 from coterie.scratch import materialize, temporary_tables
+from coterie.sources.concatenation import concatenate
 from coterie.sources.lines import name_lines, screen
 
 # The name that the writer gives to a file with a single long line.
@@ -41,19 +43,18 @@ def _write_long_lines(assignment: DataFrame, path: str) -> None:
     members = materialize(lookup(assignment, ends, "community").select("name", "id", "last"))
     # Each member is a row of its own. The writer's line separator supplies what follows it.
     sections = {"body": ("id < last", MEMBER_SEPARATOR), "end": ("id = last", "\n")}
+    parts = defaultdict(list)
     try:
         for section, (condition, separator) in sections.items():
             ranges = members.where(condition).repartitionByRange("name", "id")
             rows = ranges.sortWithinPartitions("name", "id").selectExpr("name", "string(id)")
             writer = rows.write.partitionBy("name").option("maxRecordsPerFile", 0)
             writer.text(f"{staging}/{section}", compression="none", lineSep=separator)
-        for ending in filesystem.glob(spark, f"{staging}/end", "name=*/part-*"):
-            name = ending.split("/")[-2].removeprefix("name=")
-            folder = f"{staging}/body/name={name}"
-            parts = sorted(filesystem.glob(spark, folder, "part-*"), key=_task_number)
-            filesystem.move(spark, ending, f"{folder}/end")
-            filesystem.join_files(spark, [*parts, f"{folder}/end"], f"{folder}/line")
-            filesystem.move(spark, f"{folder}/line", f"{path}/community_{name}.txt")
+            written = filesystem.glob(spark, f"{staging}/{section}", "name=*/part-*")
+            for part in sorted(written, key=_task_number):
+                name = part.split("/")[-2].removeprefix("name=")
+                parts[f"{path}/community_{name}.txt"].append(part)
+        concatenate(spark, parts)
     finally:
         filesystem.remove(spark, staging)
 

@@ -1,16 +1,19 @@
 """Hubs and giant communities in the shapes that list a whole group."""
 
 import pytest
+from pyspark import TaskContext
 
 from coterie import (
     GroupTooLargeError,
     adjacency_lists,
     cli,
     community_members,
+    filesystem,
     read_communities,
     write_communities,
 )
 from coterie.session import LIST_ITEMS_SETTING
+from coterie.sources import concatenation
 from coterie.sources.community_files import split_off_long_lines
 from tests.event_log import measured
 from tests.helpers import GRAPHS, edge_frame, label_frame, rows_of
@@ -65,6 +68,55 @@ def test_long_lines_are_put_together_from_many_parts(
     assert names == {"_SUCCESS", "community_-20000.txt", "community_-3001.txt"}
 
 
+GIANTS = {member: member % 3 for member in range(60)}
+GIANT_LINES = [", ".join(map(str, range(first, 60, 3))) + "\n" for first in range(3)]
+
+
+def test_executors_join_long_lines_and_may_fail_at_it(
+    spark, limit_task_rows, monkeypatch, tmp_path
+):
+    join = concatenation._join_by_arrow
+
+    def fail_at_first(parts):
+        if TaskContext.get().attemptNumber() == 0:
+            join(parts[:1])
+            raise OSError("made-up failure in the middle of a line")
+        return join(parts)
+
+    copied, join_in_driver = [], filesystem.join_files
+
+    def record(session, parts, target):
+        copied.extend(parts)
+        join_in_driver(session, parts, target)
+
+    limit_task_rows(5)
+    monkeypatch.setattr(concatenation, "_join_by_arrow", fail_at_first)
+    monkeypatch.setattr(filesystem, "join_files", record)
+    write_communities(label_frame(spark, GIANTS), str(tmp_path / "out"))
+    assert lines_in(tmp_path / "out") == GIANT_LINES and copied == []
+    assert not any(path.is_dir() for path in (tmp_path / "out").iterdir())
+
+
+def test_long_lines_reach_a_folder_that_only_hadoop_can_resolve(spark, limit_task_rows, tmp_path):
+    limit_task_rows(5)
+    options, link = spark._jsc.hadoopConfiguration(), "fs.viewfs.mounttable.lines.link./mounted"
+    options.set(link, tmp_path.as_uri())
+    try:
+        write_communities(label_frame(spark, GIANTS), "viewfs://lines/mounted/out")
+    finally:
+        options.unset(link)
+    assert lines_in(tmp_path / "out") == GIANT_LINES
+
+
+def test_long_lines_reach_a_folder_whose_name_looks_like_a_pattern(
+    spark, limit_task_rows, tmp_path
+):
+    limit_task_rows(5)
+    folder = tmp_path / "run[1] {a,b}"
+    write_communities(label_frame(spark, GIANTS), str(folder))
+    assert lines_in(folder) == GIANT_LINES
+
+
 def test_a_long_line_is_read_back_by_many_tasks(spark, configure, limit_task_rows, tmp_path):
     limit_task_rows(100)
     labels = dict.fromkeys(range(-700, 700), -700) | {900: 900, 901: 900, 950: 950}
