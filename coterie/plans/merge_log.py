@@ -4,8 +4,9 @@ Contraction is deferred. A round saves its merges and the renames that they add
 The next round lays the renames over the stored table as it scans it, and regroups and scores only
 the *active* pairs: those with a renamed end, and those that were not parked when the table was
 stored. The table is contracted and stored anew once the totals leave the ``Horizon`` for which its
-pairs were parked, the renames are too many to broadcast, or carrying them along has cost about as
-much as storing it would.
+pairs were parked, carrying the renames along has cost about as much as storing it would, or they
+have used up half of what may be broadcast. While they can be broadcast, contraction too shuffles
+only the pairs that they touch.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -58,8 +59,8 @@ class MergeLog:
     @property
     def is_compact(self) -> bool:
         """Whether a table is stored, and the renames since then are few enough to go on with."""
-        few = self._rename_count <= self._limit
-        return self._stored is not None and few and self._upkeep <= self._stored.rows
+        has_room = 2 * self._rename_count <= self._limit
+        return self._stored is not None and has_room and self._upkeep <= self._stored.rows
 
     def pairs(self) -> DataFrame:
         """The whole pair table after the last finished round."""

@@ -60,6 +60,38 @@ def test_a_late_move_round_costs_what_it_changes(spark, without_shortcuts, tmp_p
         assert 0 < late["written"] < 50 and 0 < late["shuffled"] < 100
 
 
+def test_renames_are_folded_in_while_they_can_be_broadcast(
+    spark, without_shortcuts, monkeypatch, tmp_path
+):
+    monkeypatch.setattr("coterie.plans.merge_log.task_rows", lambda session: 3)
+    edges, labels = RING + STAR, {v: v // 4 for v in range(4 * CLIQUES)}
+    with measured(spark, tmp_path / "log") as costs:
+        found = detect_communities(
+            edge_frame(spark, edges), Settings(max_rounds=5), label_frame(spark, labels)
+        )
+    expected = brute_force.search(edges, labels=labels, max_rounds=5)
+    assert rows_of(found.merges) == sorted(expected.merges)
+    later = [costs[f"merge round {number}"] for number in range(2, 6)]
+    assert max(cost["written"] for cost in later) > 2 * CLIQUES
+    assert max(cost["shuffled"] for cost in later) < 60
+
+
+def test_moves_are_folded_in_without_shuffling_the_links(
+    spark, without_shortcuts, monkeypatch, tmp_path
+):
+    monkeypatch.setattr("coterie.plans.move_tables.task_rows", lambda session: 8)
+    edges, labels = RING + STAR, {v: v // 4 for v in range(4 * CLIQUES)}
+    with measured(spark, tmp_path / "log") as costs:
+        found = refine_communities(
+            edge_frame(spark, edges), Settings(max_rounds=3), label_frame(spark, labels)
+        )
+    joined = {vertex for vertex, name in mapping_of(found.assignment).items() if name == -12}
+    assert joined == {-12, -11, -10, -1}
+    for number in (1, 2):
+        folding = costs[f"move round {number}"]
+        assert folding["written"] > 8 * CLIQUES and folding["shuffled"] < 100
+
+
 def test_the_last_budgeted_round_saves_only_its_merges(spark, tmp_path):
     graph = planted_graph(4, 6, 0.8, 0.05)
     edges, state = edge_frame(spark, graph), str(tmp_path / "state")
@@ -106,7 +138,7 @@ def test_a_parked_pair_merges_once_the_totals_have_moved(spark):
     assert rows_of(found.merges)[-1] == (2, 0, 2, 4)
 
 
-@pytest.mark.parametrize("task_rows", [1000, 12])
+@pytest.mark.parametrize("task_rows", [1000, 12, 1])
 def test_the_change_file_keeps_candidates_equal_to_fresh_ones(spark, limit_task_rows, task_rows):
     limit_task_rows(task_rows)
     graph = [(0, 1), (0, 1), (1, 2), (2, 3), (0, 3), (3, 4), (4, 5), (0, 0), (2, 5)]
@@ -122,3 +154,7 @@ def test_the_change_file_keeps_candidates_equal_to_fresh_ones(spark, limit_task_
         others = [name for name in fresh.columns if name != "links_to"]
         kept = tables.candidates().groupBy(*others).max("links_to")
         assert rows_of(kept) == rows_of(fresh, *others, "links_to")
+
+    tables.fold()
+    assert rows_of(tables.candidates(), *fresh.columns) == rows_of(fresh)
+    assert mapping_of(tables.assignment()) == labels
