@@ -6,39 +6,19 @@ how many documents came before it, and where the document that reaches into it b
 """
 
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coterie import filesystem
+from coterie.filesystem import ARROW_SCHEMES, arrow_location
 from coterie.scratch import materialize, temporary_tables
 
-# Hadoop's schemes that Arrow can open too, and what it calls them.
-_ARROW_SCHEMES = {
-    "file": "file",
-    "hdfs": "hdfs",
-    "s3": "s3",
-    "s3a": "s3",
-    "s3n": "s3",
-    "gs": "gs",
-    "abfs": "abfs",
-    "abfss": "abfss",
-}
 _SCANNED = "path string, size long, offset long, ends array<long>"
 
 
-def locate(path: str) -> tuple[FileSystem, str]:
-    """The Arrow file system for a path that Hadoop has qualified, and the path within it."""
-    scheme, _, rest = path.partition(":")
-    if scheme not in _ARROW_SCHEMES:
-        raise ValueError(f"tasks cannot open {path}; they can open {', '.join(_ARROW_SCHEMES)}")
-    return FileSystem.from_uri(f"{_ARROW_SCHEMES[scheme]}:{quote(rest, safe=':/@')}")
-
-
 def list_token_files(spark: SparkSession, folder: str, pattern: str = "*.bin") -> DataFrame:
     """``(path, length, content)`` of the files in ``folder``. The content is read only if used."""
     listing = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
@@ -77,7 +57,7 @@ def count_tokens(
 
     def scan_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in batch.to_pylist()):
-            system, path = locate(block["path"])
+            system, path = arrow_location(block["path"])
             with system.open_input_file(path) as file:
                 yield scan(**block, file=file)
 
@@ -88,7 +68,7 @@ def count_tokens(
 
     listed = _sized(files, width)
     scanned = _blocks(listed, block_tokens).mapInArrow(scan_blocks, _SCANNED)
-    foreign = listed.where(~F.substring_index("path", ":", 1).isin(list(_ARROW_SCHEMES)))
+    foreign = listed.where(~F.substring_index("path", ":", 1).isin(list(ARROW_SCHEMES)))
     if "content" in files.columns and not foreign.select("path").isEmpty():
         whole = listed.select("path", "size", "content").mapInArrow(scan_contents, _SCANNED)
         scanned = whole.dropDuplicates(["path", "offset"])

@@ -17,8 +17,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 
 from coterie import filesystem
+from coterie.filesystem import arrow_location
 from coterie.llm.text import batch_portions
-from coterie.llm.token_counts import locate
 from coterie.sources.tables import write_table
 
 _DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -68,7 +68,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: ByteBpe) ->
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer.encoding().encode_ordinary
         path, doc_ids = f"{folder}/{uuid.uuid4().hex}.bin", []
-        system, inner_path = locate(path)
+        system, inner_path = arrow_location(path)
         with system.open_output_stream(inner_path) as file:
             for batch in batch_portions(batches):
                 for text in batch["text"].to_pylist():
