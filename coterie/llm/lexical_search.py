@@ -4,6 +4,11 @@ The index is partitioned by document, so a term that most documents share is nev
 and no posting is shuffled. Queries visit it in batches of bounded size. Each task cuts its
 documents into shards, searches them by :mod:`coterie.llm.posting_blocks`, and hands on ``k`` rows
 per query. Terms are those of :mod:`coterie.llm.terms`, known by their 64-bit hashes.
+
+On its own, a task could skip only what falls short of its own best documents. So a large index is
+first searched in nested *pilot* samples. A sample's k-th best score is a floor for the whole, and
+every task of the next search starts from it. Only some ``16 k`` documents reach that floor, however
+large the corpus is, so ever more blocks are skipped and the rows handed on do not grow.
 """
 
 from collections.abc import Iterator
@@ -33,6 +38,7 @@ VECTOR_SCHEMA = "id long, n_terms long, terms array<long>, counts array<int>"
 _RESULT = "query_id long, rank int, doc_id long, score long"
 # A shard has a cell for each document and query term. Reading a posting takes several cells' room.
 _SHARD_CELLS, _POSTING_CELLS, _LEAST_DOCUMENT_CELLS = 2**25, 4, 2**12
+_PILOT_STEP = 16
 
 
 @dataclass(frozen=True)
@@ -97,25 +103,33 @@ def rank_documents(
     scoring: Bm25 = Bm25(),
     block_size: int = 8,
     batch_terms: int = 8_192,
+    pilot_documents: int = 8_192,
 ) -> DataFrame:
     """``(query_id, rank, doc_id, score)``: the ``k`` best for each of ``queries(query_id, text)``.
 
     The result is exact. Ranks count from 1, equal scores go by ascending id, and only scores above
     0 are listed, so a null or empty text finds nothing. Rows with the same integer id, null too,
     form one query, in which each term counts once. The index is scanned once per ``batch_terms``
-    query terms; a longer query stays whole. Blocks have about ``block_size`` documents.
+    query terms; a longer query stays whole. Blocks have about ``block_size`` documents, and the
+    smallest pilot sample at least about ``pilot_documents``. None of the three affects the result.
     """
-    if min(k, block_size, batch_terms) < 1:
-        raise ValueError("k, block_size and batch_terms must be positive")
+    if min(k, block_size, batch_terms, pilot_documents) < 1:
+        raise ValueError("k, block_size, batch_terms and pilot_documents must be positive")
     results = Journal(queries.sparkSession, new_folder(queries.sparkSession, "ranking"))
     with temporary_tables():
         weighted = _weighted_queries(index, queries)
         placed = with_sum_before(sort_into_slices(weighted, "id"), "before", F.size("terms"))
         numbered = placed.selectExpr("id", "terms", f"before DIV {batch_terms} AS batch")
         batches = snapshot(numbered, count=F.zeroifnull(F.max("batch") + 1))
+        pilots = _pilots(index, pilot_documents) if batches.rows else []
         for number in range(batches.metrics["count"]):
             if asked := batches.frame.where(F.col("batch") == number).toArrow():
-                results.write(number, _search(index, asked, k, scoring, block_size))
+                query_ids, terms = (asked[name].combine_chunks() for name in ("id", "terms"))
+                batch = _query_batch(terms)
+                for pilot in pilots:
+                    found = _search(pilot, query_ids, batch, k, scoring, block_size)
+                    batch = _with_floors(batch, query_ids, found.where(F.col("rank") == k))
+                results.write(number, _search(index, query_ids, batch, k, scoring, block_size))
     schema = StructType.fromDDL(_RESULT)
     return results.read(schema=schema).select(*schema.names)
 
@@ -150,11 +164,31 @@ def _query_batch(terms: pa.ListArray) -> QueryBatch:
     return QueryBatch(vocabulary[:, 1], -vocabulary[:, 0], [np.sort(each) for each in by_query])
 
 
+def _pilots(index: LexicalIndex, least_documents: int) -> list[LexicalIndex]:
+    """Stored samples of the index, smallest first, whose documents score as in the whole."""
+    pilots, vectors, expected = [], index.vectors, index.document_count
+    while (expected := expected // _PILOT_STEP) >= least_documents:
+        lot = F.pmod(F.xxhash64("id", F.lit(len(pilots))), _PILOT_STEP)
+        vectors = materialize(vectors.where(lot == 0))
+        pilots.append(index._replace(vectors=vectors))
+    return pilots[::-1]
+
+
+def _with_floors(batch: QueryBatch, query_ids: pa.Array, last_places: DataFrame) -> QueryBatch:
+    """Raise the floors to the scores of ``last_places``, which has at most a row per query."""
+    scores = dict(last_places.select("query_id", "score").collect())
+    reached = [scores.get(query_id, 0) for query_id in query_ids.to_pylist()]
+    return batch._replace(floors=np.maximum(batch.floors, reached))
+
+
 def _search(
-    index: LexicalIndex, asked: pa.Table, k: int, scoring: Bm25, block_size: int
+    index: LexicalIndex,
+    query_ids: pa.Array,
+    batch: QueryBatch,
+    k: int,
+    scoring: Bm25,
+    block_size: int,
 ) -> DataFrame:
-    query_ids, batch = asked["id"].combine_chunks(), _query_batch(asked["terms"].combine_chunks())
-
     def best_of_task(vectors: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         top = TopDocuments(batch, k, block_size)
         for shard in _shards(vectors, batch):

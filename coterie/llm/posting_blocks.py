@@ -27,11 +27,13 @@ class QueryBatch(NamedTuple):
         hashes: The hash of each term, by falling weight. A term's place here is its number.
         weights: Each term's weight.
         terms: For each query, the ascending numbers of its terms.
+        floors: For each query, or for all, the lowest score that is of interest. It is positive.
     """
 
     hashes: np.ndarray
     weights: np.ndarray
     terms: list[np.ndarray]
+    floors: np.ndarray | int = 1
 
 
 class BlockedList(NamedTuple):
@@ -95,7 +97,7 @@ class TopDocuments:
         self.ids = [np.zeros(0, np.int64)] * len(batch.terms)
         self.scores = list(self.ids)
         self.scored = 0
-        self._floors = np.ones(len(batch.terms), np.int64)
+        self._floors = np.full(len(batch.terms), batch.floors, np.int64)
 
         self._used = np.concatenate(batch.terms)
         lengths = np.array([len(terms) for terms in batch.terms])

@@ -50,16 +50,17 @@ def shard_of(ids, impacts, weights):
     st.permutations(range(30)),
     st.integers(1, 8),
     st.integers(1, 5),
+    st.just(1) | st.integers(1, 100),
 )
-def test_skipping_blocks_never_loses_a_document_or_a_tie(impacts, asked, ids, k, block_size):
+def test_skipping_blocks_never_loses_a_document_or_a_tie(impacts, asked, ids, k, block_size, floor):
     weights, ids = np.array([9, 5, 5, 2, 1, 1]), np.array(ids)
     batch = QueryBatch(np.arange(6), weights, [np.array(sorted(q)) for q in (range(6), *asked)])
-    top = TopDocuments(batch, k, block_size)
+    top = TopDocuments(batch._replace(floors=floor), k, block_size)
     for part in (slice(0, 1), slice(1, 18), slice(18, 30)):
         top.search(shard_of(ids[part], impacts[:, part], weights))
     for query, found, scores in zip(batch.terms, top.ids, top.scores):
         every = sorted(zip(-(weights[query] @ impacts[query]), ids))
-        assert list(zip(-scores, found)) == [pair for pair in every[:k] if pair[0]]
+        assert list(zip(-scores, found)) == [pair for pair in every[:k] if -pair[0] >= floor]
 
 
 def test_blocks_of_other_topics_are_skipped():
@@ -90,6 +91,26 @@ def test_rankings_equal_those_of_scoring_everything(spark, scoring, batch_terms)
     assert Counter(map(tuple, found)) == Counter(expected)
 
 
+def test_pilot_samples_lose_no_document_or_tie(spark):
+    rows = [*enumerate(ODD_TEXTS), *((n, prose(20, n)) for n in range(10, 600))]
+    rows += [(-n // 2, "a copied page") for n in range(1, 400)] + [(700, "unique")]
+    asked = [*((n, prose(8, n)) for n in range(10, 30)), (None, "copied"), (1, "unique")]
+    index = index_documents(documents(spark, rows))
+    found = rank_documents(index, query_frame(spark, asked), 3, pilot_documents=2).collect()
+    assert Counter(map(tuple, found)) == Counter(ranked(rows, asked, 3, 12, 75))
+
+
+def test_a_floor_from_a_larger_sample_spares_most_scoring():
+    rng, weights = np.random.default_rng(0), np.arange(20, 0, -1)
+    impacts = rng.integers(50, 100, (20, 50_000)) * (rng.random((20, 50_000)) < 0.1)
+    floor, scored = np.sort(weights @ impacts)[-10], []
+    for each in (1, floor):
+        top = TopDocuments(QueryBatch(np.arange(20), weights, [np.arange(20)], each), 10, 4)
+        top.search(shard_of(np.arange(500), impacts[:, :500], weights))
+        scored.append(top.scored)
+    assert scored[1] < scored[0] / 2
+
+
 def test_stored_segments_rank_like_one_index_and_survive_a_crash(spark, tmp_path, monkeypatch):
     first = [*enumerate(ODD_TEXTS), *((n, prose(n, n)) for n in range(10, 60))]
     second = [*((n, prose(n, n)) for n in range(55, 120)), (None, "one")]
