@@ -41,6 +41,20 @@ def _kmeans(points: np.ndarray, count: int, rng: np.random.Generator) -> np.ndar
     return centroids
 
 
+def _halving_codes(centroids: np.ndarray, weight: int) -> np.ndarray:
+    """Halve the centroids again and again across their widest spread, and add up each one's sides.
+
+    The first side counts ``weight``, and each later one a quarter of the one before.
+    """
+    codes = np.zeros(len(centroids), np.int64)
+    if len(centroids) > 1 and centroids.size:
+        centered = centroids - centroids.mean(axis=0)
+        widest = np.linalg.svd(centered, full_matrices=False).Vh[0]
+        for side, half in enumerate(np.array_split(np.argsort(centered @ widest), 2)):
+            codes[half] = side * weight + _halving_codes(centroids[half], weight // 4)
+    return codes
+
+
 class Codebooks(NamedTuple):
     """Equally many centroids for the first and for the second half of the components."""
 
@@ -65,6 +79,11 @@ class Codebooks(NamedTuple):
         first, second = map(_nearest, np.array_split(units, 2, axis=1), self)
         return first * len(self.second) + second
 
+    def near_cells_together(self) -> np.ndarray:
+        """All cells, along a Z-order curve that halves the two codebooks by turns."""
+        first, second = (_halving_codes(half, 4 ** len(half).bit_length()) for half in self)
+        return np.argsort(np.add.outer(2 * first, second), axis=None, kind="stable")
+
     def traverse(self, unit: np.ndarray) -> Iterator[int]:
         """All cells, nearest first. The heap holds only the frontier of the visited pairs."""
         halves = list(map(_distances, np.array_split(unit, 2), self))

@@ -1,8 +1,9 @@
 """Approximate nearest neighbors by cosine, with an inverted multi-index.
 
-Cells are laid end to end and cut into shards of about equal size, so that small cells share a
-shard and a crowded one spans several. A query walks the cells nearest first and goes to the shards
-that hold them. There, in blocks, the entries of just those cells are ranked by their exact cosine.
+Cells are laid end to end, near ones together, and cut into shards of about equal size. Small cells
+thus share a shard, and a crowded one spans several. A query walks the cells nearest first and goes
+to the shards that hold them, with a bitmap of its cells in each. There, in blocks, the entries of
+just those cells are ranked by their exact cosine.
 """
 
 import math
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coterie.llm.arrays import lists_as_rows, lists_of, offsets_of, owners_of, ranges
+from coterie.llm.arrays import lists_as_rows, offsets_of, ranges
 from coterie.llm.multi_index import Codebooks, unit_vectors
 from coterie.llm.rows import bounded_sample
 from coterie.operators.joins import lookup
@@ -34,6 +35,30 @@ class CellLayout(NamedTuple):
     sizes: np.ndarray
     shard_rows: int
 
+    @classmethod
+    def in_order(
+        cls, order: np.ndarray, codebooks: Codebooks, sizes: np.ndarray, shard_rows: int
+    ) -> "CellLayout":
+        """Lay the cells, which have ``sizes`` rows, end to end in the given order."""
+        starts = np.zeros_like(sizes)
+        starts[order] = offsets_of(sizes[order])[:-1]
+        return cls(codebooks, starts, sizes, shard_rows)
+
+    def slots(self, cells: np.ndarray, shards: np.ndarray) -> np.ndarray:
+        """Where each filled cell begins within a shard that it reaches. That names it there."""
+        return np.maximum(self.starts[cells] - shards * self.shard_rows, 0)
+
+    def visits(self, cells: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+        """The shards that hold some of the filled ``cells``, each with a bitmap of their slots."""
+        first = self.starts[cells] // self.shard_rows
+        spanned = (self.starts[cells] + self.sizes[cells] - 1) // self.shard_rows - first + 1
+        reached = ranges(first, spanned)
+        shards, numbers = np.unique(reached, return_inverse=True)
+        places, bits = np.divmod(self.slots(np.repeat(cells, spanned), reached), 8)
+        marks = np.zeros((len(shards), math.ceil(self.shard_rows / 8)), np.uint8)
+        np.bitwise_or.at(marks, (numbers, places), (0x80 >> bits).astype(np.uint8))
+        return shards, [row.tobytes() for row in marks]
+
 
 class MultiIndex(NamedTuple):
     """The stored ``entries(id, vector, cell, shard)``, and how many cells a query visits."""
@@ -92,15 +117,15 @@ def build_index(
     counts = entries.groupBy("cell").count().toArrow()
     sizes = np.zeros(codebooks.cell_count, np.int64)
     sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
-    starts = offsets_of(sizes)
+    layout = CellLayout.in_order(codebooks.near_cells_together(), codebooks, sizes, shard_rows)
 
     @F.arrow_udf("long")
     def shard_of(cells: pa.Array, draws: pa.Array) -> pa.Array:
         cells = cells.to_numpy()
-        return pa.array((starts[cells] + draws.to_numpy() % sizes[cells]) // shard_rows)
+        return pa.array((layout.starts[cells] + draws.to_numpy() % sizes[cells]) // shard_rows)
 
     entries = entries.withColumn("shard", shard_of("cell", F.xxhash64("id", "vector")))
-    return MultiIndex(entries, CellLayout(codebooks, starts, sizes, shard_rows), probes)
+    return MultiIndex(entries, layout, probes)
 
 
 def calibrate(
@@ -183,14 +208,15 @@ def search(
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, unit in enumerate(unit_vectors(lists_as_rows(batch["vector"]))):
-                shards, cells = _by_shard(_visit(unit, layout, probes, k + 1), layout)
+                shards, marks = layout.visits(_visit(unit, layout, probes, k + 1))
                 repeated = batch.take(np.full(len(shards), row))
-                yield repeated.append_column("shard", shards).append_column("cells", cells)
+                routed = repeated.append_column("shard", pa.array(shards))
+                yield routed.append_column("marks", pa.array(marks, pa.binary()))
 
     def rerank(visitors: pa.Table, entries: pa.Table) -> pa.Table:
-        return _rerank(visitors, entries, k, skip_own_id)
+        return _rerank(visitors, entries, layout, k, skip_own_id)
 
-    schema = f"{asked.schema.toDDL()}, shard long, cells array<long>"
+    schema = f"{asked.schema.toDDL()}, shard long, marks binary"
     visits = materialize(asked.repartition(partitions, "id").mapInArrow(route, schema))
     load = visits.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("blocks"))
     one_block = F.pmod(F.xxhash64("id", "vector"), "blocks")
@@ -239,23 +265,17 @@ def _visit(unit: np.ndarray, layout: CellLayout, probes: int, least_rows: int) -
     return visited[layout.sizes[visited] > 0]
 
 
-def _by_shard(cells: np.ndarray, layout: CellLayout) -> tuple[pa.Array, pa.Array]:
-    """The shards that hold some of the ascending ``cells``, and which ones each of them holds."""
-    starts = layout.starts[cells]
-    first = starts // layout.shard_rows
-    spanned = (starts + layout.sizes[cells] - 1) // layout.shard_rows - first + 1
-    shards, counts = np.unique(ranges(first, spanned), return_counts=True)
-    return pa.array(shards), lists_of(offsets_of(counts), np.repeat(cells, spanned))
-
-
-def _rerank(visitors: pa.Table, entries: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
+def _rerank(
+    visitors: pa.Table, entries: pa.Table, layout: CellLayout, k: int, skip_own_id: bool
+) -> pa.Table:
     """Each visitor's ``k`` best ids among the entries of the cells that it came for."""
     found = []
     if len(visitors) and len(entries):
         entries = entries.sort_by("cell")
         ids, query_ids = entries["id"].to_numpy(), visitors["id"].to_numpy()
         units, queries = (unit_vectors(lists_as_rows(t["vector"])) for t in (entries, visitors))
-        rough = _cell_cosines(queries, visitors["cells"].combine_chunks(), units, entries["cell"])
+        slots = layout.slots(entries["cell"].to_numpy(), entries["shard"].to_numpy())
+        rough = _cell_cosines(queries, visitors["marks"].to_pylist(), units, slots)
         if skip_own_id:
             rough[query_ids[:, None] == ids] = -np.inf
         depth = min(len(ids), k + len(ids) - len(np.unique(ids)))
@@ -269,16 +289,16 @@ def _rerank(visitors: pa.Table, entries: pa.Table, k: int, skip_own_id: bool) ->
 
 
 def _cell_cosines(
-    queries: np.ndarray, visited: pa.ListArray, units: np.ndarray, cells: pa.ChunkedArray
+    queries: np.ndarray, marks: list[bytes], units: np.ndarray, slots: np.ndarray
 ) -> np.ndarray:
-    """Queries by entries: the cosine where the query visits the entry's cell, else ``-inf``."""
-    wanted = visited.flatten().to_numpy()
-    order = np.argsort(wanted)
-    wanted, visitor = wanted[order], owners_of(visited.value_lengths().to_numpy())[order]
+    """Queries by entries: the cosine where the query has marked the entry's slot, else ``-inf``.
+
+    The entries of a slot must be adjacent.
+    """
+    bitmaps = np.frombuffer(b"".join(marks), np.uint8).reshape(len(marks), -1)
+    visitors = np.unpackbits(bitmaps, axis=1).T.copy()
     cosines = np.full((len(queries), len(units)), -np.inf)
-    present, firsts, sizes = np.unique(cells.to_numpy(), return_index=True, return_counts=True)
-    lows, highs = np.searchsorted(wanted, [present, present + 1])
-    for first, size, low, high in zip(firsts, sizes, lows, highs):
-        who, members = visitor[low:high], slice(first, first + size)
+    for slot, first, size in zip(*np.unique(slots, return_index=True, return_counts=True)):
+        who, members = np.flatnonzero(visitors[slot]), slice(first, first + size)
         cosines[who, members] = queries[who] @ units[members].T
     return cosines

@@ -7,6 +7,7 @@ import pytest
 from coterie.llm import queries
 from coterie.llm.multi_index import Codebooks, unit_vectors
 from coterie.llm.nearest_neighbors import (
+    CellLayout,
     build_index,
     calibrate,
     measure_recall,
@@ -50,6 +51,28 @@ def test_cells_are_traversed_by_summed_distance():
     assert (np.diff(((centers - units[0]) ** 2).sum(axis=1)) >= -1e-12).all()
 
 
+def test_a_walk_meets_fewer_shards_when_near_cells_lie_together():
+    rng = np.random.default_rng(5)
+    units = unit_vectors(rng.normal(size=(8_000, 6)))
+    codebooks = Codebooks.fit(units, 45, rng)
+    sizes = np.bincount(codebooks.cells(units), minlength=codebooks.cell_count)
+    walks = [np.array(list(islice(codebooks.traverse(unit), 30))) for unit in units[:200]]
+
+    def shards_met(order):
+        assert sorted(order) == list(range(codebooks.cell_count))
+        layout = CellLayout.in_order(order, codebooks, sizes, 500)
+        return sum(len(layout.visits(walk[sizes[walk] > 0])[0]) for walk in walks)
+
+    assert shards_met(codebooks.near_cells_together()) < 0.85 * shards_met(np.arange(len(sizes)))
+
+
+def test_a_visit_marks_a_cell_in_every_shard_that_it_reaches():
+    layout = CellLayout.in_order(np.array([2, 3, 0, 1]), None, np.array([14, 2, 3, 0]), 8)
+    shards, marks = layout.visits(np.array([0, 1]))
+    assert shards.tolist() == [0, 1, 2]
+    assert marks == [bytes([bits]) for bits in (0b00010000, 0b10000000, 0b11000000)]
+
+
 def test_clustered_vectors_need_few_cells_for_high_recall(spark):
     rng = np.random.default_rng(1)
     points = np.repeat(rng.normal(size=(50, 12)), 60, axis=0) + 0.3 * rng.normal(size=(3_000, 12))
