@@ -8,13 +8,18 @@ MEASURES = {
     "read": ("Input Metrics", "Records Read"),
     "bytes_read": ("Input Metrics", "Bytes Read"),
     "shuffled": ("Shuffle Write Metrics", "Shuffle Records Written"),
+    "bytes_shuffled": ("Shuffle Write Metrics", "Shuffle Bytes Written"),
     "written": ("Output Metrics", "Records Written"),
 }
 
 
 @contextmanager
 def measured(spark, folder):
-    """Yield a mapping that, after the block, holds the ``MEASURES`` per job description."""
+    """Yield a mapping that, after the block, holds the ``MEASURES`` per job description.
+
+    ``largest_task`` is the most shuffled rows that one task read, and ``largest_shuffle`` the most
+    that one stage wrote.
+    """
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     options = context.getConf().set("spark.eventLog.compress", "false")
     options.set("spark.eventLog.rolling.enabled", "false")
@@ -29,7 +34,7 @@ def measured(spark, folder):
     listener.start()
     context.listenerBus().waitUntilEmpty()
     context.addSparkListener(listener)
-    costs, descriptions = defaultdict(Counter), {}
+    costs, descriptions, by_stage = defaultdict(Counter), {}, Counter()
     try:
         yield costs
     finally:
@@ -44,4 +49,9 @@ def measured(spark, folder):
         elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
             metrics = event["Task Metrics"]
             spent = {name: metrics[group][field] for name, (group, field) in MEASURES.items()}
-            costs[descriptions.get(event["Stage ID"])].update(spent)
+            cost = costs[descriptions.get(stage := event["Stage ID"])]
+            cost.update(spent)
+            by_stage[stage] += spent["shuffled"]
+            cost["largest_shuffle"] = max(cost["largest_shuffle"], by_stage[stage])
+            fetched = metrics["Shuffle Read Metrics"]["Total Records Read"]
+            cost["largest_task"] = max(cost["largest_task"], fetched)
