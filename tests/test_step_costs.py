@@ -55,3 +55,9 @@ def test_nodes_settle_alike_in_many_blocks_and_as_hubs(spark, limit_task_rows):
     expected = rows_of(settle(Level.of(edges), 1.0, 0.05).nodes)
     limit_task_rows(20)
     assert rows_of(settle(Level.of(edges), 1.0, 0.05).nodes) == expected
+
+
+def test_louvain_shuffles_the_arcs_only_a_few_times(spark, cost_of):
+    found, cost = cost_of(lambda: mapping_of(louvain(edge_frame(spark, CLIQUES))))
+    assert found == HOMES
+    assert cost["shuffled"] < 20 * len(CLIQUES)
