@@ -61,3 +61,13 @@ def test_louvain_shuffles_the_arcs_only_a_few_times(spark, cost_of):
     found, cost = cost_of(lambda: mapping_of(louvain(edge_frame(spark, CLIQUES))))
     assert found == HOMES
     assert cost["shuffled"] < 20 * len(CLIQUES)
+
+
+def test_contending_pairs_are_described_slice_by_slice(spark, cost_of, monkeypatch):
+    graph = [(-1, v) for v in range(150)]
+    edges, labels = edge_frame(spark, graph), label_frame(spark, brute_force.aligned(graph))
+    monkeypatch.setattr("coterie.learning.links._SLICE_PROPOSALS", 5_000, raising=False)
+    pairs, cost = cost_of(lambda: contending_pairs(edges, labels, 1, 200))
+    expected = [(a, b, 1, 1 / 150) for a, b in combinations(range(150), 2)]
+    assert rows_of(pairs.where("NOT linked"), "a", "b", "common", "closeness") == expected
+    assert cost["largest_shuffle"] < len(expected) / 2
