@@ -71,3 +71,13 @@ def test_contending_pairs_are_described_slice_by_slice(spark, cost_of, monkeypat
     expected = [(a, b, 1, 1 / 150) for a, b in combinations(range(150), 2)]
     assert rows_of(pairs.where("NOT linked"), "a", "b", "common", "closeness") == expected
     assert cost["largest_shuffle"] < len(expected) / 2
+
+
+def test_seed_groups_take_turns_without_changing_their_scores(spark, cost_of, monkeypatch):
+    edges = edge_frame(spark, combinations(range(12), 2))
+    seeds = spark.range(400).selectExpr("id AS community", "id % 12 AS id")
+    expected, at_once = cost_of(lambda: rows_of(expand_seeds(edges, seeds, 0.5, 0.02)))
+    monkeypatch.setattr("coterie.plans.expansion._LEAST_BATCH_ENDS", 3_000, raising=False)
+    found, in_turns = cost_of(lambda: rows_of(expand_seeds(edges, seeds, 0.5, 0.02)))
+    assert found == expected and len(found) == 400 * 12
+    assert in_turns["largest_shuffle"] < 0.7 * at_once["largest_shuffle"]
