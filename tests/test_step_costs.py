@@ -81,3 +81,9 @@ def test_seed_groups_take_turns_without_changing_their_scores(spark, cost_of, mo
     found, in_turns = cost_of(lambda: rows_of(expand_seeds(edges, seeds, 0.5, 0.02)))
     assert found == expected and len(found) == 400 * 12
     assert in_turns["largest_shuffle"] < 0.7 * at_once["largest_shuffle"]
+
+
+def test_starting_vectors_are_not_shuffled_along_the_arcs(spark, cost_of, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    _, cost = cost_of(lambda: vertex_embeddings(edge_frame(spark, CLIQUES[::8]), 64, steps=1))
+    assert cost["bytes_shuffled"] < 4 * len(HOMES) * 64 * 8
