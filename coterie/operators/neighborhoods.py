@@ -4,40 +4,94 @@ Parallel edges count once, and loops not at all. Both start from the graph's tri
 neighbors are never paired up.
 """
 
+import math
+from collections.abc import Iterator
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coterie.operators.cohesion import triangles
 from coterie.operators.components import connected_components
-from coterie.operators.graph import neighbor_arcs, neighbor_counts, symmetrize, vertices
+from coterie.operators.graph import neighbor_arcs, neighbor_counts, sized_for, symmetrize, vertices
 from coterie.operators.joins import lookup, with_ends
 from coterie.operators.partition import canonical_labels
-from coterie.scratch import materialize, temporary_tables
+from coterie.scratch import materialize, snapshot, temporary_tables
+from coterie.session import bounded_tasks, task_rows
 
 
 def ego_circles(edges: DataFrame) -> DataFrame:
     """``(id, circle, size, links)``: the connected pieces of each vertex's neighborhood.
 
-    A circle is named after its smallest member. All neighborhoods are split in one search for
-    components, whose nodes are the arcs; a triangle links the two arcs out of each of its corners.
+    A circle is named after its smallest member, and a triangle links two neighbors of each of its
+    corners. Neighborhoods that are sure to fit in a task are shuffled once and split there.
     """
-    with temporary_tables() as keep:
-        numbered = ("src AS ego", "dst AS id", "monotonically_increasing_id() AS node")
-        arcs = materialize(neighbor_arcs(edges).selectExpr(*numbered))
-        corners = triangles(edges).selectExpr("stack(3, x, y, z, y, z, x, z, x, y) AS (ego, a, b)")
-        linked = with_ends(corners, arcs, ("a", "b"), by=["ego"])
-        links = materialize(linked.selectExpr("a_node AS src", "b_node AS dst"))
-        nodes = arcs.selectExpr("node AS id", "ego", "id AS member")
-        counts = links.groupBy(F.expr("src AS id")).count()
-        placed = connected_components(links, nodes).join(nodes, "id").join(counts, "id", "left")
-        circles = placed.groupBy(F.expr("ego AS id"), "community").agg(
-            F.expr("min(member) AS circle"),
-            F.expr("count(1) AS size"),
-            F.expr("coalesce(sum(count), 0) AS links"),
-        )
-        return keep(circles.drop("community"))
+    spark, limit = edges.sparkSession, task_rows(edges.sparkSession)
+    with sized_for(edges), temporary_tables() as keep:
+        arcs = snapshot(neighbor_arcs(edges).select("src", "dst"))
+        found = snapshot(triangles(edges))
+        large = neighbor_counts(arcs.frame).where(F.col("neighbors") > math.isqrt(2 * limit))
+        large = snapshot(large.selectExpr("id AS ego"))
+        hubs = F.broadcast(large.frame) if large.rows <= limit else large.frame
+        members = arcs.frame.toDF("ego", "id")
+        corners = found.frame.selectExpr("stack(3, x, y, z, y, z, x, z, x, y) AS (ego, a, b)")
+
+        rows = lookup(corners.union(members.select("ego", "id", "id")), hubs, "ego", "left_anti")
+        kind = members.schema["id"].dataType.simpleString()
+        fields = f"id {kind}, circle {kind}, size long, links long"
+        with bounded_tasks(spark, arcs.rows + 3 * found.rows):
+            circles = keep(rows.repartition("ego").mapInArrow(_circles_in_task, fields))
+        if not large.rows:
+            return circles
+        of_hubs = (lookup(each, hubs, "ego", "left_semi") for each in (members, corners))
+        return circles.union(keep(_circles_of_hubs(*of_hubs)))
+
+
+def _circles_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The circles of whole neighborhoods ``(ego, a, b)``, in which ``a = b`` lists a member."""
+    if not (batches := [batch for batch in batches if batch.num_rows]):
+        return
+    egos, a, b = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+    owners, ends = np.tile(egos, 2), np.append(a, b)
+
+    def numbered(values: np.ndarray) -> np.ndarray:
+        return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+    src, dst = numbered(numbered(owners) << 32 | numbered(ends)).reshape(2, -1)
+    is_member = a == b
+    roots = np.arange(is_member.sum())
+    one, other = src, dst
+    while (apart := one != other).any():
+        one, other = one[apart], other[apart]
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while ((above := roots[roots]) != roots).any():
+            roots = above
+        one, other = roots[one], roots[other]
+
+    kinds = {"size": is_member, "links": ~is_member}
+    rows = pa.table({"root": roots[src], "id": egos, "a": a, **kinds})
+    sums = [("a", "min"), ("size", "sum"), ("links", "sum")]
+    circles = rows.group_by(["root", "id"], use_threads=False).aggregate(sums)
+    counts = {name: circles[f"{name}_sum"].cast(pa.int64()) for name in ("size", "links")}
+    yield from pa.table({"id": circles["id"], "circle": circles["a_min"], **counts}).to_batches()
+
+
+def _circles_of_hubs(members: DataFrame, corners: DataFrame) -> DataFrame:
+    """Split neighborhoods of any size in one search for components, whose nodes are the arcs."""
+    arcs = materialize(members.withColumn("node", F.monotonically_increasing_id()))
+    linked = with_ends(corners, arcs, ("a", "b"), by=["ego"])
+    links = materialize(linked.selectExpr("a_node AS src", "b_node AS dst"))
+    nodes = arcs.selectExpr("node AS id", "ego", "id AS member")
+    counts = links.groupBy(F.expr("src AS id")).count()
+    placed = connected_components(links, nodes).join(nodes, "id").join(counts, "id", "left")
+    circles = placed.groupBy(F.expr("ego AS id"), "community").agg(
+        F.expr("min(member) AS circle"),
+        F.expr("count(1) AS size"),
+        F.expr("coalesce(sum(count), 0) AS links"),
+    )
+    return circles.drop("community")
 
 
 def structural_communities(

@@ -87,3 +87,17 @@ def test_starting_vectors_are_not_shuffled_along_the_arcs(spark, cost_of, config
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     _, cost = cost_of(lambda: vertex_embeddings(edge_frame(spark, CLIQUES[::8]), 64, steps=1))
     assert cost["bytes_shuffled"] < 4 * len(HOMES) * 64 * 8
+
+
+def test_the_corners_of_triangles_are_shuffled_once_to_find_circles(spark, cost_of):
+    edges = edge_frame(spark, combinations(range(30), 2))
+    found, cost = cost_of(lambda: rows_of(ego_circles(edges)))
+    assert found == [(v, int(v == 0), 29, 406) for v in range(30)]
+    assert cost["shuffled"] < 1.5 * 30 * 406
+
+
+def test_circles_are_the_same_for_vertices_that_count_as_hubs(spark, limit_task_rows):
+    edges = edge_frame(spark, planted_graph(8, 6, 0.5, 0.01) + [(-1, v) for v in range(48)])
+    expected = rows_of(ego_circles(edges))
+    limit_task_rows(50)
+    assert rows_of(ego_circles(edges)) == expected
