@@ -3,13 +3,15 @@
 import itertools
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coterie.operators.graph import neighbor_arcs, symmetrize, vertices
+from coterie.operators.graph import neighbor_arcs, sized_for, symmetrize, vertices
 from coterie.operators.joins import lookup, with_ends
+from coterie.operators.messages import Neighbors, highest, tally
 from coterie.operators.partition import canonical_labels
-from coterie.scratch import materialize, snapshot
+from coterie.scratch import materialize, snapshot, temporary_tables
 
 _WAVES_PER_TABLE = 16
 
@@ -20,16 +22,32 @@ def label_propagation(edges: DataFrame, rounds: int) -> DataFrame:
     Every vertex starts with its id, and in each round takes the most frequent label among itself
     and its distinct neighbors. Ties go to the highest label.
     """
-    ids = materialize(vertices(edges))
-    voters = snapshot(neighbor_arcs(edges).select("src", "dst").union(ids.select("id", "id")))
-    labels, saved = ids.withColumn("community", F.col("id")), None
-    for _ in range(rounds):
-        votes = with_ends(voters.frame, labels, ["dst"]).groupBy("src", "dst_community").count()
-        winner = F.max_by("dst_community", F.struct("count", "dst_community"))
-        saved = snapshot(votes.groupBy("src").agg(winner).toDF("id", "community"), replaces=saved)
-        labels = saved.frame
-    voters.release()
-    return canonical_labels(labels)
+    with sized_for(edges), temporary_tables() as keep:
+        ids = materialize(vertices(edges))
+        labels = ids.dropna().selectExpr("bigint(id) AS id", "bigint(id) AS community")
+        arcs = neighbor_arcs(edges).select("src", "dst").union(labels)
+        voters, saved = materialize(arcs.selectExpr("*", "1L AS multiplicity")), None
+        count = (_vote_in_block, _vote_for_hubs, "id long, community long")
+        with Neighbors.of(voters).cached() as neighbors:
+            for _ in range(rounds):
+                saved = snapshot(neighbors.gather(labels, ["community"], *count), replaces=saved)
+                labels = saved.frame
+        labels = labels.union(ids.where("id IS NULL").select("id", "id"))
+        typed = (F.col(name).cast(ids.schema["id"].dataType) for name in labels.columns)
+        return keep(canonical_labels(labels.select(*typed)))
+
+
+def _vote_in_block(voters: pa.Table, messages: pa.Table) -> pa.Table:
+    options, votes = tally(messages, "community")
+    labels = options["community"].to_numpy()
+    won = highest(options["receiver"].to_numpy(), votes, labels)
+    return pa.table({"id": voters["id"], "community": labels[won]})
+
+
+def _vote_for_hubs(messages: DataFrame) -> DataFrame:
+    votes = messages.groupBy("id", "community").count()
+    winner = F.max_by("community", F.struct("count", "community"))
+    return votes.groupBy("id").agg(winner.alias("community"))
 
 
 def place_unlabelled(edges: DataFrame, labels: DataFrame) -> DataFrame:

@@ -101,3 +101,13 @@ def test_circles_are_the_same_for_vertices_that_count_as_hubs(spark, limit_task_
     expected = rows_of(ego_circles(edges))
     limit_task_rows(50)
     assert rows_of(ego_circles(edges)) == expected
+
+
+@pytest.mark.parametrize("task_rows", [250_000, 100])
+def test_labels_spread_without_shuffling_the_arcs_again(spark, cost_of, limit_task_rows, task_rows):
+    limit_task_rows(task_rows)
+    edges = edge_frame(spark, CLIQUES + [(-1, v) for v in HOMES])
+    found, cost = cost_of(lambda: mapping_of(label_propagation(edges, 3)))
+    assert found == {-1: -1} | {v: -1 if home else 0 for v, home in HOMES.items()}
+    _, first = cost_of(lambda: mapping_of(label_propagation(edges, 1)))
+    assert cost["shuffled"] - first["shuffled"] < len(CLIQUES) / 2
