@@ -4,13 +4,15 @@ import math
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coterie.operators.graph import neighbor_arcs, neighbor_counts
-from coterie.operators.joins import lookup, with_ends
+from coterie.functions.columns import aliased, hashed_bits
+from coterie.operators.graph import neighbor_arcs, neighbor_counts, sized_for
+from coterie.operators.joins import Sieve, lookup, with_ends
 from coterie.operators.ordering import with_rank
-from coterie.scratch import materialize, snapshot
+from coterie.scratch import materialize, snapshot, temporary_tables
+from coterie.session import task_rows
 
 # A signature is lengthened if pairing up its holders would take this many times as many rows.
 _CROWDED = 2
@@ -24,11 +26,15 @@ def similar_vertices(edges: DataFrame, min_jaccard: float, min_neighbors: int) -
     if not 0 < min_jaccard <= 1:
         raise ValueError(f"min_jaccard must be above 0 and at most 1, got {min_jaccard}")
     threshold = Fraction(min_jaccard).limit_denominator(10**6)
-    arcs = materialize(neighbor_arcs(edges).select("src", "dst"))
-    candidates = candidate_pairs(arcs, threshold, min_neighbors).distinct()
-    of_smaller = lookup(candidates, arcs.toDF("y", "dst"), "y")
-    shared = lookup(of_smaller, arcs.toDF("x", "dst"), ["x", "dst"], "left_semi")
-    compared = shared.groupBy(*candidates.columns).count()
+    with sized_for(edges), temporary_tables() as keep:
+        arcs = materialize(neighbor_arcs(edges).select("src", "dst"))
+        candidates = snapshot(candidate_pairs(arcs, threshold, min_neighbors).distinct())
+        of_x, of_y = (
+            Sieve.of(candidates.frame, end, candidates.rows).passed(arcs.toDF(end, "dst"), end)
+            for end in "xy"
+        )
+        shared = lookup(lookup(candidates.frame, of_y, "y"), of_x, ["x", "dst"], "left_semi")
+        compared = keep(shared.groupBy(*candidates.frame.columns).count())
     return compared.where(_enough(threshold, "count", "x_size", "y_size")).selectExpr(
         "least(x, y) AS a", "greatest(x, y) AS b", "count / (x_size + y_size - count) AS jaccard"
     )
@@ -41,18 +47,21 @@ def candidate_pairs(arcs: DataFrame, threshold: Fraction, min_neighbors: int) ->
     first few, and hubs come last (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near
     duplicate detection", 2008). Where even such a neighbor is common, the *signature* that a pair
     must share grows by the next common neighbor, up to the number that all similar pairs have.
+
+    Each set is also hashed into 64 ``bits``. A bit in which two differ stands for a neighbor that
+    only one has, which rules out most pairs before they are shuffled (Sandes, Teodoro and Melo,
+    "Bitmap filter: speeding up exact set similarity joins with bitwise operations", 2020).
     """
     p, q = threshold.as_integer_ratio()
-    counted = with_ends(arcs, materialize(neighbor_counts(arcs)))
-    eligible = counted.where(F.col("src_neighbors") >= min_neighbors)
-    ranked = with_rank(eligible, "rarer", ["dst_neighbors", "dst"], by=["src"])
+    pairs, longest = [], max(1, math.ceil(threshold * min_neighbors))
+    eligible = _rarest_first(arcs).where(F.col("size") >= min_neighbors)
     # A set with a similar one has at most `spare` neighbors to itself; a signature skips some.
-    spare = f"({q - p} * src_neighbors) DIV {q} AS spare"
+    ranked = eligible.selectExpr("*", f"({q - p} * size) DIV {q} AS spare")
+    ranked = materialize(ranked.where(f"rarer < spare + {longest}"))
     signed = ranked.selectExpr(
-        "dst AS signature", "src", "src_neighbors AS size", spare, "rarer AS skipped"
+        "dst AS signature", "src", "size", "spare", "bits", "rarer AS skipped"
     ).where("skipped <= spare")
 
-    pairs, longest = [], max(1, math.ceil(threshold * min_neighbors))
     for length in range(1, longest + 1):
         if length == longest:
             pairs.append(_sharing(materialize(signed), threshold))
@@ -63,14 +72,36 @@ def candidate_pairs(arcs: DataFrame, threshold: Fraction, min_neighbors: int) ->
             break
         onward = F.explode(F.expr(f"sequence({length} + skipped, {length} + spare)"))
         longer = marked.frame.where("crowded").withColumn("rarer", onward)
-        signed = longer.join(ranked, ["src", "rarer"]).selectExpr(
+        crowd = Sieve.of(marked.frame.where("crowded"), "src", marked.metrics["crowded"])
+        further = crowd.passed(ranked.select("src", "rarer", "dst"), "src")
+        signed = longer.join(further, ["src", "rarer"]).selectExpr(
             "xxhash64(signature, dst) AS signature",
-            *("src", "size", "spare"),
+            *("src", "size", "spare", "bits"),
             f"rarer - {length} AS skipped",
         )
     return reduce(DataFrame.union, pairs)
 
 
+def _rarest_first(arcs: DataFrame) -> DataFrame:
+    """``(src, dst, rarer, size, bits)``: each arc's place in its source's set, and that set."""
+    limit, counts = task_rows(arcs.sparkSession), materialize(neighbor_counts(arcs))
+    large = snapshot(counts.where(F.col("neighbors") > limit).selectExpr("id AS src"))
+    hubs = F.broadcast(large.frame) if large.rows <= limit else large.frame
+    ordinary, of_hubs = (lookup(arcs, hubs, "src", how) for how in ("left_anti", "left_semi"))
+    summary = {"size": F.count("*"), "bits": hashed_bits("dst")}
+    order, own = ["dst_neighbors", "dst"], Window.partitionBy("src")
+    ranked = with_ends(ordinary, counts, ["dst"]).select(
+        *("src", "dst"),
+        (F.row_number().over(own.orderBy(*order)) - 1).cast("long").alias("rarer"),
+        *(value.over(own).alias(name) for name, value in summary.items()),
+    )
+    if not large.rows:
+        return ranked
+    spread = with_rank(with_ends(of_hubs, counts, ["dst"]), "rarer", order, by=["src"])
+    sets = of_hubs.groupBy("src").agg(*aliased(summary))
+    return ranked.union(lookup(spread, sets, "src").select(*ranked.columns))
+
+
 def _enough(threshold: Fraction, common: str, size_x: str, size_y: str) -> str:
     p, q = threshold.as_integer_ratio()
     return f"{p + q} * ({common}) >= {p} * ({size_x} + {size_y})"
@@ -91,11 +122,13 @@ def _sharing(signed: DataFrame, threshold: Fraction) -> DataFrame:
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         columns = (f"src AS {name}", f"size AS {name}_size", f"size - skipped AS {name}_left")
-        return rows.selectExpr("signature", *columns)
+        return rows.selectExpr("signature", *columns, f"bits AS {name}_bits")
 
+    most_common = "(x_size + y_size - bit_count(x_bits ^ y_bits)) DIV 2"
     return (
         lookup(side(signed, "x"), side(signed.where(_can_be_smaller(threshold)), "y"), "signature")
         .where("y_size < x_size OR (y_size = x_size AND y < x)")
         .where(_enough(threshold, "least(x_left, y_left)", "x_size", "y_size"))
+        .where(_enough(threshold, most_common, "x_size", "y_size"))
         .select("x", "y", "x_size", "y_size")
     )

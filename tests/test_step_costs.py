@@ -111,3 +111,15 @@ def test_labels_spread_without_shuffling_the_arcs_again(spark, cost_of, limit_ta
     assert found == {-1: -1} | {v: -1 if home else 0 for v, home in HOMES.items()}
     _, first = cost_of(lambda: mapping_of(label_propagation(edges, 1)))
     assert cost["shuffled"] - first["shuffled"] < len(CLIQUES) / 2
+
+
+@pytest.mark.parametrize("task_rows", [250_000, 12])
+def test_sets_that_differ_in_many_bits_are_no_candidates(spark, limit_task_rows, task_rows):
+    limit_task_rows(task_rows)
+    graph = planted_graph(12, 20, 0.6, 0)
+    near, edges = brute_force.neighbors(graph), edge_frame(spark, graph)
+    pairs = combinations(sorted(near), 2)
+    alike = [(a, b) for a, b in pairs if 10 * len(near[a] & near[b]) >= 7 * len(near[a] | near[b])]
+    assert rows_of(similar_vertices(edges, 0.7, 3), "a", "b") == alike
+    candidates = candidate_pairs(symmetrize(edges), Fraction(7, 10), 3).distinct()
+    assert candidates.count() < 6 * len(alike)
