@@ -123,3 +123,26 @@ def test_sets_that_differ_in_many_bits_are_no_candidates(spark, limit_task_rows,
     assert rows_of(similar_vertices(edges, 0.7, 3), "a", "b") == alike
     candidates = candidate_pairs(symmetrize(edges), Fraction(7, 10), 3).distinct()
     assert candidates.count() < 6 * len(alike)
+
+
+@pytest.fixture
+def largest_share(spark, cost_of, configure, monkeypatch):
+    """The rows that a step's largest task reads, as a share of the arcs of a sparse graph."""
+    rng = random.Random(0)
+    graph = [(v, rng.randrange(1_000)) for v in range(1_000) for _ in range(8)]
+    edges, labels = edge_frame(spark, graph), label_frame(spark, {v: v // 5 for v in range(1_000)})
+    monkeypatch.setattr("coterie.session._PARTITION_ROWS", 1_500, raising=False)
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+
+    def run(step):
+        rows, cost = cost_of(lambda: step(edges, labels).collect())
+        assert rows
+        return cost["largest_task"] / (2 * len(graph))
+
+    return run
+
+
+def test_best_moves_are_found_in_bounded_tasks(spark, largest_share):
+    settings = spark.conf.getAll
+    assert largest_share(lambda *graph: moves.best_moves(moves.move_gains(*graph))) < 0.4
+    assert spark.conf.getAll.items() >= settings.items()
