@@ -146,3 +146,7 @@ def test_best_moves_are_found_in_bounded_tasks(spark, largest_share):
     settings = spark.conf.getAll
     assert largest_share(lambda *graph: moves.best_moves(moves.move_gains(*graph))) < 0.4
     assert spark.conf.getAll.items() >= settings.items()
+
+
+def test_move_candidates_are_listed_in_bounded_tasks(largest_share):
+    assert largest_share(moves.move_candidates) < 0.4
