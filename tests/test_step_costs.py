@@ -150,3 +150,10 @@ def test_best_moves_are_found_in_bounded_tasks(spark, largest_share):
 
 def test_move_candidates_are_listed_in_bounded_tasks(largest_share):
     assert largest_share(moves.move_candidates) < 0.4
+
+
+def test_moves_are_selected_in_bounded_tasks(largest_share):
+    def select(*graph):
+        return moves.select_moves(moves.best_moves(moves.move_gains(*graph)))
+
+    assert largest_share(select) < 0.4
