@@ -157,3 +157,7 @@ def test_moves_are_selected_in_bounded_tasks(largest_share):
         return moves.select_moves(moves.best_moves(moves.move_gains(*graph)))
 
     assert largest_share(select) < 0.4
+
+
+def test_moves_are_scored_in_bounded_tasks(largest_share):
+    assert largest_share(moves.move_gains) < 0.4
