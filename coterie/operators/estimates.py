@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coterie.operators.graph import endpoints, symmetrize
+from coterie.operators.graph import endpoints, sized_for, symmetrize
 from coterie.operators.joins import lookup, with_ends
 from coterie.operators.partition import align_partition
 from coterie.operators.quality import partition_quality
@@ -66,7 +66,7 @@ def approx_reach(edges: DataFrame, assignment: DataFrame) -> DataFrame:
         .agg(F.max("is_member").alias("is_member"))
     )
     two_steps = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    return (
+    reach = (
         lookup(near, sketches, "id")
         .groupBy("community")
         .agg(
@@ -75,6 +75,8 @@ def approx_reach(edges: DataFrame, assignment: DataFrame) -> DataFrame:
             F.greatest(F.count("*"), two_steps).alias("reach_2"),
         )
     )
+    with sized_for(edges):
+        return materialize(reach)
 
 
 def sampled_modularity(

@@ -161,3 +161,7 @@ def test_moves_are_selected_in_bounded_tasks(largest_share):
 
 def test_moves_are_scored_in_bounded_tasks(largest_share):
     assert largest_share(moves.move_gains) < 0.4
+
+
+def test_reach_is_estimated_in_bounded_tasks(largest_share):
+    assert largest_share(estimates.approx_reach) < 0.4
