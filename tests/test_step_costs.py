@@ -165,3 +165,7 @@ def test_moves_are_scored_in_bounded_tasks(largest_share):
 
 def test_reach_is_estimated_in_bounded_tasks(largest_share):
     assert largest_share(estimates.approx_reach) < 0.4
+
+
+def test_links_to_communities_are_counted_in_bounded_tasks(largest_share):
+    assert largest_share(partition.vertex_community_links) < 0.4
