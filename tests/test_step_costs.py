@@ -169,3 +169,13 @@ def test_reach_is_estimated_in_bounded_tasks(largest_share):
 
 def test_links_to_communities_are_counted_in_bounded_tasks(largest_share):
     assert largest_share(partition.vertex_community_links) < 0.4
+
+
+def test_reading_many_keys_does_not_shuffle_the_whole_table(spark, cost_of, monkeypatch, tmp_path):
+    monkeypatch.setattr("coterie.sources.keyed_table._LEAST_PRUNED_BYTES", 0)
+    table = KeyedTable(spark, str(tmp_path / "table"), "id long", "value long")
+    table.create(spark.range(50_000).selectExpr("id", "-id AS value"))
+    keys = spark.range(0, 60_000, 30).selectExpr("int(id) AS id")
+    found, cost = cost_of(lambda: rows_of(table.read(only=keys)))
+    assert found == [(key, -key) for key in range(0, 50_000, 30)]
+    assert cost["shuffled"] < 15_000
