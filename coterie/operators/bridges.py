@@ -8,14 +8,17 @@ all but never (Pritchard and Thurimella, "Fast computation of small cuts via cyc
 2011). All loops take a logarithmic number of passes, whatever the size or diameter of a component.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coterie.operators.components import forest_roots
-from coterie.operators.graph import simplify, symmetrize
-from coterie.operators.joins import lookup, with_ends
+from coterie.operators.graph import simplify, sized_for, symmetrize
+from coterie.operators.joins import lookup, split_by_group_size, with_ends
 from coterie.operators.ordering import sort_into_slices, with_next, with_sum_before
 from coterie.operators.partition import inner_edges
 from coterie.scratch import materialize, snapshot, temporary_tables
@@ -25,9 +28,67 @@ _HOPS_PER_PASS = 3
 
 
 def weak_links(edges: DataFrame, assignment: DataFrame) -> DataFrame:
-    """``(a, b, community, a_side, b_side)``: the :func:`bridges` inside each community."""
-    found = with_ends(bridges(inner_edges(edges, assignment)), assignment, ["a"])
-    return found.selectExpr(*_ENDS, "a_community AS community", "a_side", "b_side")
+    """``(a, b, community, a_side, b_side)``: the :func:`bridges` inside each community.
+
+    Communities that fit in a task are shuffled once and searched there.
+    """
+    with sized_for(edges), temporary_tables() as keep:
+        inner = materialize(inner_edges(edges, assignment))
+        small, large = split_by_group_size(inner, "community")
+        shape = inner.selectExpr("src a", "dst b", "community", "0L a_side", "0L b_side")
+        found = small.repartition("community").mapInArrow(_search_depth_first, shape.schema)
+        if large is not None:
+            others = with_ends(bridges(large), assignment, ["a"])
+            found = found.union(others.select(*_ENDS, "a_community", "a_side", "b_side"))
+        return keep(found)
+
+
+def _search_depth_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The weak links of whole communities: tree edges whose subtree has no other way out."""
+    if not (batches := [batch for batch in batches if batch.num_rows]):
+        return
+    edges = pa.Table.from_batches(batches)
+    count, ends = len(edges), np.append(edges["src"].to_numpy(), edges["dst"].to_numpy())
+    ids, tails, degrees = np.unique(ends, return_inverse=True, return_counts=True)
+    order, stops = np.argsort(tails), np.cumsum(degrees)
+    heads, edge_of = np.roll(tails, count)[order].tolist(), (order % count).tolist()
+    cursor, stops = (stops - degrees).tolist(), stops.tolist()
+
+    seen, lowest, found = [0] * len(ids), [0] * len(ids), []
+    for root in range(len(ids)):
+        if seen[root]:
+            continue
+        seen[root] = lowest[root] = size = 1
+        path, cuts = [(root, -1)], []
+        while path:
+            vertex, entry = path[-1]
+            for arc in range(cursor[vertex], stops[vertex]):
+                if not seen[other := heads[arc]]:
+                    seen[other] = lowest[other] = size = size + 1
+                    cursor[vertex] = arc + 1
+                    path.append((other, edge_of[arc]))
+                    break
+                if seen[other] < lowest[vertex] and edge_of[arc] != entry:
+                    lowest[vertex] = seen[other]
+            else:
+                path.pop()
+                if path:
+                    parent = path[-1][0]
+                    lowest[parent] = min(lowest[parent], lowest[vertex])
+                    if lowest[vertex] == seen[vertex]:
+                        cuts.append((entry, parent, vertex, size - seen[vertex] + 1))
+        found += [(*cut, size) for cut in cuts]
+
+    entry, parent, child, below, size = np.array(found, np.int64).reshape(-1, 5).T
+    a_side = np.where(child < parent, below, size - below)
+    columns = {
+        "a": ids[np.minimum(parent, child)],
+        "b": ids[np.maximum(parent, child)],
+        "community": edges["community"].take(entry),
+        "a_side": a_side,
+        "b_side": size - a_side,
+    }
+    yield from pa.table(columns).to_batches()
 
 
 def bridges(edges: DataFrame) -> DataFrame:

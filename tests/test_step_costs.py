@@ -179,3 +179,20 @@ def test_reading_many_keys_does_not_shuffle_the_whole_table(spark, cost_of, monk
     found, cost = cost_of(lambda: rows_of(table.read(only=keys)))
     assert found == [(key, -key) for key in range(0, 50_000, 30)]
     assert cost["shuffled"] < 15_000
+
+
+def test_weak_links_of_small_communities_take_one_shuffle(spark, cost_of):
+    edges = edge_frame(spark, [(v, v + 1) for v in range(399)])
+    labels = label_frame(spark, {v: v - v % 50 for v in range(400)})
+    found, cost = cost_of(lambda: rows_of(weak_links(edges, labels)))
+    assert found == [(v - 1, v, v - v % 50, v % 50, 50 - v % 50) for v in range(400) if v % 50]
+    assert cost["shuffled"] < 6 * 400
+
+
+def test_weak_links_are_the_same_in_oversized_communities(spark, limit_task_rows):
+    graph = planted_graph(5, 8, 0.3, 0) + [(3, 3)]
+    edges = edge_frame(spark, graph + graph[::7])
+    labels = label_frame(spark, {v: 0 if v < 32 else 32 for v in range(40)})
+    expected = rows_of(weak_links(edges, labels))
+    limit_task_rows(25)
+    assert rows_of(weak_links(edges, labels)) == expected != []
