@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from coterie.functions.columns import total_where
 from coterie.functions.objective import community_density
 from coterie.functions.text import category
-from coterie.operators.graph import endpoints, neighbor_arcs, simplify
+from coterie.operators.graph import endpoints, neighbor_arcs, simplify, sized_for
 from coterie.operators.joins import lookup, with_ends
 from coterie.operators.partition import community_graph, inner_edges, links_by_community
 from coterie.operators.quality import community_sums
@@ -56,15 +56,16 @@ def vertex_roles(edges: DataFrame, assignment: DataFrame) -> DataFrame:
     """
     own = F.col("neighbor_community") == F.col("community")
     squares = F.sum(F.pow("links", 2))
-    members = materialize(
-        lookup(links_by_community(edges, assignment), assignment, "id")
-        .groupBy("id", "community")
-        .agg(
-            F.sum("links").alias("degree"),
-            total_where(own, "links").alias("inner_degree"),
-            (1 - squares / F.pow(F.sum("links"), 2)).alias("participation"),
+    with sized_for(edges):
+        members = materialize(
+            lookup(links_by_community(edges, assignment), assignment, "id")
+            .groupBy("id", "community")
+            .agg(
+                F.sum("links").alias("degree"),
+                total_where(own, "links").alias("inner_degree"),
+                (1 - squares / F.pow(F.sum("links"), 2)).alias("participation"),
+            )
         )
-    )
     varied = F.min("inner_degree") < F.max("inner_degree")
     norms = members.groupBy("community").agg(
         F.avg("inner_degree").alias("mean"),
