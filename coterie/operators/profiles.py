@@ -135,11 +135,10 @@ def overlapping_memberships(
     """
     arcs = with_ends(neighbor_arcs(edges), assignment.select("id", "community"), ["dst"])
     contacts = arcs.selectExpr("src AS id", "dst_community AS community", "false AS is_home")
-    ties = materialize(
-        contacts.union(assignment.selectExpr("id", "community", "true"))
-        .groupBy("id", "community")
-        .agg(F.max("is_home").alias("is_home"), F.count_if(~F.col("is_home")).alias("neighbors"))
-    )
+    contacts = contacts.union(assignment.selectExpr("id", "community", "true"))
+    tallies = (F.max("is_home").alias("is_home"), F.count_if(~F.col("is_home")).alias("neighbors"))
+    with sized_for(edges):
+        ties = materialize(contacts.groupBy("id", "community").agg(*tallies))
     per_vertex = ties.groupBy("id").agg(
         F.sum("neighbors").alias("degree"), F.max("neighbors").alias("strongest")
     )
@@ -148,7 +147,8 @@ def overlapping_memberships(
     needed = F.greatest(F.lit(min_neighbors), min_strength * F.col("strongest"))
     well_tied = (F.col("neighbors") >= needed) & (F.col("neighbors") > expected)
     tested = lookup(lookup(ties, per_vertex, "id"), volumes, "community")
-    kept = materialize(tested.where(F.col("is_home") | well_tied).select(*ties.columns))
+    with sized_for(edges):
+        kept = materialize(tested.where(F.col("is_home") | well_tied).select(*ties.columns))
 
     # The vertex itself counts for its home, which so keeps a share even without a neighbor.
     weight = F.col("neighbors") + F.col("is_home").cast("long")

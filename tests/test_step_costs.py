@@ -175,6 +175,10 @@ def test_roles_are_found_in_bounded_tasks(largest_share):
     assert largest_share(profiles.vertex_roles) < 0.4
 
 
+def test_overlaps_are_found_in_bounded_tasks(largest_share):
+    assert largest_share(profiles.overlapping_memberships) < 0.4
+
+
 def test_reading_many_keys_does_not_shuffle_the_whole_table(spark, cost_of, monkeypatch, tmp_path):
     monkeypatch.setattr("coterie.sources.keyed_table._LEAST_PRUNED_BYTES", 0)
     table = KeyedTable(spark, str(tmp_path / "table"), "id long", "value long")
