@@ -24,7 +24,7 @@ from coterie.llm.minhash import MinHash
 from coterie.llm.rows import attach, document_key, unused_name
 from coterie.llm.text import batch_portions, text_portions
 from coterie.operators.components import connected_components
-from coterie.operators.joins import lookup, spread_groups, with_ends
+from coterie.operators.joins import Sieve, lookup, spread_groups, with_ends
 from coterie.scratch import discarding_shuffles, materialize, snapshot, temporary_tables
 
 BLOCK_SHINGLES = 1_000_000
@@ -54,17 +54,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that :func:`near_duplicate_groups` keeps, unchanged; a repeated row stays once.
 
-    Only rows that do repeat are grouped to fold them. The rest are joined to the keys that must go,
-    so their texts are not shuffled at all while Spark finds those few enough to broadcast.
+    Only rows that do repeat are grouped to fold them, and only those that a Bloom filter suspects
+    are joined to the keys that must go. The texts of the rest are not shuffled.
     """
     name = unused_name(documents)
     with temporary_tables() as keep:
         verdicts = _verdicts(documents, minhash, block_shingles).where("NOT kept OR rows > 1")
         exceptions = keep(verdicts.select(F.col("key").alias(name), "kept"))
     keyed, repeated = documents.withColumn(name, document_key()), exceptions.where("kept")
-    kept = lookup(keyed, exceptions, name, "left_anti")
+    sieve = Sieve.of(exceptions, name, exceptions.count())
+    suspects = sieve.passed(keyed, name)
+    kept = lookup(suspects, exceptions, name, "left_anti").unionByName(sieve.rejected(keyed, name))
     if not repeated.isEmpty():
-        kept = kept.union(lookup(keyed, repeated, name, "left_semi").dropDuplicates([name]))
+        kept = kept.union(lookup(suspects, repeated, name, "left_semi").dropDuplicates([name]))
     return kept.drop(name)
 
 
@@ -72,10 +74,13 @@ def _verdicts(documents: DataFrame, minhash: MinHash, block_shingles: int) -> Da
     """``(key, n_shingles, component_id, kept)`` for each distinct row, with its ``rows`` in all."""
     texts = documents.select(document_key(), "text")
     with discarding_shuffles(documents.sparkSession), temporary_tables() as keep:
-        sketches = materialize(_sketches(texts, minhash))
-        nodes = materialize(_distinct_sets(sketches))
-        seats = materialize(_shared_buckets(nodes))
-        candidates = materialize(_candidates(nodes, seats, texts, minhash))
+        sketched = snapshot(_sketches(texts, minhash))
+        distinct = snapshot(_distinct_sets(sketched.frame))
+        # Bands and signatures are most of both tables, and go as soon as they have been used.
+        sketches = snapshot(sketched.frame.drop("bands", "signature"), replaces=sketched).frame
+        seats = materialize(_shared_buckets(distinct.frame))
+        candidates = materialize(_candidates(distinct.frame, seats, texts, minhash))
+        nodes = snapshot(distinct.frame.drop("bands", "signature"), replaces=distinct).frame
         links = materialize(_pivot_links(seats, candidates, minhash))
         so_far = materialize(connected_components(links, candidates))
         members = seats.join(so_far, "id")
@@ -120,8 +125,9 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """One seat per node and band bucket, in the buckets that have two or more."""
     weight = (F.col("n_shingles") + _NODE_WEIGHT).alias("weight")
     seats = nodes.select("id", weight, F.posexplode("bands").alias("band", "bucket"))
-    sizes = seats.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return lookup(seats, sizes, "bucket")
+    sizes = snapshot(seats.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    likely = Sieve.of(sizes.frame, "bucket", sizes.rows).passed(seats, "bucket")
+    return lookup(likely, sizes.frame, "bucket")
 
 
 def _candidates(
@@ -137,8 +143,9 @@ def _candidates(
                 yield lists_of(offsets_of([len(each) for each in sets]), np.concatenate(sets))
 
     central = seats.groupBy("id").agg(F.sum("size").alias("centrality"))
-    wanted = nodes.drop("content").join(central, "id")
-    found = lookup(texts, wanted, "key").dropDuplicates(["id"])
+    wanted = snapshot(nodes.drop("content").join(central, "id"))
+    likely = Sieve.of(wanted.frame, "key", wanted.rows).passed(texts, "key")
+    found = lookup(likely, wanted.frame, "key").dropDuplicates(["id"])
     return found.withColumn("shingles", shingle("text")).drop("key", "text")
 
 

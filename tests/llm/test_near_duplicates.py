@@ -126,6 +126,15 @@ def test_only_repeated_rows_are_shuffled_to_fold_them(spark, tmp_path):
     assert kept.columns == docs.columns and costs[None]["shuffled"] <= 4
 
 
+def test_unique_texts_are_not_shuffled_where_nothing_is_broadcast(spark, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [(n, prose(30, n)) for n in range(300)]
+    kept = drop_near_duplicates(materialize(documents(spark, [*rows, (900, rows[5][1])])))
+    with measured(spark, tmp_path / "log") as costs:
+        assert sorted(row[:2] for row in kept.collect()) == rows
+    assert costs[None]["shuffled"] < 15
+
+
 def test_groups_of_the_documents_table(spark, medium_dir):
     texts = dict(read_rows(medium_dir, "documents", "doc_id", "text"))
     assert_groups(queries.near_duplicate_components(spark, medium_dir), texts, 3, 85)
