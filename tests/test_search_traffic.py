@@ -36,3 +36,7 @@ def bytes_per_edge(spark, configure, limit_task_rows, tmp_path):
 
 def test_merging_and_then_moving(bytes_per_edge):
     assert bytes_per_edge(detection.merge_then_refine, max_rounds=2) < 90
+
+
+def test_a_sweep_of_thresholds(bytes_per_edge):
+    assert bytes_per_edge(detection.threshold_sweep, max_rounds=1) < 90
