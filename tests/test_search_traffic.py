@@ -40,3 +40,7 @@ def test_merging_and_then_moving(bytes_per_edge):
 
 def test_a_sweep_of_thresholds(bytes_per_edge):
     assert bytes_per_edge(detection.threshold_sweep, max_rounds=1) < 90
+
+
+def test_detection_within_a_budget(bytes_per_edge):
+    assert bytes_per_edge(detection.detect_large_graph, max_rounds=1) < 40
