@@ -44,3 +44,7 @@ def test_a_sweep_of_thresholds(bytes_per_edge):
 
 def test_detection_within_a_budget(bytes_per_edge):
     assert bytes_per_edge(detection.detect_large_graph, max_rounds=1) < 40
+
+
+def test_the_record_of_merges(bytes_per_edge):
+    assert bytes_per_edge(detection.merge_hierarchy, max_rounds=2) < 60
