@@ -48,3 +48,7 @@ def test_detection_within_a_budget(bytes_per_edge):
 
 def test_the_record_of_merges(bytes_per_edge):
     assert bytes_per_edge(detection.merge_hierarchy, max_rounds=2) < 60
+
+
+def test_setting_hubs_aside(bytes_per_edge):
+    assert bytes_per_edge(detection.detect_without_hubs, max_rounds=1) < 40
