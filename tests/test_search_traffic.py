@@ -52,3 +52,7 @@ def test_the_record_of_merges(bytes_per_edge):
 
 def test_setting_hubs_aside(bytes_per_edge):
     assert bytes_per_edge(detection.detect_without_hubs, max_rounds=1) < 40
+
+
+def test_the_levels_of_a_hierarchy(bytes_per_edge):
+    assert bytes_per_edge(detection.hierarchy_levels, cuts=(1, 2)) < 60
