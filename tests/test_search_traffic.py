@@ -56,3 +56,8 @@ def test_setting_hubs_aside(bytes_per_edge):
 
 def test_the_levels_of_a_hierarchy(bytes_per_edge):
     assert bytes_per_edge(detection.hierarchy_levels, cuts=(1, 2)) < 60
+
+
+def test_a_sweep_shuffles_the_edges_only_once(bytes_per_edge):
+    # Thresholds that no merge passes leave only the cost of the start.
+    assert bytes_per_edge(detection.threshold_sweep, factors=(7_000, 8_000, 9_000)) < 10
