@@ -1,8 +1,10 @@
 """Turning a record of merges into labels handles each merge only a few times."""
 
 from coterie import cut_hierarchy
+from coterie.queries import detection
+from tests import brute_force
 from tests.event_log import measured
-from tests.helpers import frame, label_frame, mapping_of
+from tests.helpers import edge_frame, frame, label_frame, mapping_of, planted_graph, rows_of
 
 
 def test_one_deep_chain_does_not_rewrite_all_other_labels(spark, tmp_path):
@@ -12,3 +14,20 @@ def test_one_deep_chain_does_not_rewrite_all_other_labels(spark, tmp_path):
         found = mapping_of(cut_hierarchy(start, frame(spark, merges, "a", "b")))
     assert found == {v: 0 if v <= 70 else min(v, 100) for v in range(2_000)}
     assert costs[None]["written"] < 1.2 * len(merges)
+
+
+def test_levels_in_any_order_follow_each_merge_once(spark, monkeypatch, tmp_path):
+    graph, cuts, followed = planted_graph(3, 8, 0.8, 0.05), (3, 0, 1, 3), []
+    edge_frame(spark, graph).write.parquet(str(tmp_path / "graph_edges.parquet"))
+
+    def counting(start, merges):
+        followed.append(merges.count())
+        return cut_hierarchy(start, merges)
+
+    monkeypatch.setattr(detection, "cut_hierarchy", counting)
+    found = rows_of(detection.hierarchy_levels(spark, str(tmp_path), cuts))
+    searches = {cut: brute_force.search(graph, max_rounds=cut) for cut in (1, 3)}
+    levels = {cut: search.assignment for cut, search in searches.items()}
+    levels[0] = {v: v for v in levels[1]}
+    assert found == sorted((v, cut, home) for cut in cuts for v, home in levels[cut].items())
+    assert sum(followed) == len(searches[3].merges)
