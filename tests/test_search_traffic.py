@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -61,3 +62,16 @@ def test_the_levels_of_a_hierarchy(bytes_per_edge):
 def test_a_sweep_shuffles_the_edges_only_once(bytes_per_edge):
     # Thresholds that no merge passes leave only the cost of the start.
     assert bytes_per_edge(detection.threshold_sweep, factors=(7_000, 8_000, 9_000)) < 10
+
+
+def test_merging_shuffles_little_when_communities_span_many_tiles(spark, limit_task_rows, tmp_path):
+    rng, count = np.random.default_rng(0), 400_000
+    ids = rng.choice(2**36, count // 8, replace=False)
+    src = rng.integers(len(ids), size=count)
+    dst = src - src % 100 + rng.integers(100, size=count)
+    pq.write_table(pa.table({"src": ids[src], "dst": ids[dst]}), tmp_path / "graph_edges.parquet")
+    expected = rows_of(detection.merge_hierarchy(spark, str(tmp_path), max_rounds=2))
+    limit_task_rows(count // 40)
+    with measured(spark, tmp_path / "log") as costs:
+        assert rows_of(detection.merge_hierarchy(spark, str(tmp_path), max_rounds=2)) == expected
+    assert sum(cost["bytes_shuffled"] for cost in costs.values()) / count < 38
